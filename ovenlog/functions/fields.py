@@ -1,10 +1,12 @@
 """The lines of a dropped CSV file, their fields, and the values in them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ovenlog.schemas import HEADER_LINE
+
 # What spreadsheets and data tools write into a cell that has no value.
 MISSING_VALUE_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -24,7 +26,7 @@ _QUANTITY = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 
 def is_data_line() -> Column:
     """True for a line below the header that is not blank."""
-    return (F.col("line_no") > 1) & F.col("line_text").isNotNull() & (F.trim("line_text") != "")
+    return (F.col("line_no") > HEADER_LINE) & F.col("line_text").isNotNull() & (F.trim("line_text") != "")
 
 
 def csv_record(line: Column | str, columns: Sequence[str]) -> Column:
@@ -38,9 +40,10 @@ def csv_record(line: Column | str, columns: Sequence[str]) -> Column:
     return F.from_csv(F.concat(F.lit(","), line), schema, options)
 
 
-def unless_missing(field: Column) -> Column:
-    """The field as written, or null if it only marks a missing value."""
-    return F.when(~field.isin(*MISSING_VALUE_MARKERS), field)
+def unless_missing(fields: Mapping[str, Column]) -> dict[str, Column]:
+    """Each field as written, or null if it only marks a missing value."""
+    markers = [F.lit(marker) for marker in MISSING_VALUE_MARKERS]
+    return {name: F.when(~field.isin(markers), field) for name, field in fields.items()}
 
 
 def parse_quantity(text: Column | str) -> Column:

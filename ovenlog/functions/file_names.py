@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ovenlog.schemas import LOGS, Log
 
 CSV_SUFFIX = ".csv"
+ROUTED_NAMES_GLOB = "*{" + ",".join(log.file_name_pattern for log in LOGS) + "}*" + CSV_SUFFIX
 
 
 def feeds(log: Log) -> Column:

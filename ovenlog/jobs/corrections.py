@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from ovenlog.jobs.ingest import stage_load, waiting_files
+from ovenlog.jobs.ingest import check_for_load, stage_load, waiting_files
 from ovenlog.operators.loading import last_per_key, with_corrections
-from ovenlog.operators.validation import check_lines, valid_rows
+from ovenlog.operators.validation import valid_rows
 from ovenlog.schemas import PRODUCTION
 from ovenlog.session import cached, materialize, run_together
 from ovenlog.sources.drop_folder import DropFolder
@@ -22,7 +22,7 @@ def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
     if files.isEmpty():
         return
     warehouse.begin_batch()
-    with cached(check_lines(files, folder.lines(), [PRODUCTION])) as checked:
+    with cached(check_for_load(warehouse, files, folder.lines(), [PRODUCTION])) as checked:
         rows = valid_rows(checked, PRODUCTION)
         corrected = with_corrections(warehouse.production_near(rows), last_per_key(rows))
         # One row per partition folder of the table.

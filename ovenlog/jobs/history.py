@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlog.operators.audits import incomplete_rows, repeated_keys
+from ovenlog.operators.loading import greatest_id
 from ovenlog.schemas import PRODUCTION, Log
 from ovenlog.session import run_together
 from ovenlog.sources.csv_export import export_log
@@ -30,7 +31,7 @@ def import_history(warehouse: Warehouse, history: Mapping[Log, DataFrame], check
     no_source = dict.fromkeys(["file_id", "line_no"], F.lit(None).cast("bigint"))
     greatest_ids = run_together(
         warehouse.spark,
-        *(partial(_greatest_id, rows) for rows in due.values()),
+        *(partial(greatest_id, rows) for rows in due.values()),
         *(partial(warehouse.stage, log, rows.withColumns(no_source)) for log, rows in due.items()),
         *(partial(_check, log, rows) for log, rows in due.items() if check),
     )
@@ -42,10 +43,6 @@ def export_history(spark: SparkSession, history: Mapping[Log, DataFrame], folder
     run_together(spark, *(partial(export_log, rows, log, folder) for log, rows in history.items()))
 
 
-def _greatest_id(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("id")).first()[0]
-
-
 def _check(log: Log, rows: DataFrame) -> None:
     if example := incomplete_rows(rows, log).first():
         raise InvalidHistory(f"{log.table} lacks a required value in {example}")

@@ -63,12 +63,18 @@ def load_lines(
 ) -> None:
     """Load lines of routed ``files`` as one batch, committed together with ``facts``."""
     warehouse.begin_batch()
-    with cached(check_lines(files, lines, logs)) as checked:
+    with cached(check_for_load(warehouse, files, lines, logs)) as checked:
         last_ids = stage_load(warehouse, files, checked, logs)
     warehouse.commit(last_ids, **facts)
     logger.info("Committed batch %d to %s.", warehouse.journal.batch_no, warehouse.folder)
 
 
+def check_for_load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, logs: Sequence[Log]) -> DataFrame:
+    """The checked lines of routed ``files``, with ids reserved for them after those in the warehouse."""
+    checked = check_lines(loading.reserve_ids(files, lines, warehouse.last_ids), lines, logs)
+    return checked.drop("date_raw", "date_text")
+
+
 def stage_load(
     warehouse: Warehouse,
     files: DataFrame,
@@ -76,24 +82,30 @@ def stage_load(
     logs: Sequence[Log],
     pick: loading.Pick = loading.first_per_key,
 ) -> dict[str, int]:
-    """Stage the new rows, the quarantine and the ledger, and return the last id given out per target."""
+    """Stage the new rows, the quarantine and the ledger, and return the last id given out per target.
+
+    The ledger counts the rows as they read back from the staged tables, not as they were meant to go in.
+    """
 
-    def stage_new_rows(log: Log, tallies: DataFrame) -> DataFrame:
-        rows = valid_rows(checked, log)
+    def stage_new_rows(log: Log) -> DataFrame:
+        rows = valid_rows(checked, log, "id_offset")
         if log == PRODUCTION:
             rows = loading.new_production_rows(rows, warehouse.production_near(rows), pick)
-        warehouse.stage(log, loading.with_reserved_ids(rows, tallies, log))
-        return warehouse.log(log).next_batch().read().select("file_id", F.lit(log.target).alias("target"))
-
-    with cached(loading.tally_files(checked, warehouse.last_ids)) as tallies:
-        last_ids = dict(tallies.groupBy("target").agg(F.max("last_id")).collect())
-        *inserted, _ = run_together(
-            warehouse.spark,
-            *(partial(stage_new_rows, log, tallies) for log in logs),
-            partial(warehouse.quarantine.stage, rejected_lines(checked).hint("rebalance")),
-        )
-        warehouse.ledger.stage(loading.ledger_rows(files, tallies, reduce(DataFrame.union, inserted)))
-    return last_ids
+        warehouse.stage(log, loading.with_reserved_ids(rows, log))
+        return warehouse.log(log).next_batch().read().select("id", "file_id", F.lit(log.target).alias("target"))
+
+    *staged, _ = run_together(
+        warehouse.spark,
+        *(partial(stage_new_rows, log) for log in logs),
+        partial(warehouse.quarantine.stage, rejected_lines(checked).hint("rebalance")),
+    )
+    inserted = reduce(DataFrame.union, staged)
+    last_ids, _ = run_together(
+        warehouse.spark,
+        inserted.groupBy("target").agg(F.max("id")).collect,
+        partial(warehouse.ledger.stage, loading.ledger_rows(files, checked, inserted)),
+    )
+    return dict(last_ids)
 
 
 def screen_waiting_files(folder: DropFolder, warehouse: Warehouse) -> DataFrame:

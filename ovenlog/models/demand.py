@@ -40,7 +40,7 @@ def _cases(deliveries: DataFrame, training_weeks: int) -> DataFrame:
     """One row per pair and date in the last week and in the training weeks, described by the weeks before."""
     last_date = date_literal(deliveries.agg(F.max("delivery_date")).first()[0])
     n_days = WEEK * (1 + training_weeks + HISTORY_WEEKS)
-    daily_sums = ", ".join(f"sum(if(age = {age}, qty_delivered, null))" for age in range(n_days))
+    ages = list(range(n_days))
     history, offset, weeks_back = F.col("history"), F.col("offset"), F.col("weeks_back")
     sizes = F.sort_array(F.filter(history, lambda units: units > 0))
     is_active = [F.array_max(F.slice(history, WEEK * week + 1, WEEK)) > 0 for week in range(HISTORY_WEEKS)]
@@ -51,7 +51,9 @@ def _cases(deliveries: DataFrame, training_weeks: int) -> DataFrame:
         deliveries.where(F.col("delivery_date") > F.date_sub(last_date, n_days))
         .withColumn("age", F.datediff(last_date, "delivery_date"))
         .groupBy("store_id", "sku")
-        .agg(F.expr(f"array({daily_sums})").alias("units_by_age"))
+        .pivot("age", ages)
+        .sum("qty_delivered")
+        .select("store_id", "sku", F.array(*map(str, ages)).alias("units_by_age"))
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
         .withColumn("history", F.slice("units_by_age", WEEK * (weeks_back + 1) + 1, WEEK * HISTORY_WEEKS))
         .where(F.array_max(history).isNotNull())

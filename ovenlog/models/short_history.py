@@ -35,7 +35,7 @@ def estimate_short_history_rates(production: DataFrame, min_points: int = 10) ->
     evidence, weight = F.col("n_rates") * F.col("between"), F.col("own_weight")
     estimate = weight * F.coalesce(own_rate, F.lit(0.0)) + (1 - weight) * F.col("prior_rate")
     return (
-        look_up(skus.where(F.col("n_points") < min_points), peers, "category", "left")
+        look_up(skus.where(F.col("n_points") < min_points), peers, ["category"], spread_by="sku", how="left")
         .withColumn("own_weight", F.when(evidence == 0, 0.0).otherwise(evidence / (evidence + F.col("within"))))
         .select("sku", "category", "n_rates", "own_rate", "prior_rate", "own_weight", estimate.alias("estimated_rate"))
     )

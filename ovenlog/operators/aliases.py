@@ -25,15 +25,14 @@ def sku_alias_groups(production: DataFrame, deliveries: DataFrame) -> DataFrame:
         .withColumn("form", comparable_form("sku"))
     )
     forms = materialize(spellings.select("form").distinct().withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(
-        look_up(spellings, forms.join(component_roots(_single_edit_links(forms)), "node", "left"), "form").select(
-            "sku", "n_rows", F.coalesce("root", "node").alias("root")
-        )
+    roots = forms.join(component_roots(_single_edit_links(forms)), "node", "left").select(
+        "form", F.coalesce("root", "node").alias("root")
     )
+    members = materialize(look_up(spellings, roots, ["form"], spread_by="sku").drop("form"))
     groups = members.groupBy("root").agg(
         F.min(F.struct(-F.col("n_rows"), "sku"))["sku"].alias("main_sku"), F.count("*").alias("group_size")
     )
-    return look_up(members, groups, "root").drop("root")
+    return look_up(members, groups, ["root"], spread_by="sku").drop("root")
 
 
 def _single_edit_links(forms: DataFrame) -> DataFrame:

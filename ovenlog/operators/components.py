@@ -30,7 +30,7 @@ def _link_larger_neighbours(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the least node of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("other").alias("least")).withColumnRenamed("node", "other")
     return (
-        look_up(links, least, "other", "left")
+        look_up(links, least, ["other"], spread_by="node", how="left")
         .select("node", F.coalesce("least", "other").alias("other"))
         .distinct()
     )
@@ -40,7 +40,11 @@ def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return look_up(links, least, "node").select(moved.alias("node"), F.col("least").alias("other")).distinct()
+    return (
+        look_up(links, least, ["node"], spread_by="other")
+        .select(moved.alias("node"), F.col("least").alias("other"))
+        .distinct()
+    )
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,13 +1,45 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""A join that stays balanced when one key holds a large share of the rows.
 
-from pyspark.sql import DataFrame
+Adaptive execution alone is not enough. It judges a partition by its compressed size, which hides a key
+that is hot because one row was repeated, and it splits no join that is fused with an aggregate.
+"""
 
+from collections.abc import Sequence
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a computed ``lookup`` that has one row per key.
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-    Adaptive execution broadcasts the lookup if it measures it as small, and otherwise splits a hot key
-    of ``rows`` over many tasks. It can split only a join whose two sides come straight from a shuffle,
-    and an aggregate on the join key would be fused into the join. The hint ends the lookup's stage first.
+# A key is hot if it holds one in this many rows, so there are never more hot keys than this.
+MAX_HOT_KEYS = 1000
+# Below this many rows a key is no burden for a task, whatever its share.
+MIN_HOT_ROWS = 20_000
+SAMPLED_SHARE = 0.005
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one or a few rows per key, salting the hot keys.
+
+    The rows of a hot key are dealt out over all partitions by ``spread_by``, a column that tells them
+    apart, and its lookup row is copied to each. The salt is a function of the row, so a repeated task
+    deals alike. ``rows`` is also read to find the hot keys, and should be a scan or materialized.
     """
-    return rows.join(lookup.hint("rebalance"), key, how)
+    key_hash = F.xxhash64(*key)
+    hot = _hot_values(rows, key_hash)
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    # Several salts per partition even out the luck of the hash.
+    salts_if_hot = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(key_hash.isin(hot), salts_if_hot).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The hot values, estimated from a sample. A wrong estimate costs balance and never changes a result."""
+    sample = rows.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0)
+    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    threshold = max(counts.pop(None, 0) / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLED_SHARE)
+    return [hot for hot, count in counts.items() if count >= threshold]

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ovenlog.functions.file_names import archive_name
 from ovenlog.operators.joins import look_up
-from ovenlog.operators.ordering import ascending, with_ranks, with_running_totals
-from ovenlog.schemas import ARRIVAL_ORDER, PRODUCTION_KEY, Log
+from ovenlog.operators.ordering import ascending, with_running_totals
+from ovenlog.operators.validation import valid_rows
+from ovenlog.schemas import ARRIVAL_ORDER, DELIVERY, HEADER_LINE, PRODUCTION, PRODUCTION_KEY, Log
+from ovenlog.session import materialize
 
 PRODUCTION_VALUES = ["category", "qty_produced", "qty_defective"]
 FILE_KEY = ["file_id", "target"]
+LINES_PER_BLOCK = 4096
 
 # Chooses one of the valid production rows of each date and SKU.
 Pick = Callable[[DataFrame], DataFrame]
@@ -32,8 +35,16 @@ def new_production_rows(rows: DataFrame, stored: DataFrame, pick: Pick = first_p
     return pick(rows).join(stored.select(PRODUCTION_KEY), PRODUCTION_KEY, "left_anti")
 
 
+def insertable_lines(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``target`` and arrival of every checked line that a load inserts, given the stored production."""
+    production = new_production_rows(valid_rows(checked, PRODUCTION, "target"), stored)
+    deliveries = valid_rows(checked, DELIVERY, "target")
+    return production.select("target", *ARRIVAL_ORDER).union(deliveries.select("target", *ARRIVAL_ORDER))
+
+
 def ignored_corrections(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Valid production rows that lose to a stored or earlier row although their values differ from it."""
+    rows = materialize(rows)
     stored_rows = stored.select(
         *PRODUCTION_KEY, F.struct(*PRODUCTION_VALUES, F.lit(None).cast("bigint").alias("file_id")).alias("stored")
     )
@@ -43,7 +54,7 @@ def ignored_corrections(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .select(*PRODUCTION_KEY, F.coalesce("stored", F.struct(*PRODUCTION_VALUES, "file_id")).alias("kept"))
     )
     return (
-        look_up(rows, kept, PRODUCTION_KEY)
+        look_up(rows, kept, PRODUCTION_KEY, spread_by=F.struct("file_id", "line_no"))
         .where(_differs_from("kept"))
         .select(
             "file_id",
@@ -73,57 +84,79 @@ def with_corrections(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def with_consecutive_ids(rows: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """Number each target's rows in arrival order, without gaps, continuing after its last id."""
-    numbered = with_ranks(rows, {"id": ascending(*ARRIVAL_ORDER)}, within=["target"])
-    return numbered.withColumn("id", F.col("id") + _last_id(last_ids))
+def greatest_id(rows: DataFrame) -> int | None:
+    """The last id given out in a stored log; None if it is empty."""
+    return rows.agg(F.max("id")).first()[0]
 
 
-def tally_files(checked: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """Count each file's lines and reserve one id per line for it, up to ``last_id``, in arrival order.
+def consecutive_ids(rows: DataFrame, last_ids: Mapping[str, int], lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Number each target's lines in arrival order, without gaps, continuing after its last id.
 
-    Only files are sorted, never rows. The price is a gap in the ids wherever a line is not inserted.
+    What is sorted is not lines but blocks of a file's line numbers, so a huge file is just many blocks.
     """
-    tallies = checked.groupBy(*FILE_KEY, "arrived_at").agg(
-        F.count("*").alias("rows_read"),
-        F.count("reject_reason").alias("rows_rejected"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
+    blocks = rows.groupBy(*FILE_KEY, "arrived_at", F.floor(F.col("line_no") / lines_per_block).alias("block")).agg(
+        F.sort_array(F.collect_list("line_no")).alias("line_nos")
     )
-    reserved = {"last_id": F.col("last_line") - F.col("first_line") + 1}
-    return with_running_totals(tallies, ascending("arrived_at", "file_id"), reserved, ["target"]).withColumn(
-        "last_id", F.col("last_id") + _last_id(last_ids)
+    size = F.size("line_nos")
+    return (
+        with_running_totals(blocks, ascending("arrived_at", "file_id", "block"), {"n_ids": size}, ["target"])
+        .withColumn("first_id", _last_id(last_ids) + F.col("n_ids") - size + 1)
+        .select("target", "file_id", "first_id", F.posexplode("line_nos").alias("place", "line_no"))
+        .select("target", "file_id", "line_no", (F.col("first_id") + F.col("place")).alias("id"))
     )
 
 
-def with_reserved_ids(rows: DataFrame, tallies: DataFrame, log: Log) -> DataFrame:
-    """Give each row of ``log`` the id that :func:`tally_files` reserved for its line."""
-    offsets = tallies.where(F.col("target") == log.target).select(
-        "file_id", (F.col("last_id") - F.col("last_line")).alias("id_offset")
-    )
-    return rows.join(offsets, "file_id").select(
-        (F.col("id_offset") + F.col("line_no")).alias("id"), *log.columns, "file_id", "line_no"
+def reserve_ids(files: DataFrame, lines: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """Reserve an id for every line below the headers of routed ``files``, after each target's last id.
+
+    A line's id is its file's ``id_offset`` plus its ``line_no``, so ids rise in arrival order although
+    only files are sorted, never rows. The price is a gap wherever a line is not inserted.
+    """
+    spans = (
+        lines.where(F.col("line_no") > HEADER_LINE)
+        .groupBy("file_id")
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
     )
+    reserved = {"n_ids": F.col("last_line") - F.col("first_line") + 1}
+    offset = _last_id(last_ids) + F.col("n_ids") - F.col("last_line")
+    return with_running_totals(
+        files.join(spans, "file_id"), ascending("arrived_at", "file_id"), reserved, ["target"]
+    ).select(*files.columns, offset.alias("id_offset"))
+
+
+def with_reserved_ids(rows: DataFrame, log: Log) -> DataFrame:
+    """Valid rows of files from :func:`reserve_ids` as they are stored: with their id and source line."""
+    return rows.select((F.col("id_offset") + F.col("line_no")).alias("id"), *log.columns, "file_id", "line_no")
 
 
-def ledger_rows(files: DataFrame, tallies: DataFrame, inserted: DataFrame) -> DataFrame:
+def ledger_rows(files: DataFrame, checked: DataFrame, inserted: DataFrame) -> DataFrame:
     """Account for every routed file, empty ones too: lines read = inserted + duplicate + rejected.
 
     ``inserted`` has the ``file_id`` and ``target`` of every row that went in.
     """
-    insertions = inserted.groupBy(FILE_KEY).agg(F.count("*").alias("rows_inserted"))
+    read = checked.select(*FILE_KEY, F.isnotnull("reject_reason").alias("is_rejected"))
+    tallies = (
+        read.unionByName(inserted.select(*FILE_KEY, F.lit(True).alias("is_inserted")), allowMissingColumns=True)
+        .groupBy(FILE_KEY)
+        .agg(
+            F.count("is_rejected").alias("rows_read"),
+            F.count("is_inserted").alias("rows_inserted"),
+            F.count_if("is_rejected").alias("rows_rejected"),
+        )
+    )
+    duplicates = F.col("rows_read") - F.col("rows_inserted") - F.col("rows_rejected")
     return (
-        files.join(tallies.select(*FILE_KEY, "rows_read", "rows_rejected"), FILE_KEY, "left")
-        .join(insertions, FILE_KEY, "left")
+        files.join(tallies, FILE_KEY, "left")
         .fillna(0, ["rows_read", "rows_inserted", "rows_rejected"])
-        .withColumn("rows_duplicate", F.col("rows_read") - F.col("rows_inserted") - F.col("rows_rejected"))
-        .withColumn("archive_name", archive_name())
+        .withColumns({"rows_duplicate": duplicates, "archive_name": archive_name()})
+        .select(*FILE_KEY, "rows_read", "rows_inserted", "rows_duplicate", "rows_rejected", "archive_name")
     )
 
 
 def _one_per_key(rows: DataFrame, extreme: Callable[[Column], Column]) -> DataFrame:
     """An aggregate rather than a window, so each task thins out a much repeated key before the shuffle."""
-    picked = extreme(F.struct(*ARRIVAL_ORDER, *PRODUCTION_VALUES)).alias("picked")
+    others = [name for name in rows.columns if name not in (*ARRIVAL_ORDER, *PRODUCTION_KEY)]
+    picked = extreme(F.struct(*ARRIVAL_ORDER, *others)).alias("picked")
     return rows.groupBy(PRODUCTION_KEY).agg(picked).select(*PRODUCTION_KEY, "picked.*")
 
 

@@ -1,6 +1,6 @@
 """What each store received. One store may hold much of the log, so everything here is a partial aggregate."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlog.functions.calendar import week_start
@@ -47,9 +47,9 @@ def weekly_assortments(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def combined_assortment() -> Column:
-    """An aggregate over weekly sketches: the estimated number of different SKUs in all of them."""
-    return F.hll_sketch_estimate(F.hll_union_agg("sku_sketch"))
+def combined_assortments(assortments: DataFrame) -> DataFrame:
+    """Each store's estimated number of different SKUs over whichever weekly sketches are given."""
+    return assortments.groupBy("store_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sku_sketch")).alias("n_skus"))
 
 
 def assortment_estimates(assortments: DataFrame) -> DataFrame:

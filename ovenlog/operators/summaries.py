@@ -51,9 +51,9 @@ def yield_headline(production: DataFrame) -> DataFrame:
 
 def reject_table(production: DataFrame) -> DataFrame:
     """SKUs by reject rate, worst first. The order follows the rate itself, not its label."""
-    return rank_skus(sku_totals(production), "worst_rank").select(
-        "sku", "qty_produced", "qty_defective", "defect_rate", percent_label("defect_rate").alias("rate_label"), "worst_rank"
-    )
+    label = percent_label("defect_rate").alias("rate_label")
+    ranked = rank_skus(sku_totals(production), "worst_rank")
+    return ranked.select("sku", "qty_produced", "qty_defective", "defect_rate", label, "worst_rank")
 
 
 def view_totals(

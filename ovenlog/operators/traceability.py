@@ -3,23 +3,18 @@
 A lot is a production row with good units. A delivery belongs to its SKU's latest lot on or before it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlog.functions.measures import defect_rate, good_units
-from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule, is_above, points_with_limits
+from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule, by_sku_and_date, is_above, points_with_limits
 from ovenlog.operators.joins import look_up
 
 
 def trace_lots(production: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every delivery with the id, date, age and rate of its lot, or nulls if there is none."""
-    lots = production.where(good_units() > 0).select(
-        "sku",
-        F.col("production_date").alias("lot_date"),
-        F.col("id").alias("lot_id"),
-        defect_rate().alias("lot_defect_rate"),
-    )
-    return look_up(deliveries, _lot_of_each_day(lots, deliveries), ["sku", "delivery_date"], "left").select(
+    lots = _lot_of_each_day(production, deliveries)
+    return look_up(deliveries, lots, ["sku", "delivery_date"], spread_by="id", how="left").select(
         F.col("id").alias("delivery_id"),
         "delivery_date",
         "sku",
@@ -33,30 +28,32 @@ def trace_lots(production: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def recall_list(production: DataFrame, deliveries: DataFrame, rule: LimitRule = THREE_SIGMA) -> DataFrame:
     """Per lot above its SKU's control limit, the stores that received goods from it and how many."""
-    shipped = deliveries.where(F.col("qty_delivered") > 0)
-    lots = (
-        points_with_limits(production, rule)
-        .where(good_units() > 0)
-        .select("sku", F.col("production_date").alias("lot_date"), "defect_rate", is_above("defect_rate").alias("is_bad"))
-    )
+    day = F.col("delivery_date")
+
+    def was_current(lot: Column) -> Column:
+        return (lot["lot_date"] <= day) & (lot["replaced_on"].isNull() | (day < lot["replaced_on"]))
+
     return (
-        look_up(shipped, _lot_of_each_day(lots, shipped).where("is_bad"), ["sku", "delivery_date"])
-        .groupBy("sku", "lot_date", "store_id")
+        look_up(deliveries.where(F.col("qty_delivered") > 0), _bad_lots(production, rule), ["sku"], spread_by="id")
+        .withColumn("lot", F.explode(F.filter("bad_lots", was_current)))
+        .groupBy("sku", "lot.lot_date", "store_id")
         .agg(
-            F.max("defect_rate").alias("defect_rate"),
+            F.max("lot.defect_rate").alias("defect_rate"),
             F.count("*").alias("n_deliveries"),
             F.sum("qty_delivered").alias("qty_delivered"),
-            F.max("delivery_date").alias("last_delivery"),
+            F.max(day).alias("last_delivery"),
         )
     )
 
 
-def _lot_of_each_day(lots: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _lot_of_each_day(production: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The current lot for each SKU and day with deliveries: an as-of join as a union and a window.
 
     Only the distinct days enter the window, so its size does not depend on how busy a SKU is.
     """
-    made = lots.select("sku", F.col("lot_date").alias("day"), F.struct(*lots.drop("sku").columns).alias("made"))
+    day = F.col("production_date")
+    lot = F.struct(day.alias("lot_date"), F.col("id").alias("lot_id"), defect_rate().alias("lot_defect_rate"))
+    made = production.where(good_units() > 0).select("sku", day.alias("day"), lot.alias("made"))
     asked = deliveries.select("sku", F.col("delivery_date").alias("day")).distinct()
     lots_first = Window.partitionBy("sku").orderBy("day", F.isnull("made")).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -65,3 +62,19 @@ def _lot_of_each_day(lots: DataFrame, deliveries: DataFrame) -> DataFrame:
         .where(F.col("made").isNull() & F.col("lot").isNotNull())
         .select("sku", F.col("day").alias("delivery_date"), "lot.*")
     )
+
+
+def _bad_lots(production: DataFrame, rule: LimitRule) -> DataFrame:
+    """Per SKU, its lots above the limit, each with the date of the lot that replaced it.
+
+    The lists are short: at most a tenth of any values can lie three sigmas above their own mean.
+    """
+    return (
+        points_with_limits(production, rule)
+        .where(good_units() > 0)
+        .withColumn("replaced_on", F.lead("production_date").over(by_sku_and_date()))
+        .where(is_above("defect_rate"))
+        .withColumnRenamed("production_date", "lot_date")
+        .groupBy("sku")
+        .agg(F.collect_list(F.struct("lot_date", "replaced_on", "defect_rate")).alias("bad_lots"))
+    )

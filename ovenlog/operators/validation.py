@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ovenlog.functions.dates import DATE_PATTERNS, first_fitting_date, without_time
 from ovenlog.functions.fields import csv_record, is_data_line, parse_quantity, unless_missing
 from ovenlog.functions.file_names import feeds, triggers_run
+from ovenlog.operators.joins import look_up
 from ovenlog.schemas import ARRIVAL_ORDER, LOGS, Log
+from ovenlog.session import spread_if_narrow
 
 # Why a line is rejected. It gets the first reason that applies.
 BAD_WIDTH = "bad_width"
@@ -36,8 +38,13 @@ def routed_files(entries: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
     return routes.where(F.col("target").isNotNull())
 
 
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some files, each beside the columns of its file. A huge file is shared among all tasks."""
+    return look_up(lines, files, ["file_id"], spread_by="line_no")
+
+
 def split_lines(files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
-    """Split the data lines of routed ``files`` into the raw columns of their target.
+    """Split the data lines of routed ``files`` into the raw columns of their target, beside the file's own.
 
     Missing fields are null. A line with the wrong number of fields has only nulls and ``is_misfit``.
     """
@@ -51,10 +58,11 @@ def split_lines(files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS)
 
     is_misfit = field("misfit").isNotNull()
     names = dict.fromkeys(name for log in logs for name in log.raw_columns)
-    fields = {name: F.when(~is_misfit, unless_missing(field(name))) for name in names}
+    fields = unless_missing({name: F.when(~is_misfit, field(name)) for name in names})
     return (
-        lines.where(is_data_line())
-        .join(files.select("file_id", "arrived_at", "target"), "file_id")
+        lines_of(files.drop("file_path"), lines)
+        .transform(spread_if_narrow, lines)
+        .where(is_data_line())
         .withColumns(records)
         .transform(evaluate_once, {**fields, "is_misfit": is_misfit})
         .drop(*records)
@@ -95,12 +103,12 @@ def check_lines(
     )
 
 
-def valid_rows(checked: DataFrame, log: Log) -> DataFrame:
-    """The valid lines of one log under its stored column names, with their place in the arrival order."""
+def valid_rows(checked: DataFrame, log: Log, *carried: str) -> DataFrame:
+    """The valid lines of one log under its stored column names, with their arrival and any ``carried`` columns."""
     return (
         checked.where((F.col("target") == log.target) & F.col("reject_reason").isNull())
         .withColumnRenamed("parsed_date", log.date_column)
-        .select(*ARRIVAL_ORDER, *log.columns)
+        .select(*ARRIVAL_ORDER, *log.columns, *carried)
     )
 
 

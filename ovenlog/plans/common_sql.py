@@ -34,22 +34,22 @@ date_parts AS (
 typed AS (
     SELECT *,
         coalesce(
-            CASE WHEN date_text ~ '\d{4}-\d\d?-\d\d?' THEN try_strptime(date_text, '%Y-%m-%d') END,
-            CASE WHEN date_text ~ '\d\d?/\d\d?/\d{4}' THEN try_strptime(date_text, '%m/%d/%Y') END,
-            CASE WHEN date_text ~ '\d\d?/\d\d?/\d{4}' THEN try_strptime(date_text, '%d/%m/%Y') END,
-            CASE WHEN date_text ~ '\d\d?/\d\d?/\d\d'
+            CASE WHEN date_text SIMILAR TO '\d{4}-\d\d?-\d\d?' THEN try_strptime(date_text, '%Y-%m-%d') END,
+            CASE WHEN date_text SIMILAR TO '\d\d?/\d\d?/\d{4}' THEN try_strptime(date_text, '%m/%d/%Y') END,
+            CASE WHEN date_text SIMILAR TO '\d\d?/\d\d?/\d{4}' THEN try_strptime(date_text, '%d/%m/%Y') END,
+            CASE WHEN date_text SIMILAR TO '\d\d?/\d\d?/\d\d'
                  THEN try_strptime(date_text[:-3] || '20' || date_text[-2:], '%m/%d/%Y') END,
-            CASE WHEN date_text ~ '\d{4}/\d\d?/\d\d?' THEN try_strptime(date_text, '%Y/%m/%d') END,
-            CASE WHEN date_text ~ '\d\d?-\d\d?-\d{4}' THEN try_strptime(date_text, '%m-%d-%Y') END,
-            CASE WHEN date_text ~ '\d\d?-[A-Za-z]{3}-\d{4}' THEN try_strptime(date_text, '%d-%b-%Y') END,
-            CASE WHEN date_text ~ '\d\d?-[A-Za-z]{3}-\d\d'
+            CASE WHEN date_text SIMILAR TO '\d{4}/\d\d?/\d\d?' THEN try_strptime(date_text, '%Y/%m/%d') END,
+            CASE WHEN date_text SIMILAR TO '\d\d?-\d\d?-\d{4}' THEN try_strptime(date_text, '%m-%d-%Y') END,
+            CASE WHEN date_text SIMILAR TO '\d\d?-[A-Za-z]{3}-\d{4}' THEN try_strptime(date_text, '%d-%b-%Y') END,
+            CASE WHEN date_text SIMILAR TO '\d\d?-[A-Za-z]{3}-\d\d'
                  THEN try_strptime(date_text[:-3] || '20' || date_text[-2:], '%d-%b-%Y') END,
-            CASE WHEN date_text ~ '[A-Za-z]{3} \d\d?, \d{4}' THEN try_strptime(date_text, '%b %d, %Y') END,
-            CASE WHEN date_text ~ '[A-Za-z]+ \d\d?, \d{4}' THEN try_strptime(date_text, '%B %d, %Y') END,
-            CASE WHEN date_text ~ '\d{8}' THEN try_strptime(date_text, '%Y%m%d') END
+            CASE WHEN date_text SIMILAR TO '[A-Za-z]{3} \d\d?, \d{4}' THEN try_strptime(date_text, '%b %d, %Y') END,
+            CASE WHEN date_text SIMILAR TO '[A-Za-z]+ \d\d?, \d{4}' THEN try_strptime(date_text, '%B %d, %Y') END,
+            CASE WHEN date_text SIMILAR TO '\d{8}' THEN try_strptime(date_text, '%Y%m%d') END
         )::DATE AS any_year,
         CASE WHEN year(any_year) > 0 THEN any_year END AS parsed_date,
-        [CASE WHEN x ~ ' *[+-]?\d+(\.0+)? *' THEN try_cast(split_part(trim(x, ' '), '.', 1) AS BIGINT) END
+        [CASE WHEN x SIMILAR TO ' *[+-]?\d+(\.0+)? *' THEN try_cast(split_part(trim(x, ' '), '.', 1) AS BIGINT) END
          FOR x IN f[4:]] AS q
     FROM date_parts
 ),

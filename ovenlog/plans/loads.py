@@ -22,11 +22,11 @@ DRILL_CUTOFF = datetime(2025, 12, 15)
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the tables over a warehouse that already has them, and count by SQL what they still hold."""
+    """Create the tables in a warehouse that already has them, and count the rows that they still hold."""
     warehouse = scratch_warehouse(Dataset(spark, data_dir), *LOGS)
     warehouse.create_tables()
     counts = (
-        spark.sql(f"SELECT '{log.table}' AS table_name, count(*) AS n_rows FROM {{rows}}", rows=warehouse.log(log).read())
+        warehouse.log(log).read().agg(F.lit(log.table).alias("table_name"), F.count("*").alias("n_rows"))
         for log in LOGS
     )
     return reduce(DataFrame.union, counts)

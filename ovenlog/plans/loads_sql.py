@@ -2,13 +2,13 @@
 
 from ovenlog.plans.common_sql import CHECKED_LINES, LOADED_ROWS, RATE, SUMS, YIELD, status_of
 
-# Each file takes one id for every line from its first data line to its last, in arrival order.
+# Each file takes one id for every line below its header, in arrival order.
 _ID_OFFSETS = """
 id_offsets AS (
     SELECT file_id, target,
            sum(max(line_no) - min(line_no) + 1) OVER (PARTITION BY target ORDER BY arrived_at, file_id)::BIGINT
            - max(line_no) AS id_offset
-    FROM data_lines GROUP BY file_id, target, arrived_at
+    FROM routed JOIN drop_lines USING (file_id) WHERE line_no > 1 GROUP BY file_id, target, arrived_at
 )"""
 
 STORED_ROW_COUNTS = """

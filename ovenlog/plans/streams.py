@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlog.jobs import daily
+from ovenlog.operators.validation import lines_of
 from ovenlog.plans.rehearsal import HISTORY_BATCH, scratch_drop_folder, scratch_warehouse
 from ovenlog.schemas import DELIVERY, ENTRY_SCHEMA, LOGS, PRODUCTION, Log
 from ovenlog.session import run_together, scratch_folder
@@ -104,7 +105,7 @@ def _replay_log(data: Dataset, log: Log) -> Replay:
 
 def _replay_arrivals(data: Dataset) -> Replay:
     entries = cut_into_parts(data.entries(), arrival_position())
-    return Replay(data.lines().join(entries, "file_id"), arrivals.ARRIVAL_SCHEMA)
+    return Replay(lines_of(entries, data.lines()), arrivals.ARRIVAL_SCHEMA)
 
 
 def _arrivals_and_warehouse(data: Dataset, *logs: Log) -> tuple[Replay, Warehouse]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlog.operators import loading, uploads, validation
-from ovenlog.schemas import ARRIVAL_ORDER, DELIVERY, LOGS, PRODUCTION, Log
+from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION, Log
+from ovenlog.session import materialize
 from ovenlog.sources.dataset import Dataset
 
 
@@ -49,15 +50,17 @@ def new_production_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive ids, in arrival order and continuing from each stored log, for the rows a load would insert."""
     data = Dataset(spark, data_dir)
-    inserted = {
-        PRODUCTION: insertable_production(data),
-        DELIVERY: validation.valid_rows(checked_lines(data, [DELIVERY]), DELIVERY),
-    }
-    production, deliveries = (
-        rows.select(F.lit(log.target).alias("target"), *ARRIVAL_ORDER) for log, rows in inserted.items()
-    )
-    last_ids = {log.target: data.log(log).agg(F.max("id")).first()[0] or 0 for log in LOGS}
-    return loading.with_consecutive_ids(production.union(deliveries), last_ids).drop("arrived_at")
+    inserted = loading.insertable_lines(materialize(checked_lines(data)), data.production())
+    last_ids = {log.target: loading.greatest_id(data.log(log)) or 0 for log in LOGS}
+    return loading.consecutive_ids(inserted, last_ids)
+
+
+def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: how many lines of each file it would insert, skip as duplicates and reject."""
+    data = Dataset(spark, data_dir)
+    checked = materialize(checked_lines(data))
+    inserted = loading.insertable_lines(checked, data.production())
+    return loading.ledger_rows(validation.routed_files(data.entries()), checked, inserted)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

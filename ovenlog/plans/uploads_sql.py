@@ -77,5 +77,5 @@ SELECT file_id, count(*) FILTER (a > 12) AS day_first_rows, count(*) FILTER (b >
 FROM (
     SELECT file_id, try_cast(split_part(date_text, '/', 1) AS INT) AS a,
            try_cast(split_part(date_text, '/', 2) AS INT) AS b
-    FROM checked WHERE reject_reason IS NULL AND date_text ~ '\d\d?/\d\d?/\d\d\d\d')
+    FROM checked WHERE reject_reason IS NULL AND date_text SIMILAR TO '\d\d?/\d\d?/\d\d\d\d')
 GROUP BY file_id HAVING day_first_rows > 0"""

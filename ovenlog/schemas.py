@@ -18,10 +18,16 @@ PRODUCTION_KEY = ["production_date", "sku"]
 # The order in which dropped lines count as having arrived.
 ARRIVAL_ORDER = ["arrived_at", "file_id", "line_no"]
 
+# A file's first line is its header, whatever it says.
+HEADER_LINE = 1
+
 
 @dataclass(frozen=True)
 class Log:
-    """One kind of log. Its CSV fields are the date, the texts and the quantities, in that order."""
+    """One kind of log. Its CSV fields are the date, the texts and the quantities, in that order.
+
+    ``file_name_pattern`` is what the names of its files contain, and serves as a glob and as a regular expression.
+    """
 
     target: str
     table: str

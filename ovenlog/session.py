@@ -20,7 +20,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state has a row per day and SKU, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A daily run compiles more classes than Spark keeps by default, and a stream would do so every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -45,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="ovenlog-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -75,6 +82,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread_if_narrow(rows: DataFrame, scan: DataFrame, max_factor: int = 8) -> DataFrame:
+    """Ahead of costly row work, share ``rows`` among more tasks if their ``scan`` would leave most cores idle.
+
+    Spark cuts any sizeable input into at least one split per core, so only a small one is ever shuffled.
+    """
+    splits = scan.rdd.getNumPartitions()
+    tasks = min(splits * max_factor, scan.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -1,4 +1,7 @@
-"""A read-only folder of input tables, each stored as ``NAME.parquet``."""
+"""A read-only folder of input tables, each stored as ``NAME.parquet``.
+
+A warehouse is a dataset too. Its logs are the committed rows, and any other table can be put beside them.
+"""
 
 from dataclasses import dataclass
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenlog import schemas
 from ovenlog.schemas import DELIVERY, PRODUCTION, Log
+from ovenlog.sources.warehouse import Warehouse, is_warehouse
 
 ENTRIES_TABLE = "drop_files"
 LINES_TABLE = "drop_lines"
@@ -24,6 +28,8 @@ class Dataset:
 
     def log(self, log: Log) -> DataFrame:
         """The stored rows of either log."""
+        if is_warehouse(self.spark, self.folder):
+            return Warehouse(self.spark, self.folder).log(log).read().select("id", *log.columns)
         return self._read(log.table, log.schema)
 
     def production(self) -> DataFrame:

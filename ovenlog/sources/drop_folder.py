@@ -4,18 +4,23 @@ It comes in two forms that jobs cannot tell apart: the files themselves, or a ca
 Parquet tables, which is the form to use once there are too many small files to list.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ovenlog.functions.file_names import ROUTED_NAMES_GLOB
+from ovenlog.operators.validation import lines_of
 from ovenlog.schemas import ENTRY_SCHEMA, LINE_SCHEMA
-from ovenlog.session import run_together
+from ovenlog.session import materialize, run_together
 from ovenlog.sources.dataset import ENTRIES_TABLE, Dataset
 from ovenlog.sources.storage import Storage
 from ovenlog.sources.tables import BatchTable, Journal
 
+PARALLEL_RENAMES = 16
+
 _LISTING_SCHEMA = pa.schema(
     [("name", pa.string()), ("is_directory", pa.bool_()), ("modified_ms", pa.int64()), ("size", pa.int64())]
 )
@@ -28,7 +33,7 @@ class DropFolder(Protocol):
         """What lies in the folder now: ``file_id``, ``file_path``, ``is_directory`` and ``arrived_at``."""
 
     def lines(self) -> DataFrame:
-        """The text of at least its CSV files: ``file_id``, ``line_no`` and ``line_text``."""
+        """The text of at least its routed files: ``file_id``, ``line_no`` and ``line_text``."""
 
     def archive(self, files: DataFrame) -> None:
         """Retire some entries, given with their ``archive_name``, so that they are kept but not listed again."""
@@ -69,33 +74,39 @@ class CsvDropFolder:
         )
 
     def lines(self) -> DataFrame:
-        """Read the CSV files. A large file is split among tasks, and its lines are numbered split by split."""
+        """Read the routed files once and pin their text, so that a later change to them cannot tear a load.
+
+        A large file is split among tasks. Each counts its own lines and adds those of the splits before.
+        """
         name = self._path_below_folder(F.col("_metadata.file_path"))
         modified_ms = F.unix_millis("_metadata.file_modification_time")
-        text = (
-            self._spark.read.text(self._drop_dir, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        text = materialize(
+            self._spark.read.text(self._drop_dir, pathGlobFilter=ROUTED_NAMES_GLOB, recursiveFileLookup=True)
             .where(~name.contains("/"))
             .select(
                 F.xxhash64(name, modified_ms, "_metadata.file_size").alias("file_id"),
                 F.col("_metadata.file_block_start").alias("split"),
+                F.monotonically_increasing_id().alias("read_order"),
                 F.col("value").alias("line_text"),
             )
         )
-        lines_so_far = F.sum("count").over(Window.partitionBy("file_id").orderBy("split"))
-        splits = text.groupBy("file_id", "split").count().withColumn("lines_before", lines_so_far - F.col("count"))
-        in_split = F.row_number().over(Window.partitionBy("file_id", "split").orderBy("read_order"))
-        return (
-            text.withColumn("read_order", F.monotonically_increasing_id())
-            .join(splits, ["file_id", "split"])
-            .select("file_id", (F.col("lines_before") + in_split).alias("line_no"), "line_text")
+        last_line = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
+        splits = materialize(text.groupBy("file_id", "split").agg((last_line - F.max("read_order")).alias("offset")))
+        # One row per split, of which Spark has already held a larger list to plan the scan.
+        return text.join(F.broadcast(splits), ["file_id", "split"]).select(
+            "file_id", (F.col("read_order") + F.col("offset")).alias("line_no"), "line_text"
         )
 
     def archive(self, files: DataFrame) -> None:
-        """Move each file to ``<archive>/<file_id>/<archive_name>``, so that equal names never collide."""
-        for file in files.select("file_id", "file_path", "archive_name").toLocalIterator():
+        """Rename each file to ``<archive>/<file_id>/<archive_name>``, so that equal names never collide."""
+
+        def retire(file: Row) -> None:
             destination = f"{self._archive_dir}/{file.file_id}/{file.archive_name}"
             self._storage.move(f"{self._drop_dir}/{file.file_path}", destination)
 
+        with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+            list(pool.map(retire, files.select("file_id", "file_path", "archive_name").toLocalIterator()))
+
     def _path_below_folder(self, uri: Column) -> Column:
         path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(self._storage.absolute(self._drop_dir).rstrip("/")) + 2))
@@ -111,7 +122,7 @@ class CapturedDropFolder:
     def __init__(self, capture: Dataset, archive_dir: str) -> None:
         spark = capture.spark
         self._capture = capture
-        self._journal = Journal(spark, f"{archive_dir}/_journal")
+        self._journal = Journal(spark, archive_dir)
         self.archived_files = BatchTable(
             spark, f"{archive_dir}/files", f"{ENTRY_SCHEMA}, archive_name string", self._journal
         )
@@ -130,7 +141,7 @@ class CapturedDropFolder:
         run_together(
             self._capture.spark,
             lambda: self.archived_files.stage(files),
-            lambda: self.archived_lines.stage(self.lines().join(files, "file_id", "left_semi")),
+            lambda: self.archived_lines.stage(lines_of(files.select("file_id"), self.lines())),
         )
         self._journal.commit()
 

@@ -29,7 +29,7 @@ class Outbox:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.journal = Journal(spark, f"{folder}/_journal")
+        self.journal = Journal(spark, folder)
         self.alerts = BatchTable(spark, f"{folder}/alerts", ALERT_SCHEMA, self.journal)
         self.alert_charts = BatchTable(spark, f"{folder}/alert_charts", ALERT_CHART_SCHEMA, self.journal)
         self.reports = Table(spark, f"{folder}/reports", REPORT_SCHEMA, ["report_date"])

@@ -44,11 +44,12 @@ class Storage:
         statuses = system.listStatusIterator(location)
         while statuses.hasNext():
             status = statuses.next()
-            yield Listed(status.getPath().getName(), status.isDirectory(), status.getModificationTime(), status.getLen())
+            name = status.getPath().getName()
+            yield Listed(name, status.isDirectory(), status.getModificationTime(), status.getLen())
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in text order, that matches a glob."""
-        system, location = self._resolve(pattern)
+    def last_match(self, folder: str, name_glob: str) -> str | None:
+        """The path of the last entry of a folder, in text order, whose name matches a glob."""
+        system, location = self._resolve(f"{folder}/{name_glob}")
         matches = system.globStatus(location)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

@@ -18,22 +18,27 @@ BATCH = "batch_no"
 
 
 class Journal:
-    """A few durable facts about a job's progress, kept as numbered JSON files of which the last one counts."""
+    """A few durable facts about the tables in a folder, kept as numbered JSON files of which the last counts."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._storage = Storage(spark)
-        self._folder = folder
+        self._folder = f"{folder}/_journal"
+        self._last_read: dict[str, Any] | None = None
+
+    def exists(self) -> bool:
+        """True once something has been recorded."""
+        return self._storage.exists(self._folder)
 
     def get(self, fact: str, default: Any = None) -> Any:
         """A fact as it was last recorded."""
-        return self._facts().get(fact, default)
+        return self._last_entry().get(fact, default)
 
     def record(self, **changes: Any) -> None:
         """Change some facts, all at once."""
-        facts = self._facts()
-        entry_no = facts.get("entry_no", 0) + 1
-        entry = json.dumps({**facts, **changes, "entry_no": entry_no})
-        self._storage.create_text(f"{self._folder}/{entry_no:012d}.json", entry)
+        last = self._last_entry()
+        entry = {**last, **changes, "entry_no": last["entry_no"] + 1}
+        self._storage.create_text(self._path_after(last), json.dumps(entry))
+        self._last_read = entry
 
     @property
     def batch_no(self) -> int:
@@ -44,9 +49,19 @@ class Journal:
         """Make the staged batch visible in all tables that share this journal."""
         self.record(**{BATCH: self.batch_no + 1}, **changes)
 
-    def _facts(self) -> dict[str, Any]:
-        last = self._storage.last_match(f"{self._folder}/*.json")
-        return json.loads(self._storage.read_text(last)) if last else {}
+    def _last_entry(self) -> dict[str, Any]:
+        """Entries never change, so the folder is listed once and from then on only probed for the next."""
+        entry = self._last_read
+        if entry is None:
+            path = self._storage.last_match(self._folder, "*.json")
+            entry = json.loads(self._storage.read_text(path)) if path else {"entry_no": 0}
+        while self._storage.exists(self._path_after(entry)):
+            entry = json.loads(self._storage.read_text(self._path_after(entry)))
+        self._last_read = entry
+        return entry
+
+    def _path_after(self, entry: dict[str, Any]) -> str:
+        return f"{self._folder}/{entry['entry_no'] + 1:012d}.json"
 
 
 class Table:
@@ -122,7 +137,7 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.path = path
-        self._journal = Journal(spark, f"{path}/_journal")
+        self._journal = Journal(spark, path)
         self._slots = [Table(spark, f"{path}/slot_{slot}", schema) for slot in range(2)]
 
     @property

@@ -24,6 +24,11 @@ LIMITS_SCHEMA = f"{MOMENTS_SCHEMA}, mean_defect double, sigma double, ucl double
 MONTH = "production_month"
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """True for a folder that a job has committed a batch to."""
+    return Journal(spark, folder).exists()
+
+
 class Warehouse:
     """The logs, the quarantine and the ledger share one journal, so a load appears in all four at once.
 
@@ -34,7 +39,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.journal = Journal(spark, f"{folder}/_journal")
+        self.journal = Journal(spark, folder)
         self.production = self._table(PRODUCTION.table, f"{PRODUCTION.schema}, {SOURCE_SCHEMA}, {MONTH} date", MONTH)
         self.deliveries = self._table(DELIVERY.table, f"{DELIVERY.schema}, {SOURCE_SCHEMA}")
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)

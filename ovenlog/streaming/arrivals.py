@@ -30,6 +30,7 @@ ARRIVAL_SCHEMA = f"{ENTRY_SCHEMA}, line_no bigint, line_text string"
 
 # How long a file must have been left alone before the watcher takes it for completely copied.
 SETTLING_TIME = timedelta(seconds=3)
+WATCH_INTERVAL = "10 seconds"
 
 
 def land_lines(arrivals: DataFrame, landing: Table, interval: str | None = None) -> StreamingQuery:
@@ -93,7 +94,7 @@ def watch_drop_folder(
     folder: DropFolder,
     warehouse: Warehouse,
     rule: LimitRule = THREE_SIGMA,
-    interval: str = "10 seconds",
+    interval: str = WATCH_INTERVAL,
     settling_time: timedelta = SETTLING_TIME,
 ) -> StreamingQuery:
     """Keep looking at a drop folder and run the daily operations on the files that have settled in it.

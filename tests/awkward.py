@@ -66,7 +66,8 @@ def _production(chance: random.Random) -> list[tuple]:
         for offset in chance.sample(range(-5, 40), chance.randint(1, 44)):
             produced = chance.choice([1000, 850, 1150, 849, 1151, 400, 17, 23, 0, -40, 5_000_000_000])
             defective = chance.choice([0, 0, 1, 3, 5, 14, 60, -2])
-            rows.append((day(offset), sku, chance.choice(["Bread"] * 6 + ["bread", "Tart, sweet"]), produced, defective))
+            category = chance.choice(["Bread"] * 6 + ["bread", "Tart, sweet"])
+            rows.append((day(offset), sku, category, produced, defective))
     chance.shuffle(rows)
     return rows
 

@@ -40,6 +40,7 @@ STATEMENTS = {
     uploads.truncate_to_day: uploads_sql.DATES_WITH_TIMES,
     uploads.new_production_keys: uploads_sql.NEW_PRODUCTION_ROWS,
     uploads.assign_row_ids: uploads_sql.CONSECUTIVE_IDS,
+    uploads.ingest_ledger: loads_sql.LEDGER,
     uploads.ignored_corrections: uploads_sql.IGNORED_CORRECTIONS,
     uploads.repeated_uploads: uploads_sql.REPEATED_UPLOADS,
     uploads.upload_lateness: uploads_sql.UPLOAD_LATENESS,
