@@ -31,8 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, ask for."""
     args = build_parser().parse_args(arguments)
     if args.command == "plans":
-        for name, plan in all_plans().items():
-            print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
+        print(_describe_plans(args.plan))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ovenlog").setLevel(logging.INFO)
@@ -76,7 +75,9 @@ def build_parser() -> ArgumentParser:
     query = add("query", _query, _output_options)
     query.add_argument("plan", choices=all_plans(), metavar="plan", help="one of those that 'plans' lists")
     query.add_argument("data_dir", help="a dataset folder or a warehouse")
-    commands.add_parser("plans", help="List the plans that 'query' can run.")
+
+    plans = commands.add_parser("plans", help="List the plans that 'query' can run, or explain one.")
+    plans.add_argument("plan", nargs="?", choices=all_plans(), metavar="plan")
     return parser
 
 
@@ -144,6 +145,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_plans()[args.plan](spark, args.data_dir), args)
 
 
+def _describe_plans(chosen: str | None) -> str:
+    texts = {name: inspect.getdoc(plan) for name, plan in all_plans().items()}
+    return texts[chosen] if chosen else "\n".join(f"{name:28} {text.splitlines()[0]}" for name, text in texts.items())
+
+
 def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables and the outbox")
 

@@ -21,6 +21,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MAX_PARSER_FIELDS = 20_000
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _QUANTITY = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 
 
@@ -29,7 +31,7 @@ def is_data_line() -> Column:
     return (F.col("line_no") > HEADER_LINE) & F.col("line_text").isNotNull() & (F.trim("line_text") != "")
 
 
-def csv_record(line: Column | str, columns: Sequence[str]) -> Column:
+def csv_record(line: Column, columns: Sequence[str]) -> Column:
     """A struct of the line's fields, bound by position, whose ``misfit`` is set if their number is wrong.
 
     The line gets an extra first field because Spark's CSV reader drops a byte order mark from the first
@@ -37,7 +39,10 @@ def csv_record(line: Column | str, columns: Sequence[str]) -> Column:
     """
     schema = ", ".join(f"{name} string" for name in ("padding", *columns, "misfit"))
     options = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
-    return F.from_csv(F.concat(F.lit(","), line), schema, options)
+    # A very long line reaches the parser only if it fits, since the parser raises on too many fields.
+    fits = rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z"
+    harmless = F.when((F.octet_length(line) < _MAX_PARSER_FIELDS) | line.rlike(fits), F.concat(F.lit(","), line))
+    return F.from_csv(harmless.otherwise("padding alone"), schema, options)
 
 
 def unless_missing(fields: Mapping[str, Column]) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ovenlog.jobs.ingest import check_for_load, stage_load, waiting_files
+from ovenlog.jobs.ingest import check_for_load, log_last_batch, stage_load, waiting_files
 from ovenlog.operators.loading import last_per_key, with_corrections
 from ovenlog.operators.validation import valid_rows
 from ovenlog.schemas import PRODUCTION
@@ -18,10 +18,10 @@ def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
     New keys are inserted as in any load. Stored rows whose values differ are updated and keep their id,
     which rewrites only the partitions that hold such a row. In the ledger they count as duplicates.
     """
+    warehouse.begin_batch()
     files = materialize(waiting_files(folder.entries(), warehouse, [PRODUCTION]))
     if files.isEmpty():
         return
-    warehouse.begin_batch()
     with cached(check_for_load(warehouse, files, folder.lines(), [PRODUCTION])) as checked:
         rows = valid_rows(checked, PRODUCTION)
         corrected = with_corrections(warehouse.production_near(rows), last_per_key(rows))
@@ -33,3 +33,4 @@ def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
             lambda: warehouse.stage_rewrite(corrected.join(changed, [BATCH, MONTH], "left_semi")),
         )
     warehouse.commit(last_ids, **rewrite)
+    log_last_batch(warehouse)

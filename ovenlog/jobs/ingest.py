@@ -66,13 +66,13 @@ def load_lines(
     with cached(check_for_load(warehouse, files, lines, logs)) as checked:
         last_ids = stage_load(warehouse, files, checked, logs)
     warehouse.commit(last_ids, **facts)
-    logger.info("Committed batch %d to %s.", warehouse.journal.batch_no, warehouse.folder)
+    log_last_batch(warehouse)
 
 
 def check_for_load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, logs: Sequence[Log]) -> DataFrame:
     """The checked lines of routed ``files``, with ids reserved for them after those in the warehouse."""
-    checked = check_lines(loading.reserve_ids(files, lines, warehouse.last_ids), lines, logs)
-    return checked.drop("date_raw", "date_text")
+    reserved = materialize(loading.reserve_ids(files, lines, warehouse.last_ids))
+    return check_lines(reserved, lines, logs).drop("date_raw", "date_text")
 
 
 def stage_load(
@@ -108,6 +108,15 @@ def stage_load(
     return dict(last_ids)
 
 
+def log_last_batch(warehouse: Warehouse) -> None:
+    """Log the ledger's totals for the batch just committed. They are computed only if someone is listening."""
+    if logger.isEnabledFor(logging.INFO):
+        batch_no = warehouse.journal.batch_no
+        totals = warehouse.ledger.read(after_batch=batch_no - 1).agg(*map(F.sum, loading.LEDGER_COUNTS)).first()
+        message = "Committed batch %d: %d lines read, %d inserted, %d duplicate, %d rejected."
+        logger.info(message, batch_no, *(total or 0 for total in totals))
+
+
 def screen_waiting_files(folder: DropFolder, warehouse: Warehouse) -> DataFrame:
     """Write the quarantine that the next load will have, without loading anything, and return it."""
     files = waiting_files(folder.entries(), warehouse)

@@ -3,17 +3,20 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ovenlog.operators.control_charts import chart_series
 from ovenlog.operators.control_limits import (
     THREE_SIGMA,
     LimitRule,
     breach_status,
+    by_sku,
     check_breaches,
     merge_moments,
     rate_moments,
 )
 from ovenlog.operators.incidents import breach_alerts
+from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.operators.selection import of_skus
 from ovenlog.session import materialize, run_together
 from ovenlog.sources.outbox import ALERT_KEY, Outbox
@@ -55,7 +58,8 @@ def publish_alerts(status: DataFrame, production: DataFrame, outbox: Outbox, rul
     if alerts.isEmpty():
         logger.info("No new breaches.")
         return
-    charts = chart_series(of_skus(production, alerts), rule).join(alerts.select(ALERT_KEY), "sku")
+    histories = of_skus(production, broadcast_if_small(alerts.select("sku")))
+    charts = chart_series(histories, rule).withColumn("alert_date", F.max("production_date").over(by_sku()))
     run_together(status.sparkSession, lambda: outbox.alerts.stage(alerts), lambda: outbox.alert_charts.stage(charts))
     outbox.journal.commit()
     logger.warning("Published new control limit breaches as batch %d.", outbox.journal.batch_no)

@@ -1,5 +1,6 @@
 """Groups of SKUs with a similar defect level, variability and volume."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -10,10 +11,16 @@ from ovenlog.operators.control_limits import exact_mean, exact_variance, moment_
 from ovenlog.session import materialize
 
 FEATURES = ["mean_defect", "sigma", "log_volume"]
+SKUS_PER_TASK = 100_000
+MIN_TASKS = 4
 
 
 def cluster_skus(production: DataFrame, n_clusters: int = 5, min_points: int = 10, seed: int = 1) -> DataFrame:
-    """K-means over the SKUs with enough days of production, each feature scaled to unit variance."""
+    """K-means over the SKUs with enough days of production, each feature scaled to unit variance.
+
+    Clusters are numbered from 0 by their defect level. The first centres are drawn partition by partition,
+    so the SKUs are laid out by their number alone: the same log gives the same clusters in any session.
+    """
     skus = materialize(
         rates(production.where(F.col("qty_produced") > 0))
         .groupBy("sku")
@@ -21,9 +28,14 @@ def cluster_skus(production: DataFrame, n_clusters: int = 5, min_points: int = 1
         .where(F.col("n_points") >= min_points)
         .select("sku", exact_mean().alias("mean_defect"), F.sqrt(exact_variance()).alias("sigma"), "log_volume")
     )
-    if skus.isEmpty():
+    n_skus = skus.count()
+    if not n_skus:
         return skus.withColumn("cluster_no", F.lit(0).cast("bigint"))
-    profiles = skus.withColumn("profile", array_to_vector(F.array(*FEATURES)))
+    n_tasks = max(n_skus // SKUS_PER_TASK, MIN_TASKS)
+    laid_out = materialize(skus.repartition(n_tasks, "sku").sortWithinPartitions("sku"))
+    profiles = laid_out.withColumn("profile", array_to_vector(F.array(*FEATURES)))
     scaled = StandardScaler(inputCol="profile", outputCol="features", withMean=True).fit(profiles).transform(profiles)
     model = KMeans(k=n_clusters, maxIter=200, tol=1e-3, seed=seed).fit(scaled)
-    return model.transform(scaled).select("sku", *FEATURES, F.col("prediction").cast("bigint").alias("cluster_no"))
+    numbers = np.argsort([centre[0] for centre in model.clusterCenters()]).argsort().tolist()
+    cluster_no = F.get(F.lit(numbers), "prediction").cast("bigint")
+    return model.transform(scaled).select("sku", *FEATURES, cluster_no.alias("cluster_no"))

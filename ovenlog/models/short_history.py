@@ -21,7 +21,7 @@ def estimate_short_history_rates(production: DataFrame, min_points: int = 10) ->
         .withColumn("own_rate", exact_mean())
     )
     own_rate = F.col("own_rate")
-    peers = (
+    peers = materialize(
         skus.where(F.col("n_rates") >= min_points)
         .groupBy("category")
         .agg(

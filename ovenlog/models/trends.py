@@ -42,39 +42,43 @@ def change_points(production: DataFrame, min_length: int = 10, max_cost_share: f
     recursion differs by SKU, so it runs in NumPy on each SKU's array of at most one rate per day.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def segment_numbers(histories: pd.Series) -> pd.Series:
-        return pd.Series([_segment_numbers(history, min_length, max_cost_share) for history in histories])
+    @F.pandas_udf("array<int>")
+    def segment_bounds(histories: pd.Series) -> pd.Series:
+        return pd.Series([_segment_bounds(history, min_length, max_cost_share) for history in histories])
 
+    start, end = F.col("start"), F.col("end")
+    total = F.aggregate(F.slice("points.defect_rate", start + 1, end - start), F.lit(0.0), lambda a, b: a + b)
     return (
         rates(production)
         .where(F.col("defect_rate").isNotNull())
         .repartition("sku")
         .groupBy("sku")
-        .agg(F.sort_array(F.collect_list(F.struct("production_date", "defect_rate"))).alias("point"))
-        .where(F.size("point") >= min_length)
-        .withColumn("segment_no", segment_numbers("point.defect_rate"))
-        .select("sku", F.inline(F.arrays_zip("point", "segment_no")))
-        .groupBy("sku", "segment_no")
-        .agg(
-            F.min("point.production_date").alias("start_date"),
-            F.max("point.production_date").alias("end_date"),
-            F.count("*").alias("n_points"),
-            F.avg("point.defect_rate").alias("mean_defect"),
+        .agg(F.sort_array(F.collect_list(F.struct("production_date", "defect_rate"))).alias("points"))
+        .where(F.size("points") >= min_length)
+        .withColumn("bounds", segment_bounds("points.defect_rate"))
+        .select("*", F.posexplode("bounds").alias("segment_no", "end"))
+        .where(F.col("segment_no") > 0)
+        .withColumn("start", F.get("bounds", F.col("segment_no") - 1))
+        .select(
+            "sku",
+            F.col("segment_no").cast("bigint"),
+            F.get("points.production_date", start).alias("start_date"),
+            F.get("points.production_date", end - 1).alias("end_date"),
+            (end - start).cast("bigint").alias("n_points"),
+            (total / (end - start)).alias("mean_defect"),
         )
     )
 
 
-def _segment_numbers(history: np.ndarray, min_length: int, max_cost_share: float) -> np.ndarray:
-    """The number, from 1, of the final segment that each rate falls in."""
-    numbers = np.ones(len(history), dtype=np.int64)
-    open_segments = [(0, len(history))]
-    while open_segments:
-        start, end = open_segments.pop()
-        if cut := _best_cut(history[start:end], min_length, max_cost_share):
-            numbers[start + cut :] += 1
-            open_segments += [(start, start + cut), (start + cut, end)]
-    return numbers
+def _segment_bounds(history: np.ndarray, min_length: int, max_cost_share: float) -> list[int]:
+    """Zero, and then the number of rates up to the end of each final segment."""
+    bounds, open_ends = [0], [len(history)]
+    while open_ends:
+        if cut := _best_cut(history[bounds[-1] : open_ends[-1]], min_length, max_cost_share):
+            open_ends.append(bounds[-1] + cut)
+        else:
+            bounds.append(open_ends.pop())
+    return bounds
 
 
 def _best_cut(segment: np.ndarray, min_length: int, max_cost_share: float) -> int | None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlog.operators.components import component_roots
-from ovenlog.operators.joins import look_up
+from ovenlog.operators.joins import salted_join
 from ovenlog.session import materialize
 
 
@@ -28,11 +28,11 @@ def sku_alias_groups(production: DataFrame, deliveries: DataFrame) -> DataFrame:
     roots = forms.join(component_roots(_single_edit_links(forms)), "node", "left").select(
         "form", F.coalesce("root", "node").alias("root")
     )
-    members = materialize(look_up(spellings, roots, ["form"], spread_by="sku").drop("form"))
+    members = materialize(salted_join(spellings, roots, ["form"], spread_by="sku").drop("form"))
     groups = members.groupBy("root").agg(
         F.min(F.struct(-F.col("n_rows"), "sku"))["sku"].alias("main_sku"), F.count("*").alias("group_size")
     )
-    return look_up(members, groups, ["root"], spread_by="sku").drop("root")
+    return salted_join(members, groups, ["root"], spread_by="sku").drop("root")
 
 
 def _single_edit_links(forms: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenlog.operators.joins import look_up
+from ovenlog.operators.joins import salted_join
 from ovenlog.session import materialize
 
 
@@ -30,7 +30,7 @@ def _link_larger_neighbours(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to the least node of its neighbourhood."""
     least = links.groupBy("node").agg(F.min("other").alias("least")).withColumnRenamed("node", "other")
     return (
-        look_up(links, least, ["other"], spread_by="node", how="left")
+        salted_join(links, least, ["other"], spread_by="node", how="left")
         .select("node", F.coalesce("least", "other").alias("other"))
         .distinct()
     )
@@ -41,7 +41,7 @@ def _link_smaller_neighbours(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.min("other").alias("least"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return (
-        look_up(links, least, ["node"], spread_by="other")
+        salted_join(links, least, ["node"], spread_by="other")
         .select(moved.alias("node"), F.col("least").alias("other"))
         .distinct()
     )

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlog.functions.measures import good_units
+from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.operators.ordering import ascending, with_ranks
-
-MAX_BROADCAST_STORES = 200_000
+from ovenlog.session import materialize
 
 
 def allocate_to_stores(production: DataFrame, stores: DataFrame) -> DataFrame:
-    """Split each row's good units equally over all stores. The lowest store numbers get the remainder."""
-    n_stores = stores.count()
-    places = with_ranks(stores, {"place": ascending("store_no", "store_id")}).select("place", "store_id")
-    if n_stores <= MAX_BROADCAST_STORES:
-        places = F.broadcast(places)
-    good, divisor = F.col("qty_good"), F.lit(max(n_stores, 1))
-    share = F.call_function("div", good, divisor) + (F.col("place") <= good % divisor).cast("int")
+    """Split each row's good units equally over all stores. The lowest store numbers get the remainder.
+
+    A row unfolds into just the places that get a share, so no row is made only to be dropped.
+    """
+    places = materialize(with_ranks(stores, {"place": ascending("store_no", "store_id")}).select("place", "store_id"))
+    good, n_stores = F.col("qty_good"), F.lit(max(stores.count(), 1))
+    share = F.call_function("div", good, n_stores) + (F.col("place") <= good % n_stores).cast("int")
     return (
         production.select(F.col("production_date").alias("delivery_date"), "sku", good_units().alias("qty_good"))
         .where(good > 0)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(good, divisor))))
-        .join(places, "place")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(good, n_stores))))
+        .join(broadcast_if_small(places), "place")
         .select("delivery_date", "sku", "store_id", share.alias("qty_delivered"))
     )
 

@@ -1,7 +1,7 @@
-"""A join that stays balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution alone is not enough. It judges a partition by its compressed size, which hides a key
-that is hot because one row was repeated, and it splits no join that is fused with an aggregate.
+that is hot because one row was repeated, and it learns that one side is small only after it has shuffled both.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # A key is hot if it holds one in this many rows, so there are never more hot keys than this.
 MAX_HOT_KEYS = 1000
 # Below this many rows a key is no burden for a task, whatever its share.
@@ -16,10 +18,33 @@ MIN_HOT_ROWS = 20_000
 SAMPLED_SHARE = 0.005
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are small enough to broadcast: as text, plus eight bytes for every column."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if they fit. They are read to find out, so pass a scan or materialized rows."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one or a few rows per key, salting the hot keys.
+    """Join ``rows`` to a far smaller ``lookup``: without a shuffle if that fits a broadcast, else salted.
+
+    Either side may be read twice, and should be a scan or materialized.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of ``rows`` to a ``lookup`` of any size that has one or a few rows per key.
 
     The rows of a hot key are dealt out over all partitions by ``spread_by``, a column that tells them
     apart, and its lookup row is copied to each. The salt is a function of the row, so a repeated task
@@ -29,6 +54,8 @@ def look_up(
     hot = _hot_values(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(key), how)
+    if rows.select(*key).dtypes != lookup.select(*key).dtypes:
+        raise TypeError(f"Both sides need the same types in {key}, or their hashes would differ.")
     # Several salts per partition even out the luck of the hash.
     salts_if_hot = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(key_hash.isin(hot), salts_if_hot).otherwise(1)

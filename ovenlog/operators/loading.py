@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenlog.functions.file_names import archive_name
-from ovenlog.operators.joins import look_up
+from ovenlog.operators.joins import salted_join
 from ovenlog.operators.ordering import ascending, with_running_totals
 from ovenlog.operators.validation import valid_rows
 from ovenlog.schemas import ARRIVAL_ORDER, DELIVERY, HEADER_LINE, PRODUCTION, PRODUCTION_KEY, Log
@@ -14,6 +14,7 @@ from ovenlog.session import materialize
 
 PRODUCTION_VALUES = ["category", "qty_produced", "qty_defective"]
 FILE_KEY = ["file_id", "target"]
+LEDGER_COUNTS = ["rows_read", "rows_inserted", "rows_duplicate", "rows_rejected"]
 LINES_PER_BLOCK = 4096
 
 # Chooses one of the valid production rows of each date and SKU.
@@ -54,7 +55,7 @@ def ignored_corrections(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .select(*PRODUCTION_KEY, F.coalesce("stored", F.struct(*PRODUCTION_VALUES, "file_id")).alias("kept"))
     )
     return (
-        look_up(rows, kept, PRODUCTION_KEY, spread_by=F.struct("file_id", "line_no"))
+        salted_join(rows, kept, PRODUCTION_KEY, spread_by=F.struct("file_id", "line_no"))
         .where(_differs_from("kept"))
         .select(
             "file_id",
@@ -149,7 +150,7 @@ def ledger_rows(files: DataFrame, checked: DataFrame, inserted: DataFrame) -> Da
         files.join(tallies, FILE_KEY, "left")
         .fillna(0, ["rows_read", "rows_inserted", "rows_rejected"])
         .withColumns({"rows_duplicate": duplicates, "archive_name": archive_name()})
-        .select(*FILE_KEY, "rows_read", "rows_inserted", "rows_duplicate", "rows_rejected", "archive_name")
+        .select(*FILE_KEY, *LEDGER_COUNTS, "archive_name")
     )
 
 

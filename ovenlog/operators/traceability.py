@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from ovenlog.functions.measures import defect_rate, good_units
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule, by_sku_and_date, is_above, points_with_limits
-from ovenlog.operators.joins import look_up
+from ovenlog.operators.joins import look_up, salted_join
+from ovenlog.session import materialize
 
 
 def trace_lots(production: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every delivery with the id, date, age and rate of its lot, or nulls if there is none."""
     lots = _lot_of_each_day(production, deliveries)
-    return look_up(deliveries, lots, ["sku", "delivery_date"], spread_by="id", how="left").select(
+    return salted_join(deliveries, lots, ["sku", "delivery_date"], spread_by="id", how="left").select(
         F.col("id").alias("delivery_id"),
         "delivery_date",
         "sku",
@@ -69,7 +70,7 @@ def _bad_lots(production: DataFrame, rule: LimitRule) -> DataFrame:
 
     The lists are short: at most a tenth of any values can lie three sigmas above their own mean.
     """
-    return (
+    return materialize(
         points_with_limits(production, rule)
         .where(good_units() > 0)
         .withColumn("replaced_on", F.lead("production_date").over(by_sku_and_date()))

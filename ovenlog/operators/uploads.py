@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenlog.functions import dates
 from ovenlog.functions.fields import is_data_line
 from ovenlog.functions.file_names import is_routed
-from ovenlog.operators.joins import look_up
+from ovenlog.operators.joins import salted_join
 from ovenlog.operators.validation import BAD_DATE, evaluate_once, lacks_any, lines_of
 from ovenlog.schemas import LOGS
 from ovenlog.session import materialize
@@ -27,14 +27,14 @@ def repeated_uploads(entries: DataFrame, lines: DataFrame, lines_per_block: int
     )
     files = materialize(entries.where(is_routed()).join(checksums, "file_id"))
     shared = files.groupBy("n_lines", "checksum").count().where(F.col("count") > 1).drop("count")
-    suspects = look_up(files, shared, ["n_lines", "checksum"], spread_by="file_id").select("file_id")
+    suspects = salted_join(files, shared, ["n_lines", "checksum"], spread_by="file_id").select("file_id")
     suspect_lines = materialize(lines_of(suspects, data_lines))
     digested = materialize(files.join(_content_digests(suspect_lines, lines_per_block), "file_id"))
     originals = digested.groupBy("digest").agg(
         F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("first_file_id")
     )
     return (
-        look_up(digested, originals, ["digest"], spread_by="file_id")
+        salted_join(digested, originals, ["digest"], spread_by="file_id")
         .where(F.col("file_id") != F.col("first_file_id"))
         .select("file_id", "file_path", "first_file_id", "n_lines")
     )

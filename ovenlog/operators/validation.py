@@ -49,7 +49,7 @@ def split_lines(files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS)
     Missing fields are null. A line with the wrong number of fields has only nulls and ``is_misfit``.
     """
     records = {
-        log.target: F.when(F.col("target") == log.target, csv_record("line_text", log.raw_columns))
+        log.target: F.when(F.col("target") == log.target, csv_record(F.col("line_text"), log.raw_columns))
         for log in logs
     }
 
@@ -60,8 +60,7 @@ def split_lines(files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS)
     names = dict.fromkeys(name for log in logs for name in log.raw_columns)
     fields = unless_missing({name: F.when(~is_misfit, field(name)) for name in names})
     return (
-        lines_of(files.drop("file_path"), lines)
-        .transform(spread_if_narrow, lines)
+        lines_of(files.drop("file_path"), spread_if_narrow(lines))
         .where(is_data_line())
         .withColumns(records)
         .transform(evaluate_once, {**fields, "is_misfit": is_misfit})

@@ -181,7 +181,10 @@ def defective_units_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, day: date | None = None, period: Period | None = None, skus: SkuList = None
 ) -> DataFrame:
-    """The day, period and cumulative views; by default for all SKUs, the latest day and the week up to it."""
+    """The day, period and cumulative views; by default for all SKUs, the latest day and the week up to it.
+
+    One row per view and SKU. Rates are weighted by volume, and the ranks are the orders of the view's charts.
+    """
     return summaries.dashboard_views(Dataset(spark, data_dir).production(), day, period, skus)
 
 

@@ -3,54 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenlog.operators import audits, distribution, quantiles, stores, traceability
-from ovenlog.session import scratch_folder
+from ovenlog.session import scratch_folder, spread_if_narrow
 from ovenlog.sources.dataset import Dataset
 from ovenlog.sources.tables import Table
 
 
 def allocate_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every production row's good units, split equally over all stores."""
+    """Every production row's good units, split equally over all stores.
+
+    One row per day, SKU and store with a share. The shares add up to the good units exactly.
+    """
     data = Dataset(spark, data_dir)
-    return distribution.allocate_to_stores(data.production(), data.stores())
+    return distribution.allocate_to_stores(spread_if_narrow(data.production()), data.stores())
 
 
 def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries against good units for every day and SKU."""
+    """Deliveries against good units for every day and SKU.
+
+    No more can leave than was made, so ``over`` points to a double upload, a missing production row or goods
+    from an earlier day. Each day stands alone; :func:`stock_balance` carries units over.
+    """
     data = Dataset(spark, data_dir)
     return distribution.reconcile_deliveries(data.production(), data.deliveries())
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identical stored deliveries, the likely trace of double uploads."""
+    """Identical stored deliveries, the likely trace of double uploads.
+
+    Two equal deliveries can also both be real, so they are listed for someone to decide and never removed.
+    """
     return audits.duplicate_deliveries(Dataset(spark, data_dir).deliveries())
 
 
 def stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's undelivered good units from day to day."""
+    """Each SKU's undelivered good units from day to day.
+
+    Stock starts at zero and never expires. While it is negative, ``short_since`` is the day it fell below zero.
+    """
     data = Dataset(spark, data_dir)
     return distribution.stock_balance(data.production(), data.deliveries())
 
 
 def fifo_stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old goods were when they left, if the oldest left first."""
+    """How old goods were when they left, if the oldest left first.
+
+    One row per SKU, production day and delivery day that share units. A negative age means that deliveries ran
+    ahead of what was logged as made.
+    """
     data = Dataset(spark, data_dir)
     return distribution.fifo_stock_age(data.production(), data.deliveries())
 
 
 def delivery_lot_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent production lot that each delivery could have come from."""
+    """The most recent production lot that each delivery could have come from.
+
+    The logs carry no lot numbers, so this is the starting point when a store complains about a delivery.
+    """
     data = Dataset(spark, data_dir)
     return traceability.trace_lots(data.production(), data.deliveries())
 
 
 def breach_store_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recall list: which stores received goods from lots above their control limit."""
+    """The recall list: which stores received goods from lots above their control limit.
+
+    One row per such lot and store. Returns and empty deliveries do not count as goods received.
+    """
     data = Dataset(spark, data_dir)
     return traceability.recall_list(data.production(), data.deliveries())
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each store received, and its share of all delivered units."""
+    """What each store received, and its share of all delivered units.
+
+    Listed stores that got nothing and served stores that are not listed both appear, so misspelt ones stand
+    out.
+    """
     data = Dataset(spark, data_dir)
     return stores.store_scorecard(data.deliveries(), data.stores())
 

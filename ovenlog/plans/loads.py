@@ -33,7 +33,10 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import both logs into a new warehouse, set it up a second time, and give its monthly control totals."""
+    """Import both logs into a new warehouse, set it up a second time, and give its monthly control totals.
+
+    The totals come from the written tables, so comparing them with the source's verifies the migration.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
     for _ in range(2):
         history.import_history(warehouse, {log: data.log(log) for log in LOGS})
@@ -56,19 +59,29 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every dropped line that cannot be stored, and return the quarantine."""
+    """Quarantine every dropped line that cannot be stored, and return the quarantine.
+
+    Each line is kept as it came, with the first of ``bad_width``, ``missing_field``, ``bad_date`` and
+    ``bad_quantity`` that applies, so that its kitchen can fix it. A bad line never holds up the good ones.
+    """
     data = Dataset(spark, data_dir)
     return ingest.screen_waiting_files(scratch_drop_folder(data), scratch_warehouse(data))
 
 
 def ingest_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and archive all routed files, and return the ledger that accounts for each of their lines."""
+    """Load and archive all routed files, and return the ledger that accounts for each of their lines.
+
+    One row per file and log that it feeds, in which lines read = inserted + duplicate + rejected.
+    """
     warehouse = scratch_warehouse(Dataset(spark, data_dir), *LOGS)
     return ingest.ingest_drop_folder(spark, data_dir, warehouse.folder, scratch_folder(spark, "archive")).drop(BATCH)
 
 
 def load_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the production files, first row per date and SKU, and return the whole table."""
+    """Load the production files, first row per date and SKU, and return the whole table.
+
+    Stored rows never change, which makes a repeated upload harmless. Inserted rows name their source line.
+    """
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data, PRODUCTION)
     ingest.load_waiting_files(scratch_drop_folder(data), warehouse, [PRODUCTION])
@@ -76,7 +89,11 @@ def load_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivery files, repeats included, and return the appended rows."""
+    """Load the delivery files, repeats included, and return the appended rows.
+
+    Deliveries have no key that would tell a repeat from a second trip. Only the same file is never loaded
+    twice.
+    """
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data, DELIVERY)
     ingest.load_waiting_files(scratch_drop_folder(data), warehouse, [DELIVERY])
@@ -96,7 +113,11 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, monitor and report, and return where every SKU stands afterwards."""
+    """Load, monitor and report, and return where every SKU stands afterwards.
+
+    One row per SKU with its limit and breach flag, and its place in the report if it was made on the latest
+    day.
+    """
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data, *LOGS)
     daily.run_daily_operations(scratch_drop_folder(data), warehouse)
@@ -110,7 +131,11 @@ def daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_operations_restart(spark: SparkSession, data_dir: str, cutoff: datetime = DRILL_CUTOFF) -> DataFrame:
-    """A recovery drill: stop a run after its load, restart it, run the later files, and count all tables."""
+    """A recovery drill: stop a run after its load, restart it, run the later files, and count all tables.
+
+    The restart shares nothing with the stopped run but what is on disk. The result has the rows and units per
+    date of both logs and both outboxes, which must be what two undisturbed runs would have left.
+    """
     data = Dataset(spark, data_dir)
     folder, table_dir = scratch_drop_folder(data), scratch_warehouse(data, *LOGS).folder
     daily.load_stage(folder, Warehouse(spark, table_dir), arrived_before=cutoff)

@@ -11,23 +11,36 @@ EXAMPLE_CUTOFF = date(2025, 11, 1)
 
 
 def defect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight line through each SKU's defect rates."""
+    """A straight line through each SKU's defect rates.
+
+    The slope is in percentage points per calendar day. A slow decline in quality lifts the control limit along
+    with it and never breaches, but it shows here.
+    """
     return trends.defect_trend(Dataset(spark, data_dir).production())
 
 
 def defect_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's history, cut where its defect level shifted."""
+    """Each SKU's history, cut where its defect level shifted.
+
+    One row per stretch of at least ten rates. Only the last stretch is a sound baseline for new limits.
+    """
     return trends.change_points(Dataset(spark, data_dir).production())
 
 
 def defect_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a unit is defective, explained by category and weekday."""
+    """The chance that a unit is defective, explained by category and weekday.
+
+    Fitting both at once keeps a weekday from looking bad merely because difficult products are made on it.
+    """
     data = Dataset(spark, data_dir)
     return defect_odds.fit_defect_odds(data.production(), data.products())
 
 
 def short_history_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect rates for new SKUs, borrowed in part from their category."""
+    """Defect rates for new SKUs, borrowed in part from their category.
+
+    One row per SKU with too few rows for a control limit. ``own_weight`` grows as its own history does.
+    """
     return short_history.estimate_short_history_rates(Dataset(spark, data_dir).production())
 
 

@@ -12,7 +12,12 @@ from ovenlog.sources.tables import BATCH
 
 
 def spc_breach_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every SKU's latest defect rate against its own three-sigma upper control limit."""
+    """Every SKU's latest defect rate against its own three-sigma upper control limit.
+
+    One row per SKU. It takes ten rows to have a limit; until then the limit is null and there is no breach. The
+    latest rate counts toward the limit that it is tested against, so the first breach is possible on the
+    eleventh row.
+    """
     return control_limits.check_breaches(Dataset(spark, data_dir).production())
 
 
@@ -32,7 +37,11 @@ def latest_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spc_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monitor twice on a new outbox and return its alerts: one per breached SKU."""
+    """Run the monitor twice on a new outbox and return its alerts: one per breached SKU.
+
+    An alert is keyed by the SKU and the date of the offending row, so a SKU that stays out of limits does not
+    page anyone again until it has a newer row. The second run shows that.
+    """
     outbox = scratch_outbox(spark)
     for _ in range(2):
         monitor.run_monitor(Dataset(spark, data_dir).production(), outbox)
@@ -40,7 +49,12 @@ def spc_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spc_incremental_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the limits table, load the production files, merge them in, and show how each limit moved."""
+    """Build the limits table, load the production files, merge them in, and show how each limit moved.
+
+    One row per SKU that got new rows. The merge reads only those rows and the limits table, never the history.
+    ``late_rows`` are the new rows dated before the SKU's last stored day: they move the limit without becoming
+    the rate under test.
+    """
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(data, PRODUCTION)
     before = monitor.refresh_limits(warehouse)
@@ -50,13 +64,20 @@ def spc_incremental_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spc_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alert raised if the waiting files arrive one at a time, and the file that sets it off."""
+    """Every alert raised if the waiting files arrive one at a time, and the file that sets it off.
+
+    One big load can hide a breach that a single day's file would have shown, and a late row can cause one by
+    lowering the limit. ``file_id`` is null for a breach that is there before any file.
+    """
     data = Dataset(spark, data_dir)
     return incidents.replay_alerts(data.production(), insertable_production(data))
 
 
 def spc_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every past day on which the check would have alerted."""
+    """Every past day on which the check would have alerted.
+
+    Each day is judged by the rows dated up to it, which tells how noisy the monitor would have been.
+    """
     return incidents.backtest_alerts(Dataset(spark, data_dir).production())
 
 
@@ -66,47 +87,79 @@ def spc_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spc_rolling_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each production day against limits from the four weeks before it."""
+    """Each production day against limits from the four weeks before it.
+
+    Unlike the whole-history limit, this one forgets old trouble and leaves the day itself out. It is null until
+    those weeks hold ten rates.
+    """
     return control_charts.rolling_limits(Dataset(spark, data_dir).production())
 
 
 def spc_p_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Defect rates against limits that depend on the size of the lot."""
+    """Defect rates against limits that depend on the size of the lot.
+
+    A small lot swings more by chance, so its limits are wider. ``verdict`` is ``high``, ``low`` or ``within``.
+    Rows that cannot be counts of defects, such as negative ones, are left out.
+    """
     return control_charts.p_chart(Dataset(spark, data_dir).production())
 
 
 def spc_run_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sustained upward patterns that the single three-sigma test misses."""
+    """Sustained upward patterns that the single three-sigma test misses.
+
+    One row per point that completes a pattern: one point beyond three sigmas, two of three beyond two, four of
+    five beyond one, or eight in a row above the mean.
+    """
     return control_charts.run_rules(Dataset(spark, data_dir).production())
 
 
 def spc_ewma_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially smoothed defect rates with their limits."""
+    """Exponentially smoothed defect rates with their limits.
+
+    The newest rate weighs a fifth. A rise too small for any single day to breach builds up to ``is_signal``.
+    """
     return control_charts.ewma_chart(Dataset(spark, data_dir).production())
 
 
 def spc_cusum_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's accumulated excess defect rate."""
+    """Each SKU's accumulated excess defect rate.
+
+    Whatever exceeds the mean by more than half a sigma is added up, and five sigmas make a signal. The last day
+    on which the sum was zero tells when the shift began.
+    """
     return control_charts.cusum_chart(Dataset(spark, data_dir).production())
 
 
 def spc_robust_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control limits from the median, and the latest rate against them."""
+    """Control limits from the median, and the latest rate against them.
+
+    One typing error can lift a mean-based limit so far that it never alerts again. It cannot move these.
+    """
     return control_limits.robust_limits(Dataset(spark, data_dir).production())
 
 
 def spc_trimmed_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's limits once all its out-of-limit days are removed."""
+    """Each SKU's limits once all its out-of-limit days are removed.
+
+    What remains is how the process behaves when it is in control, the baseline to hold later days to.
+    """
     return control_limits.trimmed_limits(Dataset(spark, data_dir).production())
 
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive out-of-limit days as incidents, with their length, loss and recovery date."""
+    """Consecutive out-of-limit days as incidents, with their length, loss and recovery date.
+
+    One row per incident. ``recovered_on`` is null while it is still going on.
+    """
     return incidents.breach_episodes(Dataset(spark, data_dir).production())
 
 
 def common_cause_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which many SKUs of one category were out of limits together."""
+    """Days on which many SKUs of one category were out of limits together.
+
+    One row per category and day. The days ranked first point to an oven, a shift or an ingredient rather than
+    to one recipe.
+    """
     return incidents.common_cause_days(Dataset(spark, data_dir).production())
 
 

@@ -13,7 +13,11 @@ CALENDAR_START = date(2025, 6, 2)
 
 
 def daily_report_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the latest day's report to a new outbox and return it."""
+    """Publish the latest day's report to a new outbox and return it.
+
+    One row per SKU made that day, with the subject, totals, labels and ranks that the mail and its two charts
+    need. There is no report without data.
+    """
     outbox = scratch_outbox(spark)
     reporting.publish_daily_report(Dataset(spark, data_dir).production(), outbox)
     published = outbox.reports.read()
@@ -28,7 +32,10 @@ def report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_sku_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's weekly volume, reject rate and rank beside the week before."""
+    """Each SKU's weekly volume, reject rate and rank beside the week before.
+
+    Rank 1 is the worst of its week. The previous figures are null if the SKU was not made in that very week.
+    """
     return reports.weekly_sku_trend(Dataset(spark, data_dir).production())
 
 
@@ -48,7 +55,10 @@ def defect_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's monthly volume and defects against its plan."""
+    """Each product's monthly volume and defects against its plan.
+
+    The plan is per production day, so only logged days count. A day is off plan beyond 15 percent either way.
+    """
     data = Dataset(spark, data_dir)
     return reports.plan_attainment(data.production(), data.products())
 
@@ -66,12 +76,18 @@ def production_grid(spark: SparkSession, data_dir: str, start: date = CALENDAR_S
 
 
 def production_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of working days missing from each SKU's log."""
+    """Runs of working days missing from each SKU's log.
+
+    Each is a stoppage or a lost upload. Sundays, and days before a SKU's first row or after its last, are none.
+    """
     return coverage.production_gaps(Dataset(spark, data_dir).production())
 
 
 def catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the logs and the product and store lists disagree."""
+    """Where the logs and the product and store lists disagree.
+
+    A load accepts any SKU, category and store, so this is where unlisted, misfiled and unused ones show up.
+    """
     data = Dataset(spark, data_dir)
     return audits.catalog_mismatches(data.production(), data.deliveries(), data.products(), data.stores())
 
@@ -83,6 +99,11 @@ def implausible_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of SKUs in either log that probably mean one product."""
+    """Spellings of SKUs in either log that probably mean one product.
+
+    A typo starts a new history that is too short for a control limit. One row per spelling, with the most used
+    one of its group as ``main_sku``. Codes that really differ in one character are grouped too, so review the
+    groups before merging anything.
+    """
     data = Dataset(spark, data_dir)
     return aliases.sku_alias_groups(data.production(), data.deliveries())

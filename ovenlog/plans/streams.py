@@ -26,7 +26,10 @@ def stream_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load production rows as they arrive, and return those that went in."""
+    """Load production rows as they arrive, and return those that went in.
+
+    The outcome is that of one batch load, however the stream is cut and however old a row's date is.
+    """
     replay, warehouse = _arrivals_and_warehouse(Dataset(spark, data_dir), PRODUCTION)
     play(partial(arrivals.load_arrivals, replay.stream, warehouse, [PRODUCTION]), replay)
     return warehouse.production.read(after_batch=HISTORY_BATCH).select(*PRODUCTION.columns, "file_id", "line_no")
@@ -48,7 +51,10 @@ def stream_load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, monitor and report after each arrival, and return where every SKU stands at the end."""
+    """Load, monitor and report after each arrival, and return where every SKU stands at the end.
+
+    ``n_alerts`` counts the dates on which a check found the SKU breached, and alone depends on the batches.
+    """
     replay, warehouse = _arrivals_and_warehouse(Dataset(spark, data_dir), *LOGS)
     play(partial(arrivals.operate_on_arrivals, replay.stream, warehouse), replay)
     # Does nothing unless no line ever arrived, in which case the stored history is still unchecked.

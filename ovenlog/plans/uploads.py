@@ -12,7 +12,10 @@ from ovenlog.sources.dataset import Dataset
 
 
 def route_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which entries feed which log, going by their names, and which ones wake the watcher."""
+    """Which entries feed which log, going by their names, and which ones wake the watcher.
+
+    An entry that wakes the watcher but feeds nothing is usually a misnamed upload, such as ``deliveries.csv``.
+    """
     return validation.routing_flags(Dataset(spark, data_dir).entries())
 
 
@@ -27,7 +30,10 @@ def scan_delivery_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar day behind the date field of every line that has the right number of fields."""
+    """The calendar day behind the date field of every line that has the right number of fields.
+
+    The month comes first wherever it can, and a date that fits no accepted spelling is null, never an error.
+    """
     return _dated_lines(Dataset(spark, data_dir)).select("file_id", "line_no", "date_raw", "parsed_date")
 
 
@@ -38,7 +44,11 @@ def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined lines that become whole rows once their date is read more freely."""
+    """The quarantined lines that become whole rows once their date is read more freely.
+
+    One row per recovered line with its typed values, for someone to confirm and send in again. A load does not
+    guess like this, because a production row stored under the wrong day would claim that day's key.
+    """
     return uploads.repair_dates(checked_lines(Dataset(spark, data_dir)))
 
 
@@ -64,24 +74,37 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-uploaded production rows that a load would ignore although they differ from the row it keeps."""
+    """Re-uploaded production rows that a load would ignore although they differ from the row it keeps.
+
+    Each stands beside the values that win. If they are real corrections, load them with the correction job.
+    """
     data = Dataset(spark, data_dir)
     return loading.ignored_corrections(_valid_production(data), data.production())
 
 
 def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that were dropped before, under any name, and would double the delivery log."""
+    """Files that were dropped before, under any name, and would double the delivery log.
+
+    Two files are the same if their data lines are, in text and order. ``first_file_id`` is the earliest copy.
+    """
     data = Dataset(spark, data_dir)
     return uploads.repeated_uploads(data.entries(), data.lines())
 
 
 def upload_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the day they describe rows reach the drop folder."""
+    """How long after the day they describe rows reach the drop folder.
+
+    One row per log and day of arrival. Late rows change limits and totals that were already published, and rows
+    from the future are misread or mistyped dates.
+    """
     return uploads.upload_lateness(checked_lines(Dataset(spark, data_dir)))
 
 
 def day_first_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files written day first, whose ambiguous dates would be stored under the wrong day."""
+    """Files written day first, whose ambiguous dates would be stored under the wrong day.
+
+    A date like ``13/12/2025`` gives a file away. Its ``suspect_rows`` are those like ``5/12/2025``.
+    """
     return uploads.day_first_files(checked_lines(Dataset(spark, data_dir)))
 
 

@@ -1,6 +1,7 @@
 """The Spark session, and the few things jobs ask of it: shared storage, caching and concurrency."""
 
 import atexit
+import os
 import shutil
 import sys
 import tempfile
@@ -11,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,8 +39,13 @@ _shared_folder_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on any of them."""
-    builder = SparkSession.builder.appName("ovenlog").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """Start a session. ``SESSION_DEFAULTS`` fill in what neither ``settings`` nor ``spark-submit`` has set.
+
+    No result depends on any of them.
+    """
+    submitted = _submitted_settings()
+    defaults = {name: value for name, value in SESSION_DEFAULTS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName("ovenlog").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -82,14 +88,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread_if_narrow(rows: DataFrame, scan: DataFrame, max_factor: int = 8) -> DataFrame:
-    """Ahead of costly row work, share ``rows`` among more tasks if their ``scan`` would leave most cores idle.
+def spread_if_narrow(scan: DataFrame, max_factor: int = 8) -> DataFrame:
+    """Ahead of costly row work, share a scan among more tasks if its splits would leave most cores idle.
 
     Spark cuts any sizeable input into at least one split per core, so only a small one is ever shuffled.
     """
     splits = scan.rdd.getNumPartitions()
     tasks = min(splits * max_factor, scan.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
+    return scan.repartition(tasks) if tasks > 2 * splits else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -102,3 +108,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _submitted_settings() -> SparkConf:
+    """Under ``spark-submit`` a JVM is waiting, and its settings can be read once Python has attached to it."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    return SparkConf()

@@ -67,7 +67,7 @@ class CsvDropFolder:
         listed = [entry._asdict() for entry in self._storage.list_folder(self._drop_dir) if entry.name[0] not in "._"]
         since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.001)) * F.col("modified_ms")
         return self._spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING_SCHEMA)).select(
-            F.xxhash64("name", "modified_ms", "size").alias("file_id"),
+            _file_id("name", "modified_ms", "size"),
             F.col("name").alias("file_path"),
             "is_directory",
             (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("arrived_at"),
@@ -84,7 +84,7 @@ class CsvDropFolder:
             self._spark.read.text(self._drop_dir, pathGlobFilter=ROUTED_NAMES_GLOB, recursiveFileLookup=True)
             .where(~name.contains("/"))
             .select(
-                F.xxhash64(name, modified_ms, "_metadata.file_size").alias("file_id"),
+                _file_id(name, modified_ms, "_metadata.file_size"),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("read_order"),
                 F.col("value").alias("line_text"),
@@ -158,3 +158,8 @@ class CapturedDropFolder:
 
         archived = listing("archive", self.archived_files.read(), "archive_name", self.archived_lines.read())
         return archived.union(listing("drop", self.entries(), "file_path", self.lines()))
+
+
+def _file_id(name: Column | str, modified_ms: Column | str, size: Column | str) -> Column:
+    """A hash without a sign, since it also names a folder."""
+    return F.shiftrightunsigned(F.xxhash64(name, modified_ms, size), 1).alias("file_id")

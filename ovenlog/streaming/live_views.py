@@ -70,8 +70,9 @@ def live_period_summary(production: DataFrame, folder: str, lookback_days: int =
             period_end = date_literal(rows.agg(F.max("production_date")).first()[0])
             current = rows.where(F.col("production_date") >= F.date_sub(period_end, lookback_days))
             in_period.replace(current.withColumn("period_end", period_end), batch_id)
-        totals = in_period.read().groupBy("sku", "period_end").agg(F.count("*").alias("n_days"), *quantity_sums())
-        view.replace(totals.withColumn("defect_rate", defect_rate()), batch_id)
+        if is_new_batch(batch_id, view.version):
+            totals = in_period.read().groupBy("sku", "period_end").agg(F.count("*").alias("n_days"), *quantity_sums())
+            view.replace(totals.withColumn("defect_rate", defect_rate()), batch_id)
 
     return LiveView(view, production.select("production_date", "sku", "qty_produced", "qty_defective"), publish)
 
