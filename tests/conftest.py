@@ -1,17 +1,32 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
+from ovenlog.operators import joins
 from ovenlog.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward import awkward_tables
-from tests.support import write_dataset
+from tests.plant import Crashes, Plant
+from tests.support import before_each_action, physical_plan, unscalable_steps, write_dataset
+
+# An example costs a Spark job, so there are few and each holds many values.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs spend their time compiling, so the quick compiler is the faster one here.
         "spark.driver.extraJavaOptions": (
@@ -44,11 +59,23 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
-    """Keep small inputs spread over many partitions and out of automatic broadcasts, as large ones are."""
+def as_on_a_cluster(configure, monkeypatch):
+    """Treat small inputs like large ones: spread over many partitions, too large to broadcast, and with hot keys."""
+    for name, value in {"MAX_BROADCAST_BYTES": 0, "MAX_HOT_KEYS": 50, "MIN_HOT_ROWS": 2, "SAMPLED_SHARE": 0.5}.items():
+        monkeypatch.setattr(joins, name, value)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def only_scalable_plans(spark, monkeypatch):
+    """Check the physical plan of everything that a test pins, writes or fetches as a result."""
+
+    def check(rows):
+        assert not unscalable_steps(rows), physical_plan(rows)
+
+    before_each_action(spark, monkeypatch, check)
+
+
 @pytest.fixture(scope="session")
 def datasets():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -59,6 +86,11 @@ def sample_dataset(datasets):
     return str(datasets / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dataset(datasets):
+    return str(datasets / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dataset(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -70,7 +102,17 @@ def empty_dataset(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def any_dataset(request):
+def any_dataset(request, only_scalable_plans):
     if request.param == "awkward":
         request.getfixturevalue("as_on_a_cluster")
     return request.getfixturevalue(f"{request.param}_dataset")
+
+
+@pytest.fixture
+def plant(spark, tmp_path):
+    return Plant(spark, tmp_path / "north plant")
+
+
+@pytest.fixture
+def crashes(monkeypatch):
+    return Crashes(monkeypatch)

@@ -1,16 +1,20 @@
 """Building small inputs, running DuckDB, and comparing results."""
 
-from collections.abc import Iterable, Sequence
+import io
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ovenlog import schemas
+from ovenlog.operators.validation import check_lines, routed_files
 
 TABLE_SCHEMAS = {
     "production_metrics": schemas.PRODUCTION_SCHEMA,
@@ -29,6 +33,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 MONDAY = date(2025, 10, 6)
+ARRIVAL = datetime(2025, 12, 10, 18, 30)
 PRODUCTION_HEADER = "date,sku,category,qty_produced,qty_defective"
 DELIVERY_HEADER = "date,sku,store_id,qty_delivered"
 
@@ -47,6 +52,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], kind: str, values: Iterable) -> list:
+    """The results of a column expression for some values of one type, in their order."""
+    rows = frame(spark, f"place bigint, value {kind}", enumerate(values))
+    return [result for _, result in sorted(rows.select("place", expression(rows["value"])).collect())]
+
+
 def numbered(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows with an id, from 1, in front."""
     return [(number, *row) for number, row in enumerate(rows, 1)]
@@ -79,6 +90,13 @@ def captured(files: Iterable[tuple[int, str, datetime, Sequence[str | None] | No
     }
 
 
+def checked_file(spark: SparkSession, name: str, lines: Iterable[str | None]) -> DataFrame:
+    """The checked lines of one dropped file, below whose header they stand."""
+    tables = captured([(1, name, ARRIVAL, ["header", *lines])])
+    files = routed_files(frame(spark, schemas.ENTRY_SCHEMA, tables["drop_files"]))
+    return check_lines(files, frame(spark, schemas.LINE_SCHEMA, tables["drop_lines"]))
+
+
 def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A dataset folder with the given rows. The other tables are empty."""
     folder.mkdir(exist_ok=True)
@@ -87,6 +105,11 @@ def write_dataset(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def csv_lines(rows: Iterable[Sequence]) -> list[str]:
+    """Rows whose values need no quotes, as lines of a CSV file."""
+    return [",".join(map(str, row)) for row in rows]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -94,6 +117,38 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def before_each_action(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, hook: Callable[[DataFrame], None]) -> None:
+    """Call ``hook`` with every DataFrame that is about to be pinned, written or fetched."""
+
+    def hooked(action: Callable) -> Callable:
+        def act(rows: DataFrame, *args, **kwargs):
+            hook(rows)
+            return action(rows, *args, **kwargs)
+
+        return act
+
+    frame_class = type(spark.range(0))
+    monkeypatch.setattr(frame_class, "checkpoint", hooked(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "toArrow", hooked(frame_class.toArrow))
+    monkeypatch.setattr(frame_class, "write", property(hooked(frame_class.write.fget)))
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def unscalable_steps(rows: DataFrame) -> list[str]:
+    """Steps that pair all rows, call Python row by row, or send anything but partial aggregates to one task."""
+    forbidden = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+    return [
+        step
+        for reader, step in pairwise(physical_plan(rows).splitlines())
+        if any(name in step for name in forbidden) or ("Exchange SinglePartition" in step and "Aggregate" not in reader)
+    ]
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Rows, or some of their columns, in an order that does not depend on noise in their floats."""
     if isinstance(rows, DataFrame):
