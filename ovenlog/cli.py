@@ -12,6 +12,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenlog.functions.dates import DATE_PATTERNS
 from ovenlog.jobs import corrections, daily, history, ingest, monitor, reporting
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.summaries import dashboard_views
@@ -19,13 +20,16 @@ from ovenlog.plans.catalog import all_plans
 from ovenlog.schemas import LOGS
 from ovenlog.session import build_session
 from ovenlog.sources.dataset import Dataset
-from ovenlog.sources.drop_folder import open_drop_folder
-from ovenlog.sources.warehouse import Warehouse
+from ovenlog.sources.drop_folder import DropFolder, open_drop_folder
+from ovenlog.sources.warehouse import Warehouse, is_warehouse
 from ovenlog.streaming.arrivals import SETTLING_TIME, WATCH_INTERVAL, watch_drop_folder
 
 Command = Callable[[SparkSession, Namespace], None]
 Options = Callable[[ArgumentParser], None]
 
+# The options of ``query`` that are handed on to the plan.
+PLAN_PARAMETERS = ("day", "period", "skus", "sku", "start", "weeks", "cutoff")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments``, by default those of the process, ask for."""
@@ -55,7 +59,7 @@ def build_parser() -> ArgumentParser:
     add("ingest", _ingest, _warehouse_options, _drop_options)
     add("correct", _correct, _warehouse_options, _drop_options)
     add("monitor", _monitor, _warehouse_options, _rule_options)
-    add("report", _report, _warehouse_options)
+    add("report", _report, _warehouse_options).add_argument("--day", type=date.fromisoformat, help="another day")
     add("backfill", _backfill, _warehouse_options)
     add("daily", _daily, _warehouse_options, _drop_options, _rule_options)
 
@@ -65,16 +69,16 @@ def build_parser() -> ArgumentParser:
         "--settle", type=float, default=SETTLING_TIME.total_seconds(), help="seconds that a file must lie unchanged"
     )
 
-    dashboard = add("dashboard", _dashboard, _warehouse_options, _output_options)
-    dashboard.add_argument("--day", type=date.fromisoformat, help="day of the day and cumulative views")
-    dashboard.add_argument("--period", type=_period, metavar="START[,END]", help="dates of the period view")
-    dashboard.add_argument("--sku", action="append", dest="skus", help="a SKU to keep; may be repeated")
-
+    add("dashboard", _dashboard, _warehouse_options, _selection_options, _output_options)
     add("export", _export, _warehouse_options).add_argument("destination", help="folder for the CSV files")
 
-    query = add("query", _query, _output_options)
+    query = add("query", _query, _selection_options, _output_options)
     query.add_argument("plan", choices=all_plans(), metavar="plan", help="one of those that 'plans' lists")
     query.add_argument("data_dir", help="a dataset folder or a warehouse")
+    query.add_argument("--sku", help="the SKU whose history to show")
+    query.add_argument("--start", type=date.fromisoformat, help="first date of a calendar")
+    query.add_argument("--weeks", type=int, help="length of a calendar")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="first date after the training rows or the first run")
 
     plans = commands.add_parser("plans", help="List the plans that 'query' can run, or explain one.")
     plans.add_argument("plan", nargs="?", choices=all_plans(), metavar="plan")
@@ -89,60 +93,63 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting files and archive them. The first row of a date and SKU wins."""
-    ingest.ingest_drop_folder(spark, args.drop, args.warehouse, args.archive)
+    ingest.ingest_drop_folder(spark, args.drop, args.warehouse, args.archive, args.date_patterns)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting production files as corrections and archive them. The last row wins."""
-    folder, warehouse = open_drop_folder(spark, args.drop, args.archive), Warehouse(spark, args.warehouse)
+    folder, warehouse = _open_for_loading(spark, args)
     corrections.apply_corrections(folder, warehouse)
     ingest.archive_loaded_files(folder, warehouse)
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check every SKU against its control limit and publish the new alerts."""
-    monitor.monitor_warehouse(Warehouse(spark, args.warehouse), _rule(args))
+    monitor.monitor_warehouse(_open_existing(spark, args), _rule(args))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the report on the latest day."""
-    warehouse = Warehouse(spark, args.warehouse)
-    reporting.publish_daily_report(warehouse.production.read(), warehouse.outbox)
+    warehouse = _open_existing(spark, args)
+    reporting.publish_daily_report(warehouse.production.read(), warehouse.outbox, args.day)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish the figures and worst SKUs of every stored day."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _open_existing(spark, args)
     reporting.backfill_reports(warehouse.production.read(), warehouse.outbox)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Ingest, monitor and report, carrying on from wherever the last run stopped."""
-    folder = open_drop_folder(spark, args.drop, args.archive)
-    daily.run_daily_operations(folder, Warehouse(spark, args.warehouse), rule=_rule(args))
+    daily.run_daily_operations(*_open_for_loading(spark, args), rule=_rule(args))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep watching the drop folder and do the daily run whenever files have arrived."""
-    folder, warehouse = open_drop_folder(spark, args.drop, args.archive), Warehouse(spark, args.warehouse)
+    folder, warehouse = _open_for_loading(spark, args)
     watch_drop_folder(folder, warehouse, _rule(args), args.interval, timedelta(seconds=args.settle)).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute the day, period and cumulative views."""
-    production = Warehouse(spark, args.warehouse).production.read()
+    production = _open_existing(spark, args).production.read()
     _deliver(dashboard_views(production, args.day, args.period, args.skus), args)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write both logs as CSV files that a drop folder takes."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _open_existing(spark, args)
     history.export_history(spark, {log: warehouse.log(log).read() for log in LOGS}, args.destination)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a plan. It never changes the folder that it reads."""
-    _deliver(all_plans()[args.plan](spark, args.data_dir), args)
+    plan = all_plans()[args.plan]
+    given = {name: value for name, value in vars(args).items() if name in PLAN_PARAMETERS and value is not None}
+    if unknown := given.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.plan} takes no --{min(unknown)}.")
+    _deliver(plan(spark, args.data_dir, **given), args)
 
 
 def _describe_plans(chosen: str | None) -> str:
@@ -157,6 +164,9 @@ def _warehouse_options(parser: ArgumentParser) -> None:
 def _drop_options(parser: ArgumentParser) -> None:
     parser.add_argument("--drop", required=True, help="folder that receives the CSV files")
     parser.add_argument("--archive", required=True, help="folder for loaded files, on the same file system")
+    parser.add_argument(
+        "--date-patterns", nargs="+", default=DATE_PATTERNS, metavar="PATTERN", help="such as d/M/yyyy, best first"
+    )
 
 
 def _rule_options(parser: ArgumentParser) -> None:
@@ -164,10 +174,27 @@ def _rule_options(parser: ArgumentParser) -> None:
     parser.add_argument("--min-points", type=int, default=THREE_SIGMA.min_points, help="rows a SKU needs for a limit")
 
 
+def _selection_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--day", type=date.fromisoformat, help="day to show, and up to which to accumulate")
+    parser.add_argument("--period", type=_period, metavar="START[,END]", help="dates of the period, both included")
+    parser.add_argument("--skus", nargs="*", metavar="SKU", help="the SKUs to keep")
+
+
 def _output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
 
 
+def _open_existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    """A mistyped path must not pass for a plant in which nothing is wrong because nothing is stored."""
+    if not is_warehouse(spark, args.warehouse):
+        raise SystemExit(f"Nothing has been loaded into {args.warehouse}.")
+    return Warehouse(spark, args.warehouse)
+
+
+def _open_for_loading(spark: SparkSession, args: Namespace) -> tuple[DropFolder, Warehouse]:
+    return open_drop_folder(spark, args.drop, args.archive), Warehouse(spark, args.warehouse, args.date_patterns)
+
+
 def _rule(args: Namespace) -> LimitRule:
     return LimitRule(args.sigmas, args.min_points)
 

@@ -1,5 +1,6 @@
 """Weeks, months and the six-day working week, which runs from Monday to Saturday without holidays."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,6 +15,12 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def is_one_of(date_column: str, days: Collection[date]) -> Column:
+    """True on the given days. Written as SQL, since ``isin`` makes several calls to the JVM for each value."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{date_column} IN ({listed})") if days else F.lit(False)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday of the day's week."""
     return F.trunc(day, "week")

@@ -3,6 +3,7 @@
 These expressions read ``file_path``, ``is_directory`` and ``arrived_at``.
 """
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -28,7 +29,7 @@ def is_routed() -> Column:
 
 def triggers_run() -> Column:
     """True for any CSV file, routed or not, however its suffix is capitalised."""
-    return _is_top_level_file() & F.lower("file_path").endswith(CSV_SUFFIX)
+    return _is_top_level_file() & F.col("file_path").rlike(rf"(?i){re.escape(CSV_SUFFIX)}\z")
 
 
 def archive_name() -> Column:

@@ -1,15 +1,12 @@
 """A load in which the latest upload wins, for files that are meant to correct stored production rows."""
 
-from pyspark.sql import functions as F
-
 from ovenlog.jobs.ingest import check_for_load, log_last_batch, stage_load, waiting_files
-from ovenlog.operators.loading import last_per_key, with_corrections
+from ovenlog.operators.loading import corrected_rows, last_per_key
 from ovenlog.operators.validation import valid_rows
 from ovenlog.schemas import PRODUCTION
 from ovenlog.session import cached, materialize, run_together
 from ovenlog.sources.drop_folder import DropFolder
-from ovenlog.sources.tables import BATCH
-from ovenlog.sources.warehouse import MONTH, Warehouse
+from ovenlog.sources.warehouse import Warehouse
 
 
 def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
@@ -24,13 +21,10 @@ def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
         return
     with cached(check_for_load(warehouse, files, folder.lines(), [PRODUCTION])) as checked:
         rows = valid_rows(checked, PRODUCTION)
-        corrected = with_corrections(warehouse.production_near(rows), last_per_key(rows))
-        # One row per partition folder of the table.
-        changed = F.broadcast(corrected.where("is_corrected").select(BATCH, MONTH).distinct())
         last_ids, rewrite = run_together(
             warehouse.spark,
             lambda: stage_load(warehouse, files, checked, [PRODUCTION], pick=last_per_key),
-            lambda: warehouse.stage_rewrite(corrected.join(changed, [BATCH, MONTH], "left_semi")),
+            lambda: warehouse.stage_rewrite(corrected_rows(warehouse.production_near(rows), last_per_key(rows))),
         )
     warehouse.commit(last_ids, **rewrite)
     log_last_batch(warehouse)

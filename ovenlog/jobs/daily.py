@@ -43,8 +43,8 @@ def publish_stage(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> None:
         return
     monitor_warehouse(warehouse, rule)
     # The limits table knows the latest day, which spares the report a search through all months.
-    latest_day = warehouse.limits.read().agg(F.max("latest_date").alias("production_date"))
-    publish_daily_report(warehouse.production_near(latest_day), warehouse.outbox)
+    if latest_day := warehouse.limits.read().agg(F.max("latest_date")).first()[0]:
+        publish_daily_report(warehouse.production_on([latest_day]), warehouse.outbox, latest_day)
     warehouse.journal.record(published_batch=batch_no, is_publication_due=False)
 
 

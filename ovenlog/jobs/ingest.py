@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenlog.functions.dates import DATE_PATTERNS
 from ovenlog.functions.file_names import archive_name, is_routed
 from ovenlog.operators import loading
 from ovenlog.operators.validation import check_lines, rejected_lines, routed_files, valid_rows
@@ -25,9 +26,11 @@ from ovenlog.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def ingest_drop_folder(spark: SparkSession, drop_dir: str, table_dir: str, archive_dir: str) -> DataFrame:
+def ingest_drop_folder(
+    spark: SparkSession, drop_dir: str, table_dir: str, archive_dir: str, date_patterns: Sequence[str] = DATE_PATTERNS
+) -> DataFrame:
     """Load all waiting files into the warehouse at ``table_dir``, archive them, and return the ledger."""
-    folder, warehouse = open_drop_folder(spark, drop_dir, archive_dir), Warehouse(spark, table_dir)
+    folder, warehouse = open_drop_folder(spark, drop_dir, archive_dir), Warehouse(spark, table_dir, date_patterns)
     load_waiting_files(folder, warehouse)
     archive_loaded_files(folder, warehouse)
     return warehouse.ledger.read()
@@ -72,7 +75,7 @@ def load_lines(
 def check_for_load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, logs: Sequence[Log]) -> DataFrame:
     """The checked lines of routed ``files``, with ids reserved for them after those in the warehouse."""
     reserved = materialize(loading.reserve_ids(files, lines, warehouse.last_ids))
-    return check_lines(reserved, lines, logs).drop("date_raw", "date_text")
+    return check_lines(reserved, lines, logs, warehouse.date_patterns).drop("date_raw", "date_text")
 
 
 def stage_load(
@@ -119,8 +122,8 @@ def log_last_batch(warehouse: Warehouse) -> None:
 
 def screen_waiting_files(folder: DropFolder, warehouse: Warehouse) -> DataFrame:
     """Write the quarantine that the next load will have, without loading anything, and return it."""
-    files = waiting_files(folder.entries(), warehouse)
-    warehouse.quarantine.stage(rejected_lines(check_lines(files, folder.lines())).hint("rebalance"))
+    checked = check_lines(waiting_files(folder.entries(), warehouse), folder.lines(), LOGS, warehouse.date_patterns)
+    warehouse.quarantine.stage(rejected_lines(checked).hint("rebalance"))
     return warehouse.quarantine.next_batch().read()
 
 

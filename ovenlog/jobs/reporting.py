@@ -1,5 +1,7 @@
 """Publishing the daily report, and rebuilding its figures for past days."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from ovenlog.operators.reports import daily_report, report_history
@@ -7,9 +9,9 @@ from ovenlog.session import materialize
 from ovenlog.sources.outbox import Outbox
 
 
-def publish_daily_report(production: DataFrame, outbox: Outbox) -> None:
-    """Write the latest day's report in place of an earlier one for that day. An empty log writes nothing."""
-    outbox.reports.replace_partitions(daily_report(production))
+def publish_daily_report(production: DataFrame, outbox: Outbox, day: date | None = None) -> None:
+    """Write the report on a day, by default the latest, in place of an earlier one. No rows, no report."""
+    outbox.reports.replace_partitions(daily_report(production, day))
 
 
 def backfill_reports(production: DataFrame, outbox: Outbox, n_worst: int = 10) -> None:

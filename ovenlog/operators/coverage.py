@@ -19,7 +19,7 @@ def working_days(spark: SparkSession, start: date, weeks: int) -> DataFrame:
     day_no = working_day_index("work_date") - working_day_index(previous_working_day(date_literal(start)))
     return (
         spark.range(7 * weeks, numPartitions=1)
-        .select(_days_after(start, F.col("id")).alias("work_date"))
+        .select(_days_after(start, F.col("id").cast("int")).alias("work_date"))
         .where(is_working_day("work_date"))
         .withColumn("day_no", day_no)
     )
@@ -39,15 +39,24 @@ def calendar_coverage(calendar: DataFrame, production: DataFrame, deliveries: Da
 
 
 def production_grid(production: DataFrame, products: DataFrame, start: date, weeks: int) -> DataFrame:
-    """Every working day and listed product that a complete log would hold, with what is logged for it."""
-    logged = production.select(F.col("production_date").alias("work_date"), "sku", "qty_produced", "qty_defective")
+    """Every working day and listed product that a complete log would hold, with what is logged for it.
+
+    A product meets its logged days, at most one per date, before it unfolds, so the grid is never shuffled.
+    """
+    histories = (
+        production.where(F.col("production_date").between(date_literal(start), _days_after(start, 7 * weeks - 1)))
+        .repartition("sku")
+        .groupBy("sku")
+        .agg(F.collect_list(F.struct("production_date", "qty_produced", "qty_defective")).alias("rows"))
+        .withColumn("dates", F.col("rows.production_date"))
+    )
     return (
-        products.select("sku", "category", F.posexplode(F.array_repeat(F.lit(None), 7 * weeks)))
-        .withColumn("work_date", _days_after(start, F.col("pos")))
-        .where(is_working_day("work_date"))
-        .join(logged, ["work_date", "sku"], "left")
-        .withColumn("is_logged", F.col("qty_produced").isNotNull())
-        .select("work_date", "sku", "category", "is_logged", "qty_produced", "qty_defective")
+        products.join(histories.hint("merge"), "sku", "left")
+        .withColumn("work_date", F.explode(F.sequence(date_literal(start), _days_after(start, 7 * weeks))))
+        .where(is_working_day("work_date") & (F.col("work_date") < _days_after(start, 7 * weeks)))
+        .withColumn("row", F.get("rows", F.array_position("dates", F.col("work_date")).cast("int") - 1))
+        .withColumn("is_logged", F.col("row").isNotNull())
+        .select("work_date", "sku", "category", "is_logged", "row.qty_produced", "row.qty_defective")
     )
 
 
@@ -66,5 +75,5 @@ def production_gaps(production: DataFrame) -> DataFrame:
     )
 
 
-def _days_after(start: date, days: Column) -> Column:
-    return F.date_add(date_literal(start), days.cast("int"))
+def _days_after(start: date, days: Column | int) -> Column:
+    return F.date_add(date_literal(start), days)

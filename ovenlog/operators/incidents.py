@@ -34,7 +34,7 @@ def breach_alerts(status: DataFrame) -> DataFrame:
 
 
 def backtest_alerts(production: DataFrame, rule: LimitRule = THREE_SIGMA) -> DataFrame:
-    """Every day on which the check would have alerted, judged only by the rows dated up to that day."""
+    """Every day on which the check would have alerted, going only by the rows dated up to that day."""
     return (
         points_with_limits(production, rule, baseline=by_sku_and_date())
         .where(is_above("defect_rate"))

@@ -70,18 +70,16 @@ def ignored_corrections(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def with_corrections(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The stored rows with the values of ``latest``, one row per key, wherever those differ.
+def corrected_rows(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored rows that differ from the row of their key in ``latest``, with its values and source line.
 
-    A changed row keeps its id, names the correcting line as its source and has ``is_corrected``.
+    All other columns, the id among them, stay as they are stored.
     """
     replaced = [*PRODUCTION_VALUES, "file_id", "line_no"]
-    is_corrected = F.col("is_corrected")
     return (
-        stored.join(latest.select(*PRODUCTION_KEY, F.struct(*replaced).alias("sent")), PRODUCTION_KEY, "left")
-        .withColumn("is_corrected", F.col("sent").isNotNull() & _differs_from("sent"))
-        .withColumns({name: F.when(is_corrected, F.col(f"sent.{name}")).otherwise(F.col(name)) for name in replaced})
-        .drop("sent")
+        stored.join(latest.select(*PRODUCTION_KEY, F.struct(*replaced).alias("sent")), PRODUCTION_KEY)
+        .where(_differs_from("sent"))
+        .select(*stored.drop(*replaced).columns, "sent.*")
     )
 
 

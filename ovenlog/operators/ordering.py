@@ -1,100 +1,82 @@
 """Ranks and running totals over groups that are too large for one task.
 
 A plain window sends a whole group, such as all SKUs of one week, to a single task. Here the rows are
-instead sorted into ranges of similar size, so that no value, however common, can overload a task. Each
-range works on its own rows and adds what the ranges before it hold.
+instead sorted into ranges of similar size, so that no value, however common, can overload a task. A
+*piece* is a group's part of one range. Each works on its own rows and adds what the pieces before it hold.
+Sorted groups share a range only at their ends, so there are fewer pieces than ranges plus groups, which
+bounds what is broadcast.
 
-``within`` is for a handful of large groups: views, logs, weeks. Many small groups want a plain window.
-The order must be total, so end it with a unique column.
+``within`` is for a handful of large groups, none of them null: views, logs, weeks. Many small groups want
+a plain window. The order must be total, so end it with a unique column.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlog.session import materialize
 
+Order = Sequence[Column]
 
-class SortKey(NamedTuple):
-    """A value to sort by. Nulls come last in both directions."""
+# A constant column: the one group that there is when ``within`` names none.
+_ALL = "_all"
 
-    value: Column
-    descending: bool
 
+def ascending(*values: Column | str) -> list[Column]:
+    """Lowest first and nulls last, by each of ``values`` in turn."""
+    return [F.asc_nulls_last(value) for value in values]
 
-Order = Sequence[SortKey]
 
-
-def ascending(*values: Column | str) -> list[SortKey]:
-    """Lowest first, by each of ``values`` in turn."""
-    return [SortKey(F.col(value) if isinstance(value, str) else value, False) for value in values]
-
-
-def descending(value: Column | str, *tie_breakers: Column | str) -> list[SortKey]:
-    """Highest ``value`` first, with ties in ascending order of ``tie_breakers``."""
-    first, *rest = ascending(value, *tie_breakers)
-    return [SortKey(first.value, True), *rest]
+def descending(value: Column | str, *tie_breakers: Column | str) -> list[Column]:
+    """Highest ``value`` first and nulls last, with ties in ascending order of ``tie_breakers``."""
+    return [F.desc_nulls_last(value), *ascending(*tie_breakers)]
 
 
 def with_ranks(rows: DataFrame, orders: Mapping[str, Order], within: Sequence[str] = ()) -> DataFrame:
     """Add one column per entry of ``orders`` that numbers each group's rows from 1 in that order."""
-    placed = _sort_into_ranges(rows, list(orders.values()), within)
-    piece = ["_order", *within, "_range"]
-    offsets = (
-        placed.groupBy(piece)
-        .agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
-        .select(*piece, (_in_earlier_ranges("_size", within) - F.col("_first") + 1).alias("_offset"))
-    )
-    # Sorted groups overlap only at their ends, so there are fewer offsets than ranges plus groups.
-    ranked = placed.join(F.broadcast(offsets), piece)
-    rank = F.col("_position") + F.col("_offset")
-    if len(orders) == 1:
-        return ranked.select(*rows.columns, rank.alias(*orders))
-    return ranked.groupBy(rows.columns).agg(
-        *(F.max(F.when(F.col("_order") == index, rank)).alias(name) for index, name in enumerate(orders))
-    )
+    placed = rows
+    for rank, order in orders.items():
+        placed = _sort_into_ranges(placed, order, within, f"_range_of_{rank}", rank)
+    ranked = placed
+    for rank in orders:
+        piece = [_ALL, *within, f"_range_of_{rank}"]
+        offset = _in_earlier_pieces(F.count("*"), piece) - F.min(rank) + 1
+        offsets = placed.groupBy(piece).agg(offset.alias(f"_offset_of_{rank}"))
+        ranked = ranked.join(F.broadcast(offsets), piece)
+    return ranked.select(*rows.columns, *((F.col(rank) + F.col(f"_offset_of_{rank}")).alias(rank) for rank in orders))
 
 
 def with_running_totals(
     rows: DataFrame, order: Order, totals: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add one column per entry of ``totals`` that sums its value over a group's rows up to this one."""
-    placed = _sort_into_ranges(rows, [order], within)
-    piece = ["_order", *within, "_range"]
-    carried = (
-        placed.groupBy(piece)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(*piece, *(_in_earlier_ranges(name, within).alias(f"_before_{name}") for name in totals))
+    placed = _sort_into_ranges(rows, order, within, "_range", "_position")
+    piece = [_ALL, *within, "_range"]
+    carried = placed.groupBy(piece).agg(
+        *(_in_earlier_pieces(F.sum(value), piece).alias(f"_before_{name}") for name, value in totals.items())
     )
     so_far = Window.partitionBy(piece).orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    # As many rows are carried as there are offsets in with_ranks.
     return placed.join(F.broadcast(carried), piece).select(
         *rows.columns,
         *((F.col(f"_before_{name}") + F.sum(value).over(so_far)).alias(name) for name, value in totals.items()),
     )
 
 
-def _sort_into_ranges(rows: DataFrame, orders: Sequence[Order], within: Sequence[str]) -> DataFrame:
-    """Sort one copy of the rows per order, all in one shuffle, and note where each copy landed.
+def _sort_into_ranges(rows: DataFrame, order: Order, within: Sequence[str], range_no: str, position: str) -> DataFrame:
+    """Sort the rows and add, under the given names, each one's range and a position that counts up within it.
 
     Range bounds come from a sample, so the result is pinned: every reader must see the same ranges.
     """
-    keys = [F.col(name) for name in ("_order", *within)]
-    for index, order in enumerate(orders):
-        for key in order:
-            value = F.when(F.col("_order") == index, key.value) if len(orders) > 1 else key.value
-            keys.append(value.desc_nulls_last() if key.descending else value.asc_nulls_last())
     return materialize(
-        rows.withColumn("_order", F.explode(F.lit(list(range(len(orders))))))
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        rows.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
+        .withColumns({_ALL: F.lit(True), range_no: F.spark_partition_id(), position: F.monotonically_increasing_id()})
     )
 
 
-def _in_earlier_ranges(column: str, within: Sequence[str]) -> Column:
-    """The sum of ``column`` over the group's earlier ranges. The window holds one row per range."""
-    earlier = Window.partitionBy("_order", *within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+def _in_earlier_pieces(aggregate: Column, piece: Sequence[str]) -> Column:
+    """The sum of an aggregate over the group's earlier pieces. The window holds one row per range."""
+    *group, range_no = piece
+    earlier = Window.partitionBy(*group).orderBy(range_no).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(aggregate).over(earlier), F.lit(0))

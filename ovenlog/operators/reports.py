@@ -1,5 +1,7 @@
 """Management reports: the day, the week, the month, and where the defects come from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,21 +11,17 @@ from ovenlog.functions.measures import defect_rate, good_units, percent, quantit
 from ovenlog.operators.ordering import descending, with_running_totals
 from ovenlog.operators.selection import on_day
 from ovenlog.operators.summaries import daily_yield, rank_skus, sku_totals
-from ovenlog.session import materialize
 
 # The subject of a daily report, which its date follows.
 REPORT_SUBJECT = "📊 Daily Commissary Report - "
 
 
-def daily_report(production: DataFrame) -> DataFrame:
-    """The report on the latest day: one row per SKU, ranked, with the day's totals on every row."""
-    day = on_day(production).select(
-        F.col("production_date").alias("report_date"), "sku", "qty_produced", "qty_defective"
-    )
-    day = materialize(day)
-    totals = day.agg(*quantity_sums()).select(F.struct(good_units().alias("good"), yield_pct().alias("pct")))
+def daily_report(production: DataFrame, day: date | None = None) -> DataFrame:
+    """The report on a day, by default the latest: one row per SKU, ranked, with the day's totals on every row."""
+    rows = on_day(production, day).groupBy(F.col("production_date").alias("report_date"), "sku").agg(*quantity_sums())
+    totals = rows.agg(*quantity_sums()).select(F.struct(good_units().alias("good"), yield_pct().alias("pct")))
     return (
-        rank_skus(day, "worst_rank", "rate_rank", "volume_rank")
+        rank_skus(rows, "worst_rank", "rate_rank", "volume_rank")
         .withColumn("totals", totals.scalar())
         .select(
             "report_date",

@@ -33,8 +33,8 @@ def of_skus(production: DataFrame, skus: SkuList) -> DataFrame:
 
 def on_day(production: DataFrame, day: date | None = None) -> DataFrame:
     """The rows of one day, by default the latest in ``production``."""
-    chosen = date_literal(day) if day else production.agg(F.max("production_date")).scalar()
-    return production.where(F.col("production_date") == chosen)
+    day = day or production.agg(F.max("production_date")).first()[0]
+    return production.where(F.col("production_date") == date_literal(day))
 
 
 def in_period(production: DataFrame, start: date, end: date | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ def rank_skus(totals: DataFrame, *ranks: str, within: tuple[str, ...] = ()) -> D
         "rate_rank": ascending(defect_rate(), "sku"),
         "worst_rank": descending(defect_rate(), "sku"),
     }
-    ranked = with_ranks(totals, {name: orders[name] for name in ranks}, within) if ranks else totals
+    ranked = with_ranks(totals, {name: orders[name] for name in ranks}, within)
     return ranked.select(*totals.columns, defect_rate().alias("defect_rate"), *ranks)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenlog.functions.measures import defect_rate, good_units
-from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule, by_sku_and_date, is_above, points_with_limits
+from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule, by_sku, is_above, points_with_limits
 from ovenlog.operators.joins import look_up, salted_join
 from ovenlog.session import materialize
 
@@ -56,7 +56,7 @@ def _lot_of_each_day(production: DataFrame, deliveries: DataFrame) -> DataFrame:
     lot = F.struct(day.alias("lot_date"), F.col("id").alias("lot_id"), defect_rate().alias("lot_defect_rate"))
     made = production.where(good_units() > 0).select("sku", day.alias("day"), lot.alias("made"))
     asked = deliveries.select("sku", F.col("delivery_date").alias("day")).distinct()
-    lots_first = Window.partitionBy("sku").orderBy("day", F.isnull("made")).rowsBetween(Window.unboundedPreceding, 0)
+    lots_first = by_sku().orderBy("day", F.asc_nulls_last("made.lot_id")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         made.unionByName(asked, allowMissingColumns=True)
         .withColumn("lot", F.last("made", ignorenulls=True).over(lots_first))
@@ -68,13 +68,13 @@ def _lot_of_each_day(production: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _bad_lots(production: DataFrame, rule: LimitRule) -> DataFrame:
     """Per SKU, its lots above the limit, each with the date of the lot that replaced it.
 
-    The lists are short: at most a tenth of any values can lie three sigmas above their own mean.
+    The lists are short: a day has one lot, and at most a tenth of any values lie three sigmas above their mean.
     """
     return materialize(
         points_with_limits(production, rule)
         .where(good_units() > 0)
-        .withColumn("replaced_on", F.lead("production_date").over(by_sku_and_date()))
-        .where(is_above("defect_rate"))
+        .withColumn("replaced_on", F.lead("production_date").over(by_sku().orderBy("production_date", "id")))
+        .where(is_above("defect_rate") & ~F.equal_null("replaced_on", "production_date"))
         .withColumnRenamed("production_date", "lot_date")
         .groupBy("sku")
         .agg(F.collect_list(F.struct("lot_date", "replaced_on", "defect_rate")).alias("bad_lots"))

@@ -76,7 +76,7 @@ def spc_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def spc_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past day on which the check would have alerted.
 
-    Each day is judged by the rows dated up to it, which tells how noisy the monitor would have been.
+    Each day is tested against the rows dated up to it, which tells how noisy the monitor would have been.
     """
     return incidents.backtest_alerts(Dataset(spark, data_dir).production())
 

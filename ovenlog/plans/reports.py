@@ -102,7 +102,7 @@ def sku_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of SKUs in either log that probably mean one product.
 
     A typo starts a new history that is too short for a control limit. One row per spelling, with the most used
-    one of its group as ``main_sku``. Codes that really differ in one character are grouped too, so review the
+    one of its group as ``main_sku``. Codes that really differ in one character are grouped too, so go through the
     groups before merging anything.
     """
     data = Dataset(spark, data_dir)

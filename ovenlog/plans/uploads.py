@@ -109,7 +109,7 @@ def day_first_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_lines(data: Dataset, logs: Sequence[Log] = LOGS) -> DataFrame:
-    """Every data line of the dataset's routed files, typed and judged."""
+    """Every data line of the dataset's routed files, typed and checked."""
     return validation.check_lines(validation.routed_files(data.entries(), logs), data.lines(), logs)
 
 

@@ -21,11 +21,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a task keep a sketch per store and week in memory instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Stream state has a row per day and SKU, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A daily run compiles more classes than Spark keeps by default, and a stream would do so every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -80,9 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are computed again from their source."""
+    """Cache ``rows`` for the length of a block. Lost partitions are computed again from their source.
+
+    The cache is filled at once, or actions that run side by side would each start computing it.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.sources.storage import Storage
 
 BATCH = "batch_no"
@@ -157,6 +158,5 @@ class SnapshotTable:
         self._journal.record(slot=slot, version=(self.version or 0) + 1 if version is None else version)
 
     def upserted(self, changes: DataFrame, key: list[str]) -> DataFrame:
-        """The current rows, with ``changes`` in place of or besides those with the same key."""
-        current = self.read()
-        return current.join(changes, key, "left_anti").unionByName(changes.select(current.columns))
+        """The current rows, with materialized ``changes`` in place of or besides those with the same key."""
+        return self.read().join(broadcast_if_small(changes.select(key)), key, "left_anti").unionByName(changes)

@@ -1,17 +1,22 @@
 """The folder that holds the two stored logs and everything that is kept about them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlog.functions.calendar import month_start
+from ovenlog.functions.calendar import is_one_of, month_start
+from ovenlog.functions.dates import DATE_PATTERNS
 from ovenlog.operators.control_limits import MOMENTS_SCHEMA
-from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION, Log
+from ovenlog.operators.joins import broadcast_if_small, fits_broadcast
+from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION, PRODUCTION_KEY, Log
+from ovenlog.session import materialize, run_together
 from ovenlog.sources.outbox import Outbox
 from ovenlog.sources.storage import Storage
-from ovenlog.sources.tables import BatchTable, Journal, SnapshotTable, Table
+from ovenlog.sources.tables import BATCH, BatchTable, Journal, SnapshotTable, Table
 
 # The line that a row came from. Both are null on imported history.
 SOURCE_SCHEMA = "file_id bigint, line_no bigint"
@@ -32,13 +37,15 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 class Warehouse:
     """The logs, the quarantine and the ledger share one journal, so a load appears in all four at once.
 
-    Production is also partitioned by month: a load looks for known keys only in the months that it brings.
+    Production is also partitioned by month and sorted by date, so that the rows of a day are quick to find.
     ``limits`` holds each SKU's moments and control limit as of the batch that is its version.
+    ``date_patterns`` are the spellings that loads accept, in order of preference.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, date_patterns: Sequence[str] = DATE_PATTERNS) -> None:
         self.spark = spark
         self.folder = folder
+        self.date_patterns = date_patterns
         self.journal = Journal(spark, folder)
         self.production = self._table(PRODUCTION.table, f"{PRODUCTION.schema}, {SOURCE_SCHEMA}, {MONTH} date", MONTH)
         self.deliveries = self._table(DELIVERY.table, f"{DELIVERY.schema}, {SOURCE_SCHEMA}")
@@ -72,10 +79,23 @@ class Warehouse:
         """The last batch that changed stored production rows; 0 if none has."""
         return self.journal.get("last_rewrite", 0)
 
+    def production_on(self, days: Collection[date]) -> DataFrame:
+        """The stored production rows of some days. Only their months are opened."""
+        months = {day.replace(day=1) for day in days}
+        return self.production.read().where(is_one_of(MONTH, months) & is_one_of("production_date", days))
+
     def production_near(self, rows: DataFrame) -> DataFrame:
-        """The stored production rows of the months that ``rows`` touch. Other partitions are not opened."""
-        months = rows.select(month_start("production_date").cast("string")).distinct().collect()
-        return self.production.read().where(F.col(MONTH).cast("string").isin([month for (month,) in months]))
+        """A cheap selection of the stored production that has every row with the key of one of ``rows``.
+
+        It is cut down to their days and, if they are few, to their very keys. A small load that reaches
+        far back then scans that history, but does not shuffle it.
+        """
+        keys = rows.select(PRODUCTION_KEY)
+        days, are_few = run_together(
+            self.spark, keys.select("production_date").distinct().collect, partial(fits_broadcast, keys)
+        )
+        stored = self.production_on([day for (day,) in days])
+        return stored.join(F.broadcast(keys), PRODUCTION_KEY, "left_semi") if are_few else stored
 
     def begin_batch(self) -> None:
         """Get ready to stage a batch, finishing or discarding what an interrupted job left."""
@@ -91,9 +111,16 @@ class Warehouse:
             rows = rows.sortWithinPartitions(MONTH, "production_date")
         self.log(log).stage(rows)
 
-    def stage_rewrite(self, rows: DataFrame) -> dict[str, Any]:
-        """Stage the new content of whole production partitions, and return the facts to commit it with."""
-        self._rewrite.replace(rows)
+    def stage_rewrite(self, changed: DataFrame) -> dict[str, Any]:
+        """Stage new copies of the partitions that hold ``changed`` production rows; return the facts to commit."""
+        changed = materialize(changed)
+        partition = F.concat_ws("/", F.col(BATCH).cast("string"), F.col(MONTH).cast("string"))
+        touched = [name for (name,) in changed.select(partition).distinct().collect()]
+        if not touched:
+            return {}
+        stored = self.production.read().where(partition.isin(touched))
+        kept = stored.join(broadcast_if_small(changed.select(PRODUCTION_KEY)), PRODUCTION_KEY, "left_anti")
+        self._rewrite.replace(kept.unionByName(changed))
         return {"last_rewrite": self.journal.batch_no + 1, "is_rewriting": True}
 
     def commit(self, last_ids: Mapping[str, int], **facts: Any) -> None:
@@ -104,7 +131,8 @@ class Warehouse:
     def finish_rewrite(self) -> None:
         """Put a committed rewrite in place. Its staged copy stays, so an interrupted swap can be done again."""
         if self.journal.get("is_rewriting"):
-            self.production.files.replace_partitions(self._rewrite.read())
+            rows = self._rewrite.read().sortWithinPartitions(BATCH, MONTH, "production_date")
+            self.production.files.replace_partitions(rows)
             self.journal.record(is_rewriting=False)
 
     def _table(self, name: str, schema: str, *partition_by: str) -> BatchTable:

@@ -20,7 +20,7 @@ from ovenlog.jobs.ingest import archive_files, load_lines
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.validation import routed_files
 from ovenlog.schemas import ENTRY_SCHEMA, LOGS, Log
-from ovenlog.session import materialize
+from ovenlog.session import materialize, scratch_folder
 from ovenlog.sources.drop_folder import DropFolder
 from ovenlog.sources.tables import Table
 from ovenlog.sources.warehouse import Warehouse
@@ -100,11 +100,11 @@ def watch_drop_folder(
     """Keep looking at a drop folder and run the daily operations on the files that have settled in it.
 
     A clock drives this stream. Spark's file source would not do, since it remembers files by path and
-    kitchens upload under the same name day after day.
+    kitchens upload under the same name day after day. All progress is in the warehouse, none in the checkpoint.
     """
 
     def look(_tick: DataFrame, _batch_id: int) -> None:
         run_daily_operations(folder, warehouse, datetime.now(UTC).replace(tzinfo=None) - settling_time, rule)
 
     clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(clock.writeStream.foreachBatch(look), f"{warehouse.folder}/_checkpoints/watcher", interval)
+    return start(clock.writeStream.foreachBatch(look), scratch_folder(warehouse.spark, "watcher"), interval)

@@ -1,6 +1,7 @@
 """Building small inputs, running DuckDB, and comparing results."""
 
 import io
+import math
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
@@ -163,15 +164,21 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_close(actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-9) -> None:
+    def is_close(found: object, wanted: object) -> bool:
+        if isinstance(found, float) and isinstance(wanted, float):
+            return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        return found == wanted
+
     for found, wanted in zip(actual, expected):
-        if found != wanted:
-            near = (pytest.approx(x, rel=tolerance, abs=tolerance) if isinstance(x, float) else x for x in wanted)
-            assert found == tuple(near), f"{found} is not {wanted}"
+        assert len(found) == len(wanted) and all(map(is_close, found, wanted)), f"{found} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same columns, types and rows in any order. Only floats may differ, and only by noise."""
     assert actual.column_names == expected.column_names, f"{actual.column_names} are not {expected.column_names}"
     for found, wanted in zip(actual.schema, expected.schema):
         assert found.type.id == wanted.type.id, f"{found} is not {wanted}"
-    assert_close(tuples(actual), tuples(expected))
+    order = [(field.name, "ascending") for field in expected.schema if not pa.types.is_nested(field.type)]
+    if not actual.cast(expected.schema).sort_by(order).equals(expected.sort_by(order)):
+        assert_close(tuples(actual), tuples(expected))

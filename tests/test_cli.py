@@ -1,6 +1,8 @@
+import inspect
+
 import pytest
 
-from ovenlog.cli import main
+from ovenlog.cli import PLAN_PARAMETERS, main
 from ovenlog.plans.catalog import all_plans
 from ovenlog.schemas import PRODUCTION
 from ovenlog.sources.csv_export import read_export
@@ -50,11 +52,11 @@ def test_a_daily_run_shows_in_the_dashboard_in_plans_and_in_sql(spark, plant, ru
     run("daily")
     assert "Committed batch 2: 1 lines read, 1 inserted, 0 duplicate, 0 rejected." in caplog.messages
 
-    run("dashboard", "--period", "2025-10-07,2025-10-08", "--sku", "SKU_Rye", "--output", tmp_path / "views")
+    run("dashboard", "--period", "2025-10-07,2025-10-08", "--skus", "SKU_Rye", "--output", tmp_path / "views")
     assert tuples(spark.read.parquet(str(tmp_path / "views")), "view_name", "qty_defective") == [
         ("cumulative", 130), ("day", 30), ("period", 40),
     ]
-    main(["query", "latest_day_yield", str(plant.table_dir)])
+    main(["query", "selected_day_yield", str(plant.table_dir), "--day", str(day(5)), "--skus", "SKU_Rye"])
     assert "97.0%" in capsys.readouterr().out
     plant.warehouse.create_views()
     assert tuples(spark.sql("SELECT sku, rows_read FROM production_metrics JOIN ledger USING (file_id)")) == [
@@ -62,9 +64,27 @@ def test_a_daily_run_shows_in_the_dashboard_in_plans_and_in_sql(spark, plant, ru
     ]
 
 
+def test_a_plant_that_writes_the_day_first_says_so(plant, run):
+    plant.drop("production.csv", [PRODUCTION_HEADER, "11/10/2025,SKU_Rye,Bread,1,0"])
+    run("ingest", "--date-patterns", "d/M/yyyy")
+    assert tuples(plant.warehouse.production.read(after_batch=1), "production_date") == [(day(5),)]
+
+
 def test_every_plan_is_listed_with_what_it_does(capsys):
     main(["plans"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(all_plans())
     main(["plans", "spc_breach_check"])
     assert capsys.readouterr().out.startswith(listed["spc_breach_check"] + "\n\nOne row per SKU.")
+
+
+def test_every_parameter_of_a_plan_is_an_option_and_others_are_refused(spark):
+    parameters = {name for plan in all_plans().values() for name in list(inspect.signature(plan).parameters)[2:]}
+    assert parameters == set(PLAN_PARAMETERS)
+    with pytest.raises(SystemExit, match="takes no --weeks"):
+        main(["query", "spc_breach_check", "anywhere", "--weeks", "3"])
+
+
+def test_a_mistyped_warehouse_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Nothing has been loaded"):
+        main(["monitor", "--warehouse", str(tmp_path / "warehuose")])

@@ -97,11 +97,17 @@ def test_a_chosen_period_and_sku_reach_the_scan_which_reads_only_what_is_used(sp
     assert "struct<production_date:date,sku:string,qty_produced:bigint,qty_defective:bigint>" in one_sku
 
 
-def test_a_load_looks_for_known_keys_only_in_its_own_months(spark, plant):
-    import_history(plant.warehouse, {PRODUCTION: production_frame(spark, history("SKU_Rye", [1] * 90))})
-    near = plant.warehouse.production_near(production_frame(spark, history("SKU_Roll", [1], start=30)))
+def test_a_load_looks_for_known_keys_only_on_its_own_days(spark, plant, monkeypatch):
+    stored = history("SKU_Rye", [1] * 90) + history("SKU_Roll", [1] * 90)
+    import_history(plant.warehouse, {PRODUCTION: production_frame(spark, stored)})
+    arriving = production_frame(spark, history("SKU_Roll", [1], start=30))
+    assert tuples(plant.warehouse.production_near(arriving), "production_date", "sku") == [(day(30), "SKU_Roll")]
+
+    monkeypatch.setattr("ovenlog.operators.joins.MAX_BROADCAST_BYTES", 0)
+    near = plant.warehouse.production_near(arriving)
+    assert tuples(near, "production_date", "sku") == [(day(30), "SKU_Roll"), (day(30), "SKU_Rye")]
     assert re.search(r"PartitionFilters: .*production_month.*2025-11-01", physical_plan(near, "formatted"))
-    assert near.count() == 30
+    assert "EqualTo(production_date,2025-11-05)" in physical_plan(near, "formatted")
 
 
 def test_the_check_of_physical_plans_notices_what_it_is_there_for(spark):
