@@ -13,14 +13,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenlog.functions.dates import DATE_PATTERNS
-from ovenlog.jobs import corrections, daily, history, ingest, monitor, reporting
+from ovenlog.jobs import corrections, daily, history, ingest, monitor, repairs, reporting
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.summaries import dashboard_views
 from ovenlog.plans.catalog import all_plans
 from ovenlog.schemas import LOGS
 from ovenlog.session import build_session
 from ovenlog.sources.dataset import Dataset
-from ovenlog.sources.drop_folder import DropFolder, open_drop_folder
+from ovenlog.sources.drop_folder import DropFolder, capture_drop_folder, open_drop_folder
 from ovenlog.sources.warehouse import Warehouse, is_warehouse
 from ovenlog.streaming.arrivals import SETTLING_TIME, WATCH_INTERVAL, watch_drop_folder
 
@@ -58,6 +58,11 @@ def build_parser() -> ArgumentParser:
     importing.add_argument("source", help="folder with production_metrics.parquet and store_deliveries.parquet")
     add("ingest", _ingest, _warehouse_options, _drop_options)
     add("correct", _correct, _warehouse_options, _drop_options)
+    add("capture", _capture, _warehouse_options, _drop_options)
+    repair = add("repair", _repair, _warehouse_options)
+    repair.add_argument("destination", help="folder for the CSV files")
+    repair.add_argument("--after-batch", type=int, default=0, help="the last batch that was already repaired")
+
     add("monitor", _monitor, _warehouse_options, _rule_options)
     add("report", _report, _warehouse_options).add_argument("--day", type=date.fromisoformat, help="another day")
     add("backfill", _backfill, _warehouse_options)
@@ -103,6 +108,16 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     ingest.archive_loaded_files(folder, warehouse)
 
 
+def _capture(spark: SparkSession, args: Namespace) -> None:
+    """Copy the waiting files into the warehouse as raw lines, without loading them, so that plans can audit them."""
+    capture_drop_folder(open_drop_folder(spark, args.drop, args.archive), Dataset(spark, args.warehouse))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write the quarantined lines whose dates can be read after all as CSV files to drop again."""
+    repairs.export_repairs(_open_existing(spark, args), args.destination, args.after_batch)
+
+
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check every SKU against its control limit and publish the new alerts."""
     monitor.monitor_warehouse(_open_existing(spark, args), _rule(args))

@@ -4,6 +4,7 @@ Adaptive execution alone is not enough. It judges a partition by its compressed
 that is hot because one row was repeated, and it learns that one side is small only after it has shuffled both.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ MAX_HOT_KEYS = 1000
 # Below this many rows a key is no burden for a task, whatever its share.
 MIN_HOT_ROWS = 20_000
 SAMPLED_SHARE = 0.005
+# Many small portions per partition even out the luck of the hash.
+SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,27 +49,29 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of ``rows`` to a ``lookup`` of any size that has one or a few rows per key.
 
-    The rows of a hot key are dealt out over all partitions by ``spread_by``, a column that tells them
-    apart, and its lookup row is copied to each. The salt is a function of the row, so a repeated task
-    deals alike. ``rows`` is also read to find the hot keys, and should be a scan or materialized.
+    A hot key gets salts in proportion to its share. Its rows are dealt out among them by ``spread_by``, a
+    column that tells them apart, and its lookup row is copied to each. The salt is a function of the row,
+    so a repeated task deals alike. ``rows`` is also read to find the hot keys, and should be a scan or
+    materialized.
     """
     key_hash = F.xxhash64(*key)
-    hot = _hot_values(rows, key_hash)
+    hot = _hot_shares(rows, key_hash)
     if not hot:
         return rows.join(lookup, list(key), how)
     if rows.select(*key).dtypes != lookup.select(*key).dtypes:
         raise TypeError(f"Both sides need the same types in {key}, or their hashes would differ.")
-    # Several salts per partition even out the luck of the hash.
-    salts_if_hot = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot), salts_if_hot).otherwise(1)
+    all_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * all_salts) for share in hot.values()]))
+    n_salts = F.when(key_hash.isin(list(hot)), F.element_at(salts, key_hash)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The hot values, estimated from a sample. A wrong estimate costs balance and never changes a result."""
+def _hot_shares(rows: DataFrame, value: Column) -> dict[int, float]:
+    """The hot values and their shares of the rows, from a sample. A wrong estimate never changes a result."""
     sample = rows.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0)
     counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    threshold = max(counts.pop(None, 0) / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLED_SHARE)
-    return [hot for hot, count in counts.items() if count >= threshold]
+    total = counts.pop(None, 0)
+    threshold = max(total / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLED_SHARE)
+    return {hot: count / total for hot, count in counts.items() if count >= threshold}

@@ -148,7 +148,7 @@ def ledger_rows(files: DataFrame, checked: DataFrame, inserted: DataFrame) -> Da
         files.join(tallies, FILE_KEY, "left")
         .fillna(0, ["rows_read", "rows_inserted", "rows_rejected"])
         .withColumns({"rows_duplicate": duplicates, "archive_name": archive_name()})
-        .select(*FILE_KEY, *LEDGER_COUNTS, "archive_name")
+        .select(*FILE_KEY, *LEDGER_COUNTS, "archive_name", "arrived_at")
     )
 
 

@@ -78,6 +78,7 @@ def view_totals(
     ]
     return (
         of_skus(production, skus)
+        .where(F.col("production_date") <= F.greatest(date_literal(day), date_literal(period[-1])))
         .select("*", F.inline(F.array(*views)))
         .where(F.col("production_date").between(F.col("first_date"), F.col("last_date")))
         .groupBy("view_name", "sku", "first_date", "last_date")

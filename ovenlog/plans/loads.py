@@ -74,7 +74,8 @@ def ingest_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file and log that it feeds, in which lines read = inserted + duplicate + rejected.
     """
     warehouse = scratch_warehouse(Dataset(spark, data_dir), *LOGS)
-    return ingest.ingest_drop_folder(spark, data_dir, warehouse.folder, scratch_folder(spark, "archive")).drop(BATCH)
+    ledger = ingest.ingest_drop_folder(spark, data_dir, warehouse.folder, scratch_folder(spark, "archive"))
+    return ledger.drop("arrived_at", BATCH)
 
 
 def load_production(spark: SparkSession, data_dir: str) -> DataFrame:

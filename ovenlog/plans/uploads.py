@@ -70,7 +70,7 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     checked = materialize(checked_lines(data))
     inserted = loading.insertable_lines(checked, data.production())
-    return loading.ledger_rows(validation.routed_files(data.entries()), checked, inserted)
+    return loading.ledger_rows(validation.routed_files(data.entries()), checked, inserted).drop("arrived_at")
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

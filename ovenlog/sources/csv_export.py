@@ -18,7 +18,7 @@ def export_name(log: Log) -> str:
 
 def export_log(rows: DataFrame, log: Log, folder: str) -> None:
     """Write a log without its ids below ``folder``, in place of an earlier export of it and of nothing else."""
-    _claim(Storage(rows.sparkSession), folder, export_name(log))
+    Storage(rows.sparkSession).claim(f"{folder}/{export_name(log)}")
     (
         rows.select(log.columns)
         .withColumnRenamed(log.date_column, "date")
@@ -41,13 +41,3 @@ def read_export(spark: SparkSession, log: Log, folder: str) -> DataFrame:
     rows = spark.read.options(**_OPTIONS, multiLine=True, mode="FAILFAST").csv(f"{folder}/{export_name(log)}", schema)
     # Stored text is never null, so a null here is what the reader makes of empty text.
     return rows.fillna("", list(log.text_columns))
-
-
-def _claim(storage: Storage, folder: str, name: str) -> None:
-    """Mark a subfolder as an export's before it is first written, so that no one else's is ever replaced."""
-    marker = f"{folder}/_{name}.export"
-    if storage.exists(marker):
-        return
-    if storage.exists(f"{folder}/{name}"):
-        raise FileExistsError(f"{folder}/{name} exists and is not an earlier export.")
-    storage.create_text(marker, "")

@@ -15,7 +15,7 @@ from ovenlog.functions.file_names import ROUTED_NAMES_GLOB
 from ovenlog.operators.validation import lines_of
 from ovenlog.schemas import ENTRY_SCHEMA, LINE_SCHEMA
 from ovenlog.session import materialize, run_together
-from ovenlog.sources.dataset import ENTRIES_TABLE, Dataset
+from ovenlog.sources.dataset import ENTRIES_TABLE, LINES_TABLE, Dataset
 from ovenlog.sources.storage import Storage
 from ovenlog.sources.tables import BatchTable, Journal
 
@@ -47,6 +47,15 @@ def open_drop_folder(spark: SparkSession, drop_dir: str, archive_dir: str) -> Dr
     return CsvDropFolder(spark, drop_dir, archive_dir)
 
 
+def capture_drop_folder(folder: DropFolder, into: Dataset) -> None:
+    """Copy what lies in a drop folder into a dataset, in place of an earlier capture, so that plans can audit it."""
+    tables = {into.path(ENTRIES_TABLE): folder.entries(), into.path(LINES_TABLE): folder.lines()}
+    for path in tables:
+        Storage(into.spark).claim(path)
+    for path, rows in tables.items():
+        rows.write.parquet(path, mode="overwrite")
+
+
 class CsvDropFolder:
     """A folder of CSV files on the same file system as its archive.
 

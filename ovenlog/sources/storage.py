@@ -82,6 +82,16 @@ class Storage:
             stream.close()
         self.move(draft, path)
 
+    def claim(self, path: str) -> None:
+        """Mark a free path as an output that reruns may replace. Fail if something unmarked is there."""
+        parent, _, name = path.rpartition("/")
+        marker = f"{parent}/_{name}.ovenlog"
+        if self.exists(marker):
+            return
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run.")
+        self.create_text(marker, "")
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location

@@ -23,7 +23,7 @@ SOURCE_SCHEMA = "file_id bigint, line_no bigint"
 QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, target string, reject_reason string, line_text string"
 LEDGER_SCHEMA = (
     "file_id bigint, target string, rows_read bigint, rows_inserted bigint, rows_duplicate bigint, "
-    "rows_rejected bigint, archive_name string"
+    "rows_rejected bigint, archive_name string, arrived_at timestamp_ntz"
 )
 LIMITS_SCHEMA = f"{MOMENTS_SCHEMA}, mean_defect double, sigma double, ucl double, is_breached boolean"
 MONTH = "production_month"

@@ -16,7 +16,7 @@ def run(plant, tmp_path, caplog):
 
     def run_command(command, *options):
         folders = ["--warehouse", plant.table_dir]
-        if command in ("ingest", "correct", "daily"):
+        if command in ("ingest", "correct", "capture", "daily"):
             folders += ["--drop", plant.drop_dir, "--archive", plant.archive_dir]
         main([command, *map(str, [*folders, *options])])
 
@@ -70,6 +70,26 @@ def test_a_plant_that_writes_the_day_first_says_so(plant, run):
     assert tuples(plant.warehouse.production.read(after_batch=1), "production_date") == [(day(5),)]
 
 
+def test_waiting_files_can_be_audited_before_they_are_loaded(spark, plant, run, tmp_path):
+    for name in ("production.csv", "production copy.csv"):
+        plant.drop(name, [PRODUCTION_HEADER, *csv_lines(history("SKU_Rye", [9, 9], start=4))])
+        run("capture")
+    main(["query", "ingest_ledger", str(plant.table_dir), "--output", str(tmp_path / "ledger")])
+    assert tuples(spark.read.parquet(str(tmp_path / "ledger")), "rows_inserted", "rows_duplicate") == [(0, 2), (1, 1)]
+    assert len(plant.waiting()) == 2
+
+
+def test_repaired_lines_can_be_dropped_again(plant, run, tmp_path):
+    # Made-up lines, of which only the first names a day.
+    plant.drop("production.csv", [PRODUCTION_HEADER, "11th Oct 2025,SKU_Rye,Bread,7,0", "same day,SKU_Rye,Bread,8,0"])
+    run("ingest")
+    run("repair", tmp_path / "repaired")
+    for file in tmp_path.glob("repaired/*/*.csv"):
+        file.rename(plant.drop_dir / file.name)
+    run("ingest")
+    assert tuples(plant.warehouse.production.read(after_batch=1), "production_date", "qty_produced") == [(day(5), 7)]
+
+
 def test_every_plan_is_listed_with_what_it_does(capsys):
     main(["plans"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
