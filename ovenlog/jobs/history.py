@@ -1,5 +1,6 @@
 """Setting up a warehouse from existing history, and exporting one."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -13,6 +14,8 @@ from ovenlog.session import run_together
 from ovenlog.sources.csv_export import export_log
 from ovenlog.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class InvalidHistory(ValueError):
     """The history breaks a rule of the table that it should go into."""
@@ -25,6 +28,8 @@ def import_history(warehouse: Warehouse, history: Mapping[Log, DataFrame], check
     for a copy of a table that already holds to those rules.
     """
     due = {log: rows for log, rows in history.items() if log.target not in warehouse.last_ids}
+    for log in history.keys() - due.keys():
+        logger.info("%s already has rows, so nothing is imported into it.", log.table)
     warehouse.begin_batch()
     if not due:
         return

@@ -4,7 +4,9 @@ It comes in two forms that jobs cannot tell apart: the files themselves, or a ca
 Parquet tables, which is the form to use once there are too many small files to list.
 """
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, count, filterfalse
 from typing import Protocol
 
 import pyarrow as pa
@@ -19,6 +21,8 @@ from ovenlog.sources.dataset import ENTRIES_TABLE, LINES_TABLE, Dataset
 from ovenlog.sources.storage import Storage
 from ovenlog.sources.tables import BatchTable, Journal
 
+logger = logging.getLogger(__name__)
+
 PARALLEL_RENAMES = 16
 
 _LISTING_SCHEMA = pa.schema(
@@ -73,7 +77,7 @@ class CsvDropFolder:
 
     def entries(self) -> DataFrame:
         """List the folder. Spark's own listing will not do, because it leaves out empty files."""
-        listed = [entry._asdict() for entry in self._storage.list_folder(self._drop_dir) if entry.name[0] not in "._"]
+        listed = [entry._asdict() for entry in self._storage.list_folder(self._drop_dir) if _is_visible(entry.name)]
         since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.001)) * F.col("modified_ms")
         return self._spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING_SCHEMA)).select(
             _file_id("name", "modified_ms", "size"),
@@ -91,7 +95,7 @@ class CsvDropFolder:
         modified_ms = F.unix_millis("_metadata.file_modification_time")
         text = materialize(
             self._spark.read.text(self._drop_dir, pathGlobFilter=ROUTED_NAMES_GLOB, recursiveFileLookup=True)
-            .where(~name.contains("/"))
+            .where(~name.rlike("[/:]"))
             .select(
                 _file_id(name, modified_ms, "_metadata.file_size"),
                 F.col("_metadata.file_block_start").alias("split"),
@@ -107,11 +111,15 @@ class CsvDropFolder:
         )
 
     def archive(self, files: DataFrame) -> None:
-        """Rename each file to ``<archive>/<file_id>/<archive_name>``, so that equal names never collide."""
+        """Rename each file to ``<archive>/<file_id>/<archive_name>``, so that equal names never collide.
+
+        A file that was copied in again with its old time has its old id, and gets the folder ``<file_id>.2``.
+        """
 
         def retire(file: Row) -> None:
-            destination = f"{self._archive_dir}/{file.file_id}/{file.archive_name}"
-            self._storage.move(f"{self._drop_dir}/{file.file_path}", destination)
+            folders = chain([file.file_id], (f"{file.file_id}.{copy_no}" for copy_no in count(2)))
+            places = (f"{self._archive_dir}/{folder}/{file.archive_name}" for folder in folders)
+            self._storage.move(f"{self._drop_dir}/{file.file_path}", next(filterfalse(self._storage.exists, places)))
 
         with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
             list(pool.map(retire, files.select("file_id", "file_path", "archive_name").toLocalIterator()))
@@ -169,6 +177,13 @@ class CapturedDropFolder:
         return archived.union(listing("drop", self.entries(), "file_path", self.lines()))
 
 
+def _is_visible(name: str) -> bool:
+    if ":" in name:
+        logger.warning("Leaving %r in the drop folder: Hadoop cannot open a name with a colon.", name)
+        return False
+    return not name.startswith((".", "_"))
+
+
 def _file_id(name: Column | str, modified_ms: Column | str, size: Column | str) -> Column:
     """A hash without a sign, since it also names a folder."""
     return F.shiftrightunsigned(F.xxhash64(name, modified_ms, size), 1).alias("file_id")

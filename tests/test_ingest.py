@@ -1,5 +1,7 @@
 """Loading real CSV files. Their content, including the broken lines, is made up for the tests."""
 
+import shutil
+
 import pytest
 
 from ovenlog.jobs import corrections, history, ingest
@@ -75,6 +77,26 @@ def test_routed_files_are_archived_unchanged_and_all_others_stay(plant):
     ]
 
 
+def test_a_copy_with_the_same_name_time_and_size_is_archived_beside_the_original_and_not_loaded(plant, tmp_path):
+    plant.drop("delivery.csv", DELIVERY_FILE)
+    backup = shutil.copy2(plant.drop_dir / "delivery.csv", tmp_path)
+    plant.ingest()
+    shutil.copy2(backup, plant.drop_dir)
+    plant.ingest()
+    assert plant.waiting() == []
+    assert len(list(plant.archive_dir.glob("*/delivery_20251210_183000.csv"))) == 2
+    assert plant.warehouse.deliveries.read().count() == 2
+
+
+def test_a_name_that_hadoop_cannot_open_holds_up_no_other_file(plant, caplog):
+    for name in ("delivery 18:30.csv", "delivery.csv"):
+        plant.drop(name, DELIVERY_FILE)
+    plant.ingest()
+    assert plant.waiting() == ["delivery 18:30.csv"]
+    assert "delivery 18:30.csv" in caplog.text
+    assert plant.warehouse.deliveries.read().count() == 2
+
+
 def test_a_file_cut_into_many_splits_keeps_its_line_numbers(plant, configure):
     configure({"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"})
     for name in ("delivery_a.csv", "delivery_b.csv"):
