@@ -91,11 +91,13 @@ class CsvDropFolder:
 
         A large file is split among tasks. Each counts its own lines and adds those of the splits before.
         """
-        name = self._path_below_folder(F.col("_metadata.file_path"))
+        uri, escaped_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        is_top_level = uri.endswith(F.concat(F.lit(f"{self._storage.uri_path(self._drop_dir)}/"), escaped_name))
+        name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
         modified_ms = F.unix_millis("_metadata.file_modification_time")
         text = materialize(
             self._spark.read.text(self._drop_dir, pathGlobFilter=ROUTED_NAMES_GLOB, recursiveFileLookup=True)
-            .where(~name.rlike("[/:]"))
+            .where(is_top_level & ~escaped_name.contains(":"))
             .select(
                 _file_id(name, modified_ms, "_metadata.file_size"),
                 F.col("_metadata.file_block_start").alias("split"),
@@ -124,10 +126,6 @@ class CsvDropFolder:
         with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
             list(pool.map(retire, files.select("file_id", "file_path", "archive_name").toLocalIterator()))
 
-    def _path_below_folder(self, uri: Column) -> Column:
-        path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._storage.absolute(self._drop_dir).rstrip("/")) + 2))
-
 
 class CapturedDropFolder:
     """A drop folder captured as a table of entries and a table of lines.

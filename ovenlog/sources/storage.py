@@ -33,10 +33,10 @@ class Storage:
         system, location = self._resolve(path)
         system.mkdirs(location)
 
-    def absolute(self, path: str) -> str:
-        """The path from the root of its file system, without scheme or host."""
+    def uri_path(self, path: str) -> str:
+        """The path from the root of its file system, escaped as in a URI and without a final slash."""
         system, location = self._resolve(path)
-        return system.makeQualified(location).toUri().getPath()
+        return system.makeQualified(location).toUri().getRawPath().rstrip("/")
 
     def list_folder(self, path: str) -> Iterator[Listed]:
         """The entries directly in a folder, fetched page by page."""
