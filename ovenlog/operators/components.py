@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenlog.operators.joins import salted_join
-from ovenlog.session import materialize
+from ovenlog.session import materialize, scratch_folder
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,8 +21,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
         .distinct()
     )
+    # A table, unlike a checkpoint, also resets Spark's size estimate, which every pass would square.
+    spark = edges.sparkSession
+    table = scratch_folder(spark, "links")
     while not _are_stars(links):
-        links = materialize(_link_smaller_neighbours(materialize(_link_larger_neighbours(links))))
+        _link_smaller_neighbours(materialize(_link_larger_neighbours(links))).write.parquet(table, mode="overwrite")
+        links = spark.read.schema(links.schema).parquet(table)
     return links.withColumnRenamed("other", "root")
 
 

@@ -90,7 +90,10 @@ def p_chart(production: DataFrame, rule: LimitRule = THREE_SIGMA) -> DataFrame:
 
 
 def run_rules(production: DataFrame, rule: LimitRule = THREE_SIGMA) -> DataFrame:
-    """The points that complete a sustained upward pattern, with one flag for each of ``RUN_RULES``."""
+    """The points that complete a sustained upward pattern, with one flag for each of ``RUN_RULES``.
+
+    Near the start of a history fewer points are looked at, but as many must be high: eight in a row takes eight.
+    """
     flags = {}
     for name, (sigmas, needed, among) in RUN_RULES.items():
         is_high = F.col("defect_rate") > F.col("mean_defect") + sigmas * F.col("sigma")

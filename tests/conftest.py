@@ -101,6 +101,7 @@ def empty_dataset(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_dataset(request, only_scalable_plans):
+    """Each dataset in turn, with physical plans checked. The awkward one takes the paths meant for large data."""
     if request.param == "awkward":
         request.getfixturevalue("as_on_a_cluster")
     return request.getfixturevalue(f"{request.param}_dataset")
