@@ -7,13 +7,15 @@ that is hot because one row was repeated, and it learns that one side is small o
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_VALUE = 8
 
-# A key is hot if it holds one in this many rows, so there are never more hot keys than this.
-MAX_HOT_KEYS = 1000
+# A key is hot if this many like it would fill an average partition, which also bounds the number of hot keys.
+HOT_KEYS_PER_PARTITION = 10
 # Below this many rows a key is no burden for a task, whatever its share.
 MIN_HOT_ROWS = 20_000
 SAMPLED_SHARE = 0.005
@@ -22,8 +24,14 @@ SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` are small enough to broadcast: as text, plus eight bytes for every column."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)
+    """Measure whether ``rows`` are small enough to broadcast: as text, plus eight bytes for every column.
+
+    What Spark expects to be large is counted first, which rules out most without reading a column.
+    """
+    least_row_bytes = BYTES_PER_VALUE * len(rows.columns)
+    if _estimated_bytes(rows) > MAX_BROADCAST_BYTES and rows.count() * least_row_bytes > MAX_BROADCAST_BYTES:
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + least_row_bytes
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -55,23 +63,34 @@ def salted_join(
     materialized.
     """
     key_hash = F.xxhash64(*key)
-    hot = _hot_shares(rows, key_hash)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_shares(rows, key_hash, HOT_KEYS_PER_PARTITION * partitions)
     if not hot:
         return rows.join(lookup, list(key), how)
     if rows.select(*key).dtypes != lookup.select(*key).dtypes:
         raise TypeError(f"Both sides need the same types in {key}, or their hashes would differ.")
-    all_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.map_from_arrays(F.lit(list(hot)), F.lit([math.ceil(share * all_salts) for share in hot.values()]))
-    n_salts = F.when(key_hash.isin(list(hot)), F.element_at(salts, key_hash)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    counts = [math.ceil(share * SALTS_PER_PARTITION * partitions) for share in hot.values()]
+    salts = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hash": list(hot), "_n_salts": counts})))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_hash", key_hash).join(salts, "_hash", "left")
+        return counted.withColumn("_salt", salt).drop("_hash", "_n_salts")
+
+    salted = with_salt(rows, F.pmod(F.hash(spread_by), n_salts))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_shares(rows: DataFrame, value: Column) -> dict[int, float]:
-    """The hot values and their shares of the rows, from a sample. A wrong estimate never changes a result."""
+def hot_shares(rows: DataFrame, value: Column, max_hot: int) -> dict[int, float]:
+    """The values that one in ``max_hot`` rows has, with their shares. A wrong estimate never changes a result."""
     sample = rows.select(value.alias("value")).sample(SAMPLED_SHARE, seed=0)
-    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    least = MIN_HOT_ROWS * SAMPLED_SHARE
+    frequent = sample.rollup("value").count().where(F.col("count") >= least)
+    counts = dict(frequent.orderBy(F.desc("count"), F.asc_nulls_first("value")).take(max_hot + 1))
     total = counts.pop(None, 0)
-    threshold = max(total / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLED_SHARE)
-    return {hot: count / total for hot, count in counts.items() if count >= threshold}
+    return {hot: count / total for hot, count in counts.items() if count * max_hot >= total}
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

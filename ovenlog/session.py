@@ -81,6 +81,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a compressed table: far smaller for text, and readers can skip columns."""
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "table")
+    rows.write.parquet(table, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again from their source.

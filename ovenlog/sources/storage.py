@@ -33,6 +33,11 @@ class Storage:
         system, location = self._resolve(path)
         system.mkdirs(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with the scheme of its file system."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def uri_path(self, path: str) -> str:
         """The path from the root of its file system, escaped as in a URI and without a final slash."""
         system, location = self._resolve(path)

@@ -59,7 +59,7 @@ def configure(spark):
 @pytest.fixture
 def as_on_a_cluster(configure, monkeypatch):
     """Treat small inputs like large ones: spread over many partitions, too large to broadcast, and with hot keys."""
-    for name, value in {"MAX_BROADCAST_BYTES": 0, "MAX_HOT_KEYS": 50, "MIN_HOT_ROWS": 2, "SAMPLED_SHARE": 0.5}.items():
+    for name, value in {"MAX_BROADCAST_BYTES": 0, "MIN_HOT_ROWS": 2, "SAMPLED_SHARE": 0.5}.items():
         monkeypatch.setattr(joins, name, value)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
