@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,12 +27,12 @@ from pyspark.sql.types import StructType
 from ovenlog.llm.batches import text_slices
 from ovenlog.llm.documents import document_key, or_empty, without
 from ovenlog.llm.latent_space import TEXT_BYTES_PER_SLICE, LatentSpace, SpaceSettings, fit_latent_space
-from ovenlog.llm.passages import split_words
+from ovenlog.llm.passages import NO_TERM, Passages, split_words, without_repeats
 from ovenlog.session import materialize
 
 BLOCK_BYTES = 8 * 2**20
 BYTES_BESIDE_TEXT = 16
-PASSAGES_PER_TILE = 1024
+PASSAGES_PER_TILE = 640
 
 _FOUND_SCHEMA = "overlap double, cosine double, evidence string"
 
@@ -40,11 +41,13 @@ _FOUND_SCHEMA = "overlap double, cosine double, evidence string"
 class LeakRule:
     """What counts as a leak. Shares are of the item's words.
 
+    Two passages are a candidate if they reach ``min_cosine`` and ``min_shared_terms`` distinct terms.
     Fewer than ``min_words`` common words cannot be told from chance, so a shorter item marks nothing.
     An item without an answer of its own is taken as a cloze, whose answer is its last ``answer_words``.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.4
+    min_shared_terms: int = 7
     copy_share: float = 0.7
     paraphrase_share: float = 0.5
     excerpt_words: int = 13
@@ -146,6 +149,7 @@ class _Block:
         self._answers = split_words(items["answer"].combine_chunks())
         self._passages = space.settings.passages(self._words)
         self._directions = space.directions(self._passages)
+        self._distinct_terms = without_repeats(self._passages.terms(slice(None)))
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], _Leak]:
         """The strongest evidence for each text and item that have any."""
@@ -153,13 +157,13 @@ class _Block:
         passages = self._space.settings.passages(words)
         # Neighbouring passages of one leak agree on the word at which the item would begin.
         alignments: dict[tuple[int, int, int], float] = {}
-        for found, probe, cosine in _close_pairs(self._space.directions(passages), self._directions, self._rule):
+        for found, probe, cosine in self._candidates(passages):
             origin = passages.start[found] - self._passages.start[probe]
             alignment = (passages.text[found], self._passages.text[probe], origin)
             alignments[alignment] = max(cosine, alignments.get(alignment, cosine))
 
         leaks: dict[tuple[int, int], _Leak] = {}
-        for (text, item), origin, cosine in ((key[:2], key[2], cosine) for key, cosine in alignments.items()):
+        for (text, item, origin), cosine in alignments.items():
             wanted, answer = self._words.of_text(item).tolist(), self._answers.of_text(item).tolist()
             slack = 2 * self._space.settings.half_words + len(wanted) // 4
             stretch = words.of_text(text)[max(origin - slack, 0) : origin + len(wanted) + len(answer) + slack]
@@ -169,15 +173,24 @@ class _Block:
                 leaks[text, item] = max(leak, leaks.get((text, item), leak))
         return leaks
 
-
-def _close_pairs(passages: np.ndarray, probes: np.ndarray, rule: LeakRule) -> Iterator[tuple[int, int, float]]:
-    """All passages and probes whose cosine is high enough, and that cosine, tile by tile."""
-    for first in range(0, len(passages), PASSAGES_PER_TILE):
-        for first_probe in range(0, len(probes), PASSAGES_PER_TILE):
-            cosines = passages[first:][:PASSAGES_PER_TILE] @ probes[first_probe:][:PASSAGES_PER_TILE].T
-            close = np.flatnonzero(cosines >= rule.min_cosine)
-            rows, columns = np.divmod(close, cosines.shape[1])
-            yield from zip((first + rows).tolist(), (first_probe + columns).tolist(), cosines.ravel()[close].tolist())
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """Each passage with every one of the block's that is close to it, and their cosine, tile by tile."""
+        directions = self._space.directions(passages)
+        tiles = product(*(range(0, len(side), PASSAGES_PER_TILE) for side in (directions, self._directions)))
+        for first, first_probe in tiles:
+            cosines = directions[first:][:PASSAGES_PER_TILE] @ self._directions[first_probe:][:PASSAGES_PER_TILE].T
+            close = np.flatnonzero(cosines >= self._rule.min_cosine)
+            found, probes = np.divmod(close, cosines.shape[1])
+            found, probes = first + found, first_probe + probes
+            shared = _shared_terms(passages.terms(found), self._distinct_terms[probes])
+            kept = shared >= self._rule.min_shared_terms
+            yield from zip(found[kept].tolist(), probes[kept].tolist(), cosines.ravel()[close[kept]].tolist())
+
+
+def _shared_terms(terms: np.ndarray, distinct_terms: np.ndarray) -> np.ndarray:
+    """Row by row, how many different terms both sides have."""
+    both = np.sort(np.hstack([without_repeats(terms), distinct_terms]), axis=1)
+    return np.count_nonzero((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != NO_TERM), axis=1)
 
 
 def _search(

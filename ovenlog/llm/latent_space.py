@@ -24,8 +24,6 @@ TEXT_BYTES_PER_SLICE = 2 * 2**20
 HALVES_PER_STEP = 128
 SUMS_PER_GROUP = 256
 SIGNS_PER_PASSAGE = 4
-# A direction with less than this share of the first one's energy is rounding noise.
-LEAST_ENERGY_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,10 +42,10 @@ class SpaceSettings:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The leading singular values, and for each term what it adds to the left singular coordinates of a passage.
+    """The leading singular values, and for each term its entries in the right singular vectors times its IDF.
 
-    In those coordinates all directions count alike. Otherwise the first few, which say little more than
-    what language a passage is in, would make any two passages of one language look close.
+    Passages are projected and not rescaled. So their cosine with a passage that lies in the space is at
+    least their TF-IDF cosine, however small a benchmark is and however often it has leaked.
     """
 
     settings: SpaceSettings
@@ -79,10 +77,9 @@ def fit_latent_space(collections: Sequence[DataFrame], settings: SpaceSettings =
     weighted_basis = np.ascontiguousarray(np.linalg.qr(sketch.T)[0] * idf[:, None], np.float32)
     grams = [_sum_over(table, partial(_gram, settings, weighted_basis), (width, width)) for table in texts]
     energies, rotation = np.linalg.eigh(sum(gram * weight for gram, weight in zip(grams, weights)))
-    leading = np.argsort(-energies)[: min(settings.rank, np.sum(energies > LEAST_ENERGY_SHARE * energies.max()))]
-    singular_values = np.sqrt(energies[leading])
-    term_vectors = np.ascontiguousarray(weighted_basis @ rotation[:, leading] / singular_values, np.float32)
-    return LatentSpace(settings, singular_values, term_vectors)
+    leading = np.argsort(-energies)[: settings.rank]
+    term_vectors = np.ascontiguousarray(weighted_basis @ rotation[:, leading], np.float32)
+    return LatentSpace(settings, np.sqrt(np.maximum(energies[leading], 0)), term_vectors)
 
 
 def _sketch(settings: SpaceSettings, texts: pa.Array, total: np.ndarray) -> None:
@@ -97,7 +94,7 @@ def _sketch(settings: SpaceSettings, texts: pa.Array, total: np.ndarray) -> None
     draws = np.diff(running[words.offsets])[passages.text] + passages.start.astype(np.uint64)
     draws = scramble(scramble(draws)[:, None] + np.arange(SIGNS_PER_PASSAGE, dtype=np.uint64))
     signed_rows = (draws.ravel() % np.uint64(2 * (len(total) - 1))).astype(np.uint16)
-    terms = np.hstack([passages.halves[passages.first_half], passages.halves[passages.first_half + 1]])
+    terms = passages.terms(slice(None))
     by_row = np.argsort(signed_rows, kind="stable") // SIGNS_PER_PASSAGE
     for signed_row, drawn in enumerate(np.split(by_row, np.cumsum(np.bincount(signed_rows))[:-1])):
         row, is_negative = divmod(signed_row, 2)

@@ -40,6 +40,18 @@ class Passages(NamedTuple):
     text: np.ndarray
     start: np.ndarray
 
+    def terms(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """A row with the terms of both halves for each chosen passage."""
+        firsts = self.first_half[chosen]
+        return np.hstack([self.halves.take(firsts, axis=0), self.halves.take(firsts + 1, axis=0)])
+
+
+def without_repeats(terms: np.ndarray) -> np.ndarray:
+    """Each row of terms with ``NO_TERM`` in place of those that it has already."""
+    ordered = np.sort(terms, axis=1)
+    ordered[:, 1:] *= ordered[:, 1:] != ordered[:, :-1]
+    return ordered
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit numbers, with the finaliser of SplitMix64."""
@@ -75,7 +87,5 @@ def cut_passages(words: Words, half_words: int, n_terms: int) -> Passages:
     halves = np.full((half_bounds[-1], half_words), NO_TERM, np.int32)
     places = np.arange(len(words.hashes)) + np.repeat(half_bounds[:-1] * half_words - words.offsets[:-1], n_words)
     halves.ravel()[places] = 1 + words.hashes.astype(np.uint32) % np.uint32(n_terms - 1)
-    halves.sort(axis=1)
-    halves[:, 1:] *= halves[:, 1:] != halves[:, :-1]
     text, number = places_within(np.maximum(n_halves - 1, 0))
-    return Passages(halves, half_bounds[text] + number, text, number * half_words)
+    return Passages(without_repeats(halves), half_bounds[text] + number, text, number * half_words)

@@ -1,5 +1,6 @@
 """The operators' results, stated as plainly as possible for a few rows in memory."""
 
+import html
 import re
 import struct
 import zlib
@@ -93,6 +94,13 @@ def common_subsequence(first: Sequence, second: Sequence) -> int:
     return row[-1]
 
 
+def article(page: str) -> str:
+    """The heading and paragraphs of a page that has one ``article`` element and nothing else in it."""
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
+
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     def passes(kind: str, found: str) -> bool:
         digits = [int(digit) for digit in re.findall("[0-9]", found)]
