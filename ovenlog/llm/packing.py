@@ -25,6 +25,8 @@ from ovenlog.session import materialize
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 4096
+# With more tasks than groups, few groups hash to the same one.
+TASKS_PER_GROUP = 4
 STEPS_PER_PIECE = 20
 STEPS_PER_SEQUENCE = 200
 TEXT_BYTES_PER_SLICE = 32 * 2**20
@@ -67,7 +69,7 @@ def pack_pieces(
     shorter = numbered.where(~is_full)
     n_groups = max(math.ceil(shorter.count() / group_pieces), 1)
     # The search is costly for its few bytes, so the number of tasks is not left to adaptive execution.
-    n_tasks = min(n_groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(TASKS_PER_GROUP * n_groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack_group(group: pa.Table) -> pa.Table:
         return _pack_group(group.sort_by("no"), capacity, steps_per_piece)

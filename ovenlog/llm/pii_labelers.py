@@ -161,7 +161,7 @@ KINDS = (
         "name",
         needs=r" \p{Lu}(?<=\p{Ll}..)",
         pattern=rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{TITLES} )(?:{GIVEN_NAMES} ){{0,2}}"
-        rf"({_CAPITALISED})(?! {GIVEN_NAMES} \p{{Lu}})(?: \p{{Lu}}\.)? (?!\1\b){_CAPITALISED}",
+        rf"({_CAPITALISED})(?! {GIVEN_NAMES} \p{{Lu}})(?: \p{{Lu}}\.)? (?!(?:\1|{TITLES})\b){_CAPITALISED}",
         cues=_any_of(f"{TITLES} name named signed regards sincerely patient customer"),
         listed=f"^{GIVEN_NAMES}[ -]",
     ),

@@ -82,7 +82,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
         warc_field(record, "WARC-Type").alias("record_type"),
         page_id_in(warc_field(record, "WARC-Refers-To")).alias("refers_to"),
-        F.length(record).cast("bigint").alias("record_bytes"),
     )
 
 

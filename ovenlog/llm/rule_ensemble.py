@@ -72,8 +72,8 @@ def fit_rule_ensemble(table: Table, labels: np.ndarray, settings: EnsembleSettin
     """Fit labels of 0 and 1. With one class there are no rules, and without rows every score is 0.5."""
     if not len(labels):
         return RuleEnsemble(0.0, {})
-    # Of rules that pick the same rows, the shortest comes last and stays.
-    proposed = sorted(_boosted_rules(table, labels, settings), key=len, reverse=True)
+    # Of rules that pick the same rows, the one that does so most clearly comes last and stays.
+    proposed = sorted(_boosted_rules(table, labels, settings), key=lambda rule: (_margin(rule, table), -len(rule)))
     rules = list({holds(rule, table).tobytes(): rule for rule in proposed}.values())
     fired = np.array([holds(rule, table) for rule in rules], bool).reshape(len(rules), len(labels)).T
     _, firsts, pattern, counts = np.unique(
@@ -84,6 +84,12 @@ def fit_rule_ensemble(table: Table, labels: np.ndarray, settings: EnsembleSettin
     return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
 
 
+def _margin(rule: Rule, table: Table) -> float:
+    """How far, in standard deviations, the nearest row is from being judged otherwise by a rule."""
+    leads = [(table[name] - limit) / table[name].std() * (1 if is_above else -1) for name, is_above, limit in rule]
+    return float(np.abs(np.min(leads, axis=0)).min())
+
+
 def _boosted_rules(table: Table, labels: np.ndarray, settings: EnsembleSettings) -> Iterator[Rule]:
     """The paths of gradient-boosted trees. Each tree sees half of the statistics, which makes them differ."""
     random = np.random.default_rng(settings.seed)
