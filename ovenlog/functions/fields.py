@@ -21,8 +21,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_MAX_PARSER_FIELDS = 20_000
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _QUANTITY = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 
 
@@ -34,14 +33,16 @@ def is_data_line() -> Column:
 def csv_record(line: Column, columns: Sequence[str]) -> Column:
     """A struct of the line's fields, bound by position, whose ``misfit`` is set if their number is wrong.
 
-    The line gets an extra first field because Spark's CSV reader drops a byte order mark from the first
-    line of each task only, which would make the result depend on the partitioning.
+    A quote inside an unquoted field is text. A field that opens a quote and does not end by closing it
+    makes the line a misfit, and a null line is one too. The line gets an extra first field because Spark's
+    CSV reader drops a byte order mark from the first line of each task only, which would make the result
+    depend on the partitioning.
     """
     schema = ", ".join(f"{name} string" for name in ("padding", *columns, "misfit"))
     options = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
-    # A very long line reaches the parser only if it fits, since the parser raises on too many fields.
+    # A line reaches the parser only if it fits, since the parser raises on too many fields.
     fits = rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z"
-    harmless = F.when((F.octet_length(line) < _MAX_PARSER_FIELDS) | line.rlike(fits), F.concat(F.lit(","), line))
+    harmless = F.when(line.rlike(fits), F.concat(F.lit(","), line))
     return F.from_csv(harmless.otherwise("padding alone"), schema, options)
 
 

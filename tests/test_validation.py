@@ -71,6 +71,13 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
     assert dict(tuples(checked_file(spark, "production.csv", reasons), "line_text", "reject_reason")) == reasons
 
 
+def test_a_stray_quote_gets_the_same_verdict_at_any_length(spark):
+    skus = {'SKU_12" Pie': None, '"SKU_12" Pie': "bad_width", '"SKU_12 Pie': "bad_width"}
+    lines = [f"2025-12-01,{sku},{'x' * length},10,1" for length in (100, 100_000) for sku in skus]
+    verdicts = tuples(checked_file(spark, "production.csv", lines), "line_no", "sku", "reject_reason")
+    assert [row[1:] for row in verdicts] == [(None if reason else sku, reason) for sku, reason in skus.items()] * 2
+
+
 def test_markers_are_missing_values_only_when_exact(spark):
     lines = [f'2025-10-06,"{sku}",Bread,1,0' for sku in [*MISSING_VALUE_MARKERS, " NA", "Null", " "]]
     assert tuples(valid_rows(checked_file(spark, "production.csv", lines), PRODUCTION), "sku") == [
