@@ -2,7 +2,7 @@
 
 A forecast is the pair's usual delivery size over the last four weeks, times a factor for the situation:
 the weekday, how regularly the pair was served on it, and whether it is still being served at all. The
-factors are learned across all pairs from earlier weeks, as the ones with the least absolute error.
+factors are learned across all pairs from all earlier weeks, as the ones with the least absolute error.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,16 +15,16 @@ WEEK = 7
 HISTORY_WEEKS = 4
 SITUATION = ["weekday", "weeks_served", "weeks_active", "is_current"]
 
-# Factors are learned in whole percent up to this, which bounds the histogram that they are read from.
-MAX_FACTOR_PCT = 300
+# Factors are read from a histogram whose buckets each span one percent, so there are few however large a factor is.
+BUCKET_RATIO = 1.01
 
 
-def backtest_demand(deliveries: DataFrame, training_weeks: int = 2) -> DataFrame:
+def backtest_demand(deliveries: DataFrame) -> DataFrame:
     """Forecast the last stored week from the rows before it, beside what happened and a flat baseline.
 
     Every store and SKU with a delivery in the four weeks before gets a row for each of the seven dates.
     """
-    cases = materialize(_cases(deliveries, training_weeks))
+    cases = _cases(deliveries)
     factors = _learn_factors(cases.where(F.col("weeks_back") > 0))
     usually_served = (2 * F.col("weeks_served") >= F.col("weeks_active")) & F.col("is_current")
     forecast = F.col("usual_qty") * F.coalesce("factor", usually_served.cast("double"))
@@ -36,26 +36,17 @@ def backtest_demand(deliveries: DataFrame, training_weeks: int = 2) -> DataFrame
     )
 
 
-def _cases(deliveries: DataFrame, training_weeks: int) -> DataFrame:
-    """One row per pair and date in the last week and in the training weeks, described by the weeks before."""
+def _cases(deliveries: DataFrame) -> DataFrame:
+    """One row per pair and date in every week that has a history, described by that history."""
     last_date = date_literal(deliveries.agg(F.max("delivery_date")).first()[0])
-    n_days = WEEK * (1 + training_weeks + HISTORY_WEEKS)
-    ages = list(range(n_days))
-    history, offset, weeks_back = F.col("history"), F.col("offset"), F.col("weeks_back")
+    history, offset = F.col("history"), F.col("offset")
     sizes = F.sort_array(F.filter(history, lambda units: units > 0))
     is_active = [F.array_max(F.slice(history, WEEK * week + 1, WEEK)) > 0 for week in range(HISTORY_WEEKS)]
     was_served = [F.get(history, WEEK * week + offset) > 0 for week in range(HISTORY_WEEKS)]
     total = F.aggregate(F.array_compact(history), F.lit(0).cast("bigint"), lambda so_far, units: so_far + units)
-    age = WEEK * weeks_back + offset
+    day = F.date_sub(last_date, WEEK * F.col("weeks_back") + offset)
     return (
-        deliveries.where(F.col("delivery_date") > F.date_sub(last_date, n_days))
-        .withColumn("age", F.datediff(last_date, "delivery_date"))
-        .groupBy("store_id", "sku")
-        .pivot("age", ages)
-        .sum("qty_delivered")
-        .select("store_id", "sku", F.array(*map(str, ages)).alias("units_by_age"))
-        .withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(training_weeks))))
-        .withColumn("history", F.slice("units_by_age", WEEK * (weeks_back + 1) + 1, WEEK * HISTORY_WEEKS))
+        _with_history(materialize(_weekly_units(deliveries, last_date)))
         .where(F.array_max(history).isNotNull())
         .withColumn("sizes", sizes)
         .withColumns(
@@ -69,29 +60,58 @@ def _cases(deliveries: DataFrame, training_weeks: int) -> DataFrame:
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))))
         .withColumns(
             {
-                "forecast_date": F.date_sub(last_date, age),
-                "weekday": F.weekday(F.date_sub(last_date, age)),
+                "forecast_date": day,
+                "weekday": F.weekday(day),
                 "weeks_served": _how_many(was_served),
-                "actual_qty": F.coalesce(F.get("units_by_age", age), F.lit(0)),
+                "actual_qty": F.coalesce(F.get("units", offset), F.lit(0)),
             }
         )
-        .drop("units_by_age", "history", "sizes", "offset")
+        .drop("units", "history", "sizes", "offset")
+    )
+
+
+def _weekly_units(deliveries: DataFrame, last_date: Column) -> DataFrame:
+    """Each pair's ``units`` on the days of a week, latest first and null on a day without a delivery."""
+    age = F.datediff(last_date, "delivery_date")
+    daily = (F.sum(F.when(age % WEEK == offset, F.col("qty_delivered"))) for offset in range(WEEK))
+    weeks_back = F.floor(age / WEEK).cast("int").alias("weeks_back")
+    return deliveries.groupBy("store_id", "sku", weeks_back).agg(F.array(*daily).alias("units"))
+
+
+def _with_history(weekly: DataFrame) -> DataFrame:
+    """Add the idle weeks that follow within four weeks of a delivery, and to every week the four before it."""
+    latest_first = Window.partitionBy("store_id", "sku").orderBy("weeks_back")
+    week, idle = F.col("weeks_back"), F.array_repeat(F.lit(None).cast("bigint"), WEEK)
+    last_idle = F.greatest(F.lag(week, default=-1).over(latest_first) + 1, week - HISTORY_WEEKS)
+
+    def earlier(weeks: int) -> Column:
+        is_there = F.lead(week, weeks).over(latest_first) == week + weeks
+        return F.when(is_there, F.lead("units", weeks).over(latest_first)).otherwise(idle)
+
+    return (
+        weekly.withColumn("last_idle", last_idle)
+        .withColumn("filled", F.explode(F.sequence("last_idle", week)))
+        .withColumn("units", F.when(F.col("filled") == week, F.col("units")).otherwise(idle))
+        .withColumn("weeks_back", F.col("filled"))
+        .withColumn("history", F.concat(*map(earlier, range(1, HISTORY_WEEKS + 1))))
+        .drop("last_idle", "filled")
     )
 
 
 def _learn_factors(cases: DataFrame) -> DataFrame:
-    """Per situation, the median of actual over usual size, weighted by usual size."""
-    ratio_pct = F.floor(F.col("actual_qty") / F.col("usual_qty") * 100 + 0.5)
+    """Per situation, the median of actual over usual size, weighted by usual size. Returns count as nothing."""
+    actual, usual = F.greatest("actual_qty", F.lit(0)).cast("double"), F.col("usual_qty").cast("double")
+    bucket = F.floor(F.log(BUCKET_RATIO, actual / usual) + 0.5)
     situation = Window.partitionBy(SITUATION)
-    reaches_half = 2 * F.sum("weight").over(situation.orderBy("pct")) >= F.sum("weight").over(situation)
+    so_far = situation.orderBy(F.asc_nulls_first("bucket"))
     return (
-        cases.where(F.col("usual_qty") > 0)
-        .groupBy(*SITUATION, F.least(F.greatest(ratio_pct, F.lit(0)), F.lit(MAX_FACTOR_PCT)).alias("pct"))
-        .agg(F.sum("usual_qty").alias("weight"))
-        .withColumn("reaches_half", reaches_half)
+        cases.where(usual > 0)
+        .groupBy(*SITUATION, bucket.alias("bucket"))
+        .agg(F.sum(actual).alias("units"), F.sum(usual).alias("weight"))
+        .withColumn("reaches_half", 2 * F.sum("weight").over(so_far) >= F.sum("weight").over(situation))
         .where("reaches_half")
         .groupBy(SITUATION)
-        .agg((F.min("pct") / 100).alias("factor"))
+        .agg(F.min(F.col("units") / F.col("weight")).alias("factor"))
     )
 
 

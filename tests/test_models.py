@@ -139,6 +139,20 @@ def test_the_forecast_follows_a_weekly_rhythm_whatever_happens_in_the_week_itsel
         assert [units for _, units in tuples(week, "forecast_date", "forecast_qty")] == [40, 0, 0, 40, 0, 0, 0]
 
 
+def test_a_tenfold_saturday_is_forecast_tenfold(spark):
+    sent = [(day(offset), "SKU_Rye", "Store_9", 100 if offset % 7 == 5 else 10) for offset in range(84)]
+    week = demand.backtest_demand(delivery_frame(spark, sent))
+    assert [units for _, units in tuples(week, "forecast_date", "forecast_qty")] == [10, 10, 10, 10, 10, 100, 10]
+
+
+def test_deliveries_of_a_year_ago_still_teach_the_forecast(spark):
+    steady = [(day(offset), "SKU_Rye", "Store_9", 10) for offset in range(42)]
+    last_year = [(day(offset), "SKU_Tart", "Store_1", 50 if offset % 7 == 5 else 10) for offset in range(-364, -280)]
+    for sent, saturday in ((steady, 10), (steady + last_year, 50)):
+        week = demand.backtest_demand(delivery_frame(spark, sent))
+        assert tuples(week, "forecast_date", "forecast_qty")[5] == (day(40), saturday)
+
+
 def test_every_established_sku_gets_its_profile_and_a_cluster(spark, any_dataset):
     profiles = f"""
         SELECT sku, avg({RATE}), stddev_samp({RATE}), ln(avg(qty_produced))
