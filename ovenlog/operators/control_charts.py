@@ -92,13 +92,15 @@ def p_chart(production: DataFrame, rule: LimitRule = THREE_SIGMA) -> DataFrame:
 def run_rules(production: DataFrame, rule: LimitRule = THREE_SIGMA) -> DataFrame:
     """The points that complete a sustained upward pattern, with one flag for each of ``RUN_RULES``.
 
-    Near the start of a history fewer points are looked at, but as many must be high: eight in a row takes eight.
+    Near the start of a history a rule looks at the points there are. One that needs all of its points
+    then needs all of those, and the others still need their full number.
     """
     flags = {}
     for name, (sigmas, needed, among) in RUN_RULES.items():
         is_high = F.col("defect_rate") > F.col("mean_defect") + sigmas * F.col("sigma")
         recent = by_sku_and_date().rowsBetween(1 - among, 0)
-        flags[name] = is_high & (F.count_if(is_high).over(recent) >= needed)
+        enough = F.count("*").over(recent) if needed == among else needed
+        flags[name] = is_high & (F.count_if(is_high).over(recent) >= enough)
     return (
         charted_points(production, rule)
         .withColumns(flags)

@@ -83,7 +83,7 @@ WITH {CHARTED_POINTS}
 SELECT sku, production_date, rate AS defect_rate, z > 3 AS beyond_limit,
        z > 2 AND count(*) FILTER (z > 2) OVER (in_order ROWS 2 PRECEDING) >= 2 AS two_of_three,
        z > 1 AND count(*) FILTER (z > 1) OVER (in_order ROWS 4 PRECEDING) >= 4 AS four_of_five,
-       count(*) FILTER (z > 0) OVER (in_order ROWS 7 PRECEDING) = 8 AS eight_above
+       bool_and(z > 0) OVER (in_order ROWS 7 PRECEDING) AS eight_above
 FROM (SELECT *, (rate - mean_defect) / sigma AS z FROM points WHERE sigma > 0)
 WINDOW in_order AS (PARTITION BY sku ORDER BY t)
 QUALIFY beyond_limit OR two_of_three OR four_of_five OR eight_above"""
