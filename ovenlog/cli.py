@@ -10,19 +10,20 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenlog.functions.dates import DATE_PATTERNS
-from ovenlog.jobs import corrections, daily, history, ingest, monitor, repairs, reporting
+from ovenlog.jobs import compaction, corrections, daily, history, ingest, monitor, repairs, reporting, withdrawal
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.summaries import dashboard_views
 from ovenlog.plans.catalog import all_plans
 from ovenlog.schemas import LOGS
 from ovenlog.session import build_session
 from ovenlog.sources.dataset import Dataset
-from ovenlog.sources.drop_folder import DropFolder, capture_drop_folder, open_drop_folder
+from ovenlog.sources.drop_folder import SETTLING_TIME, DropFolder, capture_drop_folder, open_drop_folder
 from ovenlog.sources.warehouse import Warehouse, is_warehouse
-from ovenlog.streaming.arrivals import SETTLING_TIME, WATCH_INTERVAL, watch_drop_folder
+from ovenlog.streaming.arrivals import WATCH_INTERVAL, watch_drop_folder
 
 Command = Callable[[SparkSession, Namespace], None]
 Options = Callable[[ArgumentParser], None]
@@ -62,6 +63,11 @@ def build_parser() -> ArgumentParser:
     repair = add("repair", _repair, _warehouse_options)
     repair.add_argument("destination", help="folder for the CSV files")
     repair.add_argument("--after-batch", type=int, default=0, help="the last batch that was already repaired")
+    add("reload", _reload, _warehouse_options, _date_options)
+    withdraw = add("withdraw", _withdraw, _warehouse_options)
+    withdraw.add_argument("file_ids", type=int, nargs="+", metavar="FILE_ID", help="as in the ledger")
+    compact = add("compact", _compact, _warehouse_options)
+    compact.add_argument("--file-mb", type=int, default=compaction.FILE_BYTES // 2**20, help="size of a merged file")
 
     add("monitor", _monitor, _warehouse_options, _rule_options)
     add("report", _report, _warehouse_options).add_argument("--day", type=date.fromisoformat, help="another day")
@@ -70,9 +76,6 @@ def build_parser() -> ArgumentParser:
 
     watch = add("watch", _watch, _warehouse_options, _drop_options, _rule_options)
     watch.add_argument("--interval", default=WATCH_INTERVAL, help="time between looks (default: %(default)s)")
-    watch.add_argument(
-        "--settle", type=float, default=SETTLING_TIME.total_seconds(), help="seconds that a file must lie unchanged"
-    )
 
     add("dashboard", _dashboard, _warehouse_options, _selection_options, _output_options)
     add("export", _export, _warehouse_options).add_argument("destination", help="folder for the CSV files")
@@ -98,7 +101,9 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the waiting files and archive them. The first row of a date and SKU wins."""
-    ingest.ingest_drop_folder(spark, args.drop, args.warehouse, args.archive, args.date_patterns)
+    folder, warehouse = _open_for_loading(spark, args)
+    ingest.load_waiting_files(folder, warehouse)
+    ingest.archive_loaded_files(folder, warehouse)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +115,8 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
 
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Copy the waiting files into the warehouse as raw lines, without loading them, so that plans can audit them."""
-    capture_drop_folder(open_drop_folder(spark, args.drop, args.archive), Dataset(spark, args.warehouse))
+    folder, _ = _open_for_loading(spark, args)
+    capture_drop_folder(folder, Dataset(spark, args.warehouse))
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +124,21 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     repairs.export_repairs(_open_existing(spark, args), args.destination, args.after_batch)
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined lines that are valid by now or once their date is repaired."""
+    repairs.reload_quarantine(Warehouse(spark, _open_existing(spark, args).folder, args.date_patterns))
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take loaded files back out of the logs, as if they had never been dropped."""
+    withdrawal.withdraw_files(_open_existing(spark, args), spark.createDataFrame(pa.table({"file_id": args.file_ids})))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each month of both logs."""
+    compaction.compact_tables(_open_existing(spark, args), args.file_mb * 2**20)
+
+
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Check every SKU against its control limit and publish the new alerts."""
     monitor.monitor_warehouse(_open_existing(spark, args), _rule(args))
@@ -126,7 +147,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the report on the latest day."""
     warehouse = _open_existing(spark, args)
-    reporting.publish_daily_report(warehouse.production.read(), warehouse.outbox, args.day)
+    reporting.publish_daily_report(warehouse.production.read(), warehouse.outbox, args.day or warehouse.latest_day())
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -142,8 +163,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep watching the drop folder and do the daily run whenever files have arrived."""
-    folder, warehouse = _open_for_loading(spark, args)
-    watch_drop_folder(folder, warehouse, _rule(args), args.interval, timedelta(seconds=args.settle)).awaitTermination()
+    watch_drop_folder(*_open_for_loading(spark, args), _rule(args), args.interval).awaitTermination()
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -179,6 +199,13 @@ def _warehouse_options(parser: ArgumentParser) -> None:
 def _drop_options(parser: ArgumentParser) -> None:
     parser.add_argument("--drop", required=True, help="folder that receives the CSV files")
     parser.add_argument("--archive", required=True, help="folder for loaded files, on the same file system")
+    parser.add_argument(
+        "--settle", type=float, default=SETTLING_TIME.total_seconds(), help="seconds that a file must lie unchanged"
+    )
+    _date_options(parser)
+
+
+def _date_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--date-patterns", nargs="+", default=DATE_PATTERNS, metavar="PATTERN", help="such as d/M/yyyy, best first"
     )
@@ -207,7 +234,8 @@ def _open_existing(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _open_for_loading(spark: SparkSession, args: Namespace) -> tuple[DropFolder, Warehouse]:
-    return open_drop_folder(spark, args.drop, args.archive), Warehouse(spark, args.warehouse, args.date_patterns)
+    folder = open_drop_folder(spark, args.drop, args.archive, timedelta(seconds=args.settle))
+    return folder, Warehouse(spark, args.warehouse, args.date_patterns)
 
 
 def _rule(args: Namespace) -> LimitRule:

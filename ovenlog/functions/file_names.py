@@ -4,6 +4,7 @@ These expressions read ``file_path``, ``is_directory`` and ``arrived_at``.
 """
 
 import re
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from ovenlog.schemas import LOGS, Log
 
 CSV_SUFFIX = ".csv"
-ROUTED_NAMES_GLOB = "*{" + ",".join(log.file_name_pattern for log in LOGS) + "}*" + CSV_SUFFIX
 
 
 def feeds(log: Log) -> Column:
@@ -32,6 +32,11 @@ def triggers_run() -> Column:
     return _is_top_level_file() & F.col("file_path").rlike(rf"(?i){re.escape(CSV_SUFFIX)}\z")
 
 
+def came_before(moment: datetime) -> Column:
+    """True for an entry that arrived before a time without a zone."""
+    return F.col("arrived_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def archive_name() -> Column:
     """The name of a routed file in the archive: ``production.csv`` becomes ``production_20251201_143000.csv``."""
     stem = F.left("file_path", F.length("file_path") - len(CSV_SUFFIX))

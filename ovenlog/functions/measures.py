@@ -1,7 +1,8 @@
 """Good units, defect rate and yield.
 
 They read ``qty_produced`` and ``qty_defective``, so they apply to single rows and, weighted by volume,
-to the sums that :func:`quantity_sums` gives under the same names.
+to the sums that :func:`quantity_sums` gives under the same names. A whole number that would not fit
+in 64 bits is null, so that one absurd row cannot stop a job.
 """
 
 from pyspark.sql import Column
@@ -15,7 +16,7 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 
 def good_units() -> Column:
     """Units made and not rejected."""
-    return F.col("qty_produced") - F.col("qty_defective")
+    return F.try_subtract("qty_produced", "qty_defective")
 
 
 def defect_rate() -> Column:
@@ -25,14 +26,14 @@ def defect_rate() -> Column:
 
 def yield_pct() -> Column:
     """Percentage of the units made that are good; 0 unless something was made."""
-    return F.when(F.col("qty_produced") > 0, percent(good_units(), "qty_produced")).otherwise(0.0)
+    return F.when(F.col("qty_produced") > 0, percent(good_units().cast("double"), "qty_produced")).otherwise(0.0)
 
 
 def quantity_sums() -> list[Column]:
     """Aggregates that sum both production quantities under their own names."""
-    return [F.sum(name).alias(name) for name in ("qty_produced", "qty_defective")]
+    return [F.try_sum(name).alias(name) for name in ("qty_produced", "qty_defective")]
 
 
 def widened(quantity: Column) -> Column:
-    """A whole number as a decimal, so that scaling it for an exact comparison cannot overflow."""
+    """A whole number as a decimal, so that summing or scaling it cannot overflow."""
     return quantity.cast("decimal(20, 0)")

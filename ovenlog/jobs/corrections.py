@@ -1,12 +1,17 @@
 """A load in which the latest upload wins, for files that are meant to correct stored production rows."""
 
-from ovenlog.jobs.ingest import check_for_load, log_last_batch, stage_load, waiting_files
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from ovenlog.jobs.ingest import check_for_load, log_last_batch, stage_load, stage_steady_files
+from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.operators.loading import corrected_rows, last_per_key
 from ovenlog.operators.validation import valid_rows
-from ovenlog.schemas import PRODUCTION
-from ovenlog.session import cached, materialize, run_together
+from ovenlog.schemas import PRODUCTION, PRODUCTION_KEY
+from ovenlog.session import cached, materialize
 from ovenlog.sources.drop_folder import DropFolder
-from ovenlog.sources.warehouse import Warehouse
+from ovenlog.sources.warehouse import Extent, Warehouse, file_order
 
 
 def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
@@ -15,16 +20,24 @@ def apply_corrections(folder: DropFolder, warehouse: Warehouse) -> None:
     New keys are inserted as in any load. Stored rows whose values differ are updated and keep their id,
     which rewrites only the partitions that hold such a row. In the ledger they count as duplicates.
     """
-    warehouse.begin_batch()
-    files = materialize(waiting_files(folder.entries(), warehouse, [PRODUCTION]))
-    if files.isEmpty():
+    added = stage_steady_files(folder, warehouse, partial(_stage_corrections, warehouse), [PRODUCTION])
+    if added is None:
         return
-    with cached(check_for_load(warehouse, files, folder.lines(), [PRODUCTION])) as checked:
-        rows = valid_rows(checked, PRODUCTION)
-        last_ids, rewrite = run_together(
-            warehouse.spark,
-            lambda: stage_load(warehouse, files, checked, [PRODUCTION], pick=last_per_key),
-            lambda: warehouse.stage_rewrite(corrected_rows(warehouse.production_near(rows), last_per_key(rows))),
-        )
-    warehouse.commit(last_ids, **rewrite)
+    if warehouse.rewrite(warehouse.production).staged.read().isEmpty():
+        warehouse.commit(added)
+    else:
+        warehouse.commit(added, [warehouse.production], last_rewrite=warehouse.journal.batch_no + 1)
     log_last_batch(warehouse)
+
+
+def _stage_corrections(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> dict[str, Extent]:
+    with cached(check_for_load(warehouse, files, lines, [PRODUCTION])) as checked:
+        _stage_updates(warehouse, valid_rows(checked, PRODUCTION))
+        return stage_load(warehouse, files, checked, [PRODUCTION], pick=last_per_key)
+
+
+def _stage_updates(warehouse: Warehouse, rows: DataFrame) -> None:
+    changed = materialize(corrected_rows(warehouse.production_near(rows), last_per_key(rows)))
+    rewrite, keys = warehouse.rewrite(warehouse.production), broadcast_if_small(changed.select(PRODUCTION_KEY))
+    kept = rewrite.take_over(changed).join(keys, PRODUCTION_KEY, "left_anti")
+    rewrite.stage(kept.unionByName(changed), file_order(PRODUCTION))

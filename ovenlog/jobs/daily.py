@@ -4,18 +4,26 @@ A stage that fails raises and so stops the later ones. The journal records how f
 next run carries on from there.
 """
 
-from datetime import datetime
+import logging
+from dataclasses import asdict
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenlog.jobs.ingest import archive_loaded_files, load_waiting_files
+from ovenlog.functions.calendar import date_literal
+from ovenlog.functions.file_names import is_routed
+from ovenlog.jobs.ingest import archive_loaded_files, is_archiving_due, load_waiting_files, waiting_files
 from ovenlog.jobs.monitor import monitor_warehouse
-from ovenlog.jobs.reporting import publish_daily_report
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
+from ovenlog.operators.reports import daily_report
+from ovenlog.schemas import DELIVERY, PRODUCTION
+from ovenlog.session import materialize, run_together
 from ovenlog.sources.drop_folder import DropFolder
 from ovenlog.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def run_daily_operations(
     folder: DropFolder, warehouse: Warehouse, arrived_before: datetime | None = None, rule: LimitRule = THREE_SIGMA
@@ -37,27 +45,81 @@ def load_stage(folder: DropFolder, warehouse: Warehouse, arrived_before: datetim
 
 
 def publish_stage(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> None:
-    """Write the outboxes, unless they already reflect the last batch."""
-    batch_no = warehouse.journal.batch_no
-    if warehouse.journal.get("published_batch", 0) == batch_no:
+    """Write the outboxes, unless they already reflect the last batch and this rule."""
+    if not _is_publication_behind(warehouse, rule):
         return
-    monitor_warehouse(warehouse, rule)
-    # The limits table knows the latest day, which spares the report a search through all months.
-    if latest_day := warehouse.limits.read().agg(F.max("latest_date")).first()[0]:
-        publish_daily_report(warehouse.production_on([latest_day]), warehouse.outbox, latest_day)
-    warehouse.journal.record(published_batch=batch_no, is_publication_due=False)
+    warehouse.finish_rewrite()
+    day = warehouse.latest_day()
+    # The report is ranked while the monitor works, but published only if that succeeds.
+    _, report = run_together(
+        warehouse.spark,
+        lambda: monitor_warehouse(warehouse, rule),
+        lambda: daily_report(warehouse.production.read(), day),
+    )
+    warehouse.outbox.reports.replace_partitions(report)
+    warehouse.journal.record(
+        published_batch=warehouse.journal.batch_no,
+        published_rule=asdict(rule),
+        published_day=day and day.isoformat(),
+        is_publication_due=False,
+    )
+
+
+def has_work(folder: DropFolder, warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> bool:
+    """True if a daily run would find routed files in the folder, or something that an earlier run left undone."""
+    is_unfinished = is_archiving_due(warehouse) or _is_publication_behind(warehouse, rule)
+    return is_unfinished or not folder.entries().where(is_routed()).isEmpty()
+
+
+def run_and_log(
+    folder: DropFolder, warehouse: Warehouse, arrived_before: datetime | None = None, rule: LimitRule = THREE_SIGMA
+) -> None:
+    """Do the daily run and add it to the run log as one batch. A failure is logged there instead of raised.
+
+    The log gets a row for each file that was waiting or was loaded, with the rows that this run stored
+    from it, or one row without a file if there was none.
+    """
+    started_at, last_batch, error = datetime.now(UTC), warehouse.journal.batch_no, None
+    files = warehouse.ledger.files.empty()
+    try:
+        files = materialize(waiting_files(folder.entries(), warehouse, arrived_before=arrived_before))
+        run_daily_operations(folder, warehouse, arrived_before, rule)
+    except Exception as failure:
+        logger.exception("The daily run failed. What it did not load keeps waiting.")
+        error = f"{type(failure).__name__}: {failure}"
+
+    added = {
+        name: F.sum(F.when(F.col("target") == log.target, F.col("rows_inserted")))
+        for name, log in (("production_added", PRODUCTION), ("deliveries_added", DELIVERY))
+    }
+    per_file = materialize(
+        files.unionByName(warehouse.ledger.parts(after_batch=last_batch), allowMissingColumns=True)
+        .groupBy("file_id", "file_path")
+        .agg(*(total.alias(name) for name, total in added.items()))
+    )
+    if per_file.isEmpty():
+        per_file = per_file.unionByName(warehouse.spark.range(1), allowMissingColumns=True)
+    outcome = {"started_at": started_at, "status": "failed" if error else "loaded", "error": error}
+    described = per_file.withColumns({name: F.lit(value) for name, value in outcome.items()})
+    warehouse.run_log.stage(described.fillna(0, list(added)))
+    warehouse.run_log.journal.commit()
 
 
 def sku_standings(warehouse: Warehouse) -> DataFrame:
     """Every SKU's published limit, with the latest report's date and yield and the SKU's rank in it."""
-    reports = warehouse.outbox.reports.read()
-    headline = reports.agg(F.max(F.struct("report_date", "yield_pct"))).scalar()
-    ranks = reports.select("sku", "report_date", F.col("worst_rank").alias("report_rank"))
+    published_day = warehouse.journal.get("published_day")
+    day = date_literal(published_day and date.fromisoformat(published_day))
+    report = warehouse.outbox.reports.read().where(F.col("report_date") == day)
     status = ["sku", "n_points", "latest_date", "latest_defect", "ucl", "is_breached"]
     return (
         warehouse.limits.read()
-        .withColumn("headline", headline)
-        .select(*status, "headline.*")
-        .join(ranks, ["sku", "report_date"], "left")
+        .join(report.select("sku", F.col("worst_rank").alias("report_rank")), "sku", "left")
+        .withColumns({"report_date": day, "yield_pct": report.where("worst_rank = 1").select("yield_pct").scalar()})
         .select(*status, "report_date", "yield_pct", "report_rank")
     )
+
+
+def _is_publication_behind(warehouse: Warehouse, rule: LimitRule) -> bool:
+    journal = warehouse.journal
+    published = (journal.get("published_batch"), journal.get("published_rule"))
+    return journal.batch_no > 0 and published != (journal.batch_no, asdict(rule))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlog.operators.audits import incomplete_rows, repeated_keys
-from ovenlog.operators.loading import greatest_id
-from ovenlog.schemas import PRODUCTION, Log
+from ovenlog.operators.validation import check_fields
+from ovenlog.schemas import LOGS, PRODUCTION, Log
 from ovenlog.session import run_together
 from ovenlog.sources.csv_export import export_log
-from ovenlog.sources.warehouse import Warehouse
+from ovenlog.sources.warehouse import Extent, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -34,13 +34,30 @@ def import_history(warehouse: Warehouse, history: Mapping[Log, DataFrame], check
     if not due:
         return
     no_source = dict.fromkeys(["file_id", "line_no"], F.lit(None).cast("bigint"))
-    greatest_ids = run_together(
+    extents = run_together(
         warehouse.spark,
-        *(partial(greatest_id, rows) for rows in due.values()),
+        *(rows.agg(F.max("id"), F.max(log.date_column)).first for log, rows in due.items()),
         *(partial(warehouse.stage, log, rows.withColumns(no_source)) for log, rows in due.items()),
         *(partial(_check, log, rows) for log, rows in due.items() if check),
     )
-    warehouse.commit({log.target: last for log, last in zip(due, greatest_ids) if last is not None})
+    warehouse.commit({log.target: Extent(*extent) for log, extent in zip(due, extents) if None not in extent})
+
+
+def import_quarantine(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Copy lines that were set aside elsewhere into the quarantine, once.
+
+    They need ``file_id``, ``line_no``, ``target``, ``arrived_at`` and ``line_text``. Unless they bring a
+    ``reject_reason`` they get today's, which is null for a line that has become valid.
+    """
+    warehouse.begin_batch()
+    if warehouse.journal.get("has_imported_quarantine"):
+        logger.info("A quarantine was imported before, so nothing is imported.")
+        return
+    if "reject_reason" not in lines.columns:
+        checked = check_fields(lines.withColumn("as_written", F.col("line_text")), LOGS, warehouse.date_patterns)
+        lines = checked.withColumn("line_text", F.col("as_written"))
+    warehouse.quarantine.stage(lines)
+    warehouse.commit({}, has_imported_quarantine=True)
 
 
 def export_history(spark: SparkSession, history: Mapping[Log, DataFrame], folder: str) -> None:

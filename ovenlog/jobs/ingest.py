@@ -6,7 +6,7 @@ loaded again, and they leave the drop folder only after the batch is committed.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from typing import Any
@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlog.functions.dates import DATE_PATTERNS
-from ovenlog.functions.file_names import archive_name, is_routed
+from ovenlog.functions.file_names import archive_name, came_before, feeds, is_routed
 from ovenlog.operators import loading
+from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.operators.validation import check_lines, rejected_lines, routed_files, valid_rows
-from ovenlog.schemas import LOGS, PRODUCTION, Log
+from ovenlog.schemas import LOGS, PRODUCTION, SOURCE_LINE, Log
 from ovenlog.session import cached, materialize, run_together
 from ovenlog.sources.drop_folder import DropFolder, open_drop_folder
-from ovenlog.sources.warehouse import Warehouse
+from ovenlog.sources.warehouse import Extent, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The journal's note that batches after this one quarantined lines of files that are not loaded yet.
+SCREENED_AFTER = "screened_after"
+
 
 def ingest_drop_folder(
     spark: SparkSession, drop_dir: str, table_dir: str, archive_dir: str, date_patterns: Sequence[str] = DATE_PATTERNS
@@ -41,8 +45,8 @@ def waiting_files(
 ) -> DataFrame:
     """The routed files, one row per target, that the ledger does not know yet."""
     if arrived_before:
-        entries = entries.where(F.col("arrived_at") < F.lit(arrived_before.isoformat()).cast("timestamp_ntz"))
-    return routed_files(entries, logs).join(warehouse.ledger.read(), loading.FILE_KEY, "left_anti")
+        entries = entries.where(came_before(arrived_before))
+    return routed_files(entries, logs).join(warehouse.ledger.parts(), loading.FILE_KEY, "left_anti")
 
 
 def load_waiting_files(
@@ -53,29 +57,59 @@ def load_waiting_files(
     **facts: Any,
 ) -> None:
     """Load the waiting files of the given logs as one batch, committed together with ``facts``."""
-    warehouse.create_tables()
-    files = waiting_files(folder.entries(), warehouse, logs, arrived_before)
-    if files.isEmpty():
+    if set(logs) == set(LOGS) and not arrived_before:
+        facts = {SCREENED_AFTER: None, **facts}
+    stage = partial(stage_lines, warehouse, logs=logs)
+    added = stage_steady_files(folder, warehouse, stage, logs, arrived_before)
+    if added is None:
         logger.info("No files are waiting.")
         return
-    load_lines(warehouse, materialize(files), folder.lines(), logs, **facts)
+    warehouse.commit(added, **facts)
+    log_last_batch(warehouse)
 
 
-def load_lines(
-    warehouse: Warehouse, files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS, **facts: Any
-) -> None:
-    """Load lines of routed ``files`` as one batch, committed together with ``facts``."""
+def stage_steady_files(
+    folder: DropFolder,
+    warehouse: Warehouse,
+    stage: Callable[[DataFrame, DataFrame], dict[str, Extent]],
+    logs: Sequence[Log],
+    arrived_before: datetime | None = None,
+) -> dict[str, Extent] | None:
+    """Call ``stage`` with the waiting files and their lines, and return its result; None if there are none.
+
+    A file that changes meanwhile is still being copied. The batch is then staged again without it.
+    """
     warehouse.begin_batch()
+    _set_aside_changed(folder, warehouse)
+    files = materialize(waiting_files(folder.entries(), warehouse, logs, arrived_before))
+    while not files.isEmpty():
+        added = stage(files, folder.lines(files))
+        if folder.still_holds(files):
+            return added
+        logger.warning("Some files changed while they were read, and will wait for the next load.")
+        files = materialize(files.join(folder.entries(), "file_id", "left_semi"))
+    return None
+
+
+def stage_lines(warehouse: Warehouse, files: DataFrame, lines: DataFrame, logs: Sequence[Log]) -> dict[str, Extent]:
+    """Check lines of routed ``files`` and stage them with :func:`stage_load`."""
     with cached(check_for_load(warehouse, files, lines, logs)) as checked:
-        last_ids = stage_load(warehouse, files, checked, logs)
-    warehouse.commit(last_ids, **facts)
-    log_last_batch(warehouse)
+        return stage_load(warehouse, files, checked, logs)
 
 
 def check_for_load(warehouse: Warehouse, files: DataFrame, lines: DataFrame, logs: Sequence[Log]) -> DataFrame:
-    """The checked lines of routed ``files``, with ids reserved for them after those in the warehouse."""
-    reserved = materialize(loading.reserve_ids(files, lines, warehouse.last_ids))
-    return check_lines(reserved, lines, logs, warehouse.date_patterns).drop("date_raw", "date_text")
+    """The checked lines of routed ``files``, with only the columns that a load needs."""
+    return check_lines(files, lines, logs, warehouse.date_patterns).drop("date_raw", "date_text")
+
+
+def not_loaded_before(warehouse: Warehouse, files: DataFrame, checked: DataFrame) -> DataFrame:
+    """The checked lines that the warehouse has not seen. It is searched only if some of the files are in the ledger."""
+    known = materialize(files.join(warehouse.ledger.parts(), loading.FILE_KEY, "left_semi").select("file_id"))
+    if known.isEmpty():
+        return checked
+    key = ["target", *SOURCE_LINE]
+    seen = line_outcomes(warehouse).select(key).union(warehouse.withdrawals.read().select(key))
+    return checked.join(seen.join(broadcast_if_small(known), "file_id", "left_semi"), key, "left_anti")
 
 
 def stage_load(
@@ -84,53 +118,120 @@ def stage_load(
     checked: DataFrame,
     logs: Sequence[Log],
     pick: loading.Pick = loading.first_per_key,
-) -> dict[str, int]:
-    """Stage the new rows, the quarantine and the ledger, and return the last id given out per target.
+) -> dict[str, Extent]:
+    """Stage the valid rows, the quarantine and the ledger, and return what is added to each target."""
+    added, _ = run_together(
+        warehouse.spark,
+        partial(stage_valid_rows, warehouse, checked, logs, pick, partial(loading.ledger_rows, files)),
+        partial(_stage_quarantine, warehouse, checked),
+    )
+    return added
+
 
-    The ledger counts the rows as they read back from the staged tables, not as they were meant to go in.
+def stage_valid_rows(
+    warehouse: Warehouse,
+    checked: DataFrame,
+    logs: Sequence[Log] = LOGS,
+    pick: loading.Pick = loading.first_per_key,
+    account: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> dict[str, Extent]:
+    """Stage each valid line in its log or among the duplicates, and return what is added to each target.
+
+    ``account`` makes ledger rows of the counts of lines read and of rows inserted. Those count the rows
+    as they read back from the staged tables, not as they were meant to go in.
     """
+    spark = warehouse.spark
+
+    def count_and_number() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(loading.line_counts(checked))
+        return counts, loading.with_reserved_ids(checked, materialize(loading.reserve_ids(counts, warehouse.last_ids)))
+
+    def find_stored() -> DataFrame | None:
+        return warehouse.production_near(valid_rows(checked, PRODUCTION)) if PRODUCTION in logs else None
+
+    (read, numbered), stored = run_together(spark, count_and_number, find_stored)
 
     def stage_new_rows(log: Log) -> DataFrame:
-        rows = valid_rows(checked, log, "id_offset")
-        if log == PRODUCTION:
-            rows = loading.new_production_rows(rows, warehouse.production_near(rows), pick)
-        warehouse.stage(log, loading.with_reserved_ids(rows, log))
-        return warehouse.log(log).next_batch().read().select("id", "file_id", F.lit(log.target).alias("target"))
+        rows = valid_rows(numbered, log, "id")
+        warehouse.stage(log, loading.new_production_rows(rows, stored, pick) if log == PRODUCTION else rows)
+        staged = warehouse.log(log).next_batch().read()
+        return staged.select("id", "file_id", F.col(log.date_column).alias("day"), F.lit(log.target).alias("target"))
 
-    *staged, _ = run_together(
-        warehouse.spark,
-        *(partial(stage_new_rows, log) for log in logs),
-        partial(warehouse.quarantine.stage, rejected_lines(checked).hint("rebalance")),
-    )
-    inserted = reduce(DataFrame.union, staged)
-    last_ids, _ = run_together(
-        warehouse.spark,
-        inserted.groupBy("target").agg(F.max("id")).collect,
-        partial(warehouse.ledger.stage, loading.ledger_rows(files, checked, inserted)),
-    )
-    return dict(last_ids)
+    inserted = dict(zip(logs, run_together(spark, *(partial(stage_new_rows, log) for log in logs))))
+
+    def stage_duplicates() -> None:
+        if PRODUCTION in logs:
+            losers = valid_rows(numbered, PRODUCTION, "id").join(inserted[PRODUCTION], "id", "left_anti")
+            warehouse.duplicates.stage(losers.hint("rebalance"))
+
+    def sum_up() -> dict[str, Extent]:
+        last = [F.max(name).alias(name) for name in ("id", "day")]
+        counts = materialize(loading.inserted_counts(reduce(DataFrame.union, inserted.values()), *last))
+        extents, _ = run_together(
+            spark,
+            counts.groupBy("target").agg(*last).collect,
+            lambda: account and warehouse.ledger.stage(account(read, counts)),
+        )
+        return {target: Extent(*extent) for target, *extent in extents}
+
+    return run_together(spark, sum_up, stage_duplicates)[0]
 
 
 def log_last_batch(warehouse: Warehouse) -> None:
     """Log the ledger's totals for the batch just committed. They are computed only if someone is listening."""
     if logger.isEnabledFor(logging.INFO):
         batch_no = warehouse.journal.batch_no
-        totals = warehouse.ledger.read(after_batch=batch_no - 1).agg(*map(F.sum, loading.LEDGER_COUNTS)).first()
+        totals = warehouse.ledger.parts(after_batch=batch_no - 1).agg(*map(F.sum, loading.LEDGER_COUNTS)).first()
         message = "Committed batch %d: %d lines read, %d inserted, %d duplicate, %d rejected."
         logger.info(message, batch_no, *(total or 0 for total in totals))
 
 
+def line_outcomes(warehouse: Warehouse, after_batch: int = 0) -> DataFrame:
+    """Where each line that came after a batch is now: ``inserted``, a ``duplicate``, or ``held`` in quarantine.
+
+    A held line has its ``reject_reason``, and the others have ``log_date`` and the values of their log.
+    """
+
+    def labelled(rows: DataFrame, log: Log, outcome: str) -> DataFrame:
+        labels = {"target": F.lit(log.target), "outcome": F.lit(outcome)}
+        return rows.withColumnRenamed(log.date_column, "log_date").withColumns(labels)
+
+    places = [
+        *(labelled(warehouse.log(log).read(after_batch), log, "inserted") for log in LOGS),
+        labelled(warehouse.duplicates.read(after_batch), PRODUCTION, "duplicate"),
+        warehouse.quarantine.read(after_batch).withColumn("outcome", F.lit("held")),
+    ]
+    lines = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), places)
+    values = ["log_date", "sku", "category", "store_id", "qty_produced", "qty_defective", "qty_delivered"]
+    return lines.select(*SOURCE_LINE, "target", "outcome", *values, "reject_reason")
+
+
 def screen_waiting_files(folder: DropFolder, warehouse: Warehouse) -> DataFrame:
-    """Write the quarantine that the next load will have, without loading anything, and return it."""
-    checked = check_lines(waiting_files(folder.entries(), warehouse), folder.lines(), LOGS, warehouse.date_patterns)
-    warehouse.quarantine.stage(rejected_lines(checked).hint("rebalance"))
-    return warehouse.quarantine.next_batch().read()
+    """Quarantine the invalid lines of the waiting files without loading anything, and return the quarantine.
+
+    Neither screening again nor the load that follows puts a line there a second time.
+    """
+    warehouse.begin_batch()
+    files = materialize(waiting_files(folder.entries(), warehouse))
+    _stage_quarantine(warehouse, check_for_load(warehouse, files, folder.lines(files), LOGS))
+    is_first = warehouse.journal.get(SCREENED_AFTER) is None
+    warehouse.commit({}, **({SCREENED_AFTER: warehouse.journal.batch_no} if is_first else {}))
+    return warehouse.quarantine.read()
 
 
 def archive_loaded_files(folder: DropFolder, warehouse: Warehouse) -> None:
     """Archive the files that are in the ledger for all their targets, and leave everything else in place."""
-    entries = folder.entries()
-    archive_files(folder, entries.join(waiting_files(entries, warehouse), "file_id", "left_anti"))
+    loaded = warehouse.ledger.parts().groupBy("file_id").agg(F.size(F.collect_set("target")).alias("n_loaded"))
+    is_done = F.col("n_loaded") == sum(feeds(log).cast("int") for log in LOGS)
+    archive_files(folder, folder.entries().join(loaded, "file_id").where(is_done).drop("n_loaded"))
+    if is_archiving_due(warehouse):
+        _set_aside_changed(folder, warehouse)
+        warehouse.journal.record(archived_batch=warehouse.journal.batch_no)
+
+
+def is_archiving_due(warehouse: Warehouse) -> bool:
+    """True if files of the last batches may still lie in the drop folder."""
+    return warehouse.journal.get("archived_batch", 0) < warehouse.journal.batch_no
 
 
 def archive_files(folder: DropFolder, entries: DataFrame) -> None:
@@ -138,3 +239,15 @@ def archive_files(folder: DropFolder, entries: DataFrame) -> None:
     files = materialize(entries.where(is_routed()).withColumn("archive_name", archive_name()))
     if not files.isEmpty():
         folder.archive(files)
+
+
+def _set_aside_changed(folder: DropFolder, warehouse: Warehouse) -> None:
+    if is_archiving_due(warehouse):
+        folder.set_aside_changed(warehouse.ledger.parts(after_batch=warehouse.journal.get("archived_batch", 0)))
+
+
+def _stage_quarantine(warehouse: Warehouse, checked: DataFrame) -> None:
+    rejected, screened_after = rejected_lines(checked), warehouse.journal.get(SCREENED_AFTER)
+    if screened_after is not None:
+        rejected = rejected.join(warehouse.quarantine.read(screened_after), ["target", *SOURCE_LINE], "left_anti")
+    warehouse.quarantine.stage(rejected.hint("rebalance"))

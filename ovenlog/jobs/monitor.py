@@ -1,6 +1,7 @@
 """The quality monitor: keeping control limits current and publishing each breach once."""
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from ovenlog.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Up to so many alerted SKUs are handed to the scan, which then skips the stretches of a file that hold none.
+MAX_LISTED_SKUS = 1000
+
 
 def run_monitor(production: DataFrame, outbox: Outbox, rule: LimitRule = THREE_SIGMA) -> None:
     """Check every SKU of any production log and publish the new alerts."""
@@ -39,26 +43,31 @@ def monitor_warehouse(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> No
 def refresh_limits(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> DataFrame:
     """Merge the batches that the limits table has not seen into it, and return the table.
 
-    Moments can be added to but not taken from, so the table is built anew after stored rows were corrected.
+    Only the SKUs with new rows are shuffled, and a changed rule needs no row of the log. Moments can be
+    added to but not taken from, so the table is built anew after stored rows were corrected or withdrawn.
     """
     warehouse.finish_rewrite()
-    seen, latest = warehouse.limits.version, warehouse.journal.batch_no
-    if seen != latest:
-        if seen is None or seen < warehouse.last_rewrite:
-            moments = rate_moments(warehouse.production.read())
-        else:
-            moments = merge_moments(warehouse.limits.read(), rate_moments(warehouse.production.read(after_batch=seen)))
-        warehouse.limits.replace(breach_status(moments, rule), version=latest)
-    return warehouse.limits.read()
+    limits, seen, latest = warehouse.limits, warehouse.limits.version, warehouse.journal.batch_no
+    if seen == latest and limits.made_with == asdict(rule):
+        return limits.read()
+    if seen is None or seen < warehouse.last_rewrite:
+        moments = rate_moments(warehouse.production.read())
+    else:
+        added = materialize(rate_moments(warehouse.production.read(after_batch=seen)))
+        stored, changed = limits.read().select(added.columns), broadcast_if_small(added.select("sku"))
+        moments = stored.join(changed, "sku", "left_anti").unionByName(merge_moments(of_skus(stored, changed), added))
+    limits.replace(breach_status(moments, rule), version=latest, made_with=asdict(rule))
+    return limits.read()
 
 
 def publish_alerts(status: DataFrame, production: DataFrame, outbox: Outbox, rule: LimitRule = THREE_SIGMA) -> None:
     """Add an alert with its chart for each breached SKU and date that the outbox does not hold yet."""
     alerts = materialize(breach_alerts(status).join(outbox.alerts.read(), ALERT_KEY, "left_anti"))
-    if alerts.isEmpty():
+    skus = [sku for (sku,) in alerts.select("sku").take(MAX_LISTED_SKUS + 1)]
+    if not skus:
         logger.info("No new breaches.")
         return
-    histories = of_skus(production, broadcast_if_small(alerts.select("sku")))
+    histories = of_skus(production, skus if len(skus) <= MAX_LISTED_SKUS else broadcast_if_small(alerts.select("sku")))
     charts = chart_series(histories, rule).withColumn("alert_date", F.max("production_date").over(by_sku()))
     run_together(status.sparkSession, lambda: outbox.alerts.stage(alerts), lambda: outbox.alert_charts.stage(charts))
     outbox.journal.commit()

@@ -1,12 +1,14 @@
-"""A way back for quarantined lines whose only fault is how their date is spelled."""
+"""Ways back for quarantined lines whose only fault is how their date is spelled."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenlog.jobs.history import export_history
-from ovenlog.operators.uploads import repair_dates
-from ovenlog.operators.validation import BAD_DATE, check_lines
-from ovenlog.schemas import LOGS
-from ovenlog.session import materialize
+from ovenlog.jobs.ingest import SCREENED_AFTER, stage_valid_rows
+from ovenlog.operators.uploads import repair_dates, with_repaired_dates
+from ovenlog.operators.validation import BAD_ENCODING, check_fields
+from ovenlog.schemas import LOGS, SOURCE_LINE
+from ovenlog.session import materialize, run_together, spread_if_narrow
 from ovenlog.sources.warehouse import Warehouse
 
 
@@ -15,12 +17,40 @@ def export_repairs(warehouse: Warehouse, folder: str, after_batch: int = 0) -> N
 
     A repaired date is a guess, so nothing is loaded: someone looks the files over and then drops them, once.
     """
-    quarantined = warehouse.quarantine.read(after_batch).where(F.col("reject_reason") == BAD_DATE)
-    files = materialize(warehouse.ledger.read(after_batch).select("file_id", "target", "arrived_at").distinct())
-    checked = check_lines(files, quarantined.select("file_id", "line_no", "line_text"), LOGS, warehouse.date_patterns)
-    repaired = materialize(repair_dates(checked))
+    repaired = materialize(repair_dates(_checked_again(warehouse, after_batch)))
     logs = {
         log: repaired.where(F.col("target") == log.target).withColumnRenamed("repaired_date", log.date_column)
         for log in LOGS
     }
     export_history(warehouse.spark, logs, folder)
+
+
+def reload_quarantine(warehouse: Warehouse) -> None:
+    """Load the quarantined lines that are valid by now or with a repaired date, and keep only the rest there.
+
+    As in any load, stored rows never change and the first row of a date and SKU wins. The lines enter the
+    logs and leave the quarantine in one commit. The ledger goes on telling what the first load did.
+    """
+    warehouse.begin_batch()
+    if warehouse.journal.get(SCREENED_AFTER) is not None:
+        raise RuntimeError("The quarantine holds lines of screened files that still wait. Load those first.")
+    mended = {
+        "parsed_date": F.coalesce("parsed_date", "repaired_date"),
+        "reject_reason": F.when(F.col("repaired_date").isNull(), F.col("reject_reason")),
+    }
+    checked = with_repaired_dates(_checked_again(warehouse)).withColumns(mended)
+    loadable = materialize(checked.where(F.col("reject_reason").isNull()).drop("line_text", "date_raw", "date_text"))
+    if loadable.isEmpty():
+        return
+    added, _ = run_together(
+        warehouse.spark,
+        lambda: stage_valid_rows(warehouse, loadable),
+        lambda: warehouse.rewrite(warehouse.quarantine).stage_without(loadable, ["target", *SOURCE_LINE]),
+    )
+    warehouse.commit(added, [warehouse.quarantine])
+
+
+def _checked_again(warehouse: Warehouse, after_batch: int = 0) -> DataFrame:
+    """Undecodable lines are left out: what is kept of their text would pass, under a garbled name."""
+    lines = warehouse.quarantine.read(after_batch).where(~F.col("reject_reason").eqNullSafe(BAD_ENCODING))
+    return check_fields(spread_if_narrow(lines.drop("reject_reason")), LOGS, warehouse.date_patterns)

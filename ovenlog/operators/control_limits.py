@@ -104,13 +104,31 @@ def accumulate_moments(steps: DataFrame, *order: str) -> DataFrame:
 
 
 def merge_moments(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The moments of each SKU over two sets of rows that do not overlap."""
-    steps = stored.select(*added.columns, F.lit(0).alias("step")).union(added.withColumn("step", F.lit(1)))
-    return (
-        accumulate_moments(steps, "step")
-        .withColumn("is_last", F.lead("step").over(by_sku().orderBy("step")).isNull())
-        .where("is_last")
-        .select(added.columns)
+    """The moments of each SKU over two sets of rows that do not overlap (Chan et al., 1979)."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"stored.{name}"), F.col(f"added.{name}")
+
+    def total(*values: Column) -> Column:
+        return sum(F.coalesce(value, F.lit(0)) for value in values)
+
+    (n_stored, n_added), (stored_mean, added_mean) = both("n_rates"), both("rate_mean")
+    n_rates, shift = total(n_stored, n_added), added_mean - stored_mean
+    within = (variance * (n - 1) for variance, n in zip(both("rate_variance"), both("n_rates")))
+    squares = total(*within, F.try_divide(shift * shift * n_stored * n_added, n_rates))
+    latest_date = F.greatest(*both("latest_date"))
+    return stored.alias("stored").join(added.alias("added"), "sku", "full").select(
+        "sku",
+        total(*both("n_points")).alias("n_points"),
+        n_rates.alias("n_rates"),
+        F.coalesce(stored_mean + F.try_divide(shift * n_added, n_rates), stored_mean, added_mean).alias("rate_mean"),
+        F.when(n_rates > 1, F.try_divide(squares, n_rates - 1)).alias("rate_variance"),
+        F.least(*both("rate_min")).alias("rate_min"),
+        F.greatest(*both("rate_max")).alias("rate_max"),
+        latest_date.alias("latest_date"),
+        F.when(F.col("added.latest_date") == latest_date, F.col("added.latest_defect"))
+        .otherwise(F.col("stored.latest_defect"))
+        .alias("latest_defect"),
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenlog.functions.file_names import archive_name
-from ovenlog.operators.joins import salted_join
+from ovenlog.operators.joins import look_up, salted_join
 from ovenlog.operators.ordering import ascending, with_running_totals
 from ovenlog.operators.validation import valid_rows
-from ovenlog.schemas import ARRIVAL_ORDER, DELIVERY, HEADER_LINE, PRODUCTION, PRODUCTION_KEY, Log
+from ovenlog.schemas import ARRIVAL_ORDER, DELIVERY, PRODUCTION, PRODUCTION_KEY
 from ovenlog.session import materialize
 
 PRODUCTION_VALUES = ["category", "qty_produced", "qty_defective"]
@@ -105,50 +105,56 @@ def consecutive_ids(rows: DataFrame, last_ids: Mapping[str, int], lines_per_bloc
     )
 
 
-def reserve_ids(files: DataFrame, lines: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """Reserve an id for every line below the headers of routed ``files``, after each target's last id.
+def line_counts(checked: DataFrame) -> DataFrame:
+    """Per file and target: how many lines were read and rejected, and the numbers of the first and the last."""
+    return checked.groupBy(FILE_KEY).agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count("*").alias("rows_read"),
+        F.count("reject_reason").alias("rows_rejected"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
+def reserve_ids(counts: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """Reserve an id for every line that some :func:`line_counts` span, after each target's last id.
 
     A line's id is its file's ``id_offset`` plus its ``line_no``, so ids rise in arrival order although
     only files are sorted, never rows. The price is a gap wherever a line is not inserted.
     """
-    spans = (
-        lines.where(F.col("line_no") > HEADER_LINE)
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-    )
     reserved = {"n_ids": F.col("last_line") - F.col("first_line") + 1}
     offset = _last_id(last_ids) + F.col("n_ids") - F.col("last_line")
-    return with_running_totals(
-        files.join(spans, "file_id"), ascending("arrived_at", "file_id"), reserved, ["target"]
-    ).select(*files.columns, offset.alias("id_offset"))
+    totals = with_running_totals(counts, ascending("arrived_at", "file_id"), reserved, ["target"])
+    return totals.select(*FILE_KEY, offset.alias("id_offset"))
+
+
+def with_reserved_ids(checked: DataFrame, reserved: DataFrame) -> DataFrame:
+    """Add its ``id`` to each checked line, given the materialized result of :func:`reserve_ids`."""
+    offsets = look_up(checked, reserved, FILE_KEY, spread_by="line_no")
+    return offsets.withColumn("id", F.col("id_offset") + F.col("line_no")).drop("id_offset")
 
 
-def with_reserved_ids(rows: DataFrame, log: Log) -> DataFrame:
-    """Valid rows of files from :func:`reserve_ids` as they are stored: with their id and source line."""
-    return rows.select((F.col("id_offset") + F.col("line_no")).alias("id"), *log.columns, "file_id", "line_no")
+def inserted_counts(inserted: DataFrame, *further: Column) -> DataFrame:
+    """``rows_inserted`` and any ``further`` aggregates per file and target."""
+    return inserted.groupBy(FILE_KEY).agg(F.count("*").alias("rows_inserted"), *further)
 
 
-def ledger_rows(files: DataFrame, checked: DataFrame, inserted: DataFrame) -> DataFrame:
+def ledger_rows(files: DataFrame, read: DataFrame, inserted: DataFrame) -> DataFrame:
     """Account for every routed file, empty ones too: lines read = inserted + duplicate + rejected.
 
-    ``inserted`` has the ``file_id`` and ``target`` of every row that went in.
+    ``read`` are the files' :func:`line_counts` and ``inserted`` their :func:`inserted_counts`.
     """
-    read = checked.select(*FILE_KEY, F.isnotnull("reject_reason").alias("is_rejected"))
-    tallies = (
-        read.unionByName(inserted.select(*FILE_KEY, F.lit(True).alias("is_inserted")), allowMissingColumns=True)
+    duplicates = F.col("rows_read") - F.col("rows_inserted") - F.col("rows_rejected")
+    return (
+        files.unionByName(read.select(*FILE_KEY, "rows_read", "rows_rejected"), allowMissingColumns=True)
+        .unionByName(inserted.select(*FILE_KEY, "rows_inserted"), allowMissingColumns=True)
         .groupBy(FILE_KEY)
         .agg(
-            F.count("is_rejected").alias("rows_read"),
-            F.count("is_inserted").alias("rows_inserted"),
-            F.count_if("is_rejected").alias("rows_rejected"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in LEDGER_COUNTS if name != "rows_duplicate"),
+            *(F.max(name).alias(name) for name in ("arrived_at", "file_path")),
         )
-    )
-    duplicates = F.col("rows_read") - F.col("rows_inserted") - F.col("rows_rejected")
-    return (
-        files.join(tallies, FILE_KEY, "left")
-        .fillna(0, ["rows_read", "rows_inserted", "rows_rejected"])
         .withColumns({"rows_duplicate": duplicates, "archive_name": archive_name()})
-        .select(*FILE_KEY, *LEDGER_COUNTS, "archive_name", "arrived_at")
+        .select(*FILE_KEY, *LEDGER_COUNTS, "archive_name", "arrived_at", "file_path")
     )
 
 

@@ -19,7 +19,8 @@ REPORT_SUBJECT = "📊 Daily Commissary Report - "
 def daily_report(production: DataFrame, day: date | None = None) -> DataFrame:
     """The report on a day, by default the latest: one row per SKU, ranked, with the day's totals on every row."""
     rows = on_day(production, day).groupBy(F.col("production_date").alias("report_date"), "sku").agg(*quantity_sums())
-    totals = rows.agg(*quantity_sums()).select(F.struct(good_units().alias("good"), yield_pct().alias("pct")))
+    exact = rows.agg(*(F.sum(widened(F.col(name))).alias(name) for name in ("qty_produced", "qty_defective")))
+    totals = exact.select(F.struct(good_units().try_cast("bigint").alias("good"), yield_pct().alias("pct")))
     return (
         rank_skus(rows, "worst_rank", "rate_rank", "volume_rank")
         .withColumn("totals", totals.scalar())

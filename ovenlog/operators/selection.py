@@ -1,16 +1,21 @@
-"""Slices of the production log by day, period and SKU. Dates and listed SKUs reach the Parquet scan."""
+"""Slices of the production log by day, period and SKU. Dates and listed SKUs reach the Parquet scan.
 
-from collections.abc import Collection
+Where the log has its month column, as in a warehouse, a slice by date also opens only its own months.
+"""
+
+import operator
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenlog.functions.calendar import date_literal
+from ovenlog.functions.calendar import date_literal, month_start
 from ovenlog.functions.labels import day_label, iso_label, period_label, sku_name
 from ovenlog.functions.measures import defect_rate, good_units
 from ovenlog.operators.control_limits import by_sku_and_date
 from ovenlog.operators.ordering import ascending, with_ranks
+from ovenlog.schemas import PRODUCTION
 
 # The default period starts this many days before the latest date, so it spans one date more.
 DEFAULT_LOOKBACK_DAYS = 7
@@ -31,20 +36,29 @@ def of_skus(production: DataFrame, skus: SkuList) -> DataFrame:
     return production.where(F.col("sku").isin(list(skus)))
 
 
+def latest_day(production: DataFrame) -> date | None:
+    """The last date in ``production``; None if it is empty."""
+    return production.agg(F.max("production_date")).first()[0]
+
+
 def on_day(production: DataFrame, day: date | None = None) -> DataFrame:
     """The rows of one day, by default the latest in ``production``."""
-    day = day or production.agg(F.max("production_date")).first()[0]
-    return production.where(F.col("production_date") == date_literal(day))
+    return _dated(production, operator.eq, day or latest_day(production))
 
 
-def in_period(production: DataFrame, start: date, end: date | None = None) -> DataFrame:
+def in_period(production: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
     """The rows from ``start`` to ``end``, both included. A start alone means that one day."""
-    return production.where(F.col("production_date").between(date_literal(start), date_literal(end or start)))
+    return up_to(_dated(production, operator.ge, start), end or start)
 
 
-def up_to(production: DataFrame, day: date) -> DataFrame:
+def up_to(production: DataFrame, day: date | None) -> DataFrame:
     """The rows of ``day`` and of all days before it."""
-    return production.where(F.col("production_date") <= date_literal(day))
+    return _dated(production, operator.le, day)
+
+
+def default_period(last_day: date | None) -> Period:
+    """The period that the dashboard opens with, given the log's last date. An empty log has no dates."""
+    return last_day and date.fromordinal(max(last_day.toordinal() - DEFAULT_LOOKBACK_DAYS, 1)), last_day
 
 
 def date_bounds(production: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -93,3 +107,10 @@ def sku_history(production: DataFrame, sku: str | None) -> DataFrame:
     """One SKU's rates, numbered by date. Days without a row are not filled."""
     history = annotated_log(production.where(F.col("sku") == sku))
     return history.select("sku", "production_date", F.col("defect_rate").alias("defect_pct"), "point_no")
+
+
+def _dated(production: DataFrame, compare: Callable[[Column, Column], Column], day: date | None) -> DataFrame:
+    """The rows whose date compares so with ``day``. Spark does not derive the month's condition from the date's."""
+    if PRODUCTION.month_column in production.columns:
+        production = production.where(compare(F.col(PRODUCTION.month_column), month_start(date_literal(day))))
+    return production.where(compare(F.col("production_date"), date_literal(day)))

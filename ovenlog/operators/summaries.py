@@ -9,7 +9,7 @@ from ovenlog.functions.calendar import date_literal
 from ovenlog.functions.labels import percent_label, short_units_label
 from ovenlog.functions.measures import defect_rate, good_units, quantity_sums, yield_pct
 from ovenlog.operators.ordering import Order, ascending, descending, with_ranks
-from ovenlog.operators.selection import Period, SkuList, date_bounds, of_skus
+from ovenlog.operators.selection import Period, SkuList, date_bounds, of_skus, up_to
 from ovenlog.session import materialize
 
 
@@ -77,8 +77,7 @@ def view_totals(
         for name, (first, last) in spans.items()
     ]
     return (
-        of_skus(production, skus)
-        .where(F.col("production_date") <= F.greatest(date_literal(day), date_literal(period[-1])))
+        of_skus(up_to(production, max(filter(None, (day, period[-1])), default=None)), skus)
         .select("*", F.inline(F.array(*views)))
         .where(F.col("production_date").between(F.col("first_date"), F.col("last_date")))
         .groupBy("view_name", "sku", "first_date", "last_date")
@@ -93,9 +92,13 @@ def dashboard_views(
     totals = materialize(view_totals(production, day, period, skus).withColumn("qty_good", good_units()))
     view = F.col("view_name")
     day_yield = totals.where(view == "day").agg(*quantity_sums()).select(yield_pct()).scalar()
-    return rank_skus(totals, "volume_rank", "rate_rank", "defective_rank", within=("view_name",)).withColumns(
-        {
-            "defective_rank": F.when(view == "cumulative", F.col("defective_rank")),
-            "yield_pct": F.when(view == "day", day_yield),
-        }
+    cumulative = rank_skus(totals.where(view == "cumulative"), "defective_rank").drop("defect_rate")
+    views = totals.where(view != "cumulative").unionByName(cumulative, allowMissingColumns=True)
+    return rank_skus(views, "volume_rank", "rate_rank", within=("view_name",)).select(
+        *totals.columns,
+        "defect_rate",
+        "volume_rank",
+        "rate_rank",
+        "defective_rank",
+        F.when(view == "day", day_yield).alias("yield_pct"),
     )

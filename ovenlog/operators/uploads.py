@@ -75,8 +75,18 @@ def day_first_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def repair_dates(checked: DataFrame, max_day_number_distance: int = 3660) -> DataFrame:
-    """Recover the lines whose only fault is a date in a spelling that a load does not accept.
+def repair_dates(checked: DataFrame) -> DataFrame:
+    """Recover the lines whose only fault is a date in a spelling that a load does not accept."""
+    values = dict.fromkeys(name for log in LOGS for name in (*log.text_columns, *log.quantity_columns))
+    return (
+        with_repaired_dates(checked.where(F.col("reject_reason") == BAD_DATE))
+        .where(F.col("repaired_date").isNotNull())
+        .select("file_id", "line_no", "target", "date_raw", "repaired_date", "other_reading", *values)
+    )
+
+
+def with_repaired_dates(checked: DataFrame, max_day_number_distance: int = 3660) -> DataFrame:
+    """Add ``repaired_date`` to checked lines. It is null unless that date is all that the line lacks.
 
     Weekday names, ordinals, any separators and any usual order of day, month and year are understood.
     Where day and month could be swapped, as in ``01.12.2025``, the reading nearer to the file's arrival
@@ -100,16 +110,13 @@ def repair_dates(checked: DataFrame, max_day_number_distance: int = 3660) -> Dat
         F.when(_days_from_arrival("day_number") <= max_day_number_distance, F.col("day_number")),
     )
     other_reading = F.when(day_first_wins, F.col("month_first")).otherwise(F.col("day_first"))
-    values = dict.fromkeys(name for log in LOGS for name in (*log.text_columns, *log.quantity_columns))
+    lacks_only_date = (F.col("reject_reason") == BAD_DATE) & ~lacks_any({log: log.quantity_columns for log in LOGS})
     return (
-        checked.where(F.col("reject_reason") == BAD_DATE)
-        .where(~lacks_any({log: log.quantity_columns for log in LOGS}))
-        .withColumn("words", dates.date_words("date_raw"))
+        checked.withColumn("words", dates.date_words("date_raw"))
         .transform(evaluate_once, readings)
-        .withColumn("repaired_date", repaired)
-        .where(F.col("repaired_date").isNotNull())
+        .withColumn("repaired_date", F.when(lacks_only_date, repaired))
         .withColumn("other_reading", F.nullif(other_reading, F.col("repaired_date")))
-        .select("file_id", "line_no", "target", "date_raw", "repaired_date", "other_reading", *values)
+        .drop("words", *readings)
     )
 
 

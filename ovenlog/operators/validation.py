@@ -19,6 +19,7 @@ from ovenlog.schemas import ARRIVAL_ORDER, LOGS, Log
 from ovenlog.session import spread_if_narrow
 
 # Why a line is rejected. It gets the first reason that applies.
+BAD_ENCODING = "bad_encoding"
 BAD_WIDTH = "bad_width"
 MISSING_FIELD = "missing_field"
 BAD_DATE = "bad_date"
@@ -44,9 +45,15 @@ def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def split_lines(files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
-    """Split the data lines of routed ``files`` into the raw columns of their target, beside the file's own.
+    """Split the data lines of routed ``files`` into the raw columns of their target, beside the file's own."""
+    return split_fields(_data_lines(files, lines), logs)
 
-    Missing fields are null. A line with the wrong number of fields has only nulls and ``is_misfit``.
+
+def split_fields(lines: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
+    """Add the raw columns of their target to lines that carry one.
+
+    Missing fields are null. A line with the wrong number of fields or an unknown target has only nulls
+    and ``is_misfit``.
     """
     records = {
         log.target: F.when(F.col("target") == log.target, csv_record(F.col("line_text"), log.raw_columns))
@@ -56,16 +63,10 @@ def split_lines(files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS)
     def field(name: str) -> Column:
         return F.coalesce(*(f"{log.target}.{name}" for log in logs if name in (*log.raw_columns, "misfit")))
 
-    is_misfit = field("misfit").isNotNull()
+    is_misfit = field("misfit").isNotNull() | ~F.col("target").isin(*records)
     names = dict.fromkeys(name for log in logs for name in log.raw_columns)
     fields = unless_missing({name: F.when(~is_misfit, field(name)) for name in names})
-    return (
-        lines_of(files.drop("file_path"), spread_if_narrow(lines))
-        .where(is_data_line())
-        .withColumns(records)
-        .transform(evaluate_once, {**fields, "is_misfit": is_misfit})
-        .drop(*records)
-    )
+    return lines.withColumns(records).transform(evaluate_once, {**fields, "is_misfit": is_misfit}).drop(*records)
 
 
 def with_parsed_dates(split: DataFrame, patterns: Sequence[str] = DATE_PATTERNS) -> DataFrame:
@@ -78,9 +79,15 @@ def with_parsed_dates(split: DataFrame, patterns: Sequence[str] = DATE_PATTERNS)
 def check_lines(
     files: DataFrame, lines: DataFrame, logs: Sequence[Log] = LOGS, patterns: Sequence[str] = DATE_PATTERNS
 ) -> DataFrame:
-    """Type every data line of routed ``files`` and give it a ``reject_reason``, null if it is valid.
+    """Check every data line of routed ``files`` with :func:`check_fields`."""
+    return check_fields(_data_lines(files, lines), logs, patterns)
+
+
+def check_fields(lines: DataFrame, logs: Sequence[Log] = LOGS, patterns: Sequence[str] = DATE_PATTERNS) -> DataFrame:
+    """Type lines that carry their target and give each a ``reject_reason``, null if it is valid.
 
     Only the form of a line is checked. Negative quantities, unlisted SKUs and repeated keys are valid.
+    Only rejected lines keep their text, with U+FFFD in place of bytes that are not UTF-8.
     """
     quantities = {
         name: parse_quantity(raw)
@@ -88,16 +95,17 @@ def check_lines(
         for name, raw in zip(log.quantity_columns, log.raw_quantity_columns, strict=True)
     }
     reason = (
-        F.when(F.col("is_misfit"), BAD_WIDTH)
+        F.when(~F.is_valid_utf8("line_text"), BAD_ENCODING)
+        .when(F.col("is_misfit"), BAD_WIDTH)
         .when(lacks_any({log: log.raw_columns for log in logs}), MISSING_FIELD)
         .when(F.col("parsed_date").isNull(), BAD_DATE)
         .when(lacks_any({log: log.quantity_columns for log in logs}), BAD_QUANTITY)
     )
     return (
-        with_parsed_dates(split_lines(files, lines, logs), patterns)
+        with_parsed_dates(split_fields(lines, logs), patterns)
         .transform(evaluate_once, quantities)
         .withColumn("reject_reason", reason)
-        .withColumn("line_text", F.when(F.col("reject_reason").isNotNull(), F.col("line_text")))
+        .withColumn("line_text", F.when(F.col("reject_reason").isNotNull(), F.make_valid_utf8("line_text")))
         .drop("is_misfit", *(raw for log in logs for raw in log.raw_quantity_columns))
     )
 
@@ -114,7 +122,7 @@ def valid_rows(checked: DataFrame, log: Log, *carried: str) -> DataFrame:
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that belong in quarantine, unchanged, with their source and the reason."""
     rejected = checked.where(F.col("reject_reason").isNotNull())
-    return rejected.select("file_id", "line_no", "target", "reject_reason", "line_text")
+    return rejected.select("file_id", "line_no", "target", "reject_reason", "line_text", "arrived_at")
 
 
 def lacks_any(required: Mapping[Log, Sequence[str]]) -> Column:
@@ -133,3 +141,7 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def _data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return lines_of(files.drop("file_path"), spread_if_narrow(lines)).where(is_data_line())

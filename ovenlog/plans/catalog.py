@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenlog.plans import dashboard, deliveries, loads, models, quality, reports, streams, uploads
+from ovenlog.plans import dashboard, deliveries, examples, loads, models, quality, reports, streams, uploads
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules that takes a session and a dataset folder."""
     return {
         name: function
-        for module in (uploads, loads, dashboard, reports, quality, deliveries, models, streams)
+        for module in (uploads, loads, dashboard, examples, reports, quality, deliveries, models, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -1,4 +1,7 @@
-"""The dashboard's queries. Those that take a day, a period or SKUs have an example selection as default."""
+"""The dashboard's queries. A selection that is left out means all SKUs, the latest day and the week up to it.
+
+The default dates are those of the whole log, whichever SKUs are chosen.
+"""
 
 from datetime import date
 
@@ -12,10 +15,6 @@ from ovenlog.operators.selection import Period, SkuList
 from ovenlog.schemas import PRODUCTION, PRODUCTION_KEY
 from ovenlog.sources.dataset import Dataset
 
-EXAMPLE_DAY = date(2025, 10, 15)
-EXAMPLE_PERIOD = (date(2025, 9, 15), date(2025, 10, 20))
-EXAMPLE_CATEGORIES = ("Bread", "Pastry")
-
 
 def scan_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production log with good units, rate, display name and position in the SKU's history."""
@@ -89,33 +88,32 @@ def number_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_skus(spark: SparkSession, data_dir: str, skus: SkuList = None) -> DataFrame:
-    """The production rows of the chosen SKUs; by default of all products in the example categories."""
-    data = Dataset(spark, data_dir)
-    if skus is None:
-        skus = data.products().where(F.col("category").isin(*EXAMPLE_CATEGORIES))
-    return selection.of_skus(data.production(), skus).select(PRODUCTION.columns)
+    """The production rows of the chosen SKUs."""
+    return _rows(Dataset(spark, data_dir).production(), skus)
 
 
-def filter_day(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY, skus: SkuList = None) -> DataFrame:
+def filter_day(spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None) -> DataFrame:
     """The chosen SKUs' rows on one day."""
-    return selection.on_day(filter_skus(spark, data_dir, skus), day)
+    data = Dataset(spark, data_dir)
+    return _rows(selection.on_day(data.production_by_month(), day or data.latest_day()), skus)
 
 
-def filter_period(
-    spark: SparkSession, data_dir: str, period: Period = EXAMPLE_PERIOD, skus: SkuList = None
-) -> DataFrame:
+def filter_period(spark: SparkSession, data_dir: str, period: Period | None = None, skus: SkuList = None) -> DataFrame:
     """The chosen SKUs' rows in a period, both ends included."""
-    return selection.in_period(filter_skus(spark, data_dir, skus), *period)
+    data = Dataset(spark, data_dir)
+    period = period or selection.default_period(data.latest_day())
+    return _rows(selection.in_period(data.production_by_month(), *period), skus)
 
 
-def filter_as_of(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY, skus: SkuList = None) -> DataFrame:
+def filter_as_of(spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None) -> DataFrame:
     """The chosen SKUs' rows up to and including a day."""
-    return selection.up_to(filter_skus(spark, data_dir, skus), day)
+    production = Dataset(spark, data_dir).production_by_month()
+    return _rows(selection.up_to(production, day) if day else production, skus)
 
 
 def latest_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows on the latest date of the whole log."""
-    return selection.on_day(Dataset(spark, data_dir).production()).select(PRODUCTION.columns)
+    return filter_day(spark, data_dir)
 
 
 def latest_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def latest_day_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selected_day_yield(
-    spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY, skus: SkuList = None
+    spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None
 ) -> DataFrame:
     """The headline good units and yield for a day and SKU list; no row if they have no production."""
     return summaries.yield_headline(filter_day(spark, data_dir, day, skus))
@@ -135,19 +133,19 @@ def worst_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.reject_table(latest_day_rows(spark, data_dir))
 
 
-def reject_table(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY, skus: SkuList = None) -> DataFrame:
+def reject_table(spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None) -> DataFrame:
     """The chosen SKUs of a day by reject rate, worst first, with display labels."""
     return summaries.reject_table(filter_day(spark, data_dir, day, skus))
 
 
-def daily_sku_summary(spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY, skus: SkuList = None) -> DataFrame:
+def daily_sku_summary(spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None) -> DataFrame:
     """Volume and defects per SKU on a day, ranked by volume and by rate."""
     totals = summaries.sku_totals(filter_day(spark, data_dir, day, skus))
     return summaries.rank_skus(totals, "volume_rank", "rate_rank")
 
 
 def period_sku_summary(
-    spark: SparkSession, data_dir: str, period: Period = EXAMPLE_PERIOD, skus: SkuList = None
+    spark: SparkSession, data_dir: str, period: Period | None = None, skus: SkuList = None
 ) -> DataFrame:
     """Volume and defects per SKU over a period, ranked by volume and by rate."""
     totals = summaries.sku_totals(filter_period(spark, data_dir, period, skus))
@@ -155,26 +153,34 @@ def period_sku_summary(
 
 
 def cumulative_sku_summary(
-    spark: SparkSession, data_dir: str, day: date = EXAMPLE_DAY, skus: SkuList = None
+    spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None
 ) -> DataFrame:
     """Volume and defects per SKU over all history up to a day, ranked by volume, defective units and rate."""
     totals = summaries.sku_totals(filter_as_of(spark, data_dir, day, skus))
     return summaries.rank_skus(totals, "volume_rank", "defective_rank", "rate_rank")
 
 
-def volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the volume chart in each default view, lowest first."""
-    return _chart(spark, data_dir, "qty_produced", "volume_rank")
+def volume_ranking(
+    spark: SparkSession, data_dir: str, day: date | None = None, period: Period | None = None, skus: SkuList = None
+) -> DataFrame:
+    """The bars of the volume chart in each view, lowest first."""
+    totals = summaries.view_totals(Dataset(spark, data_dir).production_by_month(), day, period, skus)
+    return _chart(totals, "qty_produced", "volume_rank")
 
 
-def defect_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the defect rate chart in each default view, lowest first."""
-    return _chart(spark, data_dir, "defect_rate", "rate_rank")
+def defect_rate_ranking(
+    spark: SparkSession, data_dir: str, day: date | None = None, period: Period | None = None, skus: SkuList = None
+) -> DataFrame:
+    """The bars of the defect rate chart in each view, lowest first."""
+    totals = summaries.view_totals(Dataset(spark, data_dir).production_by_month(), day, period, skus)
+    return _chart(totals, "defect_rate", "rate_rank")
 
 
-def defective_units_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the chart of defective units over all history, lowest first."""
-    totals = summaries.sku_totals(Dataset(spark, data_dir).production())
+def defective_units_ranking(
+    spark: SparkSession, data_dir: str, day: date | None = None, skus: SkuList = None
+) -> DataFrame:
+    """The bars of the chart of defective units over all history up to a day, lowest first."""
+    totals = summaries.sku_totals(filter_as_of(spark, data_dir, day, skus))
     return summaries.rank_skus(totals, "defective_rank").select("sku", "qty_defective", "defective_rank")
 
 
@@ -185,9 +191,12 @@ def dashboard_refresh(
 
     One row per view and SKU. Rates are weighted by volume, and the ranks are the orders of the view's charts.
     """
-    return summaries.dashboard_views(Dataset(spark, data_dir).production(), day, period, skus)
+    return summaries.dashboard_views(Dataset(spark, data_dir).production_by_month(), day, period, skus)
+
+
+def _rows(production: DataFrame, skus: SkuList) -> DataFrame:
+    return selection.of_skus(production, skus).select(PRODUCTION.columns)
 
 
-def _chart(spark: SparkSession, data_dir: str, measure: str, rank: str) -> DataFrame:
-    totals = summaries.view_totals(Dataset(spark, data_dir).production())
+def _chart(totals: DataFrame, measure: str, rank: str) -> DataFrame:
     return summaries.rank_skus(totals, rank, within=("view_name",)).select("view_name", "sku", measure, rank)

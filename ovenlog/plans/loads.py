@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenlog.jobs import corrections, daily, history, ingest
+from ovenlog.jobs import compaction, corrections, daily, history, ingest, repairs, withdrawal
 from ovenlog.operators.audits import monthly_control_totals
 from ovenlog.operators.loading import PRODUCTION_VALUES
-from ovenlog.plans.rehearsal import HISTORY_BATCH, scratch_drop_folder, scratch_warehouse
-from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION, PRODUCTION_KEY
-from ovenlog.session import scratch_folder
+from ovenlog.plans import uploads
+from ovenlog.plans.rehearsal import HISTORY_BATCH, WAVE_ENDS, scratch_drop_folder, scratch_warehouse
+from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION, PRODUCTION_KEY, Log
+from ovenlog.session import materialize, scratch_folder
 from ovenlog.sources.csv_export import export_name, read_export
 from ovenlog.sources.dataset import Dataset
 from ovenlog.sources.tables import BATCH
@@ -22,13 +23,14 @@ DRILL_CUTOFF = datetime(2025, 12, 15)
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the tables in a warehouse that already has them, and count the rows that they still hold."""
+    """Create the tables in a warehouse that already has them, and count the rows that they still hold.
+
+    They are opened as any Parquet reader would, by their stored columns, which even an empty table has.
+    """
     warehouse = scratch_warehouse(Dataset(spark, data_dir), *LOGS)
     warehouse.create_tables()
-    counts = (
-        warehouse.log(log).read().agg(F.lit(log.table).alias("table_name"), F.count("*").alias("n_rows"))
-        for log in LOGS
-    )
+    tables = {log.table: spark.read.parquet(warehouse.log(log).files.path) for log in LOGS}
+    counts = (rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, rows in tables.items())
     return reduce(DataFrame.union, counts)
 
 
@@ -65,7 +67,7 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ``bad_quantity`` that applies, so that its kitchen can fix it. A bad line never holds up the good ones.
     """
     data = Dataset(spark, data_dir)
-    return ingest.screen_waiting_files(scratch_drop_folder(data), scratch_warehouse(data))
+    return ingest.screen_waiting_files(scratch_drop_folder(data), scratch_warehouse(data)).drop("arrived_at", BATCH)
 
 
 def ingest_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def ingest_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = scratch_warehouse(Dataset(spark, data_dir), *LOGS)
     ledger = ingest.ingest_drop_folder(spark, data_dir, warehouse.folder, scratch_folder(spark, "archive"))
-    return ledger.drop("arrived_at", BATCH)
+    return ledger.drop("arrived_at", "file_path", BATCH)
 
 
 def load_production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +115,53 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined lines that date repair makes valid, and say what became of every line.
+
+    It is ``inserted``, a ``duplicate`` of a stored or earlier production row, or still ``held``, in which
+    case it has no values. All three are read back from the written tables.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = scratch_warehouse(data, *LOGS)
+    history.import_quarantine(warehouse, data.quarantined_lines())
+    repairs.reload_quarantine(warehouse)
+    return ingest.line_outcomes(warehouse, after_batch=HISTORY_BATCH).drop("reject_reason")
+
+
+def withdraw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files, then take back those that were uploaded again later and those written day first.
+
+    One row per table row that this ``removed``, or ``restored`` because a withdrawn row had shut it out.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = scratch_warehouse(data, *LOGS)
+    ingest.load_waiting_files(scratch_drop_folder(data), warehouse)
+    replaced = uploads.repeated_uploads(spark, data_dir).select(F.col("first_file_id").alias("file_id"))
+    withdrawal.withdraw_files(warehouse, replaced.union(uploads.day_first_files(spark, data_dir).select("file_id")))
+    return warehouse.withdrawals.read().drop(BATCH)
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files in three waves and compact both logs.
+
+    One row per log and month, with its rows and units afterwards and its number of files before and after.
+    """
+    data = Dataset(spark, data_dir)
+    folder, warehouse = scratch_drop_folder(data), scratch_warehouse(data, *LOGS)
+    for end in (*WAVE_ENDS, None):
+        ingest.load_waiting_files(folder, warehouse, arrived_before=end)
+    ingest.archive_loaded_files(folder, warehouse)
+
+    def monthly_files(name: str) -> DataFrame:
+        logs = (compaction.monthly_files(warehouse, log) for log in LOGS)
+        return reduce(DataFrame.union, logs).withColumnRenamed("n_files", name)
+
+    before = materialize(monthly_files("files_before").drop("n_rows", "units"))
+    compaction.compact_tables(warehouse)
+    key = ["table_name", "month_start"]
+    return monthly_files("files_after").join(before, key).select(*key, "n_rows", "units", "files_before", "files_after")
+
+
 def daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, monitor and report, and return where every SKU stands afterwards.
 

@@ -1,14 +1,15 @@
 """DuckDB statements of the plans in :mod:`ovenlog.plans.loads`."""
 
 from ovenlog.plans.common_sql import CHECKED_LINES, LOADED_ROWS, RATE, SUMS, YIELD, status_of
+from ovenlog.plans.uploads_sql import DAY_FIRST_FILES, REPEATED_UPLOADS
 
-# Each file takes one id for every line below its header, in arrival order.
+# Each file takes one id for every line from its first data line to its last, in arrival order.
 _ID_OFFSETS = """
 id_offsets AS (
     SELECT file_id, target,
            sum(max(line_no) - min(line_no) + 1) OVER (PARTITION BY target ORDER BY arrived_at, file_id)::BIGINT
            - max(line_no) AS id_offset
-    FROM routed JOIN drop_lines USING (file_id) WHERE line_no > 1 GROUP BY file_id, target, arrived_at
+    FROM data_lines GROUP BY file_id, target, arrived_at
 )"""
 
 STORED_ROW_COUNTS = """
@@ -108,3 +109,31 @@ FROM (
     UNION ALL SELECT 'reports', production_date, arg_max(good, run) FROM reports GROUP BY production_date
 ) AS written(table_name, row_date, qty)
 GROUP BY ALL"""
+
+WITHDRAWN_ROWS = f"""
+WITH withdrawn AS (
+    SELECT first_file_id AS file_id FROM ({REPEATED_UPLOADS}) UNION SELECT file_id FROM ({DAY_FIRST_FILES})
+),
+{LOADED_ROWS},
+removed AS (SELECT * FROM new_production SEMI JOIN withdrawn USING (file_id))
+SELECT 'production' AS target, file_id, line_no, 'removed' AS action, production_date AS log_date, sku,
+       qty_produced AS qty
+FROM removed
+UNION ALL
+SELECT 'delivery', file_id, line_no, 'removed', delivery_date, sku, qty_delivered
+FROM valid_deliveries SEMI JOIN withdrawn USING (file_id)
+UNION ALL
+SELECT 'production', file_id, line_no, 'restored', production_date, sku, qty_produced
+FROM valid_production ANTI JOIN withdrawn USING (file_id) SEMI JOIN removed USING (production_date, sku)
+QUALIFY row_number() OVER (PARTITION BY production_date, sku ORDER BY arrived_at, file_id, line_no) = 1"""
+
+# What compacting must leave as it is. SQL cannot state the numbers of files.
+MONTHLY_LOADED_UNITS = f"""
+WITH {LOADED_ROWS}
+SELECT table_name, date_trunc('month', day)::DATE AS month_start, count(*) AS n_rows, sum(qty)::BIGINT AS units
+FROM (
+    SELECT 'production_metrics', production_date, qty_produced FROM loaded
+    UNION ALL SELECT 'store_deliveries', delivery_date, qty_delivered FROM store_deliveries
+    UNION ALL SELECT 'store_deliveries', delivery_date, qty_delivered FROM valid_deliveries
+) AS stored(table_name, day, qty)
+GROUP BY ALL"""

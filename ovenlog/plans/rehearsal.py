@@ -1,6 +1,8 @@
 """Scratch copies in the shared folder, on which a job can run without touching its dataset."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ovenlog.jobs.history import import_history
 from ovenlog.schemas import Log
@@ -13,6 +15,21 @@ from ovenlog.sources.warehouse import Warehouse
 # The batch in which a scratch warehouse holds the dataset's stored rows.
 HISTORY_BATCH = 1
 
+# Rehearsals of several loads take the files from before each of these times, and then the rest.
+WAVE_ENDS = (datetime(2025, 12, 8), datetime(2025, 12, 15))
+
+
+class UnreliableDropFolder(CapturedDropFolder):
+    """For drills: a drop folder whose files cannot be read while it ``is_offline``."""
+
+    is_offline = False
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The captured lines, or an error."""
+        if self.is_offline:
+            raise OSError("The drop folder is offline for a drill.")
+        return super().lines(files)
+
 
 def scratch_warehouse(data: Dataset, *logs: Log) -> Warehouse:
     """A new warehouse that holds a copy of the given stored logs."""

@@ -5,16 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenlog.functions.file_names import came_before
 from ovenlog.jobs import daily
 from ovenlog.operators.validation import lines_of
-from ovenlog.plans.rehearsal import HISTORY_BATCH, scratch_drop_folder, scratch_warehouse
+from ovenlog.plans.rehearsal import (
+    HISTORY_BATCH,
+    WAVE_ENDS,
+    UnreliableDropFolder,
+    scratch_drop_folder,
+    scratch_warehouse,
+)
 from ovenlog.schemas import DELIVERY, ENTRY_SCHEMA, LOGS, PRODUCTION, Log
 from ovenlog.session import run_together, scratch_folder
 from ovenlog.sources.dataset import ENTRIES_TABLE, LINES_TABLE, Dataset
 from ovenlog.sources.tables import BATCH, Table
 from ovenlog.sources.warehouse import Warehouse
 from ovenlog.streaming import arrivals, live_views
-from ovenlog.streaming.replay import Replay, arrival_position, cut_into_parts, play
+from ovenlog.streaming.lifecycle import await_batch
+from ovenlog.streaming.replay import PART, Replay, arrival_position, cut_into_parts, play
 
 
 def stream_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +72,28 @@ def stream_daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.join(alerts, "sku", "left").fillna(0, ["n_alerts"])
 
 
+def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A failure drill: one watcher sees three waves of files, cannot read the second, and goes on.
+
+    The result is its run log, with a row per run and waiting file and the rows that the run stored from it.
+    The second wave's files appear twice: as failed, and as loaded together with the third.
+    """
+    data = Dataset(spark, data_dir)
+    wave = 1 + sum((~came_before(end)).cast("int") for end in WAVE_ENDS)
+    replay = Replay(data.entries().withColumn(PART, wave), ENTRY_SCHEMA, at_least=len(WAVE_ENDS) + 1)
+    folder, warehouse = UnreliableDropFolder(data, scratch_folder(spark, "archive")), scratch_warehouse(data, *LOGS)
+    watcher = arrivals.watch_entries(replay.stream, folder, warehouse, interval="100 milliseconds")
+    try:
+        for batch_id, is_offline in enumerate((False, True, False)):
+            folder.is_offline = is_offline
+            replay.release_part()
+            await_batch(watcher, batch_id)
+    finally:
+        watcher.stop()
+    runs = warehouse.run_log.read().where(F.col("file_id").isNotNull())
+    return runs.select(F.col(BATCH).alias("run_no"), "file_id", "status", "production_added", "deliveries_added")
+
+
 def stream_archive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the routed files of a copy of the drop folder as they pass, and say where every entry ends up."""
     data, copy = Dataset(spark, data_dir), Dataset(spark, scratch_folder(spark, "drop"))

@@ -39,3 +39,15 @@ FROM (
 OVERDELIVERIES = f"""
 SELECT log_date, sku, has_production, qty_good, qty_delivered, -balance AS excess_qty
 FROM ({RECONCILIATION}) WHERE status = 'over'"""
+
+RUN_LOG = f"""
+WITH {LOADED_ROWS},
+files AS (
+    SELECT DISTINCT file_id, 1 + (arrived_at >= '2025-12-08')::INT + (arrived_at >= '2025-12-15')::INT AS wave
+    FROM routed
+)
+SELECT if(wave = 1, 1, 3)::BIGINT AS run_no, file_id, 'loaded' AS status,
+       (SELECT count(*) FROM new_production WHERE file_id = files.file_id) AS production_added,
+       (SELECT count(*) FROM valid_deliveries WHERE file_id = files.file_id) AS deliveries_added
+FROM files
+UNION ALL SELECT 2, file_id, 'failed', 0, 0 FROM files WHERE wave = 2"""

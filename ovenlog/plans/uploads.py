@@ -69,8 +69,9 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: how many lines of each file it would insert, skip as duplicates and reject."""
     data = Dataset(spark, data_dir)
     checked = materialize(checked_lines(data))
-    inserted = loading.insertable_lines(checked, data.production())
-    return loading.ledger_rows(validation.routed_files(data.entries()), checked, inserted).drop("arrived_at")
+    inserted = loading.inserted_counts(loading.insertable_lines(checked, data.production()))
+    ledger = loading.ledger_rows(validation.routed_files(data.entries()), loading.line_counts(checked), inserted)
+    return ledger.drop("arrived_at", "file_path")
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

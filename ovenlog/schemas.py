@@ -8,6 +8,7 @@ PRODUCTION_SCHEMA = (
 DELIVERY_SCHEMA = "id bigint, delivery_date date, sku string, store_id string, qty_delivered bigint"
 ENTRY_SCHEMA = "file_id bigint, file_path string, is_directory boolean, arrived_at timestamp_ntz"
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
+QUARANTINED_SCHEMA = "file_id bigint, line_no bigint, target string, arrived_at timestamp_ntz, line_text string"
 PRODUCT_SCHEMA = "sku string, category string, avg_vol bigint, defect_rate double"
 STORE_SCHEMA = "store_id string, store_no bigint"
 
@@ -18,6 +19,9 @@ PRODUCTION_KEY = ["production_date", "sku"]
 # The order in which dropped lines count as having arrived.
 ARRIVAL_ORDER = ["arrived_at", "file_id", "line_no"]
 
+# Where a loaded row came from.
+SOURCE_LINE = ["file_id", "line_no"]
+
 # A file's first line is its header, whatever it says.
 HEADER_LINE = 1
 
@@ -26,7 +30,7 @@ HEADER_LINE = 1
 class Log:
     """One kind of log. Its CSV fields are the date, the texts and the quantities, in that order.
 
-    ``file_name_pattern`` is what the names of its files contain, and serves as a glob and as a regular expression.
+    ``file_name_pattern`` is what the names of its files contain, as a regular expression.
     """
 
     target: str
@@ -48,6 +52,11 @@ class Log:
         """The same fields while they are still text."""
         return ["date_raw", *self.text_columns, *self.raw_quantity_columns]
 
+    @property
+    def month_column(self) -> str:
+        """The first day of the date's month, by which a warehouse partitions the log."""
+        return f"{self.target}_month"
+
     @property
     def units_column(self) -> str:
         """The quantity that measures the log's volume."""

@@ -4,10 +4,12 @@ A warehouse is a dataset too. Its logs are the committed rows, and any other tab
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenlog import schemas
+from ovenlog.operators.selection import latest_day
 from ovenlog.schemas import DELIVERY, PRODUCTION, Log
 from ovenlog.sources.warehouse import Warehouse, is_warehouse
 
@@ -36,6 +38,18 @@ class Dataset:
         """The production log: one row per date and SKU."""
         return self.log(PRODUCTION)
 
+    def production_by_month(self) -> DataFrame:
+        """The production log with the month that a warehouse keeps it under, so that date filters skip the others."""
+        if is_warehouse(self.spark, self.folder):
+            return Warehouse(self.spark, self.folder).production.read()
+        return self.production()
+
+    def latest_day(self) -> date | None:
+        """The last date of the production log; None if it is empty."""
+        if is_warehouse(self.spark, self.folder):
+            return Warehouse(self.spark, self.folder).latest_day()
+        return latest_day(self.production())
+
     def deliveries(self) -> DataFrame:
         """The delivery log, which has no natural key."""
         return self.log(DELIVERY)
@@ -56,5 +70,11 @@ class Dataset:
         """The raw text of the dropped files, one row per line."""
         return self._read(LINES_TABLE, schemas.LINE_SCHEMA)
 
+    def quarantined_lines(self) -> DataFrame:
+        """The lines that earlier loads set aside."""
+        if is_warehouse(self.spark, self.folder):
+            return Warehouse(self.spark, self.folder).quarantine.read()
+        return self._read("quarantined_lines", schemas.QUARANTINED_SCHEMA)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -5,55 +5,81 @@ Parquet tables, which is the form to use once there are too many small files to
 """
 
 import logging
+import re
+import time
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import chain, count, filterfalse
-from typing import Protocol
+from datetime import timedelta
+from itertools import chain, count, filterfalse, islice
+from typing import Protocol, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenlog.functions.file_names import ROUTED_NAMES_GLOB
+from ovenlog.functions.file_names import is_routed
+from ovenlog.operators.joins import look_up
 from ovenlog.operators.validation import lines_of
 from ovenlog.schemas import ENTRY_SCHEMA, LINE_SCHEMA
-from ovenlog.session import materialize, run_together
+from ovenlog.session import materialize, run_together, scratch_folder
 from ovenlog.sources.dataset import ENTRIES_TABLE, LINES_TABLE, Dataset
-from ovenlog.sources.storage import Storage
-from ovenlog.sources.tables import BatchTable, Journal
+from ovenlog.sources.storage import Listed, Storage
+from ovenlog.sources.tables import BatchTable, Journal, Table
 
 logger = logging.getLogger(__name__)
 
+# How long a file must have been left alone before it is taken for completely copied.
+SETTLING_TIME = timedelta(seconds=3)
+# The submitting process holds the names of so many files at a time.
+FILES_PER_PAGE = 10_000
 PARALLEL_RENAMES = 16
+ESCAPED_FOLDER = "_escaped"
+CHANGED_FOLDER = "changed"
 
+# Spark skips a file whose name starts like this, cannot open one with a colon, and reads the rest as a glob.
+_UNREADABLE = re.compile(r"^[_.]|[:*?\[\]{}\\]")
 _LISTING_SCHEMA = pa.schema(
     [("name", pa.string()), ("is_directory", pa.bool_()), ("modified_ms", pa.int64()), ("size", pa.int64())]
 )
+_TEXT_SCHEMA = "file_id bigint, split bigint, read_order bigint, line_text string"
+
+Item = TypeVar("Item")
 
 
 class DropFolder(Protocol):
-    """What a job needs of a drop folder."""
+    """What a job needs of a drop folder. Its ``files`` are rows with ``file_id`` and ``file_path``."""
 
     def entries(self) -> DataFrame:
-        """What lies in the folder now: ``file_id``, ``file_path``, ``is_directory`` and ``arrived_at``."""
+        """What lies ready in the folder now: ``file_id``, ``file_path``, ``is_directory`` and ``arrived_at``."""
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The text of at least these files: ``file_id``, ``line_no`` and ``line_text``."""
 
-    def lines(self) -> DataFrame:
-        """The text of at least its routed files: ``file_id``, ``line_no`` and ``line_text``."""
+    def still_holds(self, files: DataFrame) -> bool:
+        """True if none of these files has changed or gone since it was listed."""
 
     def archive(self, files: DataFrame) -> None:
         """Retire some entries, given with their ``archive_name``, so that they are kept but not listed again."""
 
+    def set_aside_changed(self, files: DataFrame) -> None:
+        """Keep those of some loaded files from being loaded again that changed before they were archived."""
 
-def open_drop_folder(spark: SparkSession, drop_dir: str, archive_dir: str) -> DropFolder:
+
+def open_drop_folder(
+    spark: SparkSession, drop_dir: str, archive_dir: str, settling_time: timedelta = SETTLING_TIME
+) -> DropFolder:
     """The drop folder at ``drop_dir``, in whichever of the two forms it is."""
     capture = Dataset(spark, drop_dir)
     if Storage(spark).exists(capture.path(ENTRIES_TABLE)):
         return CapturedDropFolder(capture, archive_dir)
-    return CsvDropFolder(spark, drop_dir, archive_dir)
+    return CsvDropFolder(spark, drop_dir, archive_dir, settling_time)
 
 
 def capture_drop_folder(folder: DropFolder, into: Dataset) -> None:
     """Copy what lies in a drop folder into a dataset, in place of an earlier capture, so that plans can audit it."""
-    tables = {into.path(ENTRIES_TABLE): folder.entries(), into.path(LINES_TABLE): folder.lines()}
+    entries = folder.entries()
+    tables = {into.path(ENTRIES_TABLE): entries, into.path(LINES_TABLE): folder.lines(entries.where(is_routed()))}
     for path in tables:
         Storage(into.spark).claim(path)
     for path, rows in tables.items():
@@ -63,55 +89,46 @@ def capture_drop_folder(folder: DropFolder, into: Dataset) -> None:
 class CsvDropFolder:
     """A folder of CSV files on the same file system as its archive.
 
-    A file arrived when it was last modified, in UTC. Its id is a hash of its name, that time and its size,
-    so a name that comes again is a new file. Names starting with ``_`` or ``.`` are hidden, as everywhere
-    in Spark, and can be used while an upload is in progress.
+    A file arrived when it was last modified, in UTC, and is ready once ``settling_time`` has passed since.
+    Its id is a hash of its name, that time and its size, so a name that comes again is a new file. One
+    whose name Spark cannot open is moved to a subfolder to be read, and goes by its own name all the same.
     """
 
-    def __init__(self, spark: SparkSession, drop_dir: str, archive_dir: str) -> None:
+    def __init__(
+        self, spark: SparkSession, drop_dir: str, archive_dir: str, settling_time: timedelta = SETTLING_TIME
+    ) -> None:
         self._spark = spark
         self._storage = Storage(spark)
         self._drop_dir = drop_dir
+        self._escaped_dir = f"{drop_dir}/{ESCAPED_FOLDER}"
         self._archive_dir = archive_dir
+        self._settling_time = settling_time
         self._storage.make_folder(drop_dir)
 
     def entries(self) -> DataFrame:
-        """List the folder. Spark's own listing will not do, because it leaves out empty files."""
-        listed = [entry._asdict() for entry in self._storage.list_folder(self._drop_dir) if _is_visible(entry.name)]
-        since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.001)) * F.col("modified_ms")
-        return self._spark.createDataFrame(pa.Table.from_pylist(listed, _LISTING_SCHEMA)).select(
-            _file_id("name", "modified_ms", "size"),
-            F.col("name").alias("file_path"),
-            "is_directory",
-            (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("arrived_at"),
-        )
+        """The entries that have settled. Spark's own listing will not do, because it leaves out some files."""
+        settled_ms = 1000 * (time.time() - self._settling_time.total_seconds())
+        return self._as_entries(entry for entry in self._list() if entry.modified_ms <= settled_ms)
 
-    def lines(self) -> DataFrame:
-        """Read the routed files once and pin their text, so that a later change to them cannot tear a load.
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Read just these files, once, and pin their text. One that has changed gets lines under another id.
 
         A large file is split among tasks. Each counts its own lines and adds those of the splits before.
         """
-        uri, escaped_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        is_top_level = uri.endswith(F.concat(F.lit(f"{self._storage.uri_path(self._drop_dir)}/"), escaped_name))
-        name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
-        modified_ms = F.unix_millis("_metadata.file_modification_time")
-        text = materialize(
-            self._spark.read.text(self._drop_dir, pathGlobFilter=ROUTED_NAMES_GLOB, recursiveFileLookup=True)
-            .where(is_top_level & ~escaped_name.contains(":"))
-            .select(
-                _file_id(name, modified_ms, "_metadata.file_size"),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("read_order"),
-                F.col("value").alias("line_text"),
-            )
-        )
+        pinned = Table(self._spark, scratch_folder(self._spark, "lines"), _TEXT_SCHEMA)
+        for page in _pages(files.select("file_path").distinct().toLocalIterator()):
+            self._read([self._make_readable(name) for (name,) in page]).write.parquet(pinned.path, mode="append")
+        text = pinned.read()
         last_line = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
         splits = materialize(text.groupBy("file_id", "split").agg((last_line - F.max("read_order")).alias("offset")))
-        # One row per split, of which Spark has already held a larger list to plan the scan.
-        return text.join(F.broadcast(splits), ["file_id", "split"]).select(
+        return look_up(text, splits, ["file_id", "split"], spread_by="read_order").select(
             "file_id", (F.col("read_order") + F.col("offset")).alias("line_no"), "line_text"
         )
 
+    def still_holds(self, files: DataFrame) -> bool:
+        """List the folder again and look for the files' ids."""
+        return files.join(self.entries(), "file_id", "left_anti").isEmpty()
+
     def archive(self, files: DataFrame) -> None:
         """Rename each file to ``<archive>/<file_id>/<archive_name>``, so that equal names never collide.
 
@@ -119,12 +136,77 @@ class CsvDropFolder:
         """
 
         def retire(file: Row) -> None:
-            folders = chain([file.file_id], (f"{file.file_id}.{copy_no}" for copy_no in count(2)))
-            places = (f"{self._archive_dir}/{folder}/{file.archive_name}" for folder in folders)
-            self._storage.move(f"{self._drop_dir}/{file.file_path}", next(filterfalse(self._storage.exists, places)))
+            self._retire(file.file_path, str(file.file_id), file.archive_name)
 
         with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
-            list(pool.map(retire, files.select("file_id", "file_path", "archive_name").toLocalIterator()))
+            for page in _pages(files.select("file_id", "file_path", "archive_name").toLocalIterator()):
+                list(pool.map(retire, page))
+
+    def set_aside_changed(self, files: DataFrame) -> None:
+        """Move such a file to ``<archive>/changed/<file_id>/``. Only a person can tell if it grew or was replaced."""
+        present = self._as_entries(self._list()).select("file_path", F.col("file_id").alias("present_id"))
+        namesakes = files.join(present, "file_path").where(F.col("file_id") != F.col("present_id"))
+        for file_id, name in namesakes.select("file_id", "file_path").distinct().toLocalIterator():
+            if not self._storage.exists(f"{self._archive_dir}/{file_id}"):
+                place = self._retire(name, f"{CHANGED_FOLDER}/{file_id}", name)
+                logger.error("%r changed after it was loaded as file %d, and was set aside: %s", name, file_id, place)
+
+    def _list(self) -> Iterator[Listed]:
+        """An escaped file comes before a newer upload of its name, which waits until that one has gone."""
+        if self._storage.exists(self._escaped_dir):
+            escaped = self._storage.list_folder(self._escaped_dir)
+            yield from (entry._replace(name=unquote(entry.name)) for entry in escaped)
+        in_place = self._storage.list_folder(self._drop_dir)
+        yield from (entry for entry in in_place if self._path_of(entry.name) == f"{self._drop_dir}/{entry.name}")
+
+    def _as_entries(self, listing: Iterable[Listed]) -> DataFrame:
+        """The first page of a listing stays in memory, and further ones go to the shared folder."""
+
+        def as_rows(page: list[Listed]) -> DataFrame:
+            return self._spark.createDataFrame(pa.Table.from_pylist(list(map(Listed._asdict, page)), _LISTING_SCHEMA))
+
+        pages = _pages(listing)
+        first = as_rows(next(pages, []))
+        further = Table(self._spark, scratch_folder(self._spark, "listing"), first.schema.toDDL())
+        for page in pages:
+            as_rows(page).write.parquet(further.path, mode="append")
+        since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.001)) * F.col("modified_ms")
+        return first.union(further.read()).select(
+            _file_id("name", "modified_ms", "size"),
+            F.col("name").alias("file_path"),
+            "is_directory",
+            (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("arrived_at"),
+        )
+
+    def _escaped_path(self, name: str) -> str:
+        escaped = _UNREADABLE.sub(lambda found: f"%{ord(found[0]):02X}", name.replace("%", "%25"))
+        return f"{self._escaped_dir}/{escaped}"
+
+    def _path_of(self, name: str) -> str:
+        is_escaped = _UNREADABLE.search(name) and self._storage.exists(self._escaped_path(name))
+        return self._escaped_path(name) if is_escaped else f"{self._drop_dir}/{name}"
+
+    def _make_readable(self, name: str) -> str:
+        if _UNREADABLE.search(name) and not self._storage.exists(self._escaped_path(name)):
+            self._storage.move(f"{self._drop_dir}/{name}", self._escaped_path(name))
+        return self._path_of(name)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        uri, name_in_uri = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        is_escaped = uri.endswith(F.concat(F.lit(f"{self._storage.uri_path(self._escaped_dir)}/"), name_in_uri))
+        name = F.when(is_escaped, _unquoted(_unquoted(name_in_uri))).otherwise(_unquoted(name_in_uri))
+        return self._spark.read.text(paths).select(
+            _file_id(name, F.unix_millis("_metadata.file_modification_time"), "_metadata.file_size"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
+
+    def _retire(self, name: str, folder: str, new_name: str) -> str:
+        folders = chain([folder], (f"{folder}.{copy_no}" for copy_no in count(2)))
+        place = next(filterfalse(self._storage.exists, (f"{self._archive_dir}/{free}/{new_name}" for free in folders)))
+        self._storage.move(self._path_of(name), place)
+        return place
 
 
 class CapturedDropFolder:
@@ -147,16 +229,23 @@ class CapturedDropFolder:
         """The captured entries that are not archived."""
         return self._capture.entries().join(self.archived_files.read(), "file_id", "left_anti")
 
-    def lines(self) -> DataFrame:
+    def lines(self, files: DataFrame) -> DataFrame:
         """All captured lines."""
         return self._capture.lines()
 
+    def still_holds(self, files: DataFrame) -> bool:
+        """A captured file never changes."""
+        return True
+
+    def set_aside_changed(self, files: DataFrame) -> None:
+        """There are none."""
+
     def archive(self, files: DataFrame) -> None:
         """Copy the files, unchanged, into the archive as one batch."""
         run_together(
             self._capture.spark,
             lambda: self.archived_files.stage(files),
-            lambda: self.archived_lines.stage(lines_of(files.select("file_id"), self.lines())),
+            lambda: self.archived_lines.stage(lines_of(files.select("file_id"), self.lines(files))),
         )
         self._journal.commit()
 
@@ -172,14 +261,17 @@ class CapturedDropFolder:
             )
 
         archived = listing("archive", self.archived_files.read(), "archive_name", self.archived_lines.read())
-        return archived.union(listing("drop", self.entries(), "file_path", self.lines()))
+        return archived.union(listing("drop", self.entries(), "file_path", self._capture.lines()))
+
+
+def _pages(items: Iterable[Item]) -> Iterator[list[Item]]:
+    remaining = iter(items)
+    while page := list(islice(remaining, FILES_PER_PAGE)):
+        yield page
 
 
-def _is_visible(name: str) -> bool:
-    if ":" in name:
-        logger.warning("Leaving %r in the drop folder: Hadoop cannot open a name with a colon.", name)
-        return False
-    return not name.startswith((".", "_"))
+def _unquoted(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _file_id(name: Column | str, modified_ms: Column | str, size: Column | str) -> Column:

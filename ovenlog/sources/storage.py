@@ -64,7 +64,11 @@ class Storage:
         if system.exists(target):
             raise FileExistsError(destination)
         system.mkdirs(target.getParent())
-        if not system.rename(self._path_class(source), target):
+        origin = self._path_class(source)
+        if ":" in origin.getName() + target.getName() and system.getScheme() == "file":
+            # The local file system cannot name the checksum file that would go with such a name.
+            system = system.getRawFileSystem()
+        if not system.rename(origin, target):
             raise OSError(f"Could not move {source} to {destination}")
 
     def read_text(self, path: str) -> str:
@@ -77,12 +81,17 @@ class Storage:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """Like :meth:`create_file`, for text."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and fail if it exists."""
-        draft = f"{path}.draft"
+        parent, _, name = path.rpartition("/")
+        draft = f"{parent}/_{name}.draft"
         system, location = self._resolve(draft)
         stream = system.create(location, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

@@ -8,8 +8,11 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ovenlog.operators.joins import broadcast_if_small
@@ -108,6 +111,24 @@ class BatchTable:
         self.files = Table(spark, path, f"{schema}, {BATCH} bigint", [BATCH, *partition_by])
         self._batch_layout = (schema, partition_by)
 
+    @property
+    def name(self) -> str:
+        """The name of the table's folder."""
+        return self.files.path.rpartition("/")[2]
+
+    def create(self) -> None:
+        """Store the columns as batch 0, an empty file, so that any Parquet reader can open the table.
+
+        Further partitions must be dates. Rows that the table has are left alone.
+        """
+        storage, (schema, partition_by) = Storage(self.files.spark), self._batch_layout
+        folders = [self.files.path, f"{BATCH}=0", *(f"{name}=1970-01-01" for name in partition_by)]
+        path = "/".join([*folders, "columns.parquet"])
+        if not storage.exists(path):
+            content = pa.BufferOutputStream()
+            pq.write_table(to_arrow_schema(StructType.fromDDL(schema)).empty_table().drop(list(partition_by)), content)
+            storage.create_file(path, content.getvalue().to_pybytes())
+
     def read(self, after_batch: int = 0) -> DataFrame:
         """The rows of the committed batches, or only of those after a given one."""
         last = self.journal.batch_no
@@ -146,16 +167,22 @@ class SnapshotTable:
         """The current version; None before the first write."""
         return self._journal.get("version")
 
+    @property
+    def made_with(self) -> Any:
+        """What the writer noted about how it computed the current version."""
+        return self._journal.get("made_with")
+
     def read(self) -> DataFrame:
         """The rows of the current version."""
         slot = self._journal.get("slot")
         return self._slots[0].empty() if slot is None else self._slots[slot].read()
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, made_with: Any = None) -> None:
         """Publish ``rows`` as the given version, by default the next."""
         slot = 1 - self._journal.get("slot", 1)
         self._slots[slot].replace(rows)
-        self._journal.record(slot=slot, version=(self.version or 0) + 1 if version is None else version)
+        version = (self.version or 0) + 1 if version is None else version
+        self._journal.record(slot=slot, version=version, made_with=made_with)
 
     def upserted(self, changes: DataFrame, key: list[str]) -> DataFrame:
         """The current rows, with materialized ``changes`` in place of or besides those with the same key."""

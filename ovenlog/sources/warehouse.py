@@ -1,9 +1,9 @@
 """The folder that holds the two stored logs and everything that is kept about them."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,32 @@ from pyspark.sql import functions as F
 from ovenlog.functions.calendar import is_one_of, month_start
 from ovenlog.functions.dates import DATE_PATTERNS
 from ovenlog.operators.control_limits import MOMENTS_SCHEMA
-from ovenlog.operators.joins import broadcast_if_small, fits_broadcast
-from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION, PRODUCTION_KEY, Log
-from ovenlog.session import materialize, run_together
+from ovenlog.operators.joins import fits_broadcast
+from ovenlog.operators.loading import FILE_KEY, LEDGER_COUNTS
+from ovenlog.operators.selection import in_period, latest_day
+from ovenlog.schemas import DELIVERY, PRODUCTION, PRODUCTION_KEY, Log
+from ovenlog.session import run_together
 from ovenlog.sources.outbox import Outbox
-from ovenlog.sources.storage import Storage
-from ovenlog.sources.tables import BATCH, BatchTable, Journal, SnapshotTable, Table
+from ovenlog.sources.rewrites import Rewrite
+from ovenlog.sources.tables import BATCH, BatchTable, Journal, SnapshotTable
 
 # The line that a row came from. Both are null on imported history.
 SOURCE_SCHEMA = "file_id bigint, line_no bigint"
-QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, target string, reject_reason string, line_text string"
+DUPLICATE_SCHEMA = (
+    "production_date date, sku string, category string, qty_produced bigint, qty_defective bigint, "
+    f"{SOURCE_SCHEMA}, arrived_at timestamp_ntz"
+)
+QUARANTINE_SCHEMA = f"{SOURCE_SCHEMA}, target string, reject_reason string, line_text string, arrived_at timestamp_ntz"
 LEDGER_SCHEMA = (
     "file_id bigint, target string, rows_read bigint, rows_inserted bigint, rows_duplicate bigint, "
-    "rows_rejected bigint, archive_name string, arrived_at timestamp_ntz"
+    "rows_rejected bigint, archive_name string, arrived_at timestamp_ntz, file_path string"
+)
+WITHDRAWAL_SCHEMA = f"target string, {SOURCE_SCHEMA}, action string, log_date date, sku string, qty bigint"
+RUN_LOG_SCHEMA = (
+    "started_at timestamp, file_id bigint, file_path string, status string, "
+    "production_added bigint, deliveries_added bigint, error string"
 )
 LIMITS_SCHEMA = f"{MOMENTS_SCHEMA}, mean_defect double, sigma double, ucl double, is_breached boolean"
-MONTH = "production_month"
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
@@ -34,12 +44,38 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
     return Journal(spark, folder).exists()
 
 
+def file_order(log: Log) -> list[str]:
+    """How a log's files are sorted. With the SKU first, reading a few SKUs' history skips most of each file."""
+    return ["sku", log.date_column]
+
+
+class Extent(NamedTuple):
+    """The greatest id and the latest date among the rows that a batch adds to a log."""
+
+    last_id: int
+    last_day: date
+
+
+class Ledger(BatchTable):
+    """What became of each file's lines. A stream may load a file in parts, which are stored as they come."""
+
+    def parts(self, after_batch: int = 0) -> DataFrame:
+        """One row per batch, file and target."""
+        return super().read(after_batch)
+
+    def read(self, after_batch: int = 0) -> DataFrame:
+        """One row per file and target, under the last batch that loaded some of it."""
+        sums = (F.sum(name).alias(name) for name in LEDGER_COUNTS)
+        others = (F.max(name).alias(name) for name in ("archive_name", "arrived_at", "file_path", BATCH))
+        return self.parts(after_batch).groupBy(FILE_KEY).agg(*sums, *others)
+
+
 class Warehouse:
-    """The logs, the quarantine and the ledger share one journal, so a load appears in all four at once.
+    """All ``tables`` share one journal, so a load appears in all of them at once.
 
-    Production is also partitioned by month and sorted by date, so that the rows of a day are quick to find.
-    ``limits`` holds each SKU's moments and control limit as of the batch that is its version.
-    ``date_patterns`` are the spellings that loads accept, in order of preference.
+    Every loaded line is in a log, in ``quarantine`` or, if it lost to another row of its date and SKU, in
+    ``duplicates``. The logs are partitioned by month. ``limits`` holds each SKU's moments and control limit
+    as of the batch that is its version. ``date_patterns`` are the spellings that loads accept, best first.
     """
 
     def __init__(self, spark: SparkSession, folder: str, date_patterns: Sequence[str] = DATE_PATTERNS) -> None:
@@ -47,27 +83,33 @@ class Warehouse:
         self.folder = folder
         self.date_patterns = date_patterns
         self.journal = Journal(spark, folder)
-        self.production = self._table(PRODUCTION.table, f"{PRODUCTION.schema}, {SOURCE_SCHEMA}, {MONTH} date", MONTH)
-        self.deliveries = self._table(DELIVERY.table, f"{DELIVERY.schema}, {SOURCE_SCHEMA}")
-        self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
-        self.ledger = self._table("ledger", LEDGER_SCHEMA)
+        self.tables: list[BatchTable] = []
+        self.production, self.deliveries = (
+            self._add(log.table, f"{log.schema}, {SOURCE_SCHEMA}, {log.month_column} date", log.month_column)
+            for log in (PRODUCTION, DELIVERY)
+        )
+        self.duplicates = self._add("duplicates", DUPLICATE_SCHEMA)
+        self.quarantine = self._add("quarantine", QUARANTINE_SCHEMA)
+        self.withdrawals = self._add("withdrawals", WITHDRAWAL_SCHEMA)
+        self.ledger = Ledger(spark, f"{folder}/ledger", LEDGER_SCHEMA, self.journal)
+        self.tables.append(self.ledger)
         self.limits = SnapshotTable(spark, f"{folder}/limits", LIMITS_SCHEMA)
         self.outbox = Outbox(spark, f"{folder}/outbox")
-        self._rewrite = Table(spark, f"{folder}/_rewrite", self.production.files.schema)
+        self.run_log = BatchTable(spark, f"{folder}/run_log", RUN_LOG_SCHEMA, Journal(spark, f"{folder}/run_log"))
 
     def log(self, log: Log) -> BatchTable:
         """The table of either log."""
         return {PRODUCTION: self.production, DELIVERY: self.deliveries}[log]
 
     def create_tables(self) -> None:
-        """Create both logs if they are absent. Stored rows are left alone."""
-        for log in LOGS:
-            Storage(self.spark).make_folder(self.log(log).files.path)
+        """Create both logs, empty but with their columns, if they are absent. Stored rows are left alone."""
+        self.production.create()
+        self.deliveries.create()
 
     def create_views(self) -> None:
         """Let Spark SQL query the committed rows under the names of their tables."""
-        for table in (self.production, self.deliveries, self.quarantine, self.ledger):
-            table.read().createOrReplaceTempView(table.files.path.rpartition("/")[2])
+        for table in (*self.tables, self.run_log):
+            table.read().createOrReplaceTempView(table.name)
 
     @property
     def last_ids(self) -> dict[str, int]:
@@ -76,64 +118,66 @@ class Warehouse:
 
     @property
     def last_rewrite(self) -> int:
-        """The last batch that changed stored production rows; 0 if none has."""
+        """The last batch after which the limits can no longer be brought up to date from new rows; 0 if none."""
         return self.journal.get("last_rewrite", 0)
 
-    def production_on(self, days: Collection[date]) -> DataFrame:
-        """The stored production rows of some days. Only their months are opened."""
-        months = {day.replace(day=1) for day in days}
-        return self.production.read().where(is_one_of(MONTH, months) & is_one_of("production_date", days))
+    def latest_day(self) -> date | None:
+        """The last date of the production log. Loads keep it in the journal, so it is rarely searched for."""
+        known = self.journal.get("latest_day")
+        return date.fromisoformat(known) if known else latest_day(self.production.read())
 
     def production_near(self, rows: DataFrame) -> DataFrame:
         """A cheap selection of the stored production that has every row with the key of one of ``rows``.
 
-        It is cut down to their days and, if they are few, to their very keys. A small load that reaches
-        far back then scans that history, but does not shuffle it.
+        Only their months are opened. It is then cut down to their very keys if these are few, and else to
+        their days. A small load that reaches far back scans that history, but does not shuffle it.
         """
         keys = rows.select(PRODUCTION_KEY)
-        days, are_few = run_together(
-            self.spark, keys.select("production_date").distinct().collect, partial(fits_broadcast, keys)
-        )
-        stored = self.production_on([day for (day,) in days])
-        return stored.join(F.broadcast(keys), PRODUCTION_KEY, "left_semi") if are_few else stored
+        spans = keys.groupBy(month_start("production_date")).agg(F.min("production_date"), F.max("production_date"))
+        found, are_few = run_together(self.spark, spans.collect, partial(fits_broadcast, keys))
+        if not found:
+            return self.production.files.empty()
+        months, firsts, lasts = zip(*found)
+        stored = self.production.read().where(is_one_of(PRODUCTION.month_column, months))
+        stored = in_period(stored, min(firsts), max(lasts))
+        if are_few:
+            return stored.join(F.broadcast(keys), PRODUCTION_KEY, "left_semi")
+        # Years have four digits, so there are fewer than four million days.
+        return stored.join(F.broadcast(keys.select("production_date").distinct()), "production_date", "left_semi")
 
     def begin_batch(self) -> None:
         """Get ready to stage a batch, finishing or discarding what an interrupted job left."""
         self.create_tables()
         self.finish_rewrite()
-        for table in (self.production, self.deliveries, self.quarantine, self.ledger):
+        for table in self.tables:
             table.discard_staged()
 
     def stage(self, log: Log, rows: DataFrame) -> None:
-        """Stage new rows of a log, given with their id and source line."""
-        if log == PRODUCTION:
-            rows = rows.withColumn(MONTH, month_start("production_date"))
-            rows = rows.sortWithinPartitions(MONTH, "production_date")
-        self.log(log).stage(rows)
-
-    def stage_rewrite(self, changed: DataFrame) -> dict[str, Any]:
-        """Stage new copies of the partitions that hold ``changed`` production rows; return the facts to commit."""
-        changed = materialize(changed)
-        partition = F.concat_ws("/", F.col(BATCH).cast("string"), F.col(MONTH).cast("string"))
-        touched = [name for (name,) in changed.select(partition).distinct().collect()]
-        if not touched:
-            return {}
-        stored = self.production.read().where(partition.isin(touched))
-        kept = stored.join(broadcast_if_small(changed.select(PRODUCTION_KEY)), PRODUCTION_KEY, "left_anti")
-        self._rewrite.replace(kept.unionByName(changed))
-        return {"last_rewrite": self.journal.batch_no + 1, "is_rewriting": True}
-
-    def commit(self, last_ids: Mapping[str, int], **facts: Any) -> None:
-        """Make the staged batch visible, together with any further facts about the job's progress."""
-        self.journal.commit(last_ids={**self.last_ids, **last_ids}, **facts)
+        """Stage new rows of a log, given with their id and source line, in few files per month."""
+        by_month = rows.withColumn(log.month_column, month_start(log.date_column)).hint("rebalance", log.month_column)
+        self.log(log).stage(by_month.sortWithinPartitions(log.month_column, *file_order(log)))
+
+    def rewrite(self, table: BatchTable) -> Rewrite:
+        """Where the next batch stages new copies of a table's partitions. Name the table in :meth:`commit`."""
+        return Rewrite(table, self.folder, self.journal.batch_no + 1)
+
+    def commit(self, added: Mapping[str, Extent], rewritten: Sequence[BatchTable] = (), **facts: Any) -> None:
+        """Make the staged batch visible, given what it ``added`` per target and any further facts about the job."""
+        kept = {"last_ids": {**self.last_ids, **{target: extent.last_id for target, extent in added.items()}}}
+        if extent := added.get(PRODUCTION.target):
+            earlier = PRODUCTION.target in self.last_ids and self.latest_day()
+            kept["latest_day"] = max(earlier or date.min, extent.last_day).isoformat()
+        self.journal.commit(**{**kept, "rewritten": [table.name for table in rewritten], **facts})
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
-        """Put a committed rewrite in place. Its staged copy stays, so an interrupted swap can be done again."""
-        if self.journal.get("is_rewriting"):
-            rows = self._rewrite.read().sortWithinPartitions(BATCH, MONTH, "production_date")
-            self.production.files.replace_partitions(rows)
-            self.journal.record(is_rewriting=False)
-
-    def _table(self, name: str, schema: str, *partition_by: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, self.journal, partition_by)
+        """Put the partitions in place that the last commit rewrote, unless that is done."""
+        if names := self.journal.get("rewritten"):
+            for table in self.tables:
+                if table.name in names:
+                    Rewrite(table, self.folder, self.journal.batch_no).swap()
+            self.journal.record(rewritten=[])
+
+    def _add(self, name: str, schema: str, *partition_by: str) -> BatchTable:
+        self.tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, self.journal, partition_by))
+        return self.tables[-1]

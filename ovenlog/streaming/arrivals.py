@@ -5,31 +5,31 @@ spread over several micro-batches. Which production row of a key is the first de
 nothing else does. The warehouse is the only state, so a key is remembered however long ago it came.
 """
 
+import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ovenlog.functions.fields import is_data_line
 from ovenlog.functions.file_names import triggers_run
-from ovenlog.jobs.daily import publish_stage, run_daily_operations
-from ovenlog.jobs.ingest import archive_files, load_lines
+from ovenlog.jobs.daily import has_work, publish_stage, run_and_log
+from ovenlog.jobs.ingest import archive_files, check_for_load, log_last_batch, not_loaded_before, stage_load
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.validation import routed_files
-from ovenlog.schemas import ENTRY_SCHEMA, LOGS, Log
-from ovenlog.session import materialize, scratch_folder
+from ovenlog.schemas import ENTRY_SCHEMA, LOGS, SOURCE_LINE, Log
+from ovenlog.session import cached, materialize, scratch_folder
 from ovenlog.sources.drop_folder import DropFolder
 from ovenlog.sources.tables import Table
 from ovenlog.sources.warehouse import Warehouse
 from ovenlog.streaming.lifecycle import is_new_batch, start
 
-ARRIVAL_SCHEMA = f"{ENTRY_SCHEMA}, line_no bigint, line_text string"
+logger = logging.getLogger(__name__)
 
-# How long a file must have been left alone before the watcher takes it for completely copied.
-SETTLING_TIME = timedelta(seconds=3)
+ARRIVAL_SCHEMA = f"{ENTRY_SCHEMA}, line_no bigint, line_text string"
 WATCH_INTERVAL = "10 seconds"
 
 
@@ -56,13 +56,19 @@ def load_arrivals(
     """Load each micro-batch as one batch of the warehouse, and then call ``after_load``.
 
     The micro-batch's id is committed with its rows, so one that Spark offers again is not loaded again.
+    Neither is a line that the shipper sends again in a later micro-batch.
     """
     name = "_".join(["stream", *(log.target for log in logs)])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(batch_id, warehouse.journal.get(name)):
             files = materialize(routed_files(batch.drop("line_no", "line_text").distinct(), logs))
-            load_lines(warehouse, files, batch.select("file_id", "line_no", "line_text"), logs, **{name: batch_id})
+            lines = materialize(batch.select(*SOURCE_LINE, "line_text").dropDuplicates(SOURCE_LINE))
+            warehouse.begin_batch()
+            with cached(not_loaded_before(warehouse, files, check_for_load(warehouse, files, lines, logs))) as checked:
+                added = stage_load(warehouse, files, checked, logs)
+            warehouse.commit(added, **{name: batch_id})
+            log_last_batch(warehouse)
         if after_load:
             after_load()
 
@@ -91,20 +97,53 @@ def archive_consumed(
 
 
 def watch_drop_folder(
-    folder: DropFolder,
-    warehouse: Warehouse,
-    rule: LimitRule = THREE_SIGMA,
-    interval: str = WATCH_INTERVAL,
-    settling_time: timedelta = SETTLING_TIME,
+    folder: DropFolder, warehouse: Warehouse, rule: LimitRule = THREE_SIGMA, interval: str = WATCH_INTERVAL
 ) -> StreamingQuery:
-    """Keep looking at a drop folder and run the daily operations on the files that have settled in it.
+    """Keep looking at a drop folder and do the daily run whenever there is work. No failure ends the watching.
 
     A clock drives this stream. Spark's file source would not do, since it remembers files by path and
     kitchens upload under the same name day after day. All progress is in the warehouse, none in the checkpoint.
     """
 
-    def look(_tick: DataFrame, _batch_id: int) -> None:
-        run_daily_operations(folder, warehouse, datetime.now(UTC).replace(tzinfo=None) - settling_time, rule)
+    def look(_tick: DataFrame) -> None:
+        if has_work(folder, warehouse, rule):
+            run_and_log(folder, warehouse, rule=rule)
 
     clock = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(clock.writeStream.foreachBatch(look), scratch_folder(warehouse.spark, "watcher"), interval)
+    return start(_despite_failures(clock, look), scratch_folder(warehouse.spark, "watcher"), interval)
+
+
+def watch_entries(
+    entries: DataFrame,
+    folder: DropFolder,
+    warehouse: Warehouse,
+    rule: LimitRule = THREE_SIGMA,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """The same watcher, woken by a stream of the folder's entries in place of a clock.
+
+    Each micro-batch starts one daily run, over all waiting files up to the latest that was announced. So
+    the files that a failed run leaves behind are loaded with the next arrival.
+    """
+    journal = warehouse.run_log.journal
+
+    def run(batch: DataFrame) -> None:
+        cutoff = datetime.fromisoformat(journal.get("announced_before", datetime.min.isoformat()))
+        if latest := batch.agg(F.max("arrived_at")).first()[0]:
+            cutoff = max(cutoff, latest + timedelta.resolution)
+            journal.record(announced_before=cutoff.isoformat())
+        run_and_log(folder, warehouse, cutoff, rule)
+
+    return start(_despite_failures(entries, run), f"{warehouse.folder}/_checkpoints/watcher", interval)
+
+
+def _despite_failures(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Handle each micro-batch, and go on even if the folder cannot be listed or the run log cannot be written."""
+
+    def attempt(batch: DataFrame, _batch_id: int) -> None:
+        try:
+            handle(batch)
+        except Exception:
+            logger.exception("The watcher could not start or log a run, and will try again.")
+
+    return stream.writeStream.foreachBatch(attempt)

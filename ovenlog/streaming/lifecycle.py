@@ -24,3 +24,14 @@ def is_new_batch(batch_id: int, last_written: int | None) -> bool:
     if last_written is not None and batch_id < last_written:
         raise RuntimeError(f"The tables hold batch {last_written}, but the checkpoint is back at {batch_id}.")
     return batch_id != last_written
+
+
+def await_batch(query: StreamingQuery, batch_id: int) -> None:
+    """Wait until a running stream has worked through a micro-batch, and raise if it ends before that.
+
+    ``processAllAvailable`` alone can return on a look at the source that began just before the data came.
+    """
+    while not any(done.batchId >= batch_id and "addBatch" in done.durationMs for done in query.recentProgress):
+        query.processAllAvailable()
+        if not query.isActive:
+            raise RuntimeError(f"The stream was stopped before its batch {batch_id}.")

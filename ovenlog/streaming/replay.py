@@ -30,14 +30,17 @@ def arrival_position() -> Column:
 class Replay:
     """A copy of some rows in the shared folder, which reaches its stream one part at a time.
 
-    A part is any number of files, so a micro-batch is as parallel as the table is large.
+    A part is any number of files, so a micro-batch is as parallel as the table is large. Parts without
+    rows are skipped, except those up to the number ``at_least``, which arrive as empty micro-batches.
     """
 
-    def __init__(self, parts: DataFrame, schema: str) -> None:
+    def __init__(self, parts: DataFrame, schema: str, at_least: int = 0) -> None:
         spark = parts.sparkSession
         self._storage = Storage(spark)
         self._folder = scratch_folder(spark, "replay")
         parts.write.partitionBy(PART).parquet(f"{self._folder}/held")
+        for part in range(1, at_least + 1):
+            parts.drop(PART).limit(0).write.parquet(f"{self._folder}/held/{PART}={part}", mode="ignore")
         held = (entry.name for entry in self._storage.list_folder(f"{self._folder}/held") if entry.is_directory)
         self._held = sorted(int(name.partition("=")[2]) for name in held)
         self._storage.make_folder(f"{self._folder}/released")

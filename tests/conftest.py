@@ -76,6 +76,8 @@ def only_scalable_plans(spark, monkeypatch):
 
 @pytest.fixture(scope="session")
 def datasets():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

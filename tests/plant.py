@@ -34,10 +34,10 @@ class Plant:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, str(self.table_dir))
 
-    def drop(self, name: str, lines: Iterable[str], ending: str = "\n") -> None:
+    def drop(self, name: str, lines: Iterable[str], ending: str = "\n", encoding: str = "utf-8") -> None:
         """Let a whole file arrive, a minute after the one before."""
         draft, path = self.drop_dir.parent / "draft", self.drop_dir / name
-        draft.write_bytes("".join(line + ending for line in lines).encode())
+        draft.write_bytes("".join(line + ending for line in lines).encode(encoding))
         os.utime(draft, (self._clock.timestamp(),) * 2)
         path.parent.mkdir(exist_ok=True)
         draft.rename(path)
@@ -55,7 +55,8 @@ class Plant:
     def everything(self) -> list:
         """The files and the rows of every table, to compare two plants."""
         warehouse = self.warehouse
-        tables = [warehouse.production, warehouse.deliveries, warehouse.quarantine, warehouse.ledger, warehouse.limits]
+        tables = [*warehouse.tables, warehouse.limits]
+        tables.remove(warehouse.withdrawals)
         tables += [warehouse.outbox.alerts, warehouse.outbox.alert_charts, warehouse.outbox.reports]
         return [self.waiting(), self.archived(), *(tuples(table.read()) for table in tables)]
 

@@ -24,6 +24,7 @@ TABLE_SCHEMAS = {
     "drop_lines": schemas.LINE_SCHEMA,
     "products": schemas.PRODUCT_SCHEMA,
     "stores": schemas.STORE_SCHEMA,
+    "quarantined_lines": schemas.QUARANTINED_SCHEMA,
 }
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -3,10 +3,12 @@ import inspect
 import pytest
 
 from ovenlog.cli import PLAN_PARAMETERS, main
+from ovenlog.jobs.history import import_history
+from ovenlog.plans import dashboard
 from ovenlog.plans.catalog import all_plans
 from ovenlog.schemas import PRODUCTION
 from ovenlog.sources.csv_export import read_export
-from tests.support import PRODUCTION_HEADER, csv_lines, day, history, numbered, tuples, write_dataset
+from tests.support import PRODUCTION_HEADER, csv_lines, day, history, numbered, production_frame, tuples, write_dataset
 
 
 @pytest.fixture
@@ -90,6 +92,40 @@ def test_repaired_lines_can_be_dropped_again(plant, run, tmp_path):
     assert tuples(plant.warehouse.production.read(after_batch=1), "production_date", "qty_produced") == [(day(5), 7)]
 
 
+def test_a_quarantined_line_is_reloaded_compacted_and_withdrawn(plant, run):
+    plant.drop("production.csv", [PRODUCTION_HEADER, "11th Oct 2025,SKU_Rye,Bread,7,0"])
+    for command in ("ingest", "reload", "compact"):
+        run(command)
+    assert tuples(plant.warehouse.production.read(), "batch_no") == [(1,)] * 6
+    run("withdraw", plant.warehouse.ledger.read().first().file_id)
+    assert tuples(plant.warehouse.production.read(), "id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_a_file_that_has_not_settled_is_left_by_every_load(plant, run):
+    (plant.drop_dir / "production.csv").write_text(f"{PRODUCTION_HEADER}\n2025-10-11,SKU_Rye,Bread,12")
+    for command in ("ingest", "correct", "daily"):
+        run(command, "--settle", 3600)
+    assert plant.waiting() == ["production.csv"]
+    assert plant.warehouse.ledger.read().isEmpty()
+
+
+def test_the_dashboard_opens_on_a_warehouse_with_all_skus_the_latest_day_and_its_week(spark, plant):
+    stored = history("SKU_Rye", [1] * 12) + history("SKU_Tart", [2] * 11, category="Cake")
+    import_history(plant.warehouse, {PRODUCTION: production_frame(spark, stored)})
+    folder = str(plant.table_dir)
+    plans = {name: plan for name, plan in all_plans().items() if plan.__module__ == dashboard.__name__}
+    sizes = {name: len(plan(spark, folder).collect()) for name, plan in plans.items()}
+    assert all(sizes.values())
+    assert [sizes[f"filter_{name}"] for name in ("skus", "day", "period", "as_of")] == [23, 1, 15, 23]
+    assert dashboard.filter_day(spark, folder, skus=["SKU_Tart"]).isEmpty()
+
+    chosen = {"day": day(1), "skus": ["SKU_Tart"]}
+    assert tuples(dashboard.defective_units_ranking(spark, folder, **chosen)) == [("SKU_Tart", 40, 1)]
+    assert tuples(dashboard.defect_rate_ranking(spark, folder, **chosen), "defect_rate") == [(2.0,)] * 3
+    bars = dashboard.volume_ranking(spark, folder, period=(day(0), day(2)), **chosen)
+    assert tuples(bars, "view_name", "qty_produced") == [("cumulative", 2000), ("day", 1000), ("period", 3000)]
+
+
 def test_every_plan_is_listed_with_what_it_does(capsys):
     main(["plans"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

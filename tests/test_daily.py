@@ -3,7 +3,7 @@
 import pytest
 
 from ovenlog.jobs import corrections, daily, monitor, reporting
-from ovenlog.operators.control_limits import check_breaches
+from ovenlog.operators.control_limits import LimitRule, check_breaches
 from ovenlog.sources.outbox import Outbox
 from tests.plant import PlannedCrash, Plant
 from tests.support import (
@@ -61,7 +61,7 @@ def test_a_backfill_replaces_only_the_days_that_it_is_given(spark, outbox):
 def test_a_run_that_crashes_at_every_commit_ends_like_one_that_never_does(spark, tmp_path, crashes):
     steady, unlucky = Plant(spark, tmp_path / "steady"), Plant(spark, tmp_path / "unlucky")
     for plant in (steady, unlucky):
-        drop_production(plant, BREACH)
+        drop_production(plant, BREACH + BREACH[:1])
         # The subtotal is a made-up stray line for the quarantine.
         plant.drop("delivery.csv", [DELIVERY_HEADER, "2025-10-06,SKU_Rye,Store_9,4", "Subtotal,4"])
     run_day(steady)
@@ -101,3 +101,21 @@ def test_the_limits_table_follows_new_rows_and_corrections(plant):
     drop_production(plant, history("SKU_Rye", [2.5], start=10))
     corrections.apply_corrections(plant.folder, plant.warehouse)
     assert_current()
+
+
+def test_a_changed_rule_reaches_the_limits_and_the_alerts_without_new_rows(plant):
+    drop_production(plant, history("SKU_Rye", [1, 3] * 5 + [4]))
+    for rule, n_breached in ((LimitRule(), 0), (LimitRule(sigmas=1), 1)):
+        daily.run_daily_operations(plant.folder, plant.warehouse, rule=rule)
+        assert plant.warehouse.limits.read().where("is_breached").count() == n_breached
+        assert plant.warehouse.outbox.alerts.read().count() == n_breached
+
+
+def test_quantities_at_the_edge_of_64_bits_block_no_later_run(plant):
+    lots = {"SKU_Rye": (2**63 - 1, 0), "SKU_Tart": (100, 0), "SKU_Roll": (5, -(2**63))}
+    drop_production(plant, [(day(0), sku, "Bread", *lot) for sku, lot in lots.items()])
+    run_day(plant)
+    drop_production(plant, history("SKU_Rye", [2], start=1))
+    run_day(plant)
+    reports = tuples(plant.warehouse.outbox.reports.read().where("sku = 'SKU_Rye'"), "total_good", "yield_pct")
+    assert_close(reports, [(980, 98.0), (None, 200.0)])

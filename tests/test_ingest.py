@@ -1,14 +1,18 @@
 """Loading real CSV files. Their content, including the broken lines, is made up for the tests."""
 
+import os
 import shutil
 
+import duckdb
 import pytest
 
-from ovenlog.jobs import corrections, history, ingest
+from ovenlog.jobs import corrections, history, ingest, repairs
 from ovenlog.schemas import DELIVERY, LOGS, PRODUCTION
+from ovenlog.sources import drop_folder
 from ovenlog.sources.dataset import Dataset
 from ovenlog.sources.drop_folder import open_drop_folder
 from ovenlog.sources.warehouse import Warehouse
+from tests.plant import PlannedCrash
 from tests.support import DELIVERY_HEADER, PRODUCTION_HEADER, day, delivery_frame, production_frame, tuples
 
 DIRTY_FILE = [
@@ -88,13 +92,83 @@ def test_a_copy_with_the_same_name_time_and_size_is_archived_beside_the_original
     assert plant.warehouse.deliveries.read().count() == 2
 
 
-def test_a_name_that_hadoop_cannot_open_holds_up_no_other_file(plant, caplog):
-    for name in ("delivery 18:30.csv", "delivery.csv"):
-        plant.drop(name, DELIVERY_FILE)
+def test_every_matching_name_is_loaded_page_by_page_even_after_a_failed_attempt(plant, monkeypatch):
+    def fail(*_, **__):
+        raise PlannedCrash
+
+    monkeypatch.setattr(drop_folder, "FILES_PER_PAGE", 2)
+    stems = ["14:30 delivery", "_delivery", ".delivery", "%5Fdelivery", "{a,b}*? 100%25 delivery\\", "delivery"]
+    for stem in stems:
+        plant.drop(f"{stem}.csv", DELIVERY_FILE)
+    with monkeypatch.context() as patch, pytest.raises(PlannedCrash):
+        patch.setattr(ingest, "stage_lines", fail)
+        plant.ingest()
+    assert not plant.archived()
+
+    plant.drop("_delivery.csv", DELIVERY_FILE)
+    for n_files in (6, 7):
+        plant.ingest()
+        assert plant.warehouse.deliveries.read().count() == 2 * n_files
+    assert plant.waiting() == []
+    assert sorted(name.rpartition("_2025")[0] for name in plant.archived()) == sorted([*stems, "_delivery"])
+
+
+def test_lines_that_are_not_utf8_are_quarantined_and_never_merged(plant):
+    lines = [f"2025-10-06,{sku},Bread,1,0" for sku in ("SKU_Pâte", "SKU_Päte", "SKU_Rye")]
+    plant.drop("production.csv", [PRODUCTION_HEADER, *lines], ending="\r\n", encoding="cp1252")
+    plant.ingest()
+    repairs.reload_quarantine(plant.warehouse)
+    assert tuples(plant.warehouse.production.read(), "sku") == [("SKU_Rye",)]
+    assert tuples(plant.warehouse.quarantine.read(), "reject_reason") == [("bad_encoding",)] * 2
+    assert all("SKU_Pâte".encode("cp1252") in content for content in plant.archived().values())
+
+
+def drop_cut_off(plant):
+    """Let a delivery file arrive in mid-line, and return what completes it without making it look recent."""
+    plant.drop("delivery.csv", [f"{DELIVERY_HEADER}\n2025-10-06,A,S,5\n2025-10-06,B,S,12"], ending="")
+
+    def finish():
+        with (plant.drop_dir / "delivery.csv").open("a") as file:
+            file.write("00\n2025-10-06,C,S,7\n")
+        os.utime(plant.drop_dir / "delivery.csv", (0, 0))
+
+    return finish
+
+
+def test_a_file_that_grows_during_a_load_waits_and_holds_up_no_other(plant, monkeypatch):
+    pending, stage_lines = [drop_cut_off(plant)], ingest.stage_lines
+
+    def stage_while_copying(*args, **kwargs):
+        added = stage_lines(*args, **kwargs)
+        while pending:
+            pending.pop()()
+        return added
+
+    monkeypatch.setattr(ingest, "stage_lines", stage_while_copying)
+    plant.drop("delivery_whole.csv", [DELIVERY_HEADER, "2025-10-06,D,S,1"])
+    for expected in ([("D", 1)], [("A", 5), ("B", 1200), ("C", 7), ("D", 1)]):
+        plant.ingest()
+        assert tuples(plant.warehouse.deliveries.read(), "sku", "qty_delivered") == expected
+
+
+def test_a_file_that_grows_between_its_load_and_its_archiving_is_set_aside(plant, caplog):
+    finish = drop_cut_off(plant)
+    ingest.load_waiting_files(plant.folder, plant.warehouse)
+    finish()
     plant.ingest()
-    assert plant.waiting() == ["delivery 18:30.csv"]
-    assert "delivery 18:30.csv" in caplog.text
     assert plant.warehouse.deliveries.read().count() == 2
+    assert len(list(plant.archive_dir.glob("changed/*/delivery.csv"))) == 1
+    assert "'delivery.csv' changed after it was loaded" in caplog.text
+
+
+def test_new_tables_are_empty_and_show_any_reader_their_columns(spark, plant):
+    for _ in range(2):
+        plant.warehouse.create_tables()
+    for log in LOGS:
+        table = spark.read.parquet(str(plant.table_dir / log.table))
+        assert table.isEmpty()
+        assert ", ".join(map(" ".join, table.dtypes)).startswith(log.schema)
+        assert duckdb.read_parquet(f"{plant.table_dir}/{log.table}/**/*.parquet").columns[1] == log.date_column
 
 
 def test_a_file_cut_into_many_splits_keeps_its_line_numbers(plant, configure):
@@ -118,8 +192,10 @@ def test_screening_before_a_load_does_not_double_the_quarantine(plant):
     plant.drop("production.csv", DIRTY_FILE)
     for _ in range(2):
         assert ingest.screen_waiting_files(plant.folder, plant.warehouse).count() == 3
+        assert plant.warehouse.quarantine.read().count() == 3
     plant.ingest()
     assert plant.warehouse.quarantine.read().count() == 3
+    assert tuples(plant.warehouse.ledger.read(), *COUNTS) == [(8, 3, 2, 3)]
 
 
 def test_a_captured_folder_is_archived_whole_and_loaded_only_once(spark, awkward_dataset, tmp_path):

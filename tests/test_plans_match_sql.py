@@ -7,6 +7,7 @@ from ovenlog.plans import (
     dashboard_sql,
     deliveries,
     deliveries_sql,
+    examples,
     loads,
     loads_sql,
     models,
@@ -27,6 +28,7 @@ STATEMENTS = {
     loads.load_production: loads_sql.LOADED_PRODUCTION,
     loads.load_deliveries: loads_sql.APPENDED_DELIVERIES,
     loads.apply_corrections: loads_sql.CORRECTED_PRODUCTION,
+    loads.withdraw_uploads: loads_sql.WITHDRAWN_ROWS,
     loads.validate_rows: loads_sql.QUARANTINED_LINES,
     loads.ensure_tables: loads_sql.STORED_ROW_COUNTS,
     loads.import_history: loads_sql.MONTHLY_CONTROL_TOTALS,
@@ -56,18 +58,18 @@ STATEMENTS = {
     dashboard.date_bounds: dashboard_sql.DATE_BOUNDS,
     dashboard.date_labels: dashboard_sql.DATE_LABELS,
     dashboard.number_labels: dashboard_sql.NUMBER_LABELS,
-    dashboard.filter_skus: dashboard_sql.ROWS_OF_SKUS,
-    dashboard.filter_day: dashboard_sql.ROWS_ON_DAY,
-    dashboard.filter_period: dashboard_sql.ROWS_IN_PERIOD,
-    dashboard.filter_as_of: dashboard_sql.ROWS_UP_TO_DAY,
+    examples.example_sku_rows: dashboard_sql.ROWS_OF_SKUS,
+    examples.example_day_rows: dashboard_sql.ROWS_ON_DAY,
+    examples.example_period_rows: dashboard_sql.ROWS_IN_PERIOD,
+    examples.example_rows_to_date: dashboard_sql.ROWS_UP_TO_DAY,
     dashboard.latest_day_rows: dashboard_sql.ROWS_ON_LATEST_DAY,
     dashboard.latest_day_yield: dashboard_sql.LATEST_DAY_YIELD,
-    dashboard.selected_day_yield: dashboard_sql.SELECTED_DAY_YIELD,
+    examples.example_day_yield: dashboard_sql.SELECTED_DAY_YIELD,
     dashboard.worst_skus: dashboard_sql.WORST_SKUS,
-    dashboard.reject_table: dashboard_sql.REJECT_TABLE,
-    dashboard.daily_sku_summary: dashboard_sql.DAILY_SKU_SUMMARY,
-    dashboard.period_sku_summary: dashboard_sql.PERIOD_SKU_SUMMARY,
-    dashboard.cumulative_sku_summary: dashboard_sql.CUMULATIVE_SKU_SUMMARY,
+    examples.example_reject_table: dashboard_sql.REJECT_TABLE,
+    examples.example_day_summary: dashboard_sql.DAILY_SKU_SUMMARY,
+    examples.example_period_summary: dashboard_sql.PERIOD_SKU_SUMMARY,
+    examples.example_cumulative_summary: dashboard_sql.CUMULATIVE_SKU_SUMMARY,
     dashboard.volume_ranking: dashboard_sql.VOLUME_RANKING,
     dashboard.defect_rate_ranking: dashboard_sql.DEFECT_RATE_RANKING,
     dashboard.defective_units_ranking: dashboard_sql.DEFECTIVE_UNITS_RANKING,
@@ -114,6 +116,7 @@ STATEMENTS = {
     streams.stream_drop_folder: streams_sql.LANDED_FILES,
     streams.stream_idempotent_load: uploads_sql.NEW_PRODUCTION_ROWS,
     streams.stream_load_deliveries: streams_sql.DELIVERIES_PER_DAY_AND_STORE,
+    streams.stream_run_log: streams_sql.RUN_LOG,
     streams.stream_archive_sources: streams_sql.ENTRIES_AFTER_ARCHIVING,
     streams.stream_spc_limits: streams_sql.CURRENT_LIMITS,
     streams.stream_daily_yield: streams_sql.DAILY_YIELD,

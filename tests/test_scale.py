@@ -6,13 +6,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ovenlog.cli import main
 from ovenlog.jobs.history import import_history
-from ovenlog.operators import traceability, validation
+from ovenlog.jobs.monitor import monitor_warehouse, refresh_limits
+from ovenlog.operators import joins, traceability, validation
 from ovenlog.operators.joins import fits_broadcast, look_up
 from ovenlog.operators.ordering import ascending, with_ranks
 from ovenlog.plans import dashboard, deliveries, models, quality, reports
 from ovenlog.schemas import ENTRY_SCHEMA, PRODUCTION
-from tests.support import ARRIVAL, day, frame, history, physical_plan, production_frame, tuples, unscalable_steps
+from tests.support import (
+    ARRIVAL,
+    before_each_action,
+    day,
+    frame,
+    history,
+    physical_plan,
+    production_frame,
+    tuples,
+    unscalable_steps,
+)
 
 N_ROWS = 150_000
 
@@ -107,7 +119,46 @@ def test_a_load_looks_for_known_keys_only_on_its_own_days(spark, plant, monkeypa
     near = plant.warehouse.production_near(arriving)
     assert tuples(near, "production_date", "sku") == [(day(30), "SKU_Roll"), (day(30), "SKU_Rye")]
     assert re.search(r"PartitionFilters: .*production_month.*2025-11-01", physical_plan(near, "formatted"))
-    assert "EqualTo(production_date,2025-11-05)" in physical_plan(near, "formatted")
+    one_day = "GreaterThanOrEqual(production_date,2025-11-05), LessThanOrEqual(production_date,2025-11-05)"
+    assert one_day in physical_plan(near, "formatted")
+
+
+def test_a_day_or_period_opens_only_its_own_months_of_a_warehouse(spark, plant):
+    stored = production_frame(spark, history("SKU_Rye", [1] * 80) + history("SKU_Roll", [1] * 80)).repartition(8)
+    import_history(plant.warehouse, {PRODUCTION: stored})
+    folder = str(plant.table_dir)
+    for plan in (dashboard.filter_day, dashboard.filter_period, dashboard.latest_day_rows):
+        assert re.search("PartitionFilters: .*month.*2025-12-01", physical_plan(plan(spark, folder), "formatted"))
+    as_of = physical_plan(dashboard.filter_as_of(spark, folder, day(30)), "formatted")
+    assert re.search("PartitionFilters: .*month[^,]* <= 2025-11-01", as_of)
+
+    # Each month is one file. Spoiling the earlier ones on purpose shows that the report opens neither.
+    october, november, _ = sorted(plant.table_dir.glob("production_metrics/*/*/part-*"))
+    for path in (october, november):
+        path.write_bytes(b"no Parquet")
+    main(["report", "--warehouse", folder])
+    assert tuples(plant.warehouse.outbox.reports.read(), "report_date") == [(day(79),)] * 2
+
+
+def test_the_skus_of_new_alerts_reach_the_scan_of_their_history(spark, plant, monkeypatch):
+    stored = history("SKU_Rye", [2] * 10 + [50]) + history("SKU_Roll", [2] * 11)
+    import_history(plant.warehouse, {PRODUCTION: production_frame(spark, stored)})
+    refresh_limits(plant.warehouse)
+    plans = []
+    before_each_action(spark, monkeypatch, lambda rows: plans.append(rows))
+    monitor_warehouse(plant.warehouse)
+    scans = [plan for plan in (physical_plan(rows, "formatted") for rows in plans) if "production_month" in plan]
+    assert len(scans) == 1 and "EqualTo(sku,SKU_Rye)" in scans[0]
+
+
+@pytest.mark.parametrize(("partitions", "is_salted"), [(8, False), (20_000, True)])
+def test_a_hot_key_is_judged_by_the_number_of_partitions(spark, configure, monkeypatch, partitions, is_salted):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    rows = spark.range(N_ROWS, numPartitions=2).withColumn("key", F.greatest("id", F.lit(100)))
+    joined = joins.salted_join(rows, frame(spark, "key bigint", [(100,)]), ["key"], spread_by="id")
+    assert ("_salt" in physical_plan(joined)) == is_salted
 
 
 def test_the_check_of_physical_plans_notices_what_it_is_there_for(spark):

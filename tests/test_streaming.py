@@ -4,10 +4,14 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from ovenlog.jobs import ingest
+from ovenlog.operators.loading import LEDGER_COUNTS
 from ovenlog.plans import loads_sql, streams
 from ovenlog.schemas import DELIVERY, DELIVERY_SCHEMA, PRODUCTION_SCHEMA
+from ovenlog.sources.drop_folder import CsvDropFolder
 from ovenlog.streaming import arrivals, live_views
 from ovenlog.streaming.lifecycle import is_new_batch, read_feed
+from tests.plant import PlannedCrash
 from tests.support import (
     ARRIVAL,
     PRODUCTION_HEADER,
@@ -77,6 +81,7 @@ def test_a_known_key_is_ignored_and_a_late_one_accepted_without_a_second_alert(p
 
 
 def test_a_file_spread_over_retried_batches_is_appended_once(plant, lines_feed, crashes):
+    plant.warehouse.create_tables()
     for first_line in (2, 4):
         lines_feed.send(arriving(1, "delivery.csv", [(day(0), "SKU_Rye", "Store_9", 4)] * 2, first_line))
         crashes.survive(
@@ -86,6 +91,18 @@ def test_a_file_spread_over_retried_batches_is_appended_once(plant, lines_feed,
     assert tuples(plant.warehouse.deliveries.read(), "id", "line_no") == [(1, 2), (2, 3), (3, 4), (4, 5)]
 
 
+def test_lines_that_are_sent_again_count_once_in_one_ledger_row_per_file(plant, lines_feed):
+    sent = arriving(1, "delivery.csv", [(day(0), "SKU_Rye", "Store_9", 4), ("made-up stray line",)] * 2)
+    made = arriving(2, "production.csv", history("SKU_Rye", [1]) * 3)
+    for lines in (sent[:2] + made[:2], sent + sent + made):
+        lines_feed.send(lines)
+        arrivals.load_arrivals(lines_feed.stream, plant.warehouse).awaitTermination()
+    warehouse = plant.warehouse
+    assert tuples(warehouse.deliveries.read(), "line_no") == [(2,), (4,)]
+    assert tuples(warehouse.quarantine.read(), "line_no") == [(3,), (5,)]
+    assert tuples(warehouse.ledger.read(), "file_id", *LEDGER_COUNTS) == [(1, 4, 2, 0, 2), (2, 3, 1, 2, 0)]
+
+
 def test_a_checkpoint_that_is_behind_its_tables_is_refused():
     assert [is_new_batch(0, None), is_new_batch(3, 2), is_new_batch(3, 3)] == [True, True, False]
     with pytest.raises(RuntimeError, match="checkpoint"):
@@ -130,9 +147,8 @@ def test_an_overdelivery_closes_when_production_or_a_return_settles_it(spark, pr
 
 def test_the_watcher_takes_a_name_that_comes_again_and_leaves_a_file_still_being_copied(plant):
     (plant.drop_dir / "production_half_copied.csv").write_text(PRODUCTION_HEADER)
-    watcher = arrivals.watch_drop_folder(
-        plant.folder, plant.warehouse, interval="1 second", settling_time=timedelta(hours=1)
-    )
+    folder = CsvDropFolder(plant.spark, str(plant.drop_dir), str(plant.archive_dir), settling_time=timedelta(hours=1))
+    watcher = arrivals.watch_drop_folder(folder, plant.warehouse, interval="1 second")
     try:
         for batch_no in (1, 2):
             plant.drop("production.csv", [PRODUCTION_HEADER, *csv_lines(history("SKU_Rye", [2], start=batch_no))])
@@ -141,3 +157,22 @@ def test_the_watcher_takes_a_name_that_comes_again_and_leaves_a_file_still_being
         watcher.stop()
     assert tuples(plant.warehouse.outbox.reports.read(), "report_date") == [(day(1),), (day(2),)]
     assert plant.waiting() == ["production_half_copied.csv"]
+
+
+def test_the_watcher_logs_a_failed_run_and_then_loads_its_file(plant, monkeypatch):
+    stage_lines = ingest.stage_lines
+
+    def fail_once(*_, **__):
+        monkeypatch.setattr(ingest, "stage_lines", stage_lines)
+        raise PlannedCrash("disk full")
+
+    monkeypatch.setattr(ingest, "stage_lines", fail_once)
+    plant.drop("production.csv", [PRODUCTION_HEADER, *csv_lines(history("SKU_Rye", [2]))])
+    watcher = arrivals.watch_drop_folder(plant.folder, plant.warehouse, interval="1 second")
+    try:
+        wait_until(watcher, lambda: len(watcher.recentProgress) >= 3)
+    finally:
+        watcher.stop()
+    assert tuples(plant.warehouse.run_log.read(), "batch_no", "file_path", "status", "production_added", "error") == [
+        (1, "production.csv", "failed", 0, "PlannedCrash: disk full"), (2, "production.csv", "loaded", 1, None),
+    ]
