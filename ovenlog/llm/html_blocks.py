@@ -24,6 +24,7 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply respond search share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -34,6 +35,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar say what stands beside an element, not what it is.
+_DESCRIBES_LAYOUT = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already name no character, and Python refuses to read thousands.
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -140,7 +143,7 @@ class _Outline:
         return blocks
 
     def _settle_furniture(self) -> None:
-        """A form or a class like ``has-sidebar`` is only a wrapper if it holds the headline and most of the text."""
+        """A form or a class like ``sidebar-left`` is only a wrapper if it holds the headline and most of the text."""
         root, *others = self._elements
         for element in reversed(others):
             element.parent.n_chars += element.n_chars
@@ -163,8 +166,8 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     element.looks_like_furniture = tag == "form"
     if values and tag not in ("html", "body"):
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        is_page_header = "header" in words and not (element.in_article or element.in_main)
+        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub("", names))}
+        is_page_header = "header" in words and not (element.in_article or element.in_main or words & ARTICLE_WORDS)
         element.looks_like_furniture |= is_page_header or not words.isdisjoint(FURNITURE_WORDS)
         element.is_furniture |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return element

@@ -11,8 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Encoding, Tokenizer
 
-from ovenlog.llm.batches import offsets_of
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TEXTS_PER_CALL = 64
 WORDS_PER_TEXT = 200

@@ -56,12 +56,14 @@ def test_what_surrounds_an_article_goes_even_if_it_is_prose(furniture, tag):
 
 
 def test_a_marked_article_keeps_short_text_and_tables_and_nothing_outside():
-    page = f"<p>{OTHER}<article><header><h1>Hi</h1></header><table><tr><td>1<td>2</table><pre>{KEYWORDS}</pre></article>"
+    page = f"<p>{OTHER}<article><header><h1>Hi</h1></header><table><tr><td>1<td>2</table><pre>{KEYWORDS}</article>"
     assert main_text(page).split("\n") == ["Hi", "1", "2", KEYWORDS]
 
 
 def test_a_wrapper_that_only_sounds_like_furniture_is_looked_into():
-    assert main_text(f'<form><div class="has-sidebar"><h1>Title</h1><p>{FIRST}</div></form>') == f"Title\n{FIRST}"
+    article = f'<div class="post-header"><h1>Title</h1></div><p>{FIRST}'
+    assert main_text(f'<form><div class="sidebar-left">{article}</div></form>') == f"Title\n{FIRST}"
+    assert main_text(f'<div class="has-comments">{article}</div><div id=comments>{OTHER * 9}') == f"Title\n{FIRST}"
 
 
 def test_references_and_white_space_are_cleaned_within_each_block():
