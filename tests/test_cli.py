@@ -88,7 +88,7 @@ def test_repaired_lines_can_be_dropped_again(plant, run, tmp_path):
     run("repair", tmp_path / "repaired")
     for file in tmp_path.glob("repaired/*/*.csv"):
         file.rename(plant.drop_dir / file.name)
-    run("ingest")
+    run("ingest", "--settle", 0)
     assert tuples(plant.warehouse.production.read(after_batch=1), "production_date", "qty_produced") == [(day(5), 7)]
 
 
