@@ -5,8 +5,10 @@ next run carries on from there.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from ovenlog.functions.calendar import date_literal
 from ovenlog.functions.file_names import is_routed
 from ovenlog.jobs.ingest import archive_loaded_files, is_archiving_due, load_waiting_files, waiting_files
-from ovenlog.jobs.monitor import monitor_warehouse
+from ovenlog.jobs.monitor import monitor_warehouse, refresh_limits
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.reports import daily_report
 from ovenlog.schemas import DELIVERY, PRODUCTION
@@ -35,27 +37,33 @@ def run_daily_operations(
     if warehouse.journal.get("is_publication_due"):
         publish_stage(warehouse, rule)
     load_stage(folder, warehouse, arrived_before)
-    publish_stage(warehouse, rule)
+    publish_stage(warehouse, rule, first=partial(archive_loaded_files, folder, warehouse))
 
 
 def load_stage(folder: DropFolder, warehouse: Warehouse, arrived_before: datetime | None = None) -> None:
     """Write the tables. The commit itself notes that the outboxes are now behind."""
     load_waiting_files(folder, warehouse, arrived_before=arrived_before, is_publication_due=True)
-    archive_loaded_files(folder, warehouse)
 
 
-def publish_stage(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> None:
-    """Write the outboxes, unless they already reflect the last batch and this rule."""
+def publish_stage(
+    warehouse: Warehouse, rule: LimitRule = THREE_SIGMA, first: Callable[[], None] = lambda: None
+) -> None:
+    """Do ``first``, and then write the outboxes unless they already reflect the last batch and this rule.
+
+    The limits and the report are worked out meanwhile, but nothing is published unless all before it succeeded.
+    """
+    warehouse.finish_rewrite()
     if not _is_publication_behind(warehouse, rule):
+        first()
         return
-    warehouse.finish_rewrite()
     day = warehouse.latest_day()
-    # The report is ranked while the monitor works, but published only if that succeeds.
-    _, report = run_together(
+    report, *_ = run_together(
         warehouse.spark,
-        lambda: monitor_warehouse(warehouse, rule),
-        lambda: daily_report(warehouse.production.read(), day),
+        lambda: materialize(daily_report(warehouse.production.read(), day)),
+        partial(refresh_limits, warehouse, rule),
+        first,
     )
+    monitor_warehouse(warehouse, rule)
     warehouse.outbox.reports.replace_partitions(report)
     warehouse.journal.record(
         published_batch=warehouse.journal.batch_no,

@@ -40,7 +40,7 @@ def import_history(warehouse: Warehouse, history: Mapping[Log, DataFrame], check
         *(partial(warehouse.stage, log, rows.withColumns(no_source)) for log, rows in due.items()),
         *(partial(_check, log, rows) for log, rows in due.items() if check),
     )
-    warehouse.commit({log.target: Extent(*extent) for log, extent in zip(due, extents) if None not in extent})
+    warehouse.commit({log.target: Extent(*extent) for log, extent in zip(due, extents) if extent[0] is not None})
 
 
 def import_quarantine(warehouse: Warehouse, lines: DataFrame) -> None:

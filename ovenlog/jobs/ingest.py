@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 
 # The journal's note that batches after this one quarantined lines of files that are not loaded yet.
 SCREENED_AFTER = "screened_after"
+# Its note that the files loaded up to this batch have left the drop folder.
+ARCHIVED = "archived_batch"
 
 
 def ingest_drop_folder(
@@ -226,12 +228,12 @@ def archive_loaded_files(folder: DropFolder, warehouse: Warehouse) -> None:
     archive_files(folder, folder.entries().join(loaded, "file_id").where(is_done).drop("n_loaded"))
     if is_archiving_due(warehouse):
         _set_aside_changed(folder, warehouse)
-        warehouse.journal.record(archived_batch=warehouse.journal.batch_no)
+        warehouse.journal.record(**{ARCHIVED: warehouse.journal.batch_no})
 
 
 def is_archiving_due(warehouse: Warehouse) -> bool:
     """True if files of the last batches may still lie in the drop folder."""
-    return warehouse.journal.get("archived_batch", 0) < warehouse.journal.batch_no
+    return warehouse.journal.get(ARCHIVED, 0) < warehouse.journal.batch_no
 
 
 def archive_files(folder: DropFolder, entries: DataFrame) -> None:
@@ -243,7 +245,7 @@ def archive_files(folder: DropFolder, entries: DataFrame) -> None:
 
 def _set_aside_changed(folder: DropFolder, warehouse: Warehouse) -> None:
     if is_archiving_due(warehouse):
-        folder.set_aside_changed(warehouse.ledger.parts(after_batch=warehouse.journal.get("archived_batch", 0)))
+        folder.set_aside_changed(warehouse.ledger.parts(after_batch=warehouse.journal.get(ARCHIVED, 0)))
 
 
 def _stage_quarantine(warehouse: Warehouse, checked: DataFrame) -> None:

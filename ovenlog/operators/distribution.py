@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ovenlog.functions.measures import good_units
 from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.operators.ordering import ascending, with_ranks
-from ovenlog.session import materialize
+from ovenlog.session import run_together
 
 
 def allocate_to_stores(production: DataFrame, stores: DataFrame) -> DataFrame:
@@ -18,14 +18,19 @@ def allocate_to_stores(production: DataFrame, stores: DataFrame) -> DataFrame:
 
     A row unfolds into just the places that get a share, so no row is made only to be dropped.
     """
-    places = materialize(with_ranks(stores, {"place": ascending("store_no", "store_id")}).select("place", "store_id"))
-    good, n_stores = F.col("qty_good"), F.lit(max(stores.count(), 1))
+
+    def ranked_stores() -> DataFrame:
+        ranked = with_ranks(stores, {"place": ascending("store_no", "store_id")})
+        return broadcast_if_small(ranked.select("place", "store_id"))
+
+    places, n_listed = run_together(stores.sparkSession, ranked_stores, stores.count)
+    good, n_stores = F.col("qty_good"), F.lit(max(n_listed, 1))
     share = F.call_function("div", good, n_stores) + (F.col("place") <= good % n_stores).cast("int")
     return (
         production.select(F.col("production_date").alias("delivery_date"), "sku", good_units().alias("qty_good"))
         .where(good > 0)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(good, n_stores))))
-        .join(broadcast_if_small(places), "place")
+        .join(places, "place")
         .select("delivery_date", "sku", "store_id", share.alias("qty_delivered"))
     )
 

@@ -45,8 +45,8 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 
 
 def file_order(log: Log) -> list[str]:
-    """How a log's files are sorted. With the SKU first, reading a few SKUs' history skips most of each file."""
-    return ["sku", log.date_column]
+    """How a log's files are sorted. Alerts read a few SKUs' production, and can then skip most of each file."""
+    return ["sku"] if log == PRODUCTION else []
 
 
 class Extent(NamedTuple):

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ovenlog.functions.fields import is_data_line
 from ovenlog.functions.file_names import triggers_run
+from ovenlog.jobs import ingest
 from ovenlog.jobs.daily import has_work, publish_stage, run_and_log
-from ovenlog.jobs.ingest import archive_files, check_for_load, log_last_batch, not_loaded_before, stage_load
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.validation import routed_files
 from ovenlog.schemas import ENTRY_SCHEMA, LOGS, SOURCE_LINE, Log
@@ -65,10 +65,13 @@ def load_arrivals(
             files = materialize(routed_files(batch.drop("line_no", "line_text").distinct(), logs))
             lines = materialize(batch.select(*SOURCE_LINE, "line_text").dropDuplicates(SOURCE_LINE))
             warehouse.begin_batch()
-            with cached(not_loaded_before(warehouse, files, check_for_load(warehouse, files, lines, logs))) as checked:
-                added = stage_load(warehouse, files, checked, logs)
-            warehouse.commit(added, **{name: batch_id})
-            log_last_batch(warehouse)
+            checked = ingest.check_for_load(warehouse, files, lines, logs)
+            with cached(ingest.not_loaded_before(warehouse, files, checked)) as new_lines:
+                added = ingest.stage_load(warehouse, files, new_lines, logs)
+            # These files lie in no drop folder, so a namesake there is not one of them that has changed.
+            archived = {} if ingest.is_archiving_due(warehouse) else {ingest.ARCHIVED: warehouse.journal.batch_no + 1}
+            warehouse.commit(added, **archived, **{name: batch_id})
+            ingest.log_last_batch(warehouse)
         if after_load:
             after_load()
 
@@ -91,7 +94,7 @@ def archive_consumed(
     """
 
     def archive(batch: DataFrame, _batch_id: int) -> None:
-        archive_files(folder, folder.entries().join(batch, "file_id", "left_semi"))
+        ingest.archive_files(folder, folder.entries().join(batch, "file_id", "left_semi"))
 
     return start(entries.writeStream.foreachBatch(archive), checkpoint_dir, interval)
 
