@@ -4,6 +4,9 @@ Each stage is a function of a session, the documents that the stage before it ke
 folder. All but the last return rows of their input unchanged. Results are written as Parquet to the
 shared folder between stages, so a lost executor costs no more than the stage that is running.
 
+In every stage a null text is an empty one, a null id sorts last, texts are taken whole, further columns
+may have any name, and no rows give no rows. The two deduplicating stages leave one of a repeated row.
+
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 

@@ -61,7 +61,8 @@ def mark_contaminated(
     """For every row: ``doc_id``, ``contaminated``, and the columns of its worst leak, null if it has none.
 
     See :func:`find_leaks`. The worst leak has the highest overlap, and then the smallest ``item_id``.
-    Null and empty texts are clean. Repeated rows and null ids are judged like any other.
+    Null and empty texts are clean. Repeated rows and null ids are judged like any other, and a long text
+    is searched to its end. Other columns are ignored. No documents give no rows, and no items no leaks.
     """
     leak = F.struct("item_id", "overlap", "cosine", "evidence")
     worst = F.min_by(leak, F.struct(-F.col("overlap"), leak)).alias("leak")

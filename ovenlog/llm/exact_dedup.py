@@ -24,7 +24,8 @@ def mark_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame
 
     A row that repeats the id and text of another counts in ``group_size`` and gets the same verdict.
     ``counters`` bounds the summaries and the broadcast. It follows the number of shuffle partitions by
-    default, and never changes the result.
+    default, and never changes the result. Whole texts are compared, however long. Other columns are
+    ignored, and an empty table gives no rows.
     """
     digests = materialize(docs.select(*_digest_and_rank()))
     hot = F.broadcast(_hot_groups(digests, counters))

@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """``page_id``, ``url`` and ``text`` for every row of ``pages``, from its whole ``html``, without a shuffle.
 
     The text is the good blocks in page order, one per line, and empty if the page is null, empty or has
-    none. Repeated rows, null ids and null URLs pass through like any other.
+    none. Repeated rows, null ids and null URLs pass through like any other. Other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

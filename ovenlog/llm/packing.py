@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = SEQUENCE_
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit). A null or empty text is the end id alone. Repeated rows and rows
-    without an id are cut like any other.
+    without an id are cut like any other. Other columns are ignored, and an empty table gives no pieces.
     """
     texts = docs.select("doc_id", or_empty().alias("text"))
     added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")

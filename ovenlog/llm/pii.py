@@ -98,6 +98,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, min_score: float = 0.5
     They are ordered by start, then by kind as in ``KINDS``. Well-formed e-mail addresses, IP addresses,
     card numbers and international phone numbers are the base spans, and always stay. The classifier
     adds candidates of the other kinds that score at least ``min_score`` and overlap no base span.
+    A long text is searched to its end. Other columns are ignored, and an empty table gives no rows.
     """
 
     def scored(candidate: Column) -> Column:

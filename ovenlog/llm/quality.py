@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ovenlog.llm.documents import WHITE_SPACE, or_empty, whole_row, words_of
 from ovenlog.llm.rule_ensemble import EnsembleSettings, RuleEnsemble, fit_rule_ensemble
 from ovenlog.llm.stop_words import STOP_WORDS
+from ovenlog.session import materialize
 
 MAX_TRAINING_ROWS = 20_000
+SPARE_ROWS = 100
 KEEP_FROM_SCORE = 0.3
 
 
@@ -29,14 +31,15 @@ def fit_quality_model(
     counts once, and of conflicting ones the lower. Without any label, every text scores 0.5.
     """
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = (
+    usable = materialize(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(*by_hash)
-        .limit(max_training_rows)
     )
+    # A limit brings every task's first rows to one task, so those that are far from being chosen go before.
+    share = (2 * max_training_rows + SPARE_ROWS) / max(usable.count(), 1)
+    chosen = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*by_hash).limit(max_training_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured, statistics = _measured(labelled, F.col("doc_id"), F.col("label"))
     sample = measured.orderBy(*by_hash, *statistics).limit(max_training_rows).toArrow()
@@ -47,14 +50,15 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) for every row, repeated rows and null ids included.
 
-    All statistics of a null or empty text are 0, and it is scored by them like any other.
+    All statistics of a null or empty text are 0, and it is scored by them like any other. A long
+    text is measured whole. Other columns are ignored, and an empty table gives no rows.
     """
     measured, statistics = _measured(docs, F.col("doc_id"))
     return measured.select("doc_id", model.score(statistics).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = KEEP_FROM_SCORE) -> DataFrame:
-    """The rows that score at least ``min_score``, with all their columns."""
+    """The rows that :func:`score_quality` gives ``min_score`` or more, with all their columns and repeats."""
     measured, statistics = _measured(docs, whole_row())
     return measured.where(model.score(statistics) >= min_score).select("row.*")
 

@@ -30,7 +30,8 @@ def near_copy_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the smallest id that
     links lead to, a null id last. A text without words has the fingerprint 0 and links like any other.
-    Rows that repeat both id and text are one document and give one row.
+    Rows that repeat both id and text are one document and give one row. Every shingle of a long text
+    counts. Other columns are ignored, and an empty table gives no rows.
     """
     grouped = _with_leaders(materialize(fingerprints(docs, shingle_words)), max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

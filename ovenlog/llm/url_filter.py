@@ -81,7 +81,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default_verdict: str = "allow
     """For every row of ``pages`` (``page_id``, ``url``): ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest fitting rule wins, and of equally long ones that with the longer host. Without one,
-    ``rule`` is null and ``default_verdict`` holds. Repeated rows and null ids are judged like any other.
+    ``rule`` is null and ``default_verdict`` holds. Repeated rows and null ids are judged like any other,
+    as is a long URL. No rule fits a null URL. Other columns are ignored, and an empty table gives no rows.
     """
 
     def longest_rules(hosts: pa.Array, paths: pa.Array) -> pa.Array:

@@ -46,6 +46,7 @@ def page_headers(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id (a null id
     last) is a response and the others revisit it. Smaller payloads are all responses. A repeated row
     gives the same record again. A null URL becomes ``about:blank``, and line breaks in one are escaped.
+    A null page is an empty one and none is cut. Other columns are ignored, and an empty table gives no rows.
     """
     payload = _payload()
     measures = [F.sha2(payload, 256).alias("digest"), F.length(payload).alias("size")]
