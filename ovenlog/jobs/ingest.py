@@ -7,7 +7,7 @@ loaded again, and they leave the drop folder only after the batch is committed.
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from typing import Any
 
@@ -21,7 +21,7 @@ from ovenlog.operators.joins import broadcast_if_small
 from ovenlog.operators.validation import check_lines, rejected_lines, routed_files, valid_rows
 from ovenlog.schemas import LOGS, PRODUCTION, SOURCE_LINE, Log
 from ovenlog.session import cached, materialize, run_together
-from ovenlog.sources.drop_folder import DropFolder, open_drop_folder
+from ovenlog.sources.drop_folder import SETTLING_TIME, DropFolder, open_drop_folder
 from ovenlog.sources.warehouse import Extent, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,10 +33,19 @@ ARCHIVED = "archived_batch"
 
 
 def ingest_drop_folder(
-    spark: SparkSession, drop_dir: str, table_dir: str, archive_dir: str, date_patterns: Sequence[str] = DATE_PATTERNS
+    spark: SparkSession,
+    drop_dir: str,
+    table_dir: str,
+    archive_dir: str,
+    date_patterns: Sequence[str] = DATE_PATTERNS,
+    settling_time: timedelta = SETTLING_TIME,
 ) -> DataFrame:
-    """Load all waiting files into the warehouse at ``table_dir``, archive them, and return the ledger."""
-    folder, warehouse = open_drop_folder(spark, drop_dir, archive_dir), Warehouse(spark, table_dir, date_patterns)
+    """Load all waiting files into the warehouse at ``table_dir``, archive them, and return the ledger.
+
+    A file that was modified within ``settling_time`` may still be growing, and is left for the next load.
+    """
+    folder = open_drop_folder(spark, drop_dir, archive_dir, settling_time)
+    warehouse = Warehouse(spark, table_dir, date_patterns)
     load_waiting_files(folder, warehouse)
     archive_loaded_files(folder, warehouse)
     return warehouse.ledger.read()

@@ -44,7 +44,9 @@ class Plant:
         self._clock += timedelta(minutes=1)
 
     def ingest(self) -> None:
-        ingest_drop_folder(self.spark, str(self.drop_dir), str(self.table_dir), str(self.archive_dir))
+        """Load at once: the tests move whole files in, so none has to settle."""
+        folders = map(str, (self.drop_dir, self.table_dir, self.archive_dir))
+        ingest_drop_folder(self.spark, *folders, settling_time=timedelta(0))
 
     def waiting(self) -> list[str]:
         return sorted(str(path.relative_to(self.drop_dir)) for path in self.drop_dir.rglob("*") if path.is_file())
