@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from ovenlog.session import stored
 
 MAX_COMMON_PRE_TOKENS = 2**18
 MAX_COMMON_BYTES = 64
+LEVELS_PER_DOUBLING = 16
 PRE_TOKENS_PER_SLICE = 2**20
 
 _SPACE = r"\p{IsWhite_Space}"
@@ -45,6 +47,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = MAX_COM
     The count is that of the ``tokenizers`` library without added special tokens; the string of a special
     token inside a text counts as that token. A null or empty text has 0. The tokenizer must be a
     byte-level one or one that marks word ends. ``max_common`` bounds the broadcast and changes no result.
+    No text is truncated. Other columns are ignored, and an empty table gives no rows.
     """
     definition = read_definition(tokenizer_file)
     text = or_empty()
@@ -55,8 +58,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = MAX_COM
     vocabulary = stored(
         distinct.mapInArrow(partial(_count_pieces, definition), "pre_token string, count bigint, pieces bigint")
     )
-    short = vocabulary.where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)
-    common = short.orderBy(F.desc("count"), "pre_token").limit(max_common).drop("count").toArrow()
+    common = _commonest(vocabulary, max_common)
 
     schema = StructType([*split.drop("pre_tokens").schema, *StructType.fromDDL(_SUMMARY_SCHEMA)])
     summaries = split.mapInArrow(partial(_join_common, common), schema)
@@ -99,6 +101,19 @@ def _byte_level_pre_tokens(text: Column) -> Column:
     return F.when(text.rlike(r"\p{Cn}"), coarse).otherwise(fine)
 
 
+def _commonest(vocabulary: DataFrame, max_common: int) -> pa.Table:
+    """At most ``max_common`` short pre-tokens with their pieces.
+
+    The cut is read from a histogram of counts, since a sort with a limit sends every task's best to one task.
+    """
+    level = F.floor(F.log2("count") * LEVELS_PER_DOUBLING)
+    short = vocabulary.where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    first_excluded = next((excluded for (excluded, _), total in zip(histogram, totals) if total > max_common), -1)
+    return short.where(level > first_excluded).drop("count").toArrow().combine_chunks()
+
+
 def _count_pieces(definition: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(definition)
     for batch in batches:
