@@ -5,12 +5,16 @@ meet. So every distinct fingerprint emits its ball, and the variants are shuffle
 a text has, a variant is shared by no more fingerprints than one ball holds: 65 at radius 2.
 """
 
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ovenlog.llm.batches import offsets_of, slices
 from ovenlog.llm.documents import document_key, lower_ascii, or_empty, whole_row, without, words_of
 from ovenlog.operators.components import component_roots
 from ovenlog.operators.joins import salted_join
@@ -21,17 +25,18 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 # A ball has 2,081 variants at this radius, and 43,745 at the next.
 WIDEST_RADIUS = 4
+HASHES_PER_SLICE = 2**16
 
 
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every document: ``doc_id``, ``fingerprint`` (a signed long) and ``component_id``.
+    """For every row: ``doc_id``, ``fingerprint`` (a signed long) and ``component_id``.
 
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the smallest id that
     links lead to, a null id last. A text without words has the fingerprint 0 and links like any other.
-    Rows that repeat both id and text are one document and give one row. Every shingle of a long text
-    counts. Other columns are ignored, and an empty table gives no rows.
+    A repeated row gets the same result again. Every shingle of a long text counts. Other columns are
+    ignored, and an empty table gives no rows.
     """
     grouped = _with_leaders(materialize(fingerprints(docs, shingle_words)), max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -43,31 +48,23 @@ def drop_near_copies(
     """Exactly one row of each of the :func:`near_copy_groups`: that with the smallest id, with all its columns."""
     prints = materialize(fingerprints(docs, shingle_words))
     leaders = without(docs, _with_leaders(prints, max_distance).where(F.col("key") != F.col("leader")))
-    if prints.where("is_repeated").isEmpty():
+    if prints.groupBy("key").count().where(F.col("count") > 1).isEmpty():
         return leaders
     return leaders.select(whole_row(), document_key().alias("key")).dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each document's ``key``, ``fingerprint`` and whether its row ``is_repeated``.
+    """Each row's ``key`` and ``fingerprint``, without a shuffle.
 
     A to Z are lower-cased, and every run of ``shingle_words`` words is joined by spaces and hashed with
     XXH64 (seed 42). A shorter text is one shingle. A bit is set if over half of the hashes have it.
     """
     split = docs.select(document_key().alias("key"), words_of(lower_ascii(or_empty())).alias("words"))
-    n_shingles = F.greatest(F.size("words") - (shingle_words - 1), F.lit(1))
-    names = [f"word_{place}" for place in range(shingle_words)]
-    shifted = (F.slice("words", start, n_shingles).alias(name) for start, name in enumerate(names, 1))
-    shingles = split.select("key.*", n_shingles.alias("n_shingles"), F.inline_outer(F.arrays_zip(*shifted)))
-    shingle_hash = F.when(F.col(names[0]).isNull(), 0).otherwise(F.xxhash64(F.concat_ws(" ", *names)))
-    majorities = (f"IF(2 * sum((hash >> {bit}) & 1) > count(*), 1L << {bit}, 0)" for bit in range(BITS))
-    key = split.select("key.*").columns
-    return (
-        shingles.select(*key, "n_shingles", shingle_hash.alias("hash"))
-        .groupBy(*key, "n_shingles")
-        .agg(F.expr(" | ".join(majorities)).alias("fingerprint"), F.count("*").alias("n_hashes"))
-        .select(F.struct(*key).alias("key"), "fingerprint", F.expr("n_hashes > n_shingles").alias("is_repeated"))
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))
+    hashed = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))))
+    hashes = F.when(F.size("words") > 0, hashed).otherwise(F.array(F.lit(0)))
+    schema = StructType([split.schema["key"]]).add("fingerprint", "long")
+    return split.select("key", hashes.alias("hashes")).mapInArrow(_take_majorities, schema)
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -91,6 +88,22 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     )
 
 
+def _take_majorities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, batch["hashes"].value_lengths().to_numpy(), HASHES_PER_SLICE):
+            yield pa.record_batch([part["key"], _majority_bits(part["hashes"])], ["key", "fingerprint"])
+
+
+def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
+    """For each list of hashes, none of them empty: the bits that are set in over half of it."""
+    values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
+    starts, majorities = offsets_of(sizes)[:-1], np.zeros(len(sizes), np.int64)
+    for bit in range(BITS):
+        votes = np.add.reduceat((values >> bit) & 1, starts)
+        majorities |= (2 * votes > sizes).astype(np.int64) << bit
+    return majorities
+
+
 def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``leader``: the least key in each document's component."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("first")))

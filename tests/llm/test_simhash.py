@@ -2,10 +2,10 @@ import random
 
 import pytest
 
-from ovenlog.llm.simhash import drop_near_copies, fingerprint_links, near_copy_groups
+from ovenlog.llm.simhash import drop_near_copies, fingerprint_links, fingerprints, near_copy_groups
 from tests.llm.brute_force import components, simhash
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def signed(bits):
@@ -19,10 +19,10 @@ def drifting_copies(n_copies):
 
 
 def expected_groups(rows):
-    distinct = sorted({(doc_id, text or "") for doc_id, text in rows}, key=lambda row: (row[0] is None, row[0] or 0))
-    prints = {place: simhash(text) for place, (_, text) in enumerate(distinct)}
+    ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    prints = {place: simhash(text or "") for place, (_, text) in enumerate(ordered)}
     leaders = components(prints, 2)
-    return [(distinct[place], prints[place], distinct[leaders[place]]) for place in prints]
+    return [(ordered[place], prints[place], ordered[leaders[place]]) for place in prints]
 
 
 def test_fingerprints_and_groups_are_those_of_comparing_all_pairs(spark, as_on_a_cluster, only_scalable_plans):
@@ -42,6 +42,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == bag(leader[:1] for leader in {leader for *_, leader in expected_groups(rows)})
 
 
+def test_fingerprints_need_no_shuffle_and_split_each_text_once(spark):
+    plan = physical_plan(fingerprints(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")))
+    assert "Exchange" not in plan
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_no_documents_make_no_groups(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
 
