@@ -27,6 +27,9 @@ UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 10_000
 BYTES_PER_BATCH = 16 * 2**20
+GZIP_LEVEL = 6
+# A gzip member ends with its size in four bytes, lowest first. Up to this size, the last of them is zero.
+MAX_MEMBER_BYTES = 2**24 - 1
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _LENGTH = re.compile(rb"^content-length:[ \t]*([0-9]+)", re.IGNORECASE | re.MULTILINE)
@@ -77,13 +80,16 @@ def page_id_in(record_id: Column) -> Column:
 
 
 def write_warc_files(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the column ``record`` as ``*.warc.gz`` files, each compressed as a whole, into a new folder."""
-    unended = F.substr("record", F.lit(1), F.length("record") - len(BLANK_LINE)).cast("string")
-    writer = records.select(unended).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(folder, compression="gzip", lineSep=BLANK_LINE.decode())
+    """Write the column ``record`` as ``*.warc.gz`` files into a new folder. Null and empty values are no records.
+
+    Every record starts a gzip member, as the standard recommends, so a reader can begin at its offset.
+    """
+    members = F.arrow_udf(_unended_members, "binary")("record").cast("string")
+    writer = records.where(F.length("record") > 0).select(members).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     storage = Storage(records.sparkSession)
-    for name in (entry.name for entry in storage.list_folder(folder) if entry.name.endswith(".txt.gz")):
-        storage.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt.gz')}.warc.gz")
+    for name in (entry.name for entry in storage.list_folder(folder) if entry.name.endswith(".txt")):
+        storage.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +135,16 @@ def _header(fetched_at: datetime) -> Column:
     return F.concat(warc, http)
 
 
+def _unended_members(records: pa.Array) -> pa.Array:
+    """Each record compressed on its own, less the final zero byte, which Spark's text writer adds as a line end."""
+
+    def compress(record: bytes) -> bytes:
+        parts = (record[start : start + MAX_MEMBER_BYTES] for start in range(0, len(record), MAX_MEMBER_BYTES))
+        return b"".join(gzip.compress(part, GZIP_LEVEL, mtime=0) for part in parts)[:-1]
+
+    return pa.array((compress(record.as_py()) for record in records), pa.binary(), size=len(records))
+
+
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"header": pa.binary(), "payload": pa.binary()})
     records, size = [], 0

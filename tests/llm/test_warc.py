@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import zlib
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenlog.llm.content_archive import ContentArchive
-from ovenlog.llm.warc import page_id_in, read_warc_files, warc_field, write_warc_files
+from ovenlog.llm.warc import MAX_MEMBER_BYTES, page_id_in, read_warc_files, warc_field, write_warc_files
 from tests.llm.support import bag, pages, prose
 from tests.support import physical_plan
 
@@ -78,6 +79,26 @@ def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, archive
     assert bag(copy.records(), "record") == bag(archive.records(), "record") + bag([(foreign,)] * 2)
 
 
+def test_each_record_of_a_file_can_be_read_from_its_own_offset(spark, archive, tmp_path):
+    archive.write_pages(pages(spark, [page for page, *_ in PAGES]))
+    write_warc_files(archive.records(), str(tmp_path / "files"))
+    members = []
+    for rest in (path.read_bytes() for path in tmp_path.glob("files/*.warc.gz")):
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append((member.decompress(rest),))
+            rest = member.unused_data
+    assert bag(members) == bag(archive.records(), "record")
+
+
+def test_a_record_larger_than_a_gzip_member_is_written_whole(spark, tmp_path):
+    payload = b"x" * (MAX_MEMBER_BYTES + 9)
+    header = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    records = spark.createDataFrame(pa.table({"record": [header + payload + b"\r\n\r\n", None, b""]}))
+    write_warc_files(records, str(tmp_path / "files"))
+    assert bag(read_warc_files(spark, str(tmp_path / "files"))) == bag([(header, payload)])
+
+
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 30\r\n\r\nonly this")
     with pytest.raises(Exception, match="does not end where its length says"):
