@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ovenlog.llm import sentence_pieces
 from ovenlog.llm.batches import offsets_of, slices
 from ovenlog.llm.documents import or_empty, words_of
 from ovenlog.llm.vocabularies import encodings, load_tokenizer, marks_word_ends, read_definition
@@ -44,20 +45,24 @@ _SUMMARY_SCHEMA = "common_tokens bigint, rare array<struct<pre_token: string, fr
 def count_tokens(docs: DataFrame, tokenizer_file: str, max_common: int = MAX_COMMON_PRE_TOKENS) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, repeated rows and null ids included.
 
-    The count is that of the ``tokenizers`` library without added special tokens; the string of a special
-    token inside a text counts as that token. A null or empty text has 0. The tokenizer must be a
-    byte-level one or one that marks word ends. ``max_common`` bounds the broadcast and changes no result.
-    No text is truncated. Other columns are ignored, and an empty table gives no rows.
+    The count is that of ``sentencepiece`` for a ``.model`` file and else of ``tokenizers``, without added
+    special tokens. Only the latter takes the string of a special token inside a text for that token, and
+    it must be byte-level or mark word ends. A null or empty text has 0, and no text is truncated.
+    ``max_common`` bounds the broadcast and changes no result. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    definition = read_definition(tokenizer_file)
     text = or_empty()
+    if tokenizer_file.endswith(".model"):
+        model = sentence_pieces.read_model(tokenizer_file)
+        parts, count_pieces = sentence_pieces.pre_tokens(text), partial(sentence_pieces.count_pieces, model)
+    else:
+        definition = read_definition(tokenizer_file)
+        parts, count_pieces = pre_tokens(text, definition), partial(_count_pieces, definition)
     n_bytes = F.octet_length(text).cast("bigint").alias("n_bytes")
-    split = docs.select("doc_id", n_bytes, pre_tokens(text, definition).alias("pre_tokens"))
+    split = docs.select("doc_id", n_bytes, parts.alias("pre_tokens"))
 
     distinct = split.select(F.explode_outer("pre_tokens").alias("pre_token")).groupBy("pre_token").count().dropna()
-    vocabulary = stored(
-        distinct.mapInArrow(partial(_count_pieces, definition), "pre_token string, count bigint, pieces bigint")
-    )
+    vocabulary = stored(distinct.mapInArrow(count_pieces, "pre_token string, count bigint, pieces bigint"))
     common = _commonest(vocabulary, max_common)
 
     schema = StructType([*split.drop("pre_tokens").schema, *StructType.fromDDL(_SUMMARY_SCHEMA)])

@@ -2,6 +2,7 @@ import json
 import random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from ovenlog.llm.token_counts import count_tokens
 from ovenlog.llm.vocabularies import read_definition, tokenizer_path
@@ -28,6 +29,22 @@ def test_counts_are_the_tokenizers_own_however_much_is_broadcast(spark, as_on_a_
     assert bag(count_tokens(documents(spark, rows), tokenizer_path(name), max_common)) == expected(name, rows)
 
 
+def test_counts_of_a_sentencepiece_model_are_those_of_encoding_each_text_whole(spark):
+    path, draw = tokenizer_path("piece_bpe_32k.model"), random.Random(0)
+    fragments = [*FRAGMENTS, " ", "   ", " " * 17, "\u2581", "<s>", "</s>", "<unk>", "<0x41>"]
+    rows = ODD_DOCUMENTS + [(100 + n, "".join(draw.choices(fragments, k=n % 14))) for n in range(3000)]
+    encode = SentencePieceProcessor(model_file=path).encode
+    assert bag(count_tokens(documents(spark, rows), path, max_common=40), "doc_id", "n_tokens") == bag(
+        (doc_id, len(encode(text or ""))) for doc_id, text in rows
+    )
+
+
+def test_a_sentencepiece_model_that_changes_texts_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(SentencePieceProcessor, "normalize", lambda _, text: text.lower())
+    with pytest.raises(ValueError, match="normalise nothing"):
+        count_tokens(documents(spark, []), tokenizer_path("piece_bpe_32k.model"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (1, None)]])
 def test_a_corpus_without_any_token(spark, rows):
     assert bag(count_tokens(documents(spark, rows), tokenizer_path(BYTE_LEVEL))) == expected(BYTE_LEVEL, rows)
