@@ -6,16 +6,17 @@ a text has, a variant is shared by no more fingerprints than one ball holds: 65
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from functools import partial
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
-from ovenlog.llm.batches import offsets_of, slices
-from ovenlog.llm.documents import document_key, lower_ascii, or_empty, whole_row, without, words_of
+from ovenlog.llm.documents import document_key, or_empty, whole_row, without
 from ovenlog.operators.components import component_roots
 from ovenlog.operators.joins import salted_join
 from ovenlog.session import materialize
@@ -25,7 +26,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 # A ball has 2,081 variants at this radius, and 43,745 at the next.
 WIDEST_RADIUS = 4
-HASHES_PER_SLICE = 2**16
+HASH_SEED = 42
 
 
 def near_copy_groups(
@@ -59,12 +60,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     A to Z are lower-cased, and every run of ``shingle_words`` words is joined by spaces and hashed with
     XXH64 (seed 42). A shorter text is one shingle. A bit is set if over half of the hashes have it.
     """
-    split = docs.select(document_key().alias("key"), words_of(lower_ascii(or_empty())).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))
-    hashed = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))))
-    hashes = F.when(F.size("words") > 0, hashed).otherwise(F.array(F.lit(0)))
-    schema = StructType([split.schema["key"]]).add("fingerprint", "long")
-    return split.select("key", hashes.alias("hashes")).mapInArrow(_take_majorities, schema)
+    texts = docs.select(document_key().alias("key"), or_empty().cast("binary").alias("text"))
+    schema = StructType([texts.schema["key"]]).add("fingerprint", "long")
+    return texts.mapInArrow(partial(_fingerprint_batches, shingle_words), schema)
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -88,20 +86,19 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     )
 
 
-def _take_majorities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint_batches(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, batch["hashes"].value_lengths().to_numpy(), HASHES_PER_SLICE):
-            yield pa.record_batch([part["key"], _majority_bits(part["hashes"])], ["key", "fingerprint"])
-
-
-def _majority_bits(hashes: pa.ListArray) -> np.ndarray:
-    """For each list of hashes, none of them empty: the bits that are set in over half of it."""
-    values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
-    starts, majorities = offsets_of(sizes)[:-1], np.zeros(len(sizes), np.int64)
-    for bit in range(BITS):
-        votes = np.add.reduceat((values >> bit) & 1, starts)
-        majorities |= (2 * votes > sizes).astype(np.int64) << bit
-    return majorities
+        prints = np.fromiter((_fingerprint(text.as_py(), shingle_words) for text in batch["text"]), np.int64)
+        yield pa.record_batch([batch["key"], prints], ["key", "fingerprint"])
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> np.int64:
+    """Takes bytes, because their methods know only the letters and the white space of ASCII."""
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > len(hashes) // 2).view(np.int64)[0]
 
 
 def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:

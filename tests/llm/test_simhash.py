@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ovenlog.llm.simhash import drop_near_copies, fingerprint_links, fingerprints, near_copy_groups
 from tests.llm.brute_force import components, simhash
@@ -42,10 +43,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == bag(leader[:1] for leader in {leader for *_, leader in expected_groups(rows)})
 
 
-def test_fingerprints_need_no_shuffle_and_split_each_text_once(spark):
-    plan = physical_plan(fingerprints(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")))
-    assert "Exchange" not in plan
-    assert plan.count("regexp_extract_all") == 1
+def test_one_shingle_is_its_own_fingerprint_as_spark_hashes_it_and_needs_no_shuffle(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.format_string(" A\x0b%d\r\nÉ\x1c", "id").alias("text"))
+    prints = fingerprints(docs)
+    hashed = docs.select("doc_id", F.xxhash64(F.format_string("a %d É\x1c", "doc_id")))
+    assert bag(prints, "key.doc_id", "fingerprint") == bag(hashed)
+    assert "Exchange" not in physical_plan(prints)
 
 
 def test_no_documents_make_no_groups(spark):
