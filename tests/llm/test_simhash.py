@@ -44,7 +44,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_one_shingle_is_its_own_fingerprint_as_spark_hashes_it_and_needs_no_shuffle(spark):
-    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.format_string(" A\x0b%d\r\nÉ\x1c", "id").alias("text"))
+    docs = spark.range(50).select("id", F.format_string(" A\x0b%d\r\nÉ\x1c", "id")).toDF("doc_id", "text")
     prints = fingerprints(docs)
     hashed = docs.select("doc_id", F.xxhash64(F.format_string("a %d É\x1c", "doc_id")))
     assert bag(prints, "key.doc_id", "fingerprint") == bag(hashed)
