@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ovenlog.functions.calendar import date_literal
 from ovenlog.functions.file_names import is_routed
 from ovenlog.jobs.ingest import archive_loaded_files, is_archiving_due, load_waiting_files, waiting_files
-from ovenlog.jobs.monitor import monitor_warehouse, refresh_limits
+from ovenlog.jobs.monitor import publish_staged_alerts, stage_warehouse_alerts
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
 from ovenlog.operators.reports import daily_report
 from ovenlog.schemas import DELIVERY, PRODUCTION
@@ -50,20 +50,21 @@ def publish_stage(
 ) -> None:
     """Do ``first``, and then write the outboxes unless they already reflect the last batch and this rule.
 
-    The limits and the report are worked out meanwhile, but nothing is published unless all before it succeeded.
+    The alerts and the report are worked out meanwhile, but nothing is published unless all before it succeeded.
     """
     warehouse.finish_rewrite()
     if not _is_publication_behind(warehouse, rule):
         first()
         return
     day = warehouse.latest_day()
-    report, *_ = run_together(
+    report, has_alerts, _ = run_together(
         warehouse.spark,
         lambda: materialize(daily_report(warehouse.production.read(), day)),
-        partial(refresh_limits, warehouse, rule),
+        partial(stage_warehouse_alerts, warehouse, rule),
         first,
     )
-    monitor_warehouse(warehouse, rule)
+    if has_alerts:
+        publish_staged_alerts(warehouse.outbox)
     warehouse.outbox.reports.replace_partitions(report)
     warehouse.journal.record(
         published_batch=warehouse.journal.batch_no,

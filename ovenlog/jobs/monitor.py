@@ -31,13 +31,20 @@ MAX_LISTED_SKUS = 1000
 
 def run_monitor(production: DataFrame, outbox: Outbox, rule: LimitRule = THREE_SIGMA) -> None:
     """Check every SKU of any production log and publish the new alerts."""
-    publish_alerts(check_breaches(production, rule), production, outbox, rule)
+    if stage_alerts(check_breaches(production, rule), production, outbox, rule):
+        publish_staged_alerts(outbox)
 
 
 def monitor_warehouse(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> None:
     """The same check for a warehouse, by way of its limits table instead of a pass over all history."""
+    if stage_warehouse_alerts(warehouse, rule):
+        publish_staged_alerts(warehouse.outbox)
+
+
+def stage_warehouse_alerts(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> bool:
+    """Bring a warehouse's limits up to date and pass them to :func:`stage_alerts`."""
     status = breach_status(refresh_limits(warehouse, rule), rule)
-    publish_alerts(status, warehouse.production.read(), warehouse.outbox, rule)
+    return stage_alerts(status, warehouse.production.read(), warehouse.outbox, rule)
 
 
 def refresh_limits(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> DataFrame:
@@ -60,15 +67,20 @@ def refresh_limits(warehouse: Warehouse, rule: LimitRule = THREE_SIGMA) -> DataF
     return limits.read()
 
 
-def publish_alerts(status: DataFrame, production: DataFrame, outbox: Outbox, rule: LimitRule = THREE_SIGMA) -> None:
-    """Add an alert with its chart for each breached SKU and date that the outbox does not hold yet."""
+def stage_alerts(status: DataFrame, production: DataFrame, outbox: Outbox, rule: LimitRule = THREE_SIGMA) -> bool:
+    """Stage an alert with its chart for each breached SKU and date that the outbox lacks; False if there is none."""
     alerts = materialize(breach_alerts(status).join(outbox.alerts.read(), ALERT_KEY, "left_anti"))
     skus = [sku for (sku,) in alerts.select("sku").take(MAX_LISTED_SKUS + 1)]
     if not skus:
         logger.info("No new breaches.")
-        return
+        return False
     histories = of_skus(production, skus if len(skus) <= MAX_LISTED_SKUS else broadcast_if_small(alerts.select("sku")))
     charts = chart_series(histories, rule).withColumn("alert_date", F.max("production_date").over(by_sku()))
     run_together(status.sparkSession, lambda: outbox.alerts.stage(alerts), lambda: outbox.alert_charts.stage(charts))
+    return True
+
+
+def publish_staged_alerts(outbox: Outbox) -> None:
+    """Make the alerts and charts that were just staged visible together."""
     outbox.journal.commit()
     logger.warning("Published new control limit breaches as batch %d.", outbox.journal.batch_no)

@@ -77,7 +77,7 @@ def test_a_failed_stage_stops_the_later_ones_and_newer_files_do_not_hide_its_ale
 
     drop_production(plant, BREACH)
     with monkeypatch.context() as patch, pytest.raises(PlannedCrash):
-        patch.setattr(daily, "monitor_warehouse", fail)
+        patch.setattr(daily, "stage_warehouse_alerts", fail)
         run_day(plant)
     assert plant.warehouse.outbox.reports.read().isEmpty()
 
@@ -87,6 +87,22 @@ def test_a_failed_stage_stops_the_later_ones_and_newer_files_do_not_hide_its_ale
     assert tuples(plant.warehouse.outbox.reports.read(), "report_date") == [(day(10),), (day(11),)]
 
 
+def test_alerts_that_were_staged_while_archiving_failed_go_out_only_with_the_next_run(plant, monkeypatch):
+    def fail(*_):
+        raise PlannedCrash
+
+    outbox = plant.warehouse.outbox
+    drop_production(plant, BREACH)
+    with monkeypatch.context() as patch, pytest.raises(PlannedCrash):
+        patch.setattr(daily, "archive_loaded_files", fail)
+        run_day(plant)
+    assert all(table.read().isEmpty() for table in (outbox.alerts, outbox.alert_charts, outbox.reports))
+
+    run_day(plant)
+    assert tuples(outbox.alerts.read(), "alert_date") == [(day(10),)]
+    assert outbox.alert_charts.read().count() == len(BREACH)
+
+
 def test_the_limits_table_follows_new_rows_and_corrections(plant):
     def assert_current():
         columns = ("sku", "n_points", "ucl", "latest_defect", "is_breached")
