@@ -8,6 +8,8 @@ In every stage a null text is an empty one, a null id sorts last, texts are take
 may have any name, and no rows give no rows. The two deduplicating stages leave one of a repeated row.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+
+With ``--work FOLDER`` the stages' results are kept there, and the same command carries on a run that stopped.
 """
 
 import argparse
@@ -19,7 +21,8 @@ from ovenlog.llm.exact_dedup import drop_exact_copies
 from ovenlog.llm.quality import drop_low_quality
 from ovenlog.llm.queries import packing_plan, quality_model, read_table
 from ovenlog.llm.simhash import drop_near_copies
-from ovenlog.session import build_session, stored
+from ovenlog.llm.stage_results import StageResults
+from ovenlog.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +59,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Without documents the result is empty."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents. Without documents the result is empty.
+
+    The stages' results are kept in ``work_dir``, by default a new place in the shared folder. A stage that
+    has finished there is not run again, so take a new one whenever the corpus or a stage has changed.
+    """
+    results = StageResults(spark, work_dir or scratch_folder(spark, "pipeline"), sf_dir)
     rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = stored(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        if not results.has(name):
+            results.write(name, stage(spark, rows, sf_dir))
+        rows = results.read(name)
     return rows
 
 
@@ -69,8 +79,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("corpus", help="the folder that holds documents, labels and benchmark as NAME.parquet")
     parser.add_argument("output", help="a new folder for the packing plan")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's result, so that a rerun carries on")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+    run(build_session(), arguments.corpus, arguments.work).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
