@@ -2,6 +2,7 @@
 
 import atexit
 import os
+import re
 import shutil
 import sys
 import tempfile
@@ -52,6 +53,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting that is a size, such as ``4MB``, in bytes."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)i?b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -5,25 +5,28 @@ Parquet tables, which is the form to use once there are too many small files to
 """
 
 import logging
-import re
 import time
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from itertools import chain, count, filterfalse, islice
+from functools import partial
+from itertools import filterfalse, islice
 from typing import Protocol, TypeVar
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ovenlog.functions.file_names import is_routed
 from ovenlog.operators.joins import look_up
 from ovenlog.operators.validation import lines_of
 from ovenlog.schemas import ENTRY_SCHEMA, LINE_SCHEMA
-from ovenlog.session import materialize, run_together, scratch_folder
+from ovenlog.session import bytes_setting, materialize, run_together, scratch_folder, stored
+from ovenlog.sources import mounted_files
 from ovenlog.sources.dataset import ENTRIES_TABLE, LINES_TABLE, Dataset
+from ovenlog.sources.mounted_files import ESCAPED_FOLDER, LISTING_SCHEMA, UNREADABLE, archive_places, escaped_path
 from ovenlog.sources.storage import Listed, Storage
 from ovenlog.sources.tables import BatchTable, Journal, Table
 
@@ -34,14 +37,12 @@ SETTLING_TIME = timedelta(seconds=3)
 # The submitting process holds the names of so many files at a time.
 FILES_PER_PAGE = 10_000
 PARALLEL_RENAMES = 16
-ESCAPED_FOLDER = "_escaped"
+# A mounted folder with more entries than this is listed, read and archived by tasks.
+FEW_FILES = 32
+# Each of these tasks sees all names, and asks only for the times and sizes of its own.
+MAX_LISTING_TASKS = 8
 CHANGED_FOLDER = "changed"
 
-# Spark skips a file whose name starts like this, cannot open one with a colon, and reads the rest as a glob.
-_UNREADABLE = re.compile(r"^[_.]|[:*?\[\]{}\\]")
-_LISTING_SCHEMA = pa.schema(
-    [("name", pa.string()), ("is_directory", pa.bool_()), ("modified_ms", pa.int64()), ("size", pa.int64())]
-)
 _TEXT_SCHEMA = "file_id bigint, split bigint, read_order bigint, line_text string"
 
 Item = TypeVar("Item")
@@ -92,6 +93,9 @@ class CsvDropFolder:
     A file arrived when it was last modified, in UTC, and is ready once ``settling_time`` has passed since.
     Its id is a hash of its name, that time and its size, so a name that comes again is a new file. One
     whose name Spark cannot open is moved to a subfolder to be read, and goes by its own name all the same.
+
+    Hadoop's file calls and Spark's text reader take milliseconds per file, mostly in the submitting process.
+    A crowded folder on a local or mounted disk is therefore shared out among tasks, which make plain file calls.
     """
 
     def __init__(
@@ -103,27 +107,34 @@ class CsvDropFolder:
         self._escaped_dir = f"{drop_dir}/{ESCAPED_FOLDER}"
         self._archive_dir = archive_dir
         self._settling_time = settling_time
+        self._mounted_dir = self._storage.mounted_path(drop_dir)
+        self._mounted_archive = self._storage.mounted_path(archive_dir)
         self._storage.make_folder(drop_dir)
 
     def entries(self) -> DataFrame:
         """The entries that have settled. Spark's own listing will not do, because it leaves out some files."""
         settled_ms = 1000 * (time.time() - self._settling_time.total_seconds())
-        return self._as_entries(entry for entry in self._list() if entry.modified_ms <= settled_ms)
+        return _as_entries(self._listing().where(F.col("modified_ms") <= settled_ms))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """Read just these files, once, and pin their text. One that has changed gets lines under another id.
 
-        A large file is split among tasks. Each counts its own lines and adds those of the splits before.
+        In a crowded folder, a file that costs Spark more to open than to read is read whole by one task.
         """
-        pinned = Table(self._spark, scratch_folder(self._spark, "lines"), _TEXT_SCHEMA)
-        for page in _pages(files.select("file_path").distinct().toLocalIterator()):
-            self._read([self._make_readable(name) for (name,) in page]).write.parquet(pinned.path, mode="append")
-        text = pinned.read()
-        last_line = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
-        splits = materialize(text.groupBy("file_id", "split").agg((last_line - F.max("read_order")).alias("offset")))
-        return look_up(text, splits, ["file_id", "split"], spread_by="read_order").select(
-            "file_id", (F.col("read_order") + F.col("offset")).alias("line_no"), "line_text"
+        names = files.select("file_path")
+        if not self._is_crowded():
+            return self._lines_by_splits(names.distinct())
+        max_bytes = bytes_setting(self._spark, "spark.sql.files.openCostInBytes")
+        read = partial(mounted_files.read_small_files, self._mounted_dir, max_bytes)
+        contents = self._shared_out(names, "file_path").distinct().mapInArrow(read, mounted_files.CONTENT_SCHEMA)
+        unread = F.when(F.col("lines").isNull(), F.col("name")).alias("unread")
+        per_file = contents.select(_file_id("name", "modified_ms", "size"), unread, "lines")
+        text = stored(per_file.select("file_id", "unread", F.posexplode_outer("lines").alias("place", "line")))
+        small = text.where(F.col("place").isNotNull()).select(
+            "file_id", (F.col("place").cast("bigint") + 1).alias("line_no"), text.line.cast("string").alias("line_text")
         )
+        large = text.select("unread").dropna()
+        return small if large.isEmpty() else small.union(self._lines_by_splits(large.distinct()))
 
     def still_holds(self, files: DataFrame) -> bool:
         """List the folder again and look for the files' ids."""
@@ -134,6 +145,12 @@ class CsvDropFolder:
 
         A file that was copied in again with its old time has its old id, and gets the folder ``<file_id>.2``.
         """
+        if self._is_crowded():
+            listed = self._listing().withColumn("file_id", _file_id("name", "modified_ms", "size"))
+            due = self._shared_out(listed.join(files.select("file_id", "archive_name"), "file_id"), "name")
+            rename = partial(mounted_files.archive_files, self._mounted_dir, self._mounted_archive)
+            due.mapInArrow(rename, "nothing int").collect()
+            return
 
         def retire(file: Row) -> None:
             self._retire(file.file_path, str(file.file_id), file.archive_name)
@@ -144,13 +161,21 @@ class CsvDropFolder:
 
     def set_aside_changed(self, files: DataFrame) -> None:
         """Move such a file to ``<archive>/changed/<file_id>/``. Only a person can tell if it grew or was replaced."""
-        present = self._as_entries(self._list()).select("file_path", F.col("file_id").alias("present_id"))
+        present = _as_entries(self._listing()).select("file_path", F.col("file_id").alias("present_id"))
         namesakes = files.join(present, "file_path").where(F.col("file_id") != F.col("present_id"))
         for file_id, name in namesakes.select("file_id", "file_path").distinct().toLocalIterator():
             if not self._storage.exists(f"{self._archive_dir}/{file_id}"):
                 place = self._retire(name, f"{CHANGED_FOLDER}/{file_id}", name)
                 logger.error("%r changed after it was loaded as file %d, and was set aside: %s", name, file_id, place)
 
+    def _is_crowded(self) -> bool:
+        is_mounted = bool(self._mounted_dir and self._mounted_archive)
+        return is_mounted and mounted_files.holds_more_than(self._mounted_dir, FEW_FILES)
+
+    def _shared_out(self, files: DataFrame, name: str) -> DataFrame:
+        """Names are short, so adaptive execution would leave all their files to a single task."""
+        return files.repartition(2 * self._spark.sparkContext.defaultParallelism, name)
+
     def _list(self) -> Iterator[Listed]:
         """An escaped file comes before a newer upload of its name, which waits until that one has gone."""
         if self._storage.exists(self._escaped_dir):
@@ -159,35 +184,45 @@ class CsvDropFolder:
         in_place = self._storage.list_folder(self._drop_dir)
         yield from (entry for entry in in_place if self._path_of(entry.name) == f"{self._drop_dir}/{entry.name}")
 
-    def _as_entries(self, listing: Iterable[Listed]) -> DataFrame:
-        """The first page of a listing stays in memory, and further ones go to the shared folder."""
+    def _listing(self) -> DataFrame:
+        """The folder as it is now. At most one page of it stays in memory, and the rest goes to the shared folder."""
+        if self._is_crowded():
+            n_tasks = min(self._spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)
+            shares = self._spark.range(n_tasks, numPartitions=n_tasks)
+            describe = partial(mounted_files.list_shares, self._mounted_dir, n_tasks)
+            return stored(shares.mapInArrow(describe, from_arrow_schema(LISTING_SCHEMA)))
 
         def as_rows(page: list[Listed]) -> DataFrame:
-            return self._spark.createDataFrame(pa.Table.from_pylist(list(map(Listed._asdict, page)), _LISTING_SCHEMA))
+            return self._spark.createDataFrame(pa.Table.from_pylist(list(map(Listed._asdict, page)), LISTING_SCHEMA))
 
-        pages = _pages(listing)
+        pages = _pages(self._list())
         first = as_rows(next(pages, []))
         further = Table(self._spark, scratch_folder(self._spark, "listing"), first.schema.toDDL())
         for page in pages:
             as_rows(page).write.parquet(further.path, mode="append")
-        since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.001)) * F.col("modified_ms")
-        return first.union(further.read()).select(
-            _file_id("name", "modified_ms", "size"),
-            F.col("name").alias("file_path"),
-            "is_directory",
-            (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("arrived_at"),
+        return first.union(further.read())
+
+    def _lines_by_splits(self, names: DataFrame) -> DataFrame:
+        """A large file is split among tasks. Each counts its own lines and adds those of the splits before."""
+        pinned = Table(self._spark, scratch_folder(self._spark, "lines"), _TEXT_SCHEMA)
+        for page in _pages(names.toLocalIterator()):
+            self._read([self._make_readable(name) for (name,) in page]).write.parquet(pinned.path, mode="append")
+        text = pinned.read()
+        last_line = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
+        splits = materialize(text.groupBy("file_id", "split").agg((last_line - F.max("read_order")).alias("offset")))
+        return look_up(text, splits, ["file_id", "split"], spread_by="read_order").select(
+            "file_id", (F.col("read_order") + F.col("offset")).alias("line_no"), "line_text"
         )
 
     def _escaped_path(self, name: str) -> str:
-        escaped = _UNREADABLE.sub(lambda found: f"%{ord(found[0]):02X}", name.replace("%", "%25"))
-        return f"{self._escaped_dir}/{escaped}"
+        return escaped_path(self._drop_dir, name)
 
     def _path_of(self, name: str) -> str:
-        is_escaped = _UNREADABLE.search(name) and self._storage.exists(self._escaped_path(name))
+        is_escaped = UNREADABLE.search(name) and self._storage.exists(self._escaped_path(name))
         return self._escaped_path(name) if is_escaped else f"{self._drop_dir}/{name}"
 
     def _make_readable(self, name: str) -> str:
-        if _UNREADABLE.search(name) and not self._storage.exists(self._escaped_path(name)):
+        if UNREADABLE.search(name) and not self._storage.exists(self._escaped_path(name)):
             self._storage.move(f"{self._drop_dir}/{name}", self._escaped_path(name))
         return self._path_of(name)
 
@@ -203,8 +238,7 @@ class CsvDropFolder:
         )
 
     def _retire(self, name: str, folder: str, new_name: str) -> str:
-        folders = chain([folder], (f"{folder}.{copy_no}" for copy_no in count(2)))
-        place = next(filterfalse(self._storage.exists, (f"{self._archive_dir}/{free}/{new_name}" for free in folders)))
+        place = next(filterfalse(self._storage.exists, archive_places(self._archive_dir, folder, new_name)))
         self._storage.move(self._path_of(name), place)
         return place
 
@@ -270,6 +304,16 @@ def _pages(items: Iterable[Item]) -> Iterator[list[Item]]:
         yield page
 
 
+def _as_entries(listing: DataFrame) -> DataFrame:
+    since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.001)) * F.col("modified_ms")
+    return listing.select(
+        _file_id("name", "modified_ms", "size"),
+        F.col("name").alias("file_path"),
+        "is_directory",
+        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("arrived_at"),
+    )
+
+
 def _unquoted(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

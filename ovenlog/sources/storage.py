@@ -38,6 +38,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The absolute path for plain file calls; None if it is on no local or mounted disk."""
+        scheme, _, local_path = self.qualified(path).partition(":")
+        return local_path if scheme == "file" else None
+
     def uri_path(self, path: str) -> str:
         """The path from the root of its file system, escaped as in a URI and without a final slash."""
         system, location = self._resolve(path)
