@@ -2,22 +2,31 @@
 
 Every load adds a partition to each month that it touches. A month's partitions that hold small files are
 merged into the earliest of them, and the others are left alone, so years of history are not copied again.
+Each merged file is copied together by one task. Only months with very little in them are shuffled.
 """
 
-from functools import partial
-from itertools import compress
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import accumulate, compress, groupby, pairwise
+from operator import attrgetter
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from ovenlog.functions.calendar import is_one_of
 from ovenlog.functions.measures import widened
 from ovenlog.schemas import LOGS, PRODUCTION, SOURCE_LINE, Log
 from ovenlog.session import materialize, run_together
-from ovenlog.sources.tables import BATCH
+from ovenlog.sources.rewrites import Rewrite
+from ovenlog.sources.tables import BATCH, Table
 from ovenlog.sources.warehouse import Warehouse, file_order
 
 FILE_BYTES = 128 * 2**20
+# A smaller merged file is not worth a job of its own.
+MIN_COPIED_BYTES = 2 * 2**20
+# A file that is shared among merged ones is dealt out in runs of 2^10 rows, since neighbours compress well.
+RUN_BITS = 10
 
 
 class CompactionError(RuntimeError):
@@ -60,20 +69,15 @@ def monthly_files(warehouse: Warehouse, log: Log) -> DataFrame:
 
 def _stage_merge(warehouse: Warehouse, log: Log, file_bytes: int) -> bool:
     """Write and verify the merged partitions of a log. False if it has nothing to merge."""
-    table, month = warehouse.log(log), log.month_column
-    chosen = materialize(_partitions_to_merge(_file_sizes(warehouse, log), month, file_bytes))
-    # One row per month, of which the calendar has 120,000.
-    months = chosen.select(month, "first_batch", "n_wanted").distinct().toArrow()
-    if not months:
+    files = _file_sizes(warehouse, log)
+    chosen = materialize(_partitions_to_merge(files, log.month_column, file_bytes))
+    if chosen.isEmpty():
         return False
-    ends = pc.cumulative_sum(months["n_wanted"])
-    layout = F.broadcast(warehouse.spark.createDataFrame(months.append_column("end", ends)))
-    file_no = (F.col("end") - 1 - F.pmod(F.xxhash64("id"), "n_wanted")).cast("int")
-
-    rewrite = warehouse.rewrite(table)
+    rewrite = warehouse.rewrite(warehouse.log(log))
     rows = rewrite.take_over(chosen)
-    dealt = rows.join(layout, month).withColumn(BATCH, F.col("first_batch")).repartitionById(ends[-1].as_py(), file_no)
-    rewrite.stage(dealt, file_order(log))
+    is_copied = F.col("bytes") >= F.col("n_wanted") * MIN_COPIED_BYTES
+    _shuffle_months(rewrite, log, rows, chosen.where(~is_copied))
+    _copy_months(rewrite, log, files.join(chosen.where(is_copied), [BATCH, log.month_column]))
     merged = rewrite.staged.read()
     before, after = run_together(warehouse.spark, partial(_checksums, log, rows), partial(_checksums, log, merged))
     if before != after:
@@ -81,11 +85,65 @@ def _stage_merge(warehouse: Warehouse, log: Log, file_bytes: int) -> bool:
     return True
 
 
+def _shuffle_months(rewrite: Rewrite, log: Log, rows: DataFrame, chosen: DataFrame) -> None:
+    """Stage the months of the ``chosen`` partitions, however many, in one job."""
+    month = log.month_column
+    # One row per month, of which the calendar has 120,000.
+    months = chosen.select(month, "first_batch", "n_wanted").distinct().toArrow()
+    if not months:
+        rewrite.stage(rewrite.staged.empty(), file_order(log))
+        return
+    ends = pc.cumulative_sum(months["n_wanted"])
+    layout = F.broadcast(rows.sparkSession.createDataFrame(months.append_column("end", ends)))
+    file_no = (F.col("end") - 1 - F.pmod(F.xxhash64("id"), "n_wanted")).cast("int")
+    placed = rows.where(is_one_of(month, months[month].to_pylist())).join(layout, month)
+    dealt = placed.withColumn(BATCH, F.col("first_batch")).repartitionById(ends[-1].as_py(), file_no)
+    rewrite.stage(dealt, file_order(log))
+
+
+def _copy_months(rewrite: Rewrite, log: Log, files: DataFrame) -> None:
+    """Add the months of some chosen ``files`` without a shuffle, as many merged files at a time as there are cores."""
+    spark, month = files.sparkSession, log.month_column
+    folder = F.format_string(f"{BATCH}=%d/{month}=%s", "first_batch", F.col(month).cast("string")).alias("folder")
+    listed = sorted(files.select(folder, BATCH, "path", "length", "n_wanted").collect())
+    copies = [
+        (partition, file_no, rows)
+        for partition, of_month in groupby(listed, attrgetter("folder"))
+        for file_no, rows in enumerate(_equal_stretches(rewrite.staged, list(of_month)))
+    ]
+    n_lanes = min(len(copies), spark.sparkContext.defaultParallelism)
+
+    def work_through(lane: int) -> None:
+        for copy in copies[lane::n_lanes]:
+            rewrite.add_file(*copy, file_order(log))
+
+    run_together(spark, *(partial(work_through, lane) for lane in range(n_lanes)))
+
+
+def _equal_stretches(table: Table, files: list[Row]) -> Iterator[DataFrame]:
+    """Lay a month's files end to end, cut them into ``n_wanted`` stretches of bytes, and give the rows of each."""
+
+    def read(*paths: str) -> DataFrame:
+        return table.spark.read.schema(table.schema).parquet(*paths)
+
+    bounds, n_wanted = [0, *accumulate(file.length for file in files)], files[0].n_wanted
+    run = F.xxhash64(F.shiftright("_metadata.row_index", RUN_BITS))
+    for low, high in pairwise(bounds[-1] * cut // n_wanted for cut in range(n_wanted + 1)):
+        whole, shares = [], []
+        for file, (start, end) in zip(files, pairwise(bounds)):
+            if low <= start and end <= high:
+                whole.append(file.path)
+            elif start < high and low < end:
+                shares.append(read(file.path).where((start + F.pmod(run, F.lit(file.length))).between(low, high - 1)))
+        yield reduce(DataFrame.union, [*shares, read(*whole)] if whole else shares)
+
+
 def _file_sizes(warehouse: Warehouse, log: Log) -> DataFrame:
-    """The ``length`` of each committed file beside its partition, from the listing alone."""
+    """The ``path`` and ``length`` of each committed file beside its partition, from the listing alone."""
     files = warehouse.spark.read.format("binaryFile").load(warehouse.log(log).files.path)
     committed = files.where(F.col(BATCH).cast("bigint").between(1, warehouse.journal.batch_no))
-    return committed.select(F.col(BATCH).cast("bigint"), F.col(log.month_column).cast("date"), "length")
+    month = F.col(log.month_column).cast("date")
+    return committed.where(month.isNotNull()).select(F.col(BATCH).cast("bigint"), month, "path", "length")
 
 
 def _partitions_to_merge(files: DataFrame, month: str, file_bytes: int) -> DataFrame:
@@ -101,6 +159,7 @@ def _partitions_to_merge(files: DataFrame, month: str, file_bytes: int) -> DataF
             month,
             F.min(BATCH).over(in_month).alias("first_batch"),
             F.sum("n_files").over(in_month).alias("n_files"),
+            F.sum("bytes").over(in_month).alias("bytes"),
             F.ceil(F.sum("bytes").over(in_month) / file_bytes).alias("n_wanted"),
         )
         .where(F.col("n_wanted") < F.col("n_files"))

@@ -37,7 +37,7 @@ def import_history(warehouse: Warehouse, history: Mapping[Log, DataFrame], check
     extents = run_together(
         warehouse.spark,
         *(rows.agg(F.max("id"), F.max(log.date_column)).first for log, rows in due.items()),
-        *(partial(warehouse.stage, log, rows.withColumns(no_source)) for log, rows in due.items()),
+        *(partial(warehouse.stage_history, log, rows.withColumns(no_source)) for log, rows in due.items()),
         *(partial(_check, log, rows) for log, rows in due.items() if check),
     )
     warehouse.commit({log.target: Extent(*extent) for log, extent in zip(due, extents) if extent[0] is not None})

@@ -8,9 +8,10 @@ import sys
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
@@ -39,7 +40,12 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Every open Parquet file costs its task some megabytes of buffers.
+MAX_OPEN_FILES = 16
+
 _shared_folder_lock = threading.Lock()
+_defaults_lock = threading.Lock()
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,6 +65,33 @@ def bytes_setting(spark: SparkSession, name: str) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Fill in a setting that the session leaves open, until the last of any overlapping blocks has ended."""
+    key = (spark, name)
+    with _defaults_lock:
+        if is_open := _defaults_in_use[key] > 0 or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _defaults_in_use[key] += 1
+    try:
+        yield
+    finally:
+        if is_open:
+            with _defaults_lock:
+                _defaults_in_use[key] -= 1
+                if not _defaults_in_use[key]:
+                    del _defaults_in_use[key]
+                    spark.conf.unset(name)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task write to several partitions at once, instead of first sorting and spilling its rows.
+
+    One that meets more than ``MAX_OPEN_FILES`` partitions still sorts the rest.
+    """
+    return default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -20,6 +20,7 @@ class Rewrite:
         spark, staging = table.files.spark, f"{folder}/_rewrites/{batch_no}/{table.name}"
         self._table = table
         self._retired = f"{folder}/_retired/{batch_no}/{table.name}"
+        self._drafts = f"{staging}/drafts"
         self._replaced = Table(spark, f"{staging}/partitions", "partition string")
         self.staged = Table(spark, f"{staging}/rows", table.files.schema, table.files.partition_by)
 
@@ -37,6 +38,14 @@ class Rewrite:
         """Write what the partitions that were taken over will hold. One that gets no rows just goes."""
         self.staged.replace(rows.sortWithinPartitions(*self.staged.partition_by, *order))
 
+    def add_file(self, partition: str, file_no: int, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """After :meth:`stage`, let one task write a file's worth of ``rows`` into a staged partition's folder."""
+        storage, draft = Storage(self.staged.spark), f"{self._drafts}/{partition}/{file_no}"
+        content = rows.drop(*self.staged.partition_by).coalesce(1)
+        (content.sortWithinPartitions(*order) if order else content).write.parquet(draft, mode="overwrite")
+        for name in [entry.name for entry in storage.list_folder(draft) if entry.name.startswith("part-")]:
+            storage.move(f"{draft}/{name}", f"{self.staged.path}/{partition}/{name}")
+
     def stage_without(self, unwanted: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> None:
         """Take over and stage the partitions of some materialized rows of the table, less those rows."""
         keys = broadcast_if_small(unwanted.select(*key).distinct())

@@ -15,7 +15,7 @@ from ovenlog.operators.joins import fits_broadcast
 from ovenlog.operators.loading import FILE_KEY, LEDGER_COUNTS
 from ovenlog.operators.selection import in_period, latest_day
 from ovenlog.schemas import DELIVERY, PRODUCTION, PRODUCTION_KEY, Log
-from ovenlog.session import run_together
+from ovenlog.session import run_together, unsorted_writes
 from ovenlog.sources.outbox import Outbox
 from ovenlog.sources.rewrites import Rewrite
 from ovenlog.sources.tables import BATCH, BatchTable, Journal, SnapshotTable
@@ -38,6 +38,9 @@ RUN_LOG_SCHEMA = (
 )
 LIMITS_SCHEMA = f"{MOMENTS_SCHEMA}, mean_defect double, sigma double, ucl double, is_breached boolean"
 
+# More rows than this make files of a fair size without being gathered by month first.
+MAX_GATHERED_ROWS = 1_000_000
+
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     """True for a folder that a job has committed a batch to."""
@@ -157,6 +160,17 @@ class Warehouse:
         by_month = rows.withColumn(log.month_column, month_start(log.date_column)).hint("rebalance", log.month_column)
         self.log(log).stage(by_month.sortWithinPartitions(log.month_column, *file_order(log)))
 
+    def stage_history(self, log: Log, rows: DataFrame) -> None:
+        """Like :meth:`stage`, for the scan of a whole log. A large one is written by the tasks that read it."""
+        by_month = rows.withColumn(log.month_column, month_start(log.date_column))
+        if rows.count() <= MAX_GATHERED_ROWS:
+            self.stage(log, rows)
+        elif order := file_order(log):
+            self.log(log).stage(by_month.sortWithinPartitions(log.month_column, *order))
+        else:
+            with unsorted_writes(self.spark):
+                self.log(log).stage(by_month)
+
     def rewrite(self, table: BatchTable) -> Rewrite:
         """Where the next batch stages new copies of a table's partitions. Name the table in :meth:`commit`."""
         return Rewrite(table, self.folder, self.journal.batch_no + 1)
