@@ -1,16 +1,19 @@
 """What each store received. One store may hold much of the log, so everything here is a partial aggregate."""
 
-from pyspark.sql import DataFrame, Window
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenlog.functions.calendar import week_start
 from ovenlog.functions.measures import percent
-from ovenlog.session import materialize
+from ovenlog.session import SESSION_DEFAULTS, default_setting, materialize
 
 ASSORTMENT_SCHEMA = "store_id string, week_start date, n_deliveries bigint, sku_sketch binary"
 
 # 2^14 registers give a standard error of 0.8% in at most 8 KB, which puts an error of 5% six sigmas away.
 SKETCH_PRECISION = 14
+SKETCHES_PER_TASK_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
 def store_scorecard(deliveries: DataFrame, stores: DataFrame) -> DataFrame:
@@ -47,6 +50,14 @@ def weekly_assortments(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def sketches_in_memory(spark: SparkSession) -> AbstractContextManager[None]:
+    """The block in which to compute :func:`weekly_assortments`, whoever built the session.
+
+    Left to itself, Spark holds 128 sketches per task, about one week's, and sorts and spills all further deliveries.
+    """
+    return default_setting(spark, SKETCHES_PER_TASK_SETTING, SESSION_DEFAULTS[SKETCHES_PER_TASK_SETTING])
+
+
 def combined_assortments(assortments: DataFrame) -> DataFrame:
     """Each store's estimated number of different SKUs over whichever weekly sketches are given."""
     return assortments.groupBy("store_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sku_sketch")).alias("n_skus"))

@@ -90,5 +90,6 @@ def delivery_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_assortment_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a sketch per store and week, and estimate from those how many different SKUs each store received."""
     sketches = Table(spark, scratch_folder(spark, "assortments"), stores.ASSORTMENT_SCHEMA)
-    sketches.replace(stores.weekly_assortments(Dataset(spark, data_dir).deliveries()))
+    with stores.sketches_in_memory(spark):
+        sketches.replace(stores.weekly_assortments(Dataset(spark, data_dir).deliveries()))
     return stores.assortment_estimates(sketches.read())
