@@ -1,5 +1,6 @@
 """Checks of the stored logs for what a load lets through. They report and never delete."""
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -7,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenlog.functions.calendar import month_start
+from ovenlog.operators.joins import hot_shares
 from ovenlog.schemas import DELIVERY, PRODUCTION, PRODUCTION_KEY, Log
 
+# A task counts so many different deliveries in about 150 MB.
+DELIVERIES_PER_TASK = 750_000
+
 
 def catalog_mismatches(
     production: DataFrame, deliveries: DataFrame, products: DataFrame, stores: DataFrame
@@ -69,13 +74,27 @@ def implausible_quantities(production: DataFrame, deliveries: DataFrame) -> Data
 
 
 def duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Deliveries that are equal in all but their id, and the units they overstate if they are repeats."""
-    return (
-        deliveries.groupBy(DELIVERY.columns)
-        .agg(F.count("*").alias("n_copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where(F.col("n_copies") > 1)
-        .withColumn("excess_qty", (F.col("n_copies") - 1) * F.col("qty_delivered"))
-    )
+    """Deliveries that are equal in all but their id, and the units they overstate if they are repeats.
+
+    Most deliveries are unique, so counting ahead of the shuffle would only spill and widen them. They are dealt
+    out by day and SKU first, except where one of those would overfill a task. ``deliveries`` is also read to
+    find that out, and should be a scan or materialized.
+    """
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(DELIVERY.columns)
+            .agg(F.count("*").alias("n_copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+            .where(F.col("n_copies") > 1)
+            .withColumn("excess_qty", (F.col("n_copies") - 1) * F.col("qty_delivered"))
+        )
+
+    key, n_cores = ["delivery_date", "sku"], deliveries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(deliveries.count() / DELIVERIES_PER_TASK), n_cores)
+    hot = hot_shares(deliveries, F.xxhash64(*key), n_tasks)
+    is_hot = F.xxhash64(*key).isin(list(hot))
+    found = repeats(deliveries.where(~is_hot).repartition(n_tasks, *key))
+    return found.union(repeats(deliveries.where(is_hot))) if hot else found
 
 
 def incomplete_rows(rows: DataFrame, log: Log) -> DataFrame:
