@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ovenlog.session import scratch_folder
+from ovenlog.session import scratch_folder, unsorted_writes
 from ovenlog.sources.storage import Storage
 from ovenlog.streaming.lifecycle import read_feed
 
@@ -38,7 +38,8 @@ class Replay:
         spark = parts.sparkSession
         self._storage = Storage(spark)
         self._folder = scratch_folder(spark, "replay")
-        parts.write.partitionBy(PART).parquet(f"{self._folder}/held")
+        with unsorted_writes(spark):
+            parts.write.partitionBy(PART).parquet(f"{self._folder}/held")
         for part in range(1, at_least + 1):
             parts.drop(PART).limit(0).write.parquet(f"{self._folder}/held/{PART}={part}", mode="ignore")
         held = (entry.name for entry in self._storage.list_folder(f"{self._folder}/held") if entry.is_directory)
