@@ -60,7 +60,8 @@ _CLEANUPS = (
 
 def without_time(text: Column | str) -> Column:
     """Date text without its outer spaces and time of day. No time zone ever moves the day."""
-    return F.regexp_replace(F.trim(text), _TIME_OF_DAY, "")
+    trimmed = F.trim(text)
+    return F.when(trimmed.contains(":"), F.regexp_replace(trimmed, _TIME_OF_DAY, "")).otherwise(trimmed)
 
 
 def first_fitting_date(text: Column, patterns: Sequence[str] = DATE_PATTERNS) -> Column:
@@ -69,9 +70,7 @@ def first_fitting_date(text: Column, patterns: Sequence[str] = DATE_PATTERNS) ->
     Spark's parser reports a misfit by an exception, which is slow, so a pattern is tried only on text
     of its shape. ``text`` is read once per pattern and should be a plain column.
     """
-    return F.coalesce(
-        *(F.when(text.rlike(_shape_of(pattern)), F.try_to_date(text, pattern)) for pattern in patterns)
-    )
+    return F.coalesce(*(F.when(text.rlike(_shape_of(pattern)), _read_date(text, pattern)) for pattern in patterns))
 
 
 def date_words(text: Column | str) -> Column:
@@ -88,6 +87,18 @@ def spreadsheet_date(text: Column | str) -> Column:
     return F.date_add(date_literal(SPREADSHEET_EPOCH), day_number)
 
 
+def _read_date(text: Column, pattern: str) -> Column:
+    """The day in text of a pattern's shape. Three numbers are put in ISO order and cast, far faster than parsed."""
+    if pattern == "yyyy-M-d":
+        return text.try_cast("date")
+    names = pattern.split("/")
+    if sorted(names) not in (["M", "d", "yy"], ["M", "d", "yyyy"]):
+        return F.try_to_date(text, pattern)
+    parts = {name: F.substring_index(F.substring_index(text, "/", n), "/", -1) for n, name in enumerate(names, 1)}
+    year = parts["yyyy"] if "yyyy" in parts else F.concat(F.lit("20"), parts["yy"])
+    return F.concat_ws("-", year, parts["M"], parts["d"]).try_cast("date")
+
+
 def _shape_of(pattern: str) -> str:
     """A regular expression for the text that a date pattern could accept."""
     parts = re.findall(r"y+|M+|d+|.", pattern)

@@ -1,6 +1,8 @@
 """The lines of a dropped CSV file, their fields, and the values in them."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Besides the comma, only these mean anything to the CSV parser.
+_SPECIAL_CHARACTERS = '"\r\n\0'
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _QUANTITY = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
 
@@ -30,6 +34,11 @@ def is_data_line() -> Column:
     return (F.col("line_no") > HEADER_LINE) & F.col("line_text").isNotNull() & (F.trim("line_text") != "")
 
 
+def plain_fields(line: Column) -> Column:
+    """The fields of a line that needs no parser, cut at its commas; null for any other line."""
+    return F.when(~reduce(or_, map(line.contains, _SPECIAL_CHARACTERS)), F.split(line, ","))
+
+
 def csv_record(line: Column, columns: Sequence[str]) -> Column:
     """A struct of the line's fields, bound by position, whose ``misfit`` is set if their number is wrong.
 

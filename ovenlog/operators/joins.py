@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_VALUE = 8
+BYTES_PER_HASH = 32
 
 # A key is hot if this many like it would fill an average partition, which also bounds the number of hot keys.
 HOT_KEYS_PER_PARTITION = 10
@@ -35,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def hashes_fit_broadcast(n_hashes: int) -> bool:
+    """Whether so many 64-bit hashes are small enough to broadcast."""
+    return n_hashes * BYTES_PER_HASH <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they fit. They are read to find out, so pass a scan or materialized rows."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenlog.functions.dates import DATE_PATTERNS, first_fitting_date, without_time
-from ovenlog.functions.fields import csv_record, is_data_line, parse_quantity, unless_missing
+from ovenlog.functions.fields import csv_record, is_data_line, parse_quantity, plain_fields, unless_missing
 from ovenlog.functions.file_names import feeds, triggers_run
 from ovenlog.operators.joins import look_up
 from ovenlog.schemas import ARRIVAL_ORDER, LOGS, Log
@@ -53,12 +53,17 @@ def split_fields(lines: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
     """Add the raw columns of their target to lines that carry one.
 
     Missing fields are null. A line with the wrong number of fields or an unknown target has only nulls
-    and ``is_misfit``.
+    and ``is_misfit``. The CSV parser is slow, so it gets only the lines that cannot just be cut at their commas.
     """
-    records = {
-        log.target: F.when(F.col("target") == log.target, csv_record(F.col("line_text"), log.raw_columns))
-        for log in logs
-    }
+    line, plain = F.col("line_text"), F.col("plain_fields")
+
+    def record(log: Log) -> Column:
+        values = (F.get(plain, place).alias(name) for place, name in enumerate(log.raw_columns))
+        misfit = F.when(F.size(plain) != len(log.raw_columns), line)
+        cut = F.struct(F.lit("").alias("padding"), *values, misfit.alias("misfit"))
+        return F.when(plain.isNotNull(), cut).otherwise(csv_record(line, log.raw_columns))
+
+    records = {log.target: F.when(F.col("target") == log.target, record(log)) for log in logs}
 
     def field(name: str) -> Column:
         return F.coalesce(*(f"{log.target}.{name}" for log in logs if name in (*log.raw_columns, "misfit")))
@@ -66,7 +71,12 @@ def split_fields(lines: DataFrame, logs: Sequence[Log] = LOGS) -> DataFrame:
     is_misfit = field("misfit").isNotNull() | ~F.col("target").isin(*records)
     names = dict.fromkeys(name for log in logs for name in log.raw_columns)
     fields = unless_missing({name: F.when(~is_misfit, field(name)) for name in names})
-    return lines.withColumns(records).transform(evaluate_once, {**fields, "is_misfit": is_misfit}).drop(*records)
+    return (
+        lines.transform(evaluate_once, {"plain_fields": plain_fields(line)})
+        .withColumns(records)
+        .transform(evaluate_once, {**fields, "is_misfit": is_misfit})
+        .drop("plain_fields", *records)
+    )
 
 
 def with_parsed_dates(split: DataFrame, patterns: Sequence[str] = DATE_PATTERNS) -> DataFrame:

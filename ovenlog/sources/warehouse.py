@@ -2,20 +2,21 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import reduce
+from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ovenlog.functions.calendar import is_one_of, month_start
 from ovenlog.functions.dates import DATE_PATTERNS
 from ovenlog.operators.control_limits import MOMENTS_SCHEMA
-from ovenlog.operators.joins import fits_broadcast
+from ovenlog.operators.joins import hashes_fit_broadcast
 from ovenlog.operators.loading import FILE_KEY, LEDGER_COUNTS
 from ovenlog.operators.selection import in_period, latest_day
 from ovenlog.schemas import DELIVERY, PRODUCTION, PRODUCTION_KEY, Log
-from ovenlog.session import run_together, unsorted_writes
+from ovenlog.session import unsorted_writes
 from ovenlog.sources.outbox import Outbox
 from ovenlog.sources.rewrites import Rewrite
 from ovenlog.sources.tables import BATCH, BatchTable, Journal, SnapshotTable
@@ -132,21 +133,27 @@ class Warehouse:
     def production_near(self, rows: DataFrame) -> DataFrame:
         """A cheap selection of the stored production that has every row with the key of one of ``rows``.
 
-        Only their months are opened. It is then cut down to their very keys if these are few, and else to
-        their days. A small load that reaches far back scans that history, but does not shuffle it.
+        Only their months are opened. Those with the fewest of ``rows`` are cut down to the hashes of their
+        keys, as far as these fit a broadcast, and the others to their days. So the late rows of a load of
+        any size make it scan their history, but not shuffle it.
         """
-        keys = rows.select(PRODUCTION_KEY)
-        spans = keys.groupBy(month_start("production_date")).agg(F.min("production_date"), F.max("production_date"))
-        found, are_few = run_together(self.spark, spans.collect, partial(fits_broadcast, keys))
+        day, month = PRODUCTION.date_column, PRODUCTION.month_column
+        keys = rows.select(*PRODUCTION_KEY, month_start(day).alias(month))
+        found = keys.groupBy(month).agg(F.min(day), F.max(day), F.count("*").alias("n_keys")).collect()
         if not found:
             return self.production.files.empty()
-        months, firsts, lasts = zip(*found)
-        stored = self.production.read().where(is_one_of(PRODUCTION.month_column, months))
-        stored = in_period(stored, min(firsts), max(lasts))
-        if are_few:
-            return stored.join(F.broadcast(keys), PRODUCTION_KEY, "left_semi")
+
+        def sharing(value: Column, spans: Sequence[Row]) -> DataFrame:
+            months, firsts, lasts, _ = zip(*spans)
+            stored = in_period(self.production.read().where(is_one_of(month, months)), min(firsts), max(lasts))
+            wanted = keys.where(is_one_of(month, months)).select(value.alias("wanted")).distinct()
+            return stored.join(F.broadcast(wanted), value == F.col("wanted"), "left_semi")
+
+        found.sort(key=lambda span: span.n_keys)
+        n_sparse = sum(map(hashes_fit_broadcast, accumulate(span.n_keys for span in found)))
         # Years have four digits, so there are fewer than four million days.
-        return stored.join(F.broadcast(keys.select("production_date").distinct()), "production_date", "left_semi")
+        ways = [(F.xxhash64(*PRODUCTION_KEY), found[:n_sparse]), (F.col(day), found[n_sparse:])]
+        return reduce(DataFrame.union, (sharing(value, spans) for value, spans in ways if spans))
 
     def begin_batch(self) -> None:
         """Get ready to stage a batch, finishing or discarding what an interrupted job left."""

@@ -19,9 +19,10 @@ from ovenlog.functions.file_names import triggers_run
 from ovenlog.jobs import ingest
 from ovenlog.jobs.daily import has_work, publish_stage, run_and_log
 from ovenlog.operators.control_limits import THREE_SIGMA, LimitRule
+from ovenlog.operators.joins import fits_broadcast
 from ovenlog.operators.validation import routed_files
 from ovenlog.schemas import ENTRY_SCHEMA, LOGS, SOURCE_LINE, Log
-from ovenlog.session import cached, materialize, scratch_folder
+from ovenlog.session import cached, materialize, run_together, scratch_folder
 from ovenlog.sources.drop_folder import DropFolder
 from ovenlog.sources.tables import Table
 from ovenlog.sources.warehouse import Warehouse
@@ -62,8 +63,7 @@ def load_arrivals(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(batch_id, warehouse.journal.get(name)):
-            files = materialize(routed_files(batch.drop("line_no", "line_text").distinct(), logs))
-            lines = materialize(batch.select(*SOURCE_LINE, "line_text").dropDuplicates(SOURCE_LINE))
+            files, lines = _files_and_lines(batch, logs)
             warehouse.begin_batch()
             checked = ingest.check_for_load(warehouse, files, lines, logs)
             with cached(ingest.not_loaded_before(warehouse, files, checked)) as new_lines:
@@ -140,6 +140,37 @@ def watch_entries(
     return start(_despite_failures(entries, run), f"{warehouse.folder}/_checkpoints/watcher", interval)
 
 
+def _files_and_lines(batch: DataFrame, logs: Sequence[Log]) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch's routed files, and each of its lines once.
+
+    Every line sets a bit in its file's block of 64 line numbers. A block with more lines than bits holds a
+    repeat, and only the text of such files is shuffled, unless they are too many to broadcast.
+    """
+    entry = batch.drop("line_no", "line_text").columns
+    blocks = materialize(
+        batch.groupBy(*entry, F.shiftright("line_no", 6).alias("block")).agg(
+            F.count("*").alias("n_lines"), F.bit_or(F.expr("shiftleft(1L, int(line_no & 63))")).alias("bits")
+        )
+    )
+
+    def single_lines() -> DataFrame:
+        lines = batch.select(*SOURCE_LINE, "line_text")
+        has_repeat = (F.sum("n_lines") > F.bit_count(F.bit_or("bits"))).alias("has_repeat")
+        repeats = blocks.groupBy("file_id", "block").agg(has_repeat).where("has_repeat")
+        repeating = materialize(repeats.select("file_id").distinct())
+        if repeating.isEmpty():
+            return lines
+        if not fits_broadcast(repeating):
+            return materialize(lines.dropDuplicates(SOURCE_LINE))
+        clean, others = (lines.join(F.broadcast(repeating), "file_id", how) for how in ("left_anti", "left_semi"))
+        return clean.union(materialize(others.dropDuplicates(SOURCE_LINE)))
+
+    files, lines = run_together(
+        batch.sparkSession, lambda: materialize(routed_files(blocks.select(entry).distinct(), logs)), single_lines
+    )
+    return files, lines
+
+
 def _despite_failures(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Handle each micro-batch, and go on even if the folder cannot be listed or the run log cannot be written."""
 

@@ -12,6 +12,8 @@ from ovenlog.streaming.lifecycle import read_feed
 
 PART = "replay_part"
 DEFAULT_PARTS = 3
+# A row group is read by one task, so small ones let all cores share a part that has few files.
+ROW_GROUP_BYTES = 2**20
 
 
 def cut_into_parts(rows: DataFrame, position: Column, n_parts: int = DEFAULT_PARTS) -> DataFrame:
@@ -39,7 +41,7 @@ class Replay:
         self._storage = Storage(spark)
         self._folder = scratch_folder(spark, "replay")
         with unsorted_writes(spark):
-            parts.write.partitionBy(PART).parquet(f"{self._folder}/held")
+            parts.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(PART).parquet(f"{self._folder}/held")
         for part in range(1, at_least + 1):
             parts.drop(PART).limit(0).write.parquet(f"{self._folder}/held/{PART}={part}", mode="ignore")
         held = (entry.name for entry in self._storage.list_folder(f"{self._folder}/held") if entry.is_directory)
